@@ -26,22 +26,28 @@ def shortest_paths(
 ) -> DataFrame:
     """Every ``src`` and ``dst`` joined by a path, with the ``hops`` of the shortest one.
 
-    A breadth-first search by joins, backwards from ``last_edges`` (all edges by default). It ends
-    when a step finds nothing new, so cycles are harmless and there is no limit on depth.
+    A breadth-first search by joins that ends when a step finds nothing new, so cycles are harmless
+    and depth has no limit. With ``last_edges``, only the paths that end in one of those are grown,
+    an edge at a time. Without, paths are joined to paths, which doubles the reach at every step.
     """
     pair = [*keys, "src", "dst"]
-    links = checkpoint(edges.select(*keys, "src", F.col("dst").alias("_via")))
-    start = edges if last_edges is None else last_edges
-    hops = 1
-    paths = checkpoint(start.select(*pair).distinct().withColumn("hops", F.lit(hops)))
-    while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        longer = frontier.withColumnRenamed("src", "_via").join(links, [*keys, "_via"])
+
+    def single_hops(links: DataFrame) -> DataFrame:
+        return checkpoint(links.select(*pair).distinct().withColumn("hops", F.lit(1)))
+
+    links = single_hops(edges)
+    paths, reach = (links if last_edges is None else single_hops(last_edges)), 1
+    while not (frontier := paths.where(F.col("hops") == reach)).isEmpty():
+        steps, stride = (paths, reach) if last_edges is None else (links, 1)
+        longer = steps.withColumnRenamed("dst", "_via").join(
+            frontier.select(*keys, F.col("src").alias("_via"), "dst"), [*keys, "_via"]
+        )
         paths = checkpoint(
-            paths.unionByName(longer.select(*pair, F.lit(hops).alias("hops")))
+            paths.union(longer.select(*pair, F.col("hops") + reach))
             .groupBy(*pair)
             .agg(F.min("hops").alias("hops"))
         )
+        reach += stride
     return paths
 
 
@@ -172,7 +178,8 @@ def _cycles_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         labels = ahead.join(behind, [*keys, "node"])
         for end in ("src", "dst"):
             both = F.struct("ahead", "behind").alias(f"{end}_labels")
-            edges = lookup(edges, labels.select(*keys, F.col("node").alias(end), both), [*keys, end])
+            at_end = labels.select(*keys, F.col("node").alias(end), both)
+            edges = lookup(edges, at_end, [*keys, end])
         agreeing = checkpoint(edges.where(F.col("src_labels") == F.col("dst_labels")))
         is_complete = F.col("src_labels.ahead") == F.col("src_labels.behind")
         found = found.union(agreeing.where(is_complete).select(*keys, "src", "src_labels.ahead"))

@@ -1,10 +1,13 @@
-"""Joins whose hot keys Spark can split."""
+"""Combining tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.fences import with_computed_once
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a side that has few rows per key. Null keys match each other.
@@ -13,7 +16,19 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
     while it is under the broadcast threshold. Beyond that, adaptive execution splits the partition
     of a hot key, but only if no aggregate before or after the join shares the join's partitioning.
     Joining on a struct of the key columns rules that out.
+
+    Telemetry compresses so well that Spark can mistake ``rows`` for the small side. An inner join
+    is therefore run as a left join, whose left side is never broadcast, and filtered afterwards.
     """
     key = F.struct(*on)
-    other = other.withColumn("_key", key).drop(*on)
-    return rows.withColumn("_key", key).join(other, "_key", how).drop("_key")
+    rows, other = rows.withColumn("_key", key), other.withColumn("_key", key).drop(*on)
+    if how != "inner":
+        return rows.join(other, "_key", how).drop("_key")
+    joined = rows.join(other.withColumn("_mark", F.lit(True)), "_key", "left")
+    found = with_computed_once(joined, _found=F.col("_mark")).where("_found")
+    return found.drop("_key", "_mark", "_found")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; columns that a table lacks are null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import DAY, bucket_of
 from fleetlens.functions.columns import ColumnOrName, column
+from fleetlens.operators.fences import fence
 
 
 class Measure(NamedTuple):
@@ -94,7 +95,7 @@ def _scan(
         return {name: measure.combine(name).over(passed) for name, measure in measures.items()}
 
     inputs = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({**inputs, "_slice": bucket_of(order[0], span)})
+    sliced = fence(rows).withColumns({**inputs, "_slice": bucket_of(order[0], span)})
     seeds = (
         sliced.groupBy(*keys, "_slice")
         .agg(*[summary(name, measure).alias(name) for name, measure in measures.items()])

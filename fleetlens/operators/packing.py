@@ -1,15 +1,31 @@
-"""Folding the rows of a snapshot into one JSON array, and back."""
+"""Folding the rows of a snapshot into one JSON array, and back.
+
+A group here is one host at one instant. Its size is set by that server's connection or statement
+limit, not by the size of the table, and it has to fit one sample anyway.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fleetlens.functions.columns import ColumnOrName
 from fleetlens.functions.documents import to_json
 from fleetlens.sources.schemas import SNAPSHOT
 
 
+def json_array(
+    fields: Sequence[ColumnOrName], order: Sequence[ColumnOrName], where: Column
+) -> Column:
+    """An aggregate: a JSON array with an object per distinct row that meets ``where``, or ``[]``.
+
+    ``order`` must tell distinct rows apart. Copies of a row are merged before the shuffle.
+    """
+    entry = F.struct(*order, F.struct(*fields).alias("entry"))
+    return to_json(F.sort_array(F.collect_set(F.when(where, entry)))["entry"])
+
+
 def pack_json(
     rows: DataFrame,
     fields: Sequence[str],
@@ -18,17 +34,12 @@ def pack_json(
 ) -> DataFrame:
     """One row per snapshot whose ``value_text`` is a JSON array with an object per input row.
 
-    Every ``(host, clock)`` of ``snapshots`` gets a row, with ``[]`` if it has no objects. A group
-    is one host at one instant, so its size is set by that server's connection or statement limit
-    and not by the size of the table.
+    Every ``(host, clock)`` of ``snapshots`` gets a row, with ``[]`` if it has no objects. Rows that
+    were ranked within their snapshot are packed without another shuffle.
     """
     entry = F.struct(*order, F.struct(*fields).alias("entry"))
-    # Collecting before the shuffle would save no bytes and cost an extra sort.
-    packed = (
-        rows.repartition(*SNAPSHOT)
-        .groupBy(*SNAPSHOT)
-        .agg(to_json(F.sort_array(F.collect_list(entry))["entry"]).alias("value_text"))
-    )
+    array = to_json(F.sort_array(F.collect_list(entry))["entry"])
+    packed = rows.groupBy(*SNAPSHOT).agg(array.alias("value_text"))
     if snapshots is None:
         return packed
     return (

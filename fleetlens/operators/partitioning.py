@@ -1,0 +1,17 @@
+"""Giving costly per-row work enough tasks."""
+
+from pyspark.sql import DataFrame
+
+_SPLIT_BYTES = 128 * 2**20
+
+
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores, if their files are too small to give each core a split.
+
+    JSON compresses so well that minutes of parsing can fit into one split. Input that fills the
+    cluster anyway is not shuffled. A stream has no size, so it is judged by ``sized_like``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    plan = (rows if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
+    is_small = int(plan.stats().sizeInBytes()) < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

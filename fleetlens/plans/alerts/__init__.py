@@ -11,7 +11,12 @@ from fleetlens.plans.alerts.problems import (
     cluster_alerts,
     problems_by_host_group,
 )
-from fleetlens.plans.alerts.thresholds import align_last_value, rolling_extremes, threshold_breaches
+from fleetlens.plans.alerts.thresholds import (
+    align_last_value,
+    rolling_extremes,
+    threshold_breaches,
+    threshold_problems,
+)
 
 __all__ = [
     "alert_agent_unreachable",
@@ -26,4 +31,5 @@ __all__ = [
     "problems_by_host_group",
     "rolling_extremes",
     "threshold_breaches",
+    "threshold_problems",
 ]

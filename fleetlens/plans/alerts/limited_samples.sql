@@ -3,7 +3,8 @@ WITH limits (item_key, direction, threshold) AS (
     VALUES ('pgsql.connections.percent', 'above', 90::DOUBLE), ('pgsql.bloat.ratio', 'above', 0.2),
            ('pgsql.replication.lag', 'above', 300), ('pgsql.oldest.xid_age', 'above', 18000000),
            ('pgsql.oldest.query_time', 'above', 18000),
-           ('pgsql.oldest.transaction_time', 'above', 18000), ('pgsql.prepared.oldest', 'above', 60),
+           ('pgsql.oldest.transaction_time', 'above', 18000),
+           ('pgsql.prepared.oldest', 'above', 60),
            ('pgsql.checkpoint.wal_per_hour', 'above', 12), ('pgsql.archive.backlog', 'above', 2),
            ('pgsql.cache.hit', 'below', 80), ('vfs.percent_free', 'below', 10),
            ('vfs.inode_percent_free', 'below', 10), ('pgsql.uptime', 'below', 600),

@@ -1,19 +1,19 @@
 """The alerting jobs."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, union_all
+from fleetlens.operators.partitioning import spread
 from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.alerts import evaluation, rules
 from fleetlens.plans.alerts.rules import CLUSTER_RULES, PING_KEY, Rule, SilenceRule
 from fleetlens.plans.catalog.hosts import host_groups
 from fleetlens.session import checkpoint, output_folder
 from fleetlens.sinks.versioned import VersionedTable
-from fleetlens.sources.landed import read_for_parsing, read_table
+from fleetlens.sources.landed import read_table
 
 
 def problem_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -25,12 +25,12 @@ def raise_problems(spark: SparkSession, source: str, chosen: Sequence[Rule]) ->
     """The problems of the chosen rules over the landed polls and pings, none suppressed."""
     found = []
     if poll_rules := [rule for rule in chosen if not isinstance(rule, SilenceRule)]:
-        polls = read_for_parsing(spark, source, "node_polls")
+        polls = spread(read_table(spark, source, "node_polls"))
         found.append(evaluation.poll_problems(polls, poll_rules))
     for rule in chosen:
         if isinstance(rule, SilenceRule):
             found.append(_silence_problems(spark, source, rule))
-    return reduce(DataFrame.unionByName, found)
+    return union_all(found)
 
 
 def _silence_problems(spark: SparkSession, source: str, rule: SilenceRule) -> DataFrame:
@@ -79,8 +79,9 @@ def cluster_alerts(
 ) -> DataFrame:
     """Evaluate all seven cluster rules and keep the ``problems`` table up to date.
 
-    A later run closes problems that have ended, and withdraws those that late data disproves.
-    Problems from before its input stay. Without ``suppress`` every rule fires on its own.
+    A later run closes problems that have ended, and withdraws those that late data disproves. Its
+    input must reach back to the start of the open problems; older problems stay as they are.
+    Without ``suppress`` every rule fires on its own, as in templates of version 5.2.
     """
     if suppress:
         problems = _unexplained_problems(spark, source)

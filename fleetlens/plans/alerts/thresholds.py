@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE
 from fleetlens.functions.columns import literal_map
+from fleetlens.operators.intervals import true_periods
 from fleetlens.operators.ordered import join_as_of
 from fleetlens.operators.series import first_sent, rolling
 from fleetlens.sources.landed import read_table
@@ -72,6 +73,12 @@ def threshold_breaches(spark: SparkSession, source: str, limits: Limits | None =
     return checked.where("breached").drop("breached")
 
 
+def threshold_problems(spark: SparkSession, source: str, limits: Limits | None = None) -> DataFrame:
+    """Join consecutive breaches of a limit into one problem, which a good sample closes."""
+    checked = check_limits(read_table(spark, source, "agent_samples"), limits or DEFAULT_LIMITS)
+    return true_periods(checked, SERIES, "breached")
+
+
 def rolling_extremes(spark: SparkSession, source: str) -> DataFrame:
     """Give every number its series' 5-minute maximum and 16-minute minimum, for tuning rules."""
     numbers = numeric_samples(read_table(spark, source, "agent_samples"))

@@ -77,7 +77,8 @@ def value_mappings(parsed: DataFrame) -> DataFrame:
         "export.templates.template", lambda template: template["valuemaps"]["valuemap"]
     )
     lists = F.concat(F.array("export.value_maps.value_map"), F.coalesce(in_templates, F.array()))
-    maps = _each(parsed, F.flatten(F.array_compact(lists)), "map").select("export_id", "place", "map")
+    listed = parsed.select("export_id", F.flatten(F.array_compact(lists)).alias("maps"))
+    maps = _each(listed, "maps", "map")
     return _each(maps, "map.mappings.mapping", "mapping", outer=True).select(
         "export_id",
         F.col("map.name").alias("value_map"),

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import DAY, HOUR, day_of
+from fleetlens.operators.fences import fence
 from fleetlens.operators.intervals import covering_periods, open_end
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import greatest, join_as_of, look_ahead, look_back, total
+from fleetlens.operators.series import silent_periods
 from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.clusters.leadership import leader_periods, scoped
 from fleetlens.session import checkpoint
@@ -101,7 +103,7 @@ def find_runs_off_leader(events: DataFrame) -> DataFrame:
         "scope", "host", F.col("start_clock").alias("clock"), open_end().alias("leads_until")
     )
     is_leader = (F.col("leads_until") > F.col("clock")).eqNullSafe(True)
-    strays = join_as_of(runs, terms, ["scope", "host"]).where(~is_leader).drop("leads_until")
+    strays = fence(join_as_of(runs, terms, ["scope", "host"]).where(~is_leader).drop("leads_until"))
     leaders = covering_periods(strays, periods, ["scope"], "host", bounds(backup_runs(events)))
     named = leaders.withColumnRenamed("host", "leader")
     return lookup(strays, named, ["scope", "clock"], "left").select(
@@ -109,6 +111,16 @@ def find_runs_off_leader(events: DataFrame) -> DataFrame:
     )
 
 
+def find_unprotected_periods(events: DataFrame, max_age: int) -> DataFrame:
+    """The periods in which a cluster's last successful backup was more than ``max_age`` old.
+
+    Until its first backup, a cluster counts as backed up when it first appeared.
+    """
+    appeared = scoped(events).groupBy("scope").agg(F.min("clock").alias("clock"))
+    made = backup_runs(events).where("succeeded").select("scope", "clock")
+    return silent_periods(made.union(appeared), ["scope"], max_age, bounds(events)[1])
+
+
 def backup_compliance(
     spark: SparkSession, source: str, hour: int = 1, full_weekday: int = SUNDAY
 ) -> DataFrame:
@@ -127,3 +139,8 @@ def backup_retention(
 def backups_off_leader(spark: SparkSession, source: str) -> DataFrame:
     """Find the backups that were taken on a host that was not its cluster's leader."""
     return find_runs_off_leader(read_table(spark, source, "cluster_events"))
+
+
+def backup_gaps(spark: SparkSession, source: str, max_age: int = DAY + HOUR) -> DataFrame:
+    """Find when a restore would have lost more than the nightly schedule promises."""
+    return find_unprotected_periods(read_table(spark, source, "cluster_events"), max_age)

@@ -1,5 +1,6 @@
 -- Backup runs on hosts that did not lead at the time.
-SELECT r.scope, r.host, clock, action AS backup_type, count(l.host) AS leaders, min(l.host) AS leader
+SELECT r.scope, r.host, clock, action AS backup_type,
+       count(l.host) AS leaders, min(l.host) AS leader
 FROM (
     SELECT DISTINCT scope, host, clock, action FROM cluster_events
     WHERE scope <> '' AND action IN ('full', 'diff')

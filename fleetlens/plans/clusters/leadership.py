@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.intervals import count_overlaps, open_end, true_periods
+from fleetlens.operators.ordered import look_back, total
 from fleetlens.sources.landed import read_table
 
 # The callbacks after which a master holds the leader address. After on_stop nobody does.
@@ -46,6 +47,21 @@ def flag_contested(periods: DataFrame) -> DataFrame:
     return counted.withColumn("contested", F.col("overlaps") > 0).drop("overlaps")
 
 
+def find_leaderless_periods(periods: DataFrame) -> DataFrame:
+    """The periods in which a cluster that has had a leader has none."""
+    edges = periods.unpivot("scope", ["start_clock", "end_clock"], "edge", "clock").dropna()
+    step = F.sum(F.when(F.col("edge") == "start_clock", 1).otherwise(-1))
+    steps = edges.groupBy("scope", "clock").agg(step.alias("step"))
+    counted = look_back(steps, ["scope"], leaders_before=total("step"))
+    leaderless = F.zeroifnull("leaders_before") + F.col("step") == 0
+    return true_periods(counted.withColumn("leaderless", leaderless), ["scope"], "leaderless")
+
+
 def leader_timeline(spark: SparkSession, source: str) -> DataFrame:
     """Reconstruct who held each cluster's leader address when, flagging split brains."""
     return flag_contested(leader_periods(read_table(spark, source, "cluster_events")))
+
+
+def leaderless_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Find when nobody held a cluster's leader address, so that it could take no writes."""
+    return find_leaderless_periods(leader_periods(read_table(spark, source, "cluster_events")))

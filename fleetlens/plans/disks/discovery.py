@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import DAY
 from fleetlens.functions.documents import to_json
 from fleetlens.functions.keys import fill_macro
+from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ranking import first_row, number_rows
 from fleetlens.operators.timeframes import bounds, resolve_as_of
@@ -42,6 +43,7 @@ def discovery_documents(lines: DataFrame) -> DataFrame:
 
 def _with_newest_poll(devices: DataFrame) -> DataFrame:
     """Keep the real devices and add ``present``: whether the host's newest poll lists them."""
+    devices = fence(devices)
     newest = devices.groupBy("host").agg(F.max("last_seen").alias("newest"))
     return (
         lookup(devices, newest, ["host"])
@@ -78,7 +80,7 @@ def track_devices(lines: DataFrame, as_of: int, lifetime: int) -> DataFrame:
 def disk_prototypes(exports: DataFrame) -> DataFrame:
     """The item prototypes of the newest readable disk discovery rule, the first of each key."""
     rules = discovery_rules(parse_exports(exports)).where(F.col("rule.key") == DISCOVERY_KEY)
-    newest = rules.where(F.col("export_id") == rules.agg(F.max("export_id")).scalar())
+    newest = rules.where(F.col("export_id") == bounds(rules, "export_id")[1])
     return first_row(item_prototypes(newest).dropna(subset="item_key"), ["item_key"], ["place"])
 
 
@@ -89,9 +91,8 @@ def expand_prototypes(devices: DataFrame, prototypes: DataFrame) -> DataFrame:
     """
     settings = ("master_key", "value_type", "history_seconds", "keep_trends", "steps")
     listed = prototypes.agg(F.collect_list(F.struct("item_key", "name", "place", *settings)))
-    filled = {
-        name: fill_macro(name, DEVICE_MACRO, "device") for name in ("item_key", "name", "master_key")
-    }
+    texts = ("item_key", "name", "master_key")
+    filled = {name: fill_macro(name, DEVICE_MACRO, "device") for name in texts}
     items = (
         devices.withColumn("prototypes", listed.scalar())
         .select("hostid", "device", F.inline("prototypes"))
@@ -101,7 +102,7 @@ def expand_prototypes(devices: DataFrame, prototypes: DataFrame) -> DataFrame:
 
 
 def compare_with_catalog(discovered: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the catalog's row for each discovered item as ``existing``, and the ``change`` to make."""
+    """Add the catalog's row for each discovered item as ``existing``, and its ``change``."""
     key = ["hostid", "item_key"]
     known = first_row(items, key, ["itemid"]).select(*key, F.struct("*").alias("existing"))
     change = (
@@ -109,7 +110,7 @@ def compare_with_catalog(discovered: DataFrame, items: DataFrame) -> DataFrame:
         .when(F.col("existing.name").eqNullSafe(F.col("name")), "keep")
         .otherwise("update")
     )
-    return discovered.join(known, key, "left").withColumn("change", change)
+    return discovered.join(known.hint("merge"), key, "left").withColumn("change", change)
 
 
 def changed_items(compared: DataFrame, greatest_id: int) -> DataFrame:

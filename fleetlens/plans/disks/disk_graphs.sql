@@ -8,5 +8,6 @@ WITH curves (field, series, graphs) AS (
 SELECT host, device, graph, series, clock // 600 * 600 AS bucket, count(*) AS points,
        min(value) FILTER (graph = 'overview') AS min_value, avg(value) AS avg_value,
        max(value) FILTER (graph = 'overview') AS max_value
-FROM {{disk_readings}} JOIN (SELECT field, series, unnest(graphs) AS graph FROM curves) USING (field)
+FROM {{disk_readings}}
+JOIN (SELECT field, series, unnest(graphs) AS graph FROM curves) USING (field)
 GROUP BY ALL

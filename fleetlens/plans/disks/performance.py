@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, bucket_of
-from fleetlens.functions.columns import with_computed_once
+from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import join_as_of
 from fleetlens.operators.ranking import first_row
 from fleetlens.operators.series import elapsed, increase, per_second, with_previous
@@ -66,7 +66,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = with_computed_once(
         lines.where(is_real_device()), numbers=words.try_cast("array<bigint>")
     )
-    return parsed.withColumn("valid", F.array_size(F.array_compact("numbers")).eqNullSafe(len(FIELDS)))
+    readable = F.array_size(F.array_compact("numbers"))
+    return parsed.withColumn("valid", readable.eqNullSafe(len(FIELDS)))
 
 
 def disk_counters(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -109,14 +110,13 @@ def graph_points(lines: DataFrame, bucket: int) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    curves = [
-        F.struct(F.lit(graph).alias("graph"), F.lit(name).alias("series"), F.col(name).alias("stats"))
-        for graph, names in GRAPHS.items()
-        for name in names
-    ]
-    extremes = {
-        name: F.when(F.col("graph") == "overview", F.col(name)) for name in ("min_value", "max_value")
-    }
+    def curve(graph: str, name: str) -> Column:
+        labels = [F.lit(graph).alias("graph"), F.lit(name).alias("series")]
+        return F.struct(*labels, F.col(name).alias("stats"))
+
+    curves = [curve(graph, name) for graph, names in GRAPHS.items() for name in names]
+    is_overview = F.col("graph") == "overview"
+    extremes = {name: F.when(is_overview, F.col(name)) for name in ("min_value", "max_value")}
     return (
         disk_counters(lines, list(GRAPH_SERIES.values()))
         .groupBy(*DEVICE, bucket_of("clock", bucket).alias("bucket"))

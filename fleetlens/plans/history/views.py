@@ -20,7 +20,8 @@ def map_values(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     The newest definition of a map counts, and in it the first mapping of a number.
     """
     key = ["value_map", "value_num"]
-    numbered = newest_definitions(mappings, "value_map").withColumn("value_num", parse_number("value"))
+    current = newest_definitions(mappings, "value_map")
+    numbered = current.withColumn("value_num", parse_number("value"))
     labels = first_row(numbered.dropna(subset=key), key, ["place"]).select(*key, "label")
     return lookup(rows, labels, key, "left")
 

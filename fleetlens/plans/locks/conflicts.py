@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import look_ahead, nearest, total
 from fleetlens.sources.landed import read_table
@@ -57,16 +58,15 @@ def contended_locks(locks: DataFrame) -> DataFrame:
 def lock_claims(locks: DataFrame) -> DataFrame:
     """One row per contended object and process: whether it ``holds`` the object, and by how many
     other holders it is kept waiting (``blockers``)."""
-    claims = (
+    claims = fence(
         contended_locks(locks)
         .groupBy(*LOCKED_OBJECT, "pid")
         .agg(F.max("granted").alias("holds"), (~F.min("granted")).alias("waits"))
     )
     holders = claims.where("holds").groupBy(*LOCKED_OBJECT).agg(F.count("*").alias("holders"))
     others = F.col("holders") - F.col("holds").cast("int")
-    return lookup(claims, holders, LOCKED_OBJECT).select(
-        *LOCKED_OBJECT, "pid", "holds", F.when(F.col("waits"), others).otherwise(0).alias("blockers")
-    )
+    blockers = F.when(F.col("waits"), others).otherwise(0).alias("blockers")
+    return lookup(claims, holders, LOCKED_OBJECT).select(*LOCKED_OBJECT, "pid", "holds", blockers)
 
 
 def blocking_pairs(locks: DataFrame, sessions: DataFrame, granted_only: bool = False) -> DataFrame:
@@ -76,7 +76,8 @@ def blocking_pairs(locks: DataFrame, sessions: DataFrame, granted_only: bool = F
     Sessions are attached before pairing, which reads them once.
     """
     details = sessions.select(*SNAPSHOT, *PAIR_COLUMNS)
-    claims = lookup(details, contended_locks(locks).distinct(), [*SNAPSHOT, "pid"]).distinct()
+    contended = contended_locks(locks).distinct()
+    claims = fence(lookup(details, contended, [*SNAPSHOT, "pid"]).distinct())
 
     def side(rows: DataFrame, index: int) -> DataFrame:
         renamed = [F.col(name).alias(names[index]) for name, names in PAIR_COLUMNS.items()]

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import day_of, parse_utc
-from fleetlens.functions.columns import null_if_empty, with_computed_once
+from fleetlens.functions.columns import null_if_empty
+from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import join_as_of
 from fleetlens.session import cached, output_folder, run_together
 from fleetlens.sinks.appending import append_new
@@ -26,7 +27,8 @@ HEADERS = (
     rf"{_DATABASE}\p{{XDigit}}+\.(?<hexpid>\p{{XDigit}}+) (?<usename>[^ ,\n]*){_LEVEL}  ",
     rf"^\[(?<source>patroni)\] (?<time>{TIME}),(?<millis>\d{{1,3}}){_LEVEL} ",
 )
-_PARTS = ("source", "time", "millis", "level", "pid", "hexpid", "app", "usename", "datname", "client")
+_SESSION_PARTS = ("app", "usename", "datname", "client")
+_PARTS = ("source", "time", "millis", "level", "pid", "hexpid", *_SESSION_PARTS)
 
 _LINES_PER_SLICE = 100_000
 
@@ -54,7 +56,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
         F.timestamp_millis(millis).alias("logged_at"),
         part["level"].alias("level"),
         F.coalesce(part["pid"], hex_pid).try_cast("long").alias("pid"),
-        *[part[name].alias(name) for name in ("app", "usename", "datname", "client")],
+        *[part[name].alias(name) for name in _SESSION_PARTS],
         F.get("_parts", len(_PARTS)).alias("message"),
     )
     split = with_computed_once(lines, _parts=_split_header())

@@ -20,12 +20,14 @@ WITH stamped AS (
     ))
     FROM stamped WHERE source = 'postgres'
     UNION ALL BY NAME
-    SELECT *, unnest(regexp_extract(rest, '(?s)^,(\d{1,3}) ([A-Z]+): (.*)', ['millis', 'level', 'text']))
+    SELECT *, unnest(regexp_extract(
+        rest, '(?s)^,(\d{1,3}) ([A-Z]+): (.*)', ['millis', 'level', 'text']
+    ))
     FROM stamped WHERE source = 'patroni'
 )
 SELECT host, file, line_no, source,
-       try_cast(stamp || '+00' AS TIMESTAMPTZ) + to_milliseconds(coalesce(try_cast(millis AS INT), 0))
-           AS logged_at,
+       try_cast(stamp || '+00' AS TIMESTAMPTZ)
+           + to_milliseconds(coalesce(try_cast(millis AS INT), 0)) AS logged_at,
        level, try_cast(coalesce(pid, '0x' || hexpid) AS BIGINT) AS pid, nullif(app, '') AS app,
        nullif(usename, '') AS usename, nullif(datname, '') AS datname, nullif(client, '') AS client,
        text

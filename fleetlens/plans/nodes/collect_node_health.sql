@@ -5,8 +5,8 @@ WITH polls AS {{readable_polls}}, good AS (
            if(json_type(status, '$.role') = 'VARCHAR', status ->> 'role', NULL) AS role,
            if(json_type(status, '$.patroni.scope') = 'VARCHAR', status ->> '$.patroni.scope', NULL)
                AS scope,
-           if(json_type(status, '$.patroni.version') = 'VARCHAR', status ->> '$.patroni.version', NULL)
-               AS version,
+           if(json_type(status, '$.patroni.version') = 'VARCHAR',
+              status ->> '$.patroni.version', NULL) AS version,
            CASE (status -> 'cluster_unlocked')::VARCHAR WHEN 'true' THEN 1 WHEN 'false' THEN 0 END
                AS cluster_unlocked,
            json_array_length(cluster, '$.members')::INT AS visible_members,

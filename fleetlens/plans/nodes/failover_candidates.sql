@@ -4,7 +4,8 @@ WITH members AS (
            generate_subscripts(listed, 1) AS n
     FROM (SELECT *, json_extract(cluster, '$.members[*]') AS listed FROM {{readable_polls}})
 ), typed AS (
-    SELECT *, try_cast((m -> 'lag')::VARCHAR AS BIGINT) AS lag_bytes, m ->> 'role' AS role FROM members
+    SELECT *, try_cast((m -> 'lag')::VARCHAR AS BIGINT) AS lag_bytes, m ->> 'role' AS role
+    FROM members
 )
 SELECT host, clock, row_number() OVER (PARTITION BY host, clock ORDER BY lag_bytes, n)::INT AS pos,
        m ->> 'name' AS candidate, lag_bytes, role = 'sync_standby' AS is_sync

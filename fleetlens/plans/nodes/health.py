@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE
-from fleetlens.functions.columns import literal_map, with_computed_once
+from fleetlens.functions.columns import literal_map
 from fleetlens.functions.documents import json_elements, json_field, parse_json, to_json
+from fleetlens.operators.fences import fence
 from fleetlens.operators.heartbeat import discard_unchanged
+from fleetlens.operators.partitioning import spread
 from fleetlens.operators.series import first_sent, has_value
 from fleetlens.sinks.history import store_metric, write_samples
-from fleetlens.sources.landed import read_for_parsing, read_table
+from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SERIES, SNAPSHOT, VALUES
 
 STATUS_KEY = "patroni.status[]"
@@ -39,12 +41,9 @@ def assess_polls(polls: DataFrame, *extra: Column) -> DataFrame:
     A poll is good (``monitoring_state`` 1) if it has no error, a state and a list of members. Any
     other poll is a failure record that only says what went wrong.
     """
-    parsed = with_computed_once(
-        polls,
-        status=parse_json("status_json"),
-        members=F.array_size(json_elements(parse_json("cluster_json"), "members")),
-    )
-    parsed = with_computed_once(parsed, state=json_field("status", "state", "string"))
+    members = F.array_size(json_elements(parse_json("cluster_json"), "members"))
+    parsed = polls.withColumns({"status": parse_json("status_json"), "members": members})
+    parsed = parsed.withColumn("state", json_field("status", "state", "string"))
     is_good = F.col("error").isNull() & F.col("state").isNotNull() & F.col("members").isNotNull()
     reachable = F.zeroifnull(F.array_size(F.filter("probes", lambda probe: probe["port_open"])))
     error = F.substring(F.translate("error", "'\n", ""), 1, MAX_ERROR_LENGTH)
@@ -82,7 +81,7 @@ def _fan_out(health: DataFrame, numeric: dict[str, str], text: dict[str, str]) -
 
 def health_samples(polls: DataFrame, heartbeat: int) -> DataFrame:
     """The nine series of every node. Scope and version repeat only once per ``heartbeat``."""
-    health = assess_polls(polls).distinct()
+    health = fence(assess_polls(polls).distinct())
     throttled = discard_unchanged(_fan_out(health, {}, THROTTLED_SERIES), SERIES, VALUES, heartbeat)
     return _fan_out(health, NUMERIC_SERIES, TEXT_SERIES).unionByName(throttled)
 
@@ -100,7 +99,7 @@ def synchronization_lines(samples: DataFrame) -> DataFrame:
 
 def collect_node_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one JSON status document per health poll, or a failure record for a bad poll."""
-    health = assess_polls(read_for_parsing(spark, source, "node_polls")).distinct()
+    health = assess_polls(spread(read_table(spark, source, "node_polls"))).distinct()
     schema = health.drop(*SNAPSHOT).schema
     documents = health.select(*SNAPSHOT, to_json(F.struct(*schema.names)).alias("value_text"))
     stored = store_metric(documents, STATUS_KEY, output)
@@ -111,7 +110,7 @@ def node_health_series(
     spark: SparkSession, source: str, output: str | None = None, heartbeat: int = 5 * MINUTE
 ) -> DataFrame:
     """Store the nine health series of every node and return them with Up and Down labels."""
-    samples = health_samples(read_for_parsing(spark, source, "node_polls"), heartbeat)
+    samples = health_samples(spread(read_table(spark, source, "node_polls")), heartbeat)
     key = F.col("item_key")
     label = F.when(key.isin(*LABELLED_KEYS), literal_map(STATE_LABELS)[F.col("value_num")])
     return (

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, bucket_of
-from fleetlens.functions.columns import with_computed_once
 from fleetlens.functions.documents import json_elements, json_field, parse_json
 from fleetlens.functions.numbers import percent
+from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import look_ahead, nearest
+from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import newest_row
 from fleetlens.operators.timeframes import resolve_as_of
 from fleetlens.plans.nodes.health import assess_polls
-from fleetlens.sources.landed import read_for_parsing, read_table
+from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
 
 MAX_LAG_BYTES = 1_048_576
@@ -100,19 +101,21 @@ def measure_availability(polls: DataFrame, as_of: int, trusted_for: int) -> Data
     )
 
 
-def failover_candidates(spark: SparkSession, source: str, max_lag: int = MAX_LAG_BYTES) -> DataFrame:
+def failover_candidates(
+    spark: SparkSession, source: str, max_lag: int = MAX_LAG_BYTES
+) -> DataFrame:
     """Rank the replicas that could be promoted, as each node saw its cluster at each poll."""
-    return rank_candidates(read_for_parsing(spark, source, "node_polls"), max_lag)
+    return rank_candidates(spread(read_table(spark, source, "node_polls")), max_lag)
 
 
 def config_drift(spark: SparkSession, source: str, bucket: int = 5 * MINUTE) -> DataFrame:
     """Find when the nodes of a cluster disagreed on configuration or agent version."""
-    return find_drift(read_for_parsing(spark, source, "node_polls"), bucket)
+    return find_drift(spread(read_table(spark, source, "node_polls")), bucket)
 
 
 def node_availability(
     spark: SparkSession, source: str, as_of: int | None = None, trusted_for: int = 10 * MINUTE
 ) -> DataFrame:
     """Measure how long each node was up, down or not observed."""
-    as_of = resolve_as_of(read_table(spark, source, "node_polls"), as_of)
-    return measure_availability(read_for_parsing(spark, source, "node_polls"), as_of, trusted_for)
+    polls = read_table(spark, source, "node_polls")
+    return measure_availability(spread(polls), resolve_as_of(polls, as_of), trusted_for)

@@ -3,6 +3,7 @@
 from fleetlens.plans.panels.dumps import (
     panel_activity,
     panel_activity_detail,
+    panel_activity_positional,
     panel_statements_by_calls,
     panel_statements_by_cpu,
     panel_statements_positional,
@@ -13,6 +14,7 @@ from fleetlens.plans.panels.pairing import panel_by_application, panel_by_tag, p
 __all__ = [
     "panel_activity",
     "panel_activity_detail",
+    "panel_activity_positional",
     "panel_by_application",
     "panel_by_tag",
     "panel_cross_paired",

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, age_seconds, day_of, parse_instant
-from fleetlens.functions.columns import with_computed_once
 from fleetlens.functions.documents import json_elements, json_field, parse_json
 from fleetlens.functions.statements import is_panel_statement
+from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ranking import first_row, newest_row, number_rows, top_k
 from fleetlens.operators.timeframes import recent, resolve_as_of
 from fleetlens.plans.catalog.items import Catalog
@@ -70,11 +70,14 @@ def newest_dumps(
     return parsed.select("host", "clock", F.lit(as_of).alias("as_of"), "objects")
 
 
+def _one_row_each(dumps: DataFrame, elements: Column | str = "objects") -> DataFrame:
+    return dumps.select("*", F.posexplode(elements).alias("place", "object")).drop("objects")
+
+
 def unpack_objects(dumps: DataFrame, layout: Layout) -> DataFrame:
     """One row per shown statement, with its ``place`` in the dump and its own fields."""
-    objects = dumps.select("host", "clock", "as_of", F.posexplode("objects").alias("place", "object"))
     fields = {name: json_field("object", *source) for name, source in layout.items()}
-    return objects.withColumns(fields).drop("object").where(is_panel_statement())
+    return _one_row_each(dumps).withColumns(fields).drop("object").where(is_panel_statement())
 
 
 def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
@@ -84,18 +87,15 @@ def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
     null field, the numbers in a row belong to other statements.
     """
 
-    def values(name: str, field: str, data_type: str):
+    def values(name: str, field: str, data_type: str) -> Column:
         found = F.transform("objects", lambda entry: json_field(entry, field, data_type))
         if name == "query":
             return F.filter(found, lambda query: is_panel_statement(query))
-        return F.array_remove(F.array_compact(found), "") if name == "datname" else F.array_compact(found)
+        return F.array_compact(F.array_remove(found, "") if name == "datname" else found)
 
     lists = [values(name, *source).alias(name) for name, source in layout.items()]
-    return (
-        dumps.select("host", "clock", "as_of", F.posexplode(F.arrays_zip(*lists)).alias("place", "row"))
-        .select("host", "clock", "as_of", "place", "row.*")
-        .where(F.col("query").isNotNull())
-    )
+    lined_up = _one_row_each(dumps, F.arrays_zip(*lists)).select("*", "object.*")
+    return lined_up.drop("object").where(F.col("query").isNotNull())
 
 
 def rank_activity(
@@ -136,18 +136,22 @@ def parse_statement_dumps(history: DataFrame, catalog: Catalog) -> DataFrame:
 def statement_rows(dumps: DataFrame) -> DataFrame:
     """One typed row per object of parsed statement dumps, whichever layout it has."""
 
-    def field(name: str, fractional: str, data_type: str):
-        whole = WHOLE_NUMBER_LAYOUT[name][0]
-        found = [json_field("object", each, data_type) for each in dict.fromkeys([fractional, whole])]
-        return F.coalesce(*found).alias(name)
+    def field(name: str, fractional: str, data_type: str) -> Column:
+        spellings = dict.fromkeys([fractional, WHOLE_NUMBER_LAYOUT[name][0]])
+        return F.coalesce(*[json_field("object", each, data_type) for each in spellings])
 
-    objects = dumps.select("itemid", "clock", "host", F.posexplode("objects").alias("place", "object"))
-    fields = [field(name, *source) for name, source in FRACTIONAL_LAYOUT.items()]
-    return objects.select("itemid", "clock", (F.col("place") + 1).alias("pos"), "host", *fields)
+    fields = [field(name, *source).alias(name) for name, source in FRACTIONAL_LAYOUT.items()]
+    position = (F.col("place") + 1).alias("pos")
+    return _one_row_each(dumps).select("itemid", "clock", position, "host", *fields)
 
 
 def _read_newest(
-    spark: SparkSession, source: str, item_name: str, as_of: int | None, look_back: int, host: str | None
+    spark: SparkSession,
+    source: str,
+    item_name: str,
+    as_of: int | None,
+    look_back: int,
+    host: str | None,
 ) -> DataFrame:
     history = read_table(spark, source, "item_history")
     catalog = Catalog.read(spark, source).on_host(host)
@@ -182,6 +186,19 @@ def panel_activity_detail(
     return rank_activity(dumps, literal=literal)
 
 
+def panel_activity_positional(
+    spark: SparkSession,
+    source: str,
+    as_of: int | None = None,
+    look_back: int = LOOK_BACK,
+    database: str = "ledger",
+    limit: int = PANEL_SIZE,
+    host: str | None = None,
+) -> DataFrame:
+    """The activity panel with fields lined up by position, to compare with old dashboards."""
+    return panel_activity(spark, source, as_of, look_back, database, limit, host, literal=True)
+
+
 def panel_statements_by_cpu(
     spark: SparkSession,
     source: str,
@@ -235,9 +252,10 @@ def unpack_statement_dumps(
     with cached(parse_statement_dumps(history, Catalog.read(spark, source))) as dumps:
         rows = statement_rows(dumps).withColumn("day", day_of())
         unreadable = dumps.where(F.col("objects").isNull()).drop("objects")
+        key = ["itemid", "clock", "pos"]
         stored, _ = run_together(
             spark,
-            partial(append_new, rows, f"{output}/dumped_statements", ["itemid", "clock", "pos"], ["day"]),
+            partial(append_new, rows, f"{output}/dumped_statements", key, ["day"]),
             partial(append_new, unreadable, f"{output}/dump_quarantine", ["seq"]),
         )
     return stored.drop("day")

@@ -1,7 +1,8 @@
 -- The 20 most called statements per host.
 WITH numbers AS (
     SELECT host, n, query, list_transform(
-        ['calls', 'min_calls', 'max_calls', 'avg_calls', 'rows_ret', 'total_time', 'percentage_cpu'],
+        ['calls', 'min_calls', 'max_calls', 'avg_calls', 'rows_ret', 'total_time',
+         'percentage_cpu'],
         lambda field: try_cast(json_extract(o, field)::VARCHAR AS BIGINT)
     ) AS v
     FROM {{newest_dump_objects}}

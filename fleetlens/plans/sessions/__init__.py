@@ -5,6 +5,7 @@ from fleetlens.plans.sessions.collectors import (
     collect_activity_dump,
     collect_session_count,
     collect_session_reports,
+    collect_statement_series,
     custom_metric,
 )
 from fleetlens.plans.sessions.loading import load_snapshots
@@ -30,6 +31,7 @@ __all__ = [
     "collect_activity_dump",
     "collect_session_count",
     "collect_session_reports",
+    "collect_statement_series",
     "connection_counts",
     "connection_saturation",
     "custom_metric",

@@ -4,12 +4,22 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetlens.operators.packing import pack_json, unpack_json
+from fleetlens.functions.statements import is_work_statement
+from fleetlens.operators.fences import fence
+from fleetlens.operators.packing import json_array, pack_json, unpack_json
+from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import first_row
 from fleetlens.plans.locks.conflicts import blocking_pairs
 from fleetlens.plans.sessions import reports
-from fleetlens.sinks.history import merge_metrics, store_metric, store_report, write_samples
+from fleetlens.sinks.history import (
+    as_samples,
+    merge_metrics,
+    store_metric,
+    store_report,
+    write_samples,
+)
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT, VALUES
 
@@ -21,30 +31,61 @@ LOCKED_KEY = "pgsql.pg_stat_activity.locked[]"
 DUMP_KEY = "pgsql.pg_stat_activity.dump[]"
 FULL_DUMP_KEY = "pgsql.pg_stat_activity.full_dump[]"
 SESSION_COUNT_KEY = "pgsql.pg_stat_activity.sessions[]"
+STATEMENT_SERIES_PREFIX = "pgsql.activity."
 
-DUMP_FIELDS = ("datname", "duration", "query")
+REPORT_KEYS = (WAIT_QUERIES_KEY, ACTIVE_KEY, CONNECTIONS_KEY, LOCKED_KEY)
+
+DUMP_SCHEMA = "datname string, duration double, query string"
 
 # A user's metric: a transform of the snapshots, or SQL that reads them as ``{snapshots}``.
 Metric = Callable[[DataFrame], DataFrame] | str
 
 
-def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> dict[str, DataFrame]:
-    """The four session reports by item key, each as one JSON array per snapshot."""
+def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> DataFrame:
+    """The four session reports as samples, each one JSON array per snapshot."""
 
     def packed(report: DataFrame, *order: str) -> DataFrame:
-        return pack_json(report, report.drop(*SNAPSHOT, "pos").columns, order, snapshots=sessions)
+        return pack_json(report, report.drop(*SNAPSHOT, "pos").columns, order).hint("merge")
 
-    return {
-        WAIT_QUERIES_KEY: packed(reports.running_statements(sessions), "pos"),
-        ACTIVE_KEY: packed(reports.busy_sessions(sessions), "pid"),
-        CONNECTIONS_KEY: packed(reports.count_connections(sessions), "pos"),
-        LOCKED_KEY: packed(blocking_pairs(locks, sessions), "blocked_pid", "blocking_pid"),
-    }
+    waits = json_array(
+        [reports.runtime(), *reports.WAIT_DETAILS], reports.LONGEST_FIRST, reports.is_busy()
+    )
+    active = json_array(sessions.drop(*SNAPSHOT).columns, ["pid"], reports.is_busy())
+    connections = packed(reports.count_connections(sessions), "pos")
+    locked = packed(blocking_pairs(locks, sessions), "blocked_pid", "blocking_pid")
+    # All three sides are already partitioned by snapshot, so the joins shuffle nothing.
+    side_by_side = (
+        sessions.groupBy(*SNAPSHOT)
+        .agg(waits.alias("waits"), active.alias("active"))
+        .join(connections.withColumnRenamed("value_text", "connections"), list(SNAPSHOT), "left")
+        .join(locked.withColumnRenamed("value_text", "locked"), list(SNAPSHOT), "left")
+    )
+    payloads = F.array("waits", "active", "connections", F.coalesce("locked", F.lit("[]")))
+    by_key = F.explode(F.map_from_arrays(F.lit(list(REPORT_KEYS)), payloads))
+    samples = side_by_side.select(*SNAPSHOT, by_key.alias("item_key", "value_text"))
+    return as_samples(samples, F.col("item_key"))
 
 
 def pack_activity_dump(sessions: DataFrame) -> DataFrame:
-    """The work statements of every snapshot as one JSON array."""
-    return pack_json(reports.work_statements(sessions), DUMP_FIELDS, ["pid"], snapshots=sessions)
+    """Per snapshot, a JSON array of the sessions whose current or last statement is work."""
+    fields = ["datname", reports.runtime().alias("duration"), "query"]
+    dump = json_array(fields, ["pid"], is_work_statement())
+    return sessions.groupBy(*SNAPSHOT).agg(dump.alias("value_text"))
+
+
+def statement_series(sessions: DataFrame) -> DataFrame:
+    """Two samples per snapshot and statement, keyed by its MD5: the text and the summed age."""
+    statements = fence(
+        reports.group_by_statement(sessions)
+        .groupBy(*SNAPSHOT, "id", F.col("query").alias("value_text"))
+        .agg(F.sum("duration").alias("value_num"))
+    )
+
+    def series(name: str, value: str) -> DataFrame:
+        item_key = F.concat(F.lit(f"{STATEMENT_SERIES_PREFIX}{name}["), "id", F.lit("]"))
+        return as_samples(statements.select(*SNAPSHOT, "id", value).dropna(), item_key)
+
+    return series("query", "value_text").unionByName(series("duration", "value_num"))
 
 
 def describe_payloads(samples: DataFrame) -> DataFrame:
@@ -102,8 +143,8 @@ def collect_session_reports(
     packed = pack_session_reports(
         read_table(spark, source, "session_snapshots"), read_table(spark, source, "lock_snapshots")
     )
-    history = write_samples(merge_metrics(packed), output, log)
-    return describe_payloads(history.where(F.col("item_key").isin(*packed)))
+    history = write_samples(packed, output, log)
+    return describe_payloads(history.where(F.col("item_key").isin(*REPORT_KEYS)))
 
 
 def collect_activity_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -113,8 +154,8 @@ def collect_activity_dump(spark: SparkSession, source: str, output: str | None =
     """
     sessions = read_table(spark, source, "session_snapshots")
     stored = store_metric(pack_activity_dump(sessions), DUMP_KEY, output)
-    schema = reports.work_statements(sessions).select(*DUMP_FIELDS).schema
-    return unpack_json(stored, schema, keep_empty=True).drop("pos")
+    schema = StructType.fromDDL(DUMP_SCHEMA)
+    return unpack_json(spread(stored), schema, keep_empty=True).drop("pos")
 
 
 def activity_full_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -132,6 +173,15 @@ def collect_session_count(spark: SparkSession, source: str, output: str | None =
     return stored.select(*SNAPSHOT, "item_key", F.col("value_num").cast("long").alias("sessions"))
 
 
+def collect_statement_series(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Store a text and a duration series per statement, the form that the tag panels read."""
+    samples = statement_series(read_table(spark, source, "session_snapshots"))
+    is_own = F.col("item_key").startswith(STATEMENT_SERIES_PREFIX)
+    return write_samples(samples, output).where(is_own).select(*samples.columns)
+
+
 def custom_metric(
     spark: SparkSession, source: str, metrics: Mapping[str, Metric] | None = None
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Loading landed snapshots into tables by day."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import day_of
 from fleetlens.functions.documents import to_json
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, union_all
 from fleetlens.plans.catalog.hosts import host_names
 from fleetlens.session import output_folder, run_together
 from fleetlens.sinks.appending import append_new
@@ -32,7 +32,7 @@ def _quarantine(landed: dict[str, DataFrame], registered: DataFrame, path: str)
         )
         for table, rows in landed.items()
     ]
-    records = reduce(DataFrame.unionByName, rejected).distinct()
+    records = union_all(rejected).distinct()
     return append_new(records.hint("rebalance"), path, records.columns)
 
 
@@ -62,7 +62,7 @@ def load_snapshots(spark: SparkSession, source: str, output: str | None = None)
         F.count_if(F.col("counter") == counter) for counter in ("read", "stored", "quarantined")
     ]
     return (
-        reduce(DataFrame.unionByName, tallies)
+        union_all(tallies)
         .groupBy("source", "day")
         .agg(
             read.alias("rows_read"),

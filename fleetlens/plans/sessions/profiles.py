@@ -10,8 +10,9 @@ from fleetlens.plans.sessions.reports import (
     count_sessions,
     distinct_sessions,
     is_active,
+    is_busy,
     is_idle_in_transaction,
-    non_idle,
+    runtime,
 )
 from fleetlens.sources.landed import read_table
 
@@ -87,7 +88,7 @@ def estimate_runtimes(sessions: DataFrame) -> DataFrame:
     running = sessions.where(is_active() & F.col("query_start").isNotNull())
     quantiles = F.percentile_approx("runtime", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
     return (
-        distinct_sessions(running, "datname", age_seconds("query_start").alias("runtime"))
+        distinct_sessions(running, "datname", runtime())
         .groupBy("datname", day_of().alias("day"))
         .agg(
             F.count("*").alias("observations"),
@@ -117,7 +118,7 @@ def estimate_distinct_statements(sessions: DataFrame) -> DataFrame:
 
 def find_frequent_statements(sessions: DataFrame, min_share: float) -> DataFrame:
     """The texts that at least ``min_share`` of all non-idle sessions hold, counted exactly."""
-    busy = distinct_sessions(non_idle(sessions).where(F.col("query").isNotNull()), "query")
+    busy = distinct_sessions(sessions.where(is_busy() & F.col("query").isNotNull()), "query")
     counts = busy.groupBy("query").agg(F.count("*").alias("estimate"))
     return counts.withColumn("observations", counts.agg(F.sum("estimate")).scalar()).where(
         F.col("estimate") / F.col("observations") >= min_share

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MICROS, age_micros, age_seconds, utc_text
 from fleetlens.functions.columns import ColumnOrName
-from fleetlens.functions.statements import is_work_statement, lacks_control_prefix
+from fleetlens.functions.statements import lacks_control_prefix
 from fleetlens.operators.ranking import number_rows
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
 
 TIMESTAMPS = ("backend_start", "xact_start", "query_start", "state_change")
+LONGEST_FIRST = ("query_start", "pid")
+WAIT_DETAILS = ("datname", "usename", "wait_event", "wait_event_type", "query")
 
 
 def distinct_sessions(sessions: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -18,9 +20,9 @@ def distinct_sessions(sessions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return sessions.select(*SNAPSHOT, "pid", *columns).distinct()
 
 
-def non_idle(sessions: DataFrame) -> DataFrame:
-    """Sessions with a state other than ``idle``. ``idle in transaction`` is such a state."""
-    return sessions.where(F.col("state") != "idle")
+def is_busy() -> Column:
+    """Whether a session has a state other than ``idle``. ``idle in transaction`` is one."""
+    return F.col("state") != "idle"
 
 
 def is_active() -> Column:
@@ -39,37 +41,33 @@ def count_sessions(sessions: DataFrame, condition: Column, name: str) -> DataFra
     return sessions.groupBy(*SNAPSHOT).agg(counted.alias(name))
 
 
+def runtime() -> Column:
+    """Seconds from the start of a session's statement to its snapshot, as ``runtime``."""
+    return age_seconds("query_start").alias("runtime")
+
+
 def running_statements(sessions: DataFrame) -> DataFrame:
     """Non-idle sessions with their running time: unknown times first, then the longest."""
-    details = ("datname", "usename", "wait_event", "wait_event_type", "query")
-    runtime = age_seconds("query_start").alias("runtime")
-    running = distinct_sessions(non_idle(sessions), runtime, *details)
-    ranked = number_rows(running, SNAPSHOT, [F.desc_nulls_first("runtime"), "pid"])
-    return ranked.select(*SNAPSHOT, "pos", "runtime", *details)
+    running = distinct_sessions(sessions.where(is_busy()), "query_start", *WAIT_DETAILS)
+    ranked = number_rows(running, SNAPSHOT, LONGEST_FIRST)
+    return ranked.select(*SNAPSHOT, "pos", runtime(), *WAIT_DETAILS)
 
 
-def busy_sessions(sessions: DataFrame) -> DataFrame:
+def non_idle(sessions: DataFrame) -> DataFrame:
     """All columns of the non-idle sessions, each once."""
-    return non_idle(sessions).distinct()
+    return sessions.where(is_busy()).distinct()
 
 
 def count_connections(sessions: DataFrame) -> DataFrame:
     """Sessions per database, user and state in every snapshot, largest group first."""
     group = ("datname", "usename", "state")
-    # Only the few groups of each snapshot need to meet, so counting and ranking share a shuffle.
-    counts = (
-        distinct_sessions(sessions, *group).repartition(*SNAPSHOT).groupBy(*SNAPSHOT, *group).count()
-    )
+    # With whole snapshots in a partition, counting and ranking share one shuffle.
+    by_snapshot = distinct_sessions(sessions, *group).repartition(*SNAPSHOT)
+    counts = by_snapshot.groupBy(*SNAPSHOT, *group).count()
     ranked = number_rows(counts, SNAPSHOT, [F.desc("count"), *map(F.asc_nulls_last, group)])
     return ranked.select(*SNAPSHOT, "pos", *group, "count")
 
 
-def work_statements(sessions: DataFrame) -> DataFrame:
-    """The sessions whose current or last statement is work, with the seconds since it began."""
-    duration = age_seconds("query_start").alias("duration")
-    return distinct_sessions(sessions.where(is_work_statement()), "datname", duration, "query")
-
-
 def group_by_statement(sessions: DataFrame) -> DataFrame:
     """Count and summed age of the sessions that run the same statement, with its MD5 as ``id``."""
     group = ("datname", "application_name", "state", "query")
@@ -97,7 +95,7 @@ def wait_queries(spark: SparkSession, source: str) -> DataFrame:
 
 def active_sessions(spark: SparkSession, source: str) -> DataFrame:
     """List everything known about each snapshot's non-idle sessions."""
-    return busy_sessions(read_table(spark, source, "session_snapshots"))
+    return non_idle(read_table(spark, source, "session_snapshots"))
 
 
 def connection_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH texts AS (
     SELECT query, count(DISTINCT host) AS hosts, sum(calls)::BIGINT AS calls,
            sum(total_exec_time) AS total_ms
-    FROM (SELECT DISTINCT * FROM statement_stats QUALIFY clock = max(clock) OVER (PARTITION BY host))
+    FROM (
+        SELECT DISTINCT * FROM statement_stats QUALIFY clock = max(clock) OVER (PARTITION BY host)
+    )
     WHERE query IS NOT NULL
     GROUP BY query
 )

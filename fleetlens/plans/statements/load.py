@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import percent
+from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.series import elapsed, increase, with_previous
 from fleetlens.sources.landed import read_table
@@ -33,7 +34,7 @@ def interval_load(stats: DataFrame) -> DataFrame:
 def rank_across_fleet(stats: DataFrame, limit: int) -> DataFrame:
     """The statement texts with the greatest total time in the hosts' newest snapshots."""
     newest = stats.groupBy("host").agg(F.max("clock").alias("clock"))
-    texts = (
+    texts = fence(
         lookup(stats.where(F.col("query").isNotNull()), newest, SNAPSHOT, "left_semi")
         .select("host", *STATEMENT_ID, "query", "calls", "total_exec_time")
         .distinct()

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from fleetlens import storage
+from fleetlens.functions.clocks import MINUTE, bucket_of
 from fleetlens.operators.joins import lookup
 from fleetlens.session import cached, no_rows
 
+_FILE_SECONDS = 10 * MINUTE
+
 
 def read_appended(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
@@ -36,8 +39,7 @@ def append_new(
 
     def write(new_rows: DataFrame) -> None:
         if partition_by:
-            # Gives each partition few files, while a large one is still written by many tasks.
-            new_rows = new_rows.hint("rebalance", *partition_by)
+            new_rows = _grouped_into_files(new_rows, partition_by)
         new_rows.write.save(path, file_format, mode="append", partitionBy=list(partition_by))
 
     if storage.exists(spark, path):
@@ -50,8 +52,20 @@ def append_new(
     return read_appended(spark, path, rows.schema, file_format)
 
 
+def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring together the rows of a partition that are close in time.
+
+    A partition gets few files, and readers can skip files by clock. Adaptive execution merges small
+    groups and splits large ones, so a busy day is still written by many tasks.
+    """
+    if "clock" not in rows.columns:
+        return rows.hint("rebalance", *partition_by)
+    timed = rows.withColumn("_period", bucket_of("clock", _FILE_SECONDS))
+    return timed.hint("rebalance", *partition_by, "_period").drop("_period")
+
+
 def _in_range_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Narrow a table to the days, clocks and ids that ``rows`` span, so that scans skip the rest."""
+    """Narrow a table to the days, clocks and ids that ``rows`` span, so scans skip the rest."""
     ranged = [
         field.name
         for field in rows.schema

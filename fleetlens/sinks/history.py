@@ -5,14 +5,15 @@ the numeric and the text history, and readers open only the kind and days they a
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import day_of
+from fleetlens.operators.joins import union_all
 from fleetlens.operators.packing import pack_json, unpack_json
-from fleetlens.session import output_folder
+from fleetlens.operators.partitioning import spread
+from fleetlens.session import cached, output_folder
 from fleetlens.sinks.appending import append_new, read_appended
 
 SAMPLE_KEY = ("host", "item_key", "clock")
@@ -22,9 +23,17 @@ HISTORY_SCHEMA = """
 """
 
 
-def sample_kind() -> Column:
-    """Which history a sample belongs to: ``numeric`` if it has a number, else ``text``."""
-    return F.when(F.col("value_num").isNotNull(), "numeric").otherwise("text")
+def append_by_kind(
+    samples: DataFrame, path: str, key: Sequence[str], kind: Column | None = None
+) -> DataFrame:
+    """Append new samples to tables by ``kind`` and ``day`` in one pass, and return those tables.
+
+    By default a sample is ``numeric`` if it has a number and ``text`` otherwise.
+    """
+    if kind is None:
+        kind = F.when(F.col("value_num").isNotNull(), "numeric").otherwise("text")
+    filed = samples.withColumns({"kind": kind, "day": day_of()})
+    return append_new(filed, path, key, ["kind", "day"])
 
 
 def as_samples(rows: DataFrame, item_key: str | Column) -> DataFrame:
@@ -44,7 +53,7 @@ def as_samples(rows: DataFrame, item_key: str | Column) -> DataFrame:
 
 def merge_metrics(metrics: Mapping[str, DataFrame]) -> DataFrame:
     """One feed of samples from several metrics, given by item key."""
-    return reduce(DataFrame.unionByName, [as_samples(rows, key) for key, rows in metrics.items()])
+    return union_all(as_samples(rows, key) for key, rows in metrics.items())
 
 
 def write_samples(samples: DataFrame, output: str | None, log: str | None = None) -> DataFrame:
@@ -52,12 +61,12 @@ def write_samples(samples: DataFrame, output: str | None, log: str | None = None
 
     With ``log``, the samples are also recorded there as JSON lines.
     """
-    dated = samples.withColumns({"kind": sample_kind(), "day": day_of()})
     path = f"{output_folder(samples.sparkSession, output)}/history"
-    history = append_new(dated, path, SAMPLE_KEY, ["kind", "day"])
-    if log:
-        append_new(dated, log, SAMPLE_KEY, ["day"], file_format="json")
-    return history
+    if not log:
+        return append_by_kind(samples, path, SAMPLE_KEY)
+    with cached(samples):
+        append_new(samples.withColumn("day", day_of()), log, SAMPLE_KEY, ["day"], "json")
+        return append_by_kind(samples, path, SAMPLE_KEY)
 
 
 def read_samples(spark: SparkSession, output: str) -> DataFrame:
@@ -81,4 +90,4 @@ def store_report(
     """Store a numbered report as one JSON array per snapshot, and return it as stored."""
     stored = store_metric(pack_json(report, fields, [position], snapshots), item_key, output)
     schema = report.select(*fields).drop(position).schema
-    return unpack_json(stored, schema, position).drop("entries")
+    return unpack_json(spread(stored), schema, position).drop("entries")

@@ -26,17 +26,6 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.load(path, format=file_format, schema=TABLES[table])
 
 
-def read_for_parsing(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A landed table whose rows are costly to parse, spread over all cores.
-
-    Compressed JSON and log text is so small on disk that a few files would keep only a few cores
-    busy. A table with at least one file per core is read as it is, without a shuffle.
-    """
-    rows = read_table(spark, source, table)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
-
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reading XML template exports of versions 5.2 and 5.4."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import with_computed_once
+from fleetlens.operators.fences import with_computed_once
 
 
 def _list_of(container: str, element: str, fields: str) -> str:
@@ -62,3 +62,19 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
     is_readable = F.col("export._corrupt_record").isNull()
     return parsed.withColumn("export", F.when(is_readable, F.col("export")))
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xml`` files under a folder in the form of ``template_exports``.
+
+    The id of an export is the millisecond at which its file was written, followed by five digits
+    derived from its path, so newer exports have greater ids.
+    """
+    files = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True
+    )
+    written = F.unix_millis("_metadata.file_modification_time")
+    export_id = written * 100_000 + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(100_000))
+    return files.select(
+        export_id.alias("export_id"), "_metadata.file_name", F.col("value").alias("xml_text")
+    )

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, day_of
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, union_all
+from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import newest_row
+from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.alerts import evaluation
 from fleetlens.plans.alerts.evaluation import PROBLEM_KEY, PollRule
 from fleetlens.plans.alerts.problems import problem_table
 from fleetlens.plans.alerts.rules import CLUSTER_RULES, PING_KEY, SilenceRule, SustainedRule
-from fleetlens.session import cached, run_together
+from fleetlens.session import run_together
 from fleetlens.sinks.appending import append_new, read_appended
 from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
@@ -24,18 +26,22 @@ SUSTAINED_RULES = [rule for rule in CLUSTER_RULES if isinstance(rule, SustainedR
 SILENCE_RULES = [rule for rule in CLUSTER_RULES if isinstance(rule, SilenceRule)]
 POLL_RULES = [rule for rule in CLUSTER_RULES if rule not in SILENCE_RULES]
 
+_EVENT_KEY = ("host", "rule", "clock")
 _EVENT_SCHEMA = "host string, rule string, clock bigint, event string, day date"
 _PROBLEM_SCHEMA = """
     host string, rule string, start_clock bigint, end_clock bigint, severity string, team string
 """
 
 
+def _observations(job: StreamJob, rules: Sequence[PollRule]) -> DataFrame:
+    landed = read_table(job.spark, job.source, "node_polls")
+    return evaluation.observe(spread(job.read("node_polls"), sized_like=landed), rules)
+
+
 def _in_clock_order(job: StreamJob, disorder: int, *streams: DataFrame) -> DataFrame:
     """The distinct rows of the streams, each held back until no earlier one can still come."""
-    first, *others = [job.watermarked(rows, F.col("clock") + disorder, disorder) for rows in streams]
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    return first.groupBy(*first.columns).count().drop("event_time", "count")
+    rows = union_all(job.watermarked(each, F.col("clock") + disorder, disorder) for each in streams)
+    return rows.groupBy(*rows.columns).count().drop("event_time", "count")
 
 
 def _worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: Column) -> DataFrame:
@@ -51,7 +57,7 @@ def _worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: C
 def _new_events(observations: DataFrame) -> DataFrame:
     """The starts and ends of problems that fall among the new observations."""
     problems = evaluation.problems_from(evaluation.evaluate(observations, SUSTAINED_RULES))
-    first_new = observations.where("is_new").agg(F.min("clock")).scalar()
+    first_new = bounds(observations.where("is_new"))[0]
     events = problems.toDF("host", "rule", "open", "close").unpivot(
         ["host", "rule"], ["open", "close"], "event", "clock"
     )
@@ -78,12 +84,11 @@ def stream_alerts(
         observations = carry.prepend_to(batch, batch_id)
         run_together(
             spark,
-            partial(append_new, _new_events(observations), path, ["host", "rule", "clock"], ["day"]),
+            partial(append_new, _new_events(observations), path, _EVENT_KEY, ["day"]),
             partial(carry.save, _worth_carrying(observations, SUSTAINED_RULES), batch_id),
         )
 
-    observed = evaluation.observe(job.read("node_polls"), SUSTAINED_RULES)
-    job.for_each_batch(_in_clock_order(job, disorder, observed), advance)
+    job.for_each_batch(_in_clock_order(job, disorder, _observations(job, SUSTAINED_RULES)), advance)
     return read_appended(spark, path, _EVENT_SCHEMA).drop("day")
 
 
@@ -98,39 +103,40 @@ class _ProblemKeeper:
         self.spark = job.spark
         self.hosts = read_table(job.spark, job.source, "monitored_hosts")
         self.signals = Carry(job.spark, f"{job.progress}/signals")
-        self.open_problems = Carry(job.spark, f"{job.progress}/open_problems")
+        self.last_problems = Carry(job.spark, f"{job.progress}/last_problems")
         self.raised = VersionedTable(job.spark, f"{job.output}/raised_problems", PROBLEM_KEY)
         self.shown = problem_table(job.spark, job.output)
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         signals = self.signals.prepend_to(batch, batch_id)
-        were_open = self.open_problems.before(batch_id)
-        with cached(self._problems(signals, were_open)) as problems:
-            still_open = problems.where(F.col("end_clock").isNull())
-            run_together(
-                self.spark,
-                partial(self._publish, problems, were_open),
-                partial(self.open_problems.save, still_open, batch_id),
-                partial(self.signals.save, self._next_signals(signals), batch_id),
-            )
+        were_open = self.last_problems.before(batch_id)
+        if were_open is not None:
+            were_open = were_open.where(F.col("end_clock").isNull())
+        problems, _ = run_together(
+            self.spark,
+            lambda: self.last_problems.save(self._problems(signals, were_open), batch_id),
+            lambda: self.signals.save(self._next_signals(signals), batch_id),
+        )
+        self._publish(problems, were_open)
 
     def _problems(self, signals: DataFrame, were_open: DataFrame | None) -> DataFrame:
         """The problems that were open before this batch or start in it, as they stand after it."""
-        first_new = signals.where("is_new").agg(F.min("clock")).scalar()
-        polls = signals.where(F.col("signal") == "poll")
+        first_new = bounds(signals.where("is_new"))[0]
+        polls = signals.where(F.col("signal") == "poll").drop("signal", "is_new")
         evaluations = evaluation.evaluate(polls, POLL_RULES).where(F.col("clock") >= first_new)
         if were_open is not None:
             ongoing = were_open.where(F.col("rule").isin([rule.name for rule in POLL_RULES]))
-            evaluations = evaluations.union(ongoing.select("host", "start_clock", "rule", F.lit(True)))
-        problems = evaluation.problems_from(evaluations)
+            started = F.col("start_clock").alias("clock")
+            openings = ongoing.select("host", started, "rule", F.lit(True).alias("firing"))
+            evaluations = evaluations.unionByName(openings)
+        found = [evaluation.problems_from(evaluations)]
         ranges = signals.groupBy("signal").agg(F.min("clock"), F.max("clock")).collect()
-        observed = {signal: (since, as_of) for signal, since, as_of in ranges}
+        spans = {signal: (since, as_of) for signal, since, as_of in ranges}
         for rule in SILENCE_RULES:
-            if rule.signal in observed:
+            if observed := spans.get(rule.signal):
                 heard = signals.where(F.col("signal") == rule.signal).dropna(subset="host")
-                silences = evaluation.silence_problems(heard, self.hosts, rule, observed[rule.signal])
-                problems = problems.unionByName(silences)
-        return problems
+                found.append(evaluation.silence_problems(heard, self.hosts, rule, observed))
+        return union_all(found)
 
     def _next_signals(self, signals: DataFrame) -> DataFrame:
         """What the rules need of the past, and rows without a host for when each feed ran."""
@@ -165,7 +171,7 @@ def stream_cluster_alerts(
     problem opens as soon as other hosts' rows show that its time has run out.
     """
     job = StreamJob(spark, source, output, progress, pacing)
-    polls = evaluation.observe(job.read("node_polls"), POLL_RULES).withColumn("signal", F.lit("poll"))
+    polls = _observations(job, POLL_RULES).withColumn("signal", F.lit("poll"))
     # Samples other than pings only tell how far the feed has come, so they need no host.
     pings = job.read("agent_samples").select(
         F.when(F.col("item_key") == PING_KEY, F.col("host")).alias("host"),

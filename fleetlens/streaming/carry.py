@@ -34,8 +34,13 @@ class Carry:
             return new
         return new.unionByName(carried.withColumn("is_new", F.lit(False)))
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep rows for the next batch, and remove what this run saved two batches ago."""
-        self._saved.append(self._table.replace(rows.drop("is_new"), number=batch_id))
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Keep rows for the next batch and read them back.
+
+        What this run saved two batches ago can no longer be needed, and is removed.
+        """
+        rows = rows.drop("is_new")
+        self._saved.append(self._table.replace(rows.hint("rebalance"), number=batch_id))
         if len(self._saved) > 2:
             self._saved.popleft().remove()
+        return self._table.spark.read.schema(rows.schema).parquet(self._saved[-1].path)

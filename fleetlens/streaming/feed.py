@@ -205,12 +205,10 @@ def stream_silence(
         before, now = clocks.agg(F.max(carried), F.max("clock")).first()
         periods = silent_periods(clocks, SERIES, seconds, now)
         if before is not None:
-            periods = periods.where(F.col("end_clock").isNotNull() | (F.col("start_clock") >= before))
-        run_together(
-            spark,
-            partial(table.upsert, periods),
-            partial(carry.save, clocks.groupBy(*SERIES).agg(F.max("clock").alias("clock")), batch_id),
-        )
+            known_open = F.col("end_clock").isNull() & (F.col("start_clock") < before)
+            periods = periods.where(~known_open)
+        last = clocks.groupBy(*SERIES).agg(F.max("clock").alias("clock"))
+        run_together(spark, partial(table.upsert, periods), partial(carry.save, last, batch_id))
 
     job.for_each_batch(_accepted(settle(job)).drop("seq"), advance)
     return table.read_or_empty(f"{_SERIES_SCHEMA}, start_clock bigint, end_clock bigint")

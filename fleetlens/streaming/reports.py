@@ -1,11 +1,11 @@
 """The snapshot collectors as a stream."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, union_all
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.plans.statements import reports as statements
@@ -15,14 +15,7 @@ from fleetlens.sources.schemas import SNAPSHOT
 from fleetlens.streaming.carry import Carry
 from fleetlens.streaming.runner import Pacing, StreamJob
 
-REPORT_KEYS = (
-    collectors.WAIT_QUERIES_KEY,
-    collectors.ACTIVE_KEY,
-    collectors.CONNECTIONS_KEY,
-    collectors.LOCKED_KEY,
-    collectors.DUMP_KEY,
-    statements.DUMP_KEY,
-)
+REPORT_KEYS = (*collectors.REPORT_KEYS, collectors.DUMP_KEY, statements.DUMP_KEY)
 
 # For how many batches locks are kept when their file is listed before that of their sessions.
 LOCK_PATIENCE = 100
@@ -30,13 +23,11 @@ LOCK_PATIENCE = 100
 
 def pack_all_reports(sessions: DataFrame, locks: DataFrame, stats: DataFrame) -> DataFrame:
     """The samples of the session, activity and statement collectors."""
-    return merge_metrics(
-        {
-            **collectors.pack_session_reports(sessions, locks),
-            collectors.DUMP_KEY: collectors.pack_activity_dump(sessions),
-            statements.DUMP_KEY: statements.pack_statement_dump(stats),
-        }
-    )
+    dumps = {
+        collectors.DUMP_KEY: collectors.pack_activity_dump(sessions),
+        statements.DUMP_KEY: statements.pack_statement_dump(stats),
+    }
+    return collectors.pack_session_reports(sessions, locks).unionByName(merge_metrics(dumps))
 
 
 def stream_reports(
@@ -71,6 +62,6 @@ def stream_reports(
         )
 
     tagged = [stream.withColumn("table", F.lit(table)) for table, stream in streams.items()]
-    job.for_each_batch(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), collect)
+    job.for_each_batch(union_all(tagged), collect)
     history = read_samples(spark, job.output)
     return collectors.describe_payloads(history.where(F.col("item_key").isin(*REPORT_KEYS)))

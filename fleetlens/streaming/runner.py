@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import storage
+from fleetlens.operators.fences import fence
 from fleetlens.session import cached, no_rows, output_folder
 from fleetlens.sources.landed import stream_table
 
@@ -82,18 +83,17 @@ class StreamJob:
         """Add ``event_time``, with a watermark that lets rows be up to ``disorder`` seconds late.
 
         A watermark moves only when rows arrive. The end of the input is therefore a row too, which
-        carries the watermark past everything and is then dropped. The other columns come out of a
-        generator, or Catalyst would move later filters ahead of the watermark and drop that row.
+        carries the watermark past everything and is then dropped. The fence keeps later filters
+        from dropping it sooner.
         """
         end_of_time = F.timestamp_seconds(F.lit(END_OF_TIME))
         end = self.spark.readStream.text(self._end_folder).select(end_of_time.alias("event_time"))
-        return (
+        timed = (
             rows.withColumn("event_time", F.timestamp_seconds(clock))
             .unionByName(end, allowMissingColumns=True)
             .withWatermark("event_time", f"{disorder + 1} seconds")
-            .where(F.col("event_time") < end_of_time)
-            .select("event_time", F.inline(F.array(F.struct(*rows.columns))))
         )
+        return fence(timed, but=["event_time"]).where(F.col("event_time") < end_of_time)
 
     def append_to(self, rows: DataFrame, table: str) -> DataFrame:
         """Run the stream into a table by ``day``, each row exactly once, and return that table."""

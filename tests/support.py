@@ -1,14 +1,55 @@
 """Helpers shared by the tests."""
 
 import datetime
+import itertools
 import math
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetlens.sources.schemas import TABLES
+from fleetlens.sql import plain_sql
+
+
+class Landing:
+    """A landing folder to which a test adds files, each newer than the one before."""
+
+    def __init__(self, folder: Path) -> None:
+        self.source = str(folder)
+        self._numbers = itertools.count()
+
+    def add(self, table: str, rows: Iterable[dict] = ()) -> None:
+        """Land one file. Columns that a row leaves out are null."""
+        schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
+        number = next(self._numbers)
+        file = Path(self.source) / f"{table}.parquet" / f"{number:04d}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        os.utime(file, (1e9 + number, 1e9 + number))
+
+
+def landed_rows(source: str, table: str) -> list[dict]:
+    """The rows of a landed table, read without Spark."""
+    return pq.read_table(f"{source}/{table}.parquet").to_pylist()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame of the given rows; ``schema`` is DDL or the name of a landed table."""
+    fields = StructType.fromDDL(TABLES.get(schema, schema))
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def data_files(folder: str) -> set[Path]:
+    """All data files under a folder."""
+    return set(Path(folder).rglob("part-*"))
 
 
 def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
@@ -57,3 +98,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
             f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
         )
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def sql_rows(name: str, source: str) -> list[tuple]:
+    """What the plain SQL of that name returns for the tables under ``source``."""
+    return connect(source).execute(plain_sql(name)).fetchall()
