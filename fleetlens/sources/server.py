@@ -6,7 +6,7 @@ applications (version 5.2) of its items in link tables.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import HOUR
@@ -44,12 +44,19 @@ def as_item_history(numeric: Sequence[DataFrame], text: Sequence[DataFrame]) ->
 
     ``seq`` is the time of the sample in nanoseconds, which orders the samples of an item.
     """
-    parts = [rows.withColumn("value_num", F.col("value").cast("double")) for rows in numeric]
-    parts += [rows.withColumn("value_text", F.col("value").cast("string")) for rows in text]
-    clock = F.col("clock").cast("long")
-    return union_all(part.drop("value") for part in parts).select(
-        (clock * _NANOS + F.col("ns")).alias("seq"), "itemid", clock, "value_num", "value_text"
-    )
+    clock, value, nothing = F.col("clock").cast("long"), F.col("value"), F.lit(None)
+
+    def shaped(rows: DataFrame, number: Column, words: Column) -> DataFrame:
+        return rows.select(
+            (clock * _NANOS + F.col("ns")).alias("seq"),
+            "itemid",
+            clock.alias("clock"),
+            number.cast("double").alias("value_num"),
+            words.cast("string").alias("value_text"),
+        )
+
+    numbers = [shaped(rows, value, nothing) for rows in numeric]
+    return union_all([*numbers, *[shaped(rows, nothing, value) for rows in text]])
 
 
 def with_tags(items: DataFrame, item_tags: DataFrame) -> DataFrame:

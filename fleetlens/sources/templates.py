@@ -50,7 +50,7 @@ _FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 def _ends_with_root(xml: Column) -> Column:
     """Whether nothing but filler follows the root element, which ``from_xml`` does not check."""
     root = F.regexp_extract(xml, rf"(?s)^{_FILLER}(?:<!DOCTYPE[^>]*>)?{_FILLER}<([\w.:-]+)", 1)
-    root_end = F.format_string(r"(?s)(?:</%1$s\s*>|<%1$s\s*/>)(.*)", root)
+    root_end = F.format_string(r"(?s)(?:</%1$s\s*>|<%1$s(?:\s[^>]*)?/>)(.*)", root)
     return F.call_function("regexp_extract", xml, root_end).rlike(rf"(?s)^{_FILLER}\z")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, day_of
+from fleetlens.operators.intervals import open_end
 from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import newest_row
@@ -136,7 +137,8 @@ class _ProblemKeeper:
             if observed := spans.get(rule.signal):
                 heard = signals.where(F.col("signal") == rule.signal).dropna(subset="host")
                 found.append(evaluation.silence_problems(heard, self.hosts, rule, observed))
-        return union_all(found)
+        # Carried rows are only a few of a host's past ones, so gaps between them mean nothing.
+        return union_all(found).where(open_end() >= first_new)
 
     def _next_signals(self, signals: DataFrame) -> DataFrame:
         """What the rules need of the past, and rows without a host for when each feed ran."""

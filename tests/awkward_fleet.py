@@ -196,7 +196,7 @@ def _samples(rng: random.Random) -> list[dict]:
         return {
             "seq": seq,
             "host": rng.choice(HOSTS),
-            "item_key": rng.choice([*KEYS, "agent.ping", "timedatectl.output"]),
+            "item_key": rng.choice([*KEYS, "agent.ping", "Agent.Ping", "timedatectl.output"]),
             "clock": clock,
             "received": clock + rng.choice([-900, 0, 5, 5, 300, 600, 601]),
             **_sample_values(rng),
