@@ -8,6 +8,7 @@ text or looks for a word boundary: ``settle`` starts with ``set``, and a leading
 from collections.abc import Sequence
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnOrName, column
 
@@ -20,8 +21,8 @@ CONTROL_PREFIXES = ("commit", "end", "begin", "show", "set")
 CONTROL_STATEMENTS = ("begin", "commit", "end", "rollback", "set")
 
 
-def _starts_with(query: ColumnOrName, words: Sequence[str], then: str = "") -> Column:
-    return column(query).rlike(f"(?i)^(?:{'|'.join(words)}){then}")
+def _starts_with(query: ColumnOrName, words: Sequence[str], any_case: bool = True) -> Column:
+    return column(query).rlike(f"{'(?i)' if any_case else ''}^(?:{'|'.join(words)})")
 
 
 def is_work_statement(query: ColumnOrName = "query") -> Column:
@@ -29,9 +30,9 @@ def is_work_statement(query: ColumnOrName = "query") -> Column:
     return _starts_with(query, WORK_PREFIXES)
 
 
-def is_panel_statement(query: ColumnOrName = "query") -> Column:
-    """Whether the dashboard panels show this statement."""
-    return _starts_with(query, PANEL_PREFIXES)
+def is_panel_statement(query: ColumnOrName = "query", any_case: bool = False) -> Column:
+    """Whether the dashboard panels, which read lower-cased dumps, show this statement."""
+    return _starts_with(query, PANEL_PREFIXES, any_case)
 
 
 def lacks_control_prefix(query: ColumnOrName = "query") -> Column:
@@ -41,4 +42,4 @@ def lacks_control_prefix(query: ColumnOrName = "query") -> Column:
 
 def is_not_bare_control(query: ColumnOrName = "query") -> Column:
     """Whether the text is more than a single control word: ``set x = 1`` passes."""
-    return ~_starts_with(query, CONTROL_STATEMENTS, then=r"\z")
+    return ~F.lower(query).isin(*CONTROL_STATEMENTS)

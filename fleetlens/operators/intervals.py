@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import DAY, bucket_of
+from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import look_back, total
 
@@ -64,20 +65,25 @@ def count_overlaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     That is the number of periods that start before its end, less those that have ended by its
     start. The periods must be distinct rows of positive length.
     """
-    edges = F.array(
-        F.struct(F.col("start_clock").alias("_at"), F.lit(1).alias("_opens")),
-        F.struct(open_end().alias("_at"), F.lit(0).alias("_opens")),
+    both_ends = F.array(
+        F.struct(F.col("start_clock").alias("_at"), F.lit(True).alias("_opens")),
+        F.struct(open_end().alias("_at"), F.lit(False).alias("_opens")),
     )
-    opens = F.col("_opens")
+    edges = fence(periods).select("*", F.inline(both_ends))
+    opens, order = F.col("_opens"), ("_at", "_opens")
     swept = look_back(
-        periods.select("*", F.inline(edges)),
+        edges.groupBy(*keys, *order).count(),
         keys,
-        ("_at", "_opens"),
-        _started=total(opens),
-        _ended=total(1 - opens),
+        order,
+        _started=total(F.when(opens, F.col("count"))),
+        _ended=total(F.when(~opens, F.col("count"))),
+    )
+    balance = F.when(opens, -F.col("_ended")).otherwise(F.col("_started"))
+    return (
+        lookup(edges, swept.drop("count"), [*keys, *order])
+        .groupBy(*periods.columns)
+        .agg((F.sum(balance) - 1).alias("overlaps"))
     )
-    balance = F.when(opens == 1, -F.col("_ended")).otherwise(F.col("_started"))
-    return swept.groupBy(*periods.columns).agg((F.sum(balance) - 1).alias("overlaps"))
 
 
 def covering_periods(

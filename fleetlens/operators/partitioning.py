@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_SPLIT_BYTES = 128 * 2**20
+_BYTES_PER_CORE = 32 * 2**20
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -13,5 +13,5 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     plan = (rows if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
-    is_small = int(plan.stats().sizeInBytes()) < cores * _SPLIT_BYTES
+    is_small = int(plan.stats().sizeInBytes()) < cores * _BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows

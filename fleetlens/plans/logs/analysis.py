@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import HOUR, MINUTE, bucket_of, parse_utc
+from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.plans.clusters.leadership import scoped
 from fleetlens.plans.logs.events import LOG_LINE, TIME, with_headers
@@ -50,7 +51,8 @@ def errors_around_promotions(events: DataFrame, lines: DataFrame, margin: int) -
     """For each promotion, the errors of its cluster's hosts within ``margin`` seconds of it.
 
     Errors meet promotion times in an equi-join on buckets of time. Both sides hold distinct
-    seconds, so an error meets at most one bucket's width of them, however busy a cluster is.
+    seconds, so an error meets a bounded number of them, however busy a cluster is. A host's errors
+    are repeated only for those of its clusters that have a promotion nearby.
     """
     events = scoped(events)
     is_promotion = (F.col("action") == "on_role_change") & (F.col("role") == "master")
@@ -62,9 +64,12 @@ def errors_around_promotions(events: DataFrame, lines: DataFrame, margin: int) -
         .distinct()
         .withColumn("bucket", F.explode(F.array_distinct(F.array(*reach))))
     )
-    errors = lookup(errors_per_second(lines), events.select("host", "scope").distinct(), ["host"])
+    errors = fence(errors_per_second(lines)).withColumn("bucket", bucket_of("logged", width))
+    members = events.select("host", "scope").distinct()
+    troubled = lookup(errors.select("host", "bucket").distinct(), members, ["host"])
+    affected = lookup(troubled, times, ["scope", "bucket"], "left_semi")
     nearby = (
-        lookup(errors.withColumn("bucket", bucket_of("logged", width)), times, ["scope", "bucket"])
+        lookup(lookup(errors, affected, ["host", "bucket"]), times, ["scope", "bucket"])
         .where(F.abs(F.col("logged") - F.col("clock")) <= margin)
         .groupBy("scope", "clock")
         .agg(

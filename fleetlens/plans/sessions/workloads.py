@@ -46,15 +46,15 @@ def fit_centres(shares: DataFrame, clusters: int) -> DataFrame:
         mean = F.array(*map(F.avg, SHARES)).alias("centre")
         return shares.agg(mean).select(F.lit(0).alias("cluster_id"), "centre").limit(clusters)
     training = (
-        points.repartition(size // _POINTS_PER_PARTITION + 2, *SHARES[::-1])
+        points.repartition(size // _POINTS_PER_PARTITION + 2, *SHARES)
         .sortWithinPartitions(*SHARES)
         .select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
     )
     with cached(training):
         for seed in _SEEDS:
-            model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-6).fit(
-                training
-            )
+            kmeans = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-6)
+            model = kmeans.fit(training)
+            # An unlucky start leaves a cluster empty; the next seed is tried then.
             if all(model.summary.clusterSizes):
                 break
     centres = sorted(centre.tolist() for centre in model.clusterCenters())

@@ -140,8 +140,9 @@ def costliest_statements_now(
     ranked = rank_by_total_time(stats)
     dumps = store_metric(pack_json(ranked, DUMP_FIELDS), DUMP_KEY, output)
     newest = newest_row(recent(dumps, resolve_as_of(stats, as_of), look_back), ["host"])
-    shown = unpack_json(newest, ranked.select(*DUMP_FIELDS).schema, "place")
-    return top_k(shown.where(is_panel_statement()), ["host"], ["place"], limit).select(
+    dumped = unpack_json(newest, ranked.select(*DUMP_FIELDS).schema, "place")
+    shown = dumped.where(is_panel_statement(any_case=True))
+    return top_k(shown, ["host"], ["place"], limit).select(
         "host",
         "pos",
         "clock",

@@ -4,11 +4,13 @@ Parquet files cannot be edited, and overwriting a folder loses data if the job d
 every write goes to a new numbered folder, which counts once Spark has put its ``_SUCCESS`` file
 there. A folder holds either the ``full`` table or ``changes`` to it, so an upsert costs as much as
 its changes and not as much as the table. A table takes one writer at a time.
+
+With a table format that has ``MERGE``, this is the one module to replace.
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from fleetlens.operators.ranking import first_row
 from fleetlens.session import cached, no_rows
 
 _FOLDER = re.compile(r"(\d{10})-(full|changes)-[0-9a-f]+")
+_MAX_CHANGE_FOLDERS = 100
 
 
 class Version(NamedTuple):
@@ -30,13 +33,14 @@ class Version(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A table at ``path`` that can be replaced and, if it has a ``key``, upserted into."""
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self._written: deque[tuple[int, storage.OwnFolder]] = deque()
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The folders that make up the table: the newest full one and the changes after it.
@@ -103,6 +107,16 @@ class VersionedTable:
                 gone = lookup(replacing(stored), rows.select(*self.key), self.key, "left_anti")
             self.upsert(lookup(rows, stored, rows.columns, "left_anti"), gone)
 
+    def remove_superseded(self) -> None:
+        """Remove the folders that this object wrote before the last two full versions.
+
+        A stream calls this so that its folders do not pile up. Those of other runs are left alone.
+        """
+        current = self.versions()
+        previous = self.versions(before=current[0].number) if current else []
+        while previous and self._written and self._written[0][0] < previous[0].number:
+            self._written.popleft()[1].remove()
+
     def _as_changes(self, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is None:
@@ -117,7 +131,7 @@ class VersionedTable:
             self._write(changes.hint("rebalance"), "changes")
         full, *since = [storage.size_in_bytes(self.spark, each.path) for each in self.versions()]
         # Folding the changes in once they outweigh the table keeps both reads and writes cheap.
-        if len(since) > 1 and sum(since) > full:
+        if len(since) >= _MAX_CHANGE_FOLDERS or (len(since) > 1 and sum(since) > full):
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> storage.OwnFolder:
@@ -125,6 +139,7 @@ class VersionedTable:
             number = max((version.number + 1 for version in self.versions()), default=0)
         folder = storage.OwnFolder(self.spark, f"{self.path}/{number:010d}-{kind}")
         rows.write.parquet(folder.path)
+        self._written.append((number, folder))
         return folder
 
 

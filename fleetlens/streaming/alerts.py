@@ -119,6 +119,8 @@ class _ProblemKeeper:
             lambda: self.signals.save(self._next_signals(signals), batch_id),
         )
         self._publish(problems, were_open)
+        self.raised.remove_superseded()
+        self.shown.remove_superseded()
 
     def _problems(self, signals: DataFrame, were_open: DataFrame | None) -> DataFrame:
         """The problems that were open before this batch or start in it, as they stand after it."""

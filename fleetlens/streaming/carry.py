@@ -6,13 +6,10 @@ put in front of it, a batch can be given to the same ordered operators that the
 keeps one definition of every rule, runs no Python per series and never gives a task a whole key.
 """
 
-from collections import deque
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sinks.versioned import VersionedTable
-from fleetlens.storage import OwnFolder
 
 
 class Carry:
@@ -20,7 +17,6 @@ class Carry:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path)
-        self._saved: deque[OwnFolder] = deque()
 
     def before(self, batch_id: int) -> DataFrame | None:
         """What the last earlier batch saved; ``None`` if there was none."""
@@ -40,7 +36,6 @@ class Carry:
         What this run saved two batches ago can no longer be needed, and is removed.
         """
         rows = rows.drop("is_new")
-        self._saved.append(self._table.replace(rows.hint("rebalance"), number=batch_id))
-        if len(self._saved) > 2:
-            self._saved.popleft().remove()
-        return self._table.spark.read.schema(rows.schema).parquet(self._saved[-1].path)
+        folder = self._table.replace(rows.hint("rebalance"), number=batch_id)
+        self._table.remove_superseded()
+        return self._table.spark.read.schema(rows.schema).parquet(folder.path)

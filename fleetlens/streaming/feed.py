@@ -150,9 +150,12 @@ def stream_latest(
     table = VersionedTable(spark, f"{job.output}/current_values", SERIES)
     newest = F.max_by(F.struct("clock", "seq", *VALUES), F.struct("clock", F.bitwise_not("seq")))
     changes = job.read("agent_samples").where(has_value()).groupBy(*SERIES).agg(newest.alias("new"))
-    job.for_each_batch(
-        changes.select(*SERIES, "new.*"), lambda batch, _: table.upsert(batch), mode="update"
-    )
+
+    def store(batch: DataFrame, _: int) -> None:
+        table.upsert(batch)
+        table.remove_superseded()
+
+    job.for_each_batch(changes.select(*SERIES, "new.*"), store, mode="update")
     return table.read_or_empty(f"{_SERIES_SCHEMA}, clock bigint, seq bigint, {_VALUES_SCHEMA}")
 
 
@@ -209,6 +212,7 @@ def stream_silence(
             periods = periods.where(~known_open)
         last = clocks.groupBy(*SERIES).agg(F.max("clock").alias("clock"))
         run_together(spark, partial(table.upsert, periods), partial(carry.save, last, batch_id))
+        table.remove_superseded()
 
     job.for_each_batch(_accepted(settle(job)).drop("seq"), advance)
     return table.read_or_empty(f"{_SERIES_SCHEMA}, start_clock bigint, end_clock bigint")

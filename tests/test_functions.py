@@ -1,6 +1,7 @@
 """Column expressions on hand-picked values."""
 
 import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ def check(spark, function, data_type, cases):
     [
         (statements.lacks_control_prefix, ["rollback", "SELECT 1", " select", "drop t", "\n"]),
         (statements.is_work_statement, ["SELECT 1"]),
-        (statements.is_panel_statement, ["SELECT 1", "drop t"]),
+        (statements.is_panel_statement, ["drop t"]),
+        (partial(statements.is_panel_statement, any_case=True), ["SELECT 1", "drop t"]),
         (
             statements.is_not_bare_control,
             ["set x=1", "settle", "end\n", "SELECT 1", " select", "drop t", "", "\n"],

@@ -1,4 +1,4 @@
-"""Tables survive reruns and interrupted writes, and nothing is ever deleted from them."""
+"""Tables survive reruns and interrupted writes."""
 
 from pathlib import Path
 
