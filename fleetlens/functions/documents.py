@@ -1,14 +1,14 @@
 """Strict access to JSON that other programs wrote.
 
 ``from_json`` turns a number into text when asked for text, and accepts anything after the first
-value. Telemetry is often cut off or mistyped, so documents are parsed to variants here and a field
-is returned only if it has the declared JSON type.
+value. Telemetry is often cut off or mistyped, so documents are parsed as variants here. A schema
+declares the fields whose JSON type matters as ``variant``, and :func:`typed` checks that type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ColumnOrName, let
+from fleetlens.functions.columns import ColumnOrName, column, let
 
 # How documents are written: null fields are kept and times are UTC, to the microsecond.
 WRITE_OPTIONS = {
@@ -18,55 +18,51 @@ WRITE_OPTIONS = {
 }
 
 _END_MARK = "end of document"
+_ROOT = "$[0]"
 _PATH = r"^\$(\.[^.\[]+|\[\d{1,9}\])*\z"
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "BIGINT"}
 
 
 def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless all of it is one valid JSON value.
+    """The text parsed for the functions below; null unless all of it is one valid JSON value.
 
     The text is parsed as the first of two array elements. Trailing content either breaks that
-    array or displaces its second element.
+    array or displaces its second element. The array is kept, as unwrapping would copy everything.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return let(pair, lambda it: F.when(F.try_variant_get(it, "$[1]", "string") == _END_MARK, it))
 
-    def unwrap(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return let(wrapped, unwrap)
+def read_json(text: ColumnOrName, schema: str) -> Column:
+    """A document in the declared shape. Any part that has another shape is null."""
+    return F.try_variant_get(parse_json(text), _ROOT, schema)
 
 
-def json_field(document: ColumnOrName, path: str, data_type: str) -> Column:
-    """The ``string``, ``boolean``, ``bigint`` or ``double`` at a dotted path.
+def typed(value: ColumnOrName, data_type: str) -> Column:
+    """A variant as ``string``, ``boolean``, ``bigint`` or ``double``; null if it is none.
 
-    Null if the field is missing, null or of another JSON type. Any number is a ``double``.
+    Any number is a ``double``.
     """
-    found = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant"))
+    found = F.schema_of_variant(value)
     if data_type == "double":
         fits = ~found.isin("STRING", "BOOLEAN")
     else:
         fits = found == _VARIANT_TYPES[data_type]
-    return F.when(fits, F.try_variant_get(document, f"$.{path}", data_type))
+    return F.when(fits, column(value).try_cast(data_type))
 
 
-def json_scalar(document: ColumnOrName, path: Column) -> Column:
+def scalar_at(parsed: Column, path: Column) -> Column:
     """The string, number or boolean at a path such as ``$.wal.files[0]``, as text.
 
     The path may differ from row to row. Null if it is malformed or leads to anything else.
     """
-    found = F.when(path.rlike(_PATH), F.try_variant_get(document, path, "variant"))
 
     def as_text(value: Column) -> Column:
-        is_nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
-        return F.when(~is_nested, value.try_cast("string"))
+        kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+        return F.when(~kind.isin("OBJECT", "ARRAY"), value.try_cast("string"))
 
-    return let(found, as_text)
-
-
-def json_elements(document: ColumnOrName, path: str | None = None) -> Column:
-    """The elements of the array at a dotted path, or of the document; null if it is no array."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", "array<variant>")
+    found = F.try_variant_get(parsed, F.overlay(path, F.lit(_ROOT), 1, 1), "variant")
+    return let(F.when(path.rlike(_PATH), found), as_text)
 
 
 def to_json(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import lookup
-from fleetlens.session import checkpoint
+from fleetlens.session import materialize
 
 TASK_LIMIT = 200_000
 
@@ -33,7 +33,7 @@ def shortest_paths(
     pair = [*keys, "src", "dst"]
 
     def single_hops(links: DataFrame) -> DataFrame:
-        return checkpoint(links.select(*pair).distinct().withColumn("hops", F.lit(1)))
+        return materialize(links.select(*pair).distinct().withColumn("hops", F.lit(1)))
 
     links = single_hops(edges)
     paths, reach = (links if last_edges is None else single_hops(last_edges)), 1
@@ -42,7 +42,7 @@ def shortest_paths(
         longer = steps.withColumnRenamed("dst", "_via").join(
             frontier.select(*keys, F.col("src").alias("_via"), "dst"), [*keys, "_via"]
         )
-        paths = checkpoint(
+        paths = materialize(
             paths.union(longer.select(*pair, F.col("hops") + reach))
             .groupBy(*pair)
             .agg(F.min("hops").alias("hops"))
@@ -54,8 +54,7 @@ def shortest_paths(
 def paths_to_sinks(
     edges: DataFrame, keys: Sequence[str], task_limit: int = TASK_LIMIT
 ) -> DataFrame:
-    """For each node ``src``, every node ``dst`` without outgoing edges that it reaches, and the
-    smallest number of ``hops`` to it."""
+    """The fewest ``hops`` from each ``src`` to each ``dst`` it reaches that leads nowhere."""
 
     def in_task(graph: Edges) -> Iterator[dict]:
         sources, predecessors = set(), defaultdict(set)
@@ -78,8 +77,7 @@ def paths_to_sinks(
 
 
 def cycles(edges: DataFrame, keys: Sequence[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Each ``node`` of a strongly connected component of two or more nodes, with the smallest node
-    of that ``component``."""
+    """Each ``node`` on a cycle with others, and the smallest node of its strong ``component``."""
 
     def in_task(graph: Edges) -> Iterator[dict]:
         """Kosaraju's algorithm: search forwards, then backwards in reverse order of finishing."""
@@ -132,12 +130,12 @@ def _search(
         graphs = small.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
         return graphs.select(*keys, F.inline(search_each("edges.src", "edges.dst")))
 
-    edges = checkpoint(edges.select(*keys, "src", "dst"))
+    edges = materialize(edges.select(*keys, "src", "dst"))
     too_large = edges.groupBy(*keys).count().where(F.col("count") > task_limit)
     if too_large.isEmpty():
         return search_small(edges)
     small = lookup(edges, too_large, keys, "left_anti")
-    large = checkpoint(lookup(edges, too_large, keys, "left_semi"))
+    large = materialize(lookup(edges, too_large, keys, "left_semi"))
     return search_small(small).unionByName(by_joins(large))
 
 
@@ -152,7 +150,7 @@ def _smallest_reachable(edges: DataFrame, keys: Sequence[str], src: str, dst: st
         shortcuts = labels.select(*node, F.col("label").alias("_via"))
         known = labels.select(*keys, F.col("node").alias("_via"), "label")
         offers = lookup(links.unionByName(shortcuts), known, [*keys, "_via"]).drop("_via")
-        labels = checkpoint(
+        labels = materialize(
             labels.select(*node, "label", F.col("label").alias("_before"))
             .unionByName(offers, allowMissingColumns=True)
             .groupBy(*node)
@@ -180,7 +178,7 @@ def _cycles_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             both = F.struct("ahead", "behind").alias(f"{end}_labels")
             at_end = labels.select(*keys, F.col("node").alias(end), both)
             edges = lookup(edges, at_end, [*keys, end])
-        agreeing = checkpoint(edges.where(F.col("src_labels") == F.col("dst_labels")))
+        agreeing = materialize(edges.where(F.col("src_labels") == F.col("dst_labels")))
         is_complete = F.col("src_labels.ahead") == F.col("src_labels.behind")
         found = found.union(agreeing.where(is_complete).select(*keys, "src", "src_labels.ahead"))
         edges = agreeing.where(~is_complete).select(*keys, "src", "dst")

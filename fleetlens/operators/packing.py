@@ -26,18 +26,20 @@ def json_array(
     return to_json(F.sort_array(F.collect_set(F.when(where, entry)))["entry"])
 
 
+def entry_schema(rows: DataFrame) -> StructType:
+    """The fields of a report's objects: all its columns but the snapshot and ``pos``."""
+    return rows.drop(*SNAPSHOT, "pos").schema
+
+
 def pack_json(
-    rows: DataFrame,
-    fields: Sequence[str],
-    order: Sequence[str] = ("pos",),
-    snapshots: DataFrame | None = None,
+    rows: DataFrame, order: Sequence[str] = ("pos",), snapshots: DataFrame | None = None
 ) -> DataFrame:
     """One row per snapshot whose ``value_text`` is a JSON array with an object per input row.
 
     Every ``(host, clock)`` of ``snapshots`` gets a row, with ``[]`` if it has no objects. Rows that
     were ranked within their snapshot are packed without another shuffle.
     """
-    entry = F.struct(*order, F.struct(*fields).alias("entry"))
+    entry = F.struct(*order, F.struct(*entry_schema(rows).names).alias("entry"))
     array = to_json(F.sort_array(F.collect_list(entry))["entry"])
     packed = rows.groupBy(*SNAPSHOT).agg(array.alias("value_text"))
     if snapshots is None:
@@ -50,10 +52,8 @@ def pack_json(
     )
 
 
-def unpack_json(
-    samples: DataFrame, schema: StructType, position: str = "pos", keep_empty: bool = False
-) -> DataFrame:
-    """Undo :func:`pack_json`: a row per object with its place from 1 and the array's ``entries``.
+def unpack_json(samples: DataFrame, schema: StructType, keep_empty: bool = False) -> DataFrame:
+    """Undo :func:`pack_json`: a row per object with its ``pos`` and the array's ``entries``.
 
     With ``keep_empty`` an empty array gives one row of null fields.
     """
@@ -61,5 +61,5 @@ def unpack_json(
     arrays = samples.select(*SNAPSHOT, F.from_json("value_text", ArrayType(schema)).alias("_all"))
     counted = arrays.withColumn("entries", F.size("_all").cast("long"))
     return counted.select(*SNAPSHOT, "entries", explode("_all").alias("_place", "_entry")).select(
-        *SNAPSHOT, (F.col("_place") + 1).alias(position), "entries", "_entry.*"
+        *SNAPSHOT, (F.col("_place") + 1).alias("pos"), "entries", "_entry.*"
     )

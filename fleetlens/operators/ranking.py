@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnOrName
 from fleetlens.functions.numbers import percent
+from fleetlens.operators.fences import fence
 
 
 def number_rows(
@@ -38,6 +39,14 @@ def newest_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_row(rows, keys, order)
 
 
-def share_of_total(value: str, keys: Sequence[str]) -> Column:
-    """A value as a percentage of its sum in a small group; null if that sum is zero."""
-    return percent(value, F.sum(value).over(Window.partitionBy(*keys)))
+def top_k_with_share(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, value: str
+) -> DataFrame:
+    """:func:`top_k`, with each row's ``value`` as a percentage ``share`` of its whole group's sum.
+
+    Rows and sums are both reduced before their shuffle, and then meet without another one.
+    """
+    rows = fence(rows)
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    top = top_k(rows, keys, order, k).join(totals.hint("merge"), list(keys))
+    return top.withColumn("share", percent(value, "_total")).drop("_total")

@@ -21,7 +21,8 @@ def has_value() -> Column:
 def first_sent(samples: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """Resolve repeats in the agents' feed: per series and clock, the lowest ``seq`` counts."""
     picked = [F.min_by(name, "seq").alias(name) for name in values]
-    return samples.groupBy(*SERIES, "clock").agg(*picked)
+    # Spark sorts to aggregate text, and clocks tell rows apart faster than names that start alike.
+    return samples.groupBy("clock", *SERIES).agg(*picked).select(*SERIES, "clock", *values)
 
 
 def last_stored(history: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:

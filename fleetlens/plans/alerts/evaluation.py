@@ -36,8 +36,10 @@ def observe(polls: DataFrame, rules: Sequence[PollRule]) -> DataFrame:
 
 
 def _memory(rule: PollRule) -> Measure:
-    """All that a rule needs from earlier polls. "Never healthy in the last n seconds" needs only
-    the last healthy clock, so no sliding window is kept."""
+    """All that a rule needs from earlier polls.
+
+    "Never healthy in the last n seconds" needs only the last healthy clock, not a sliding window.
+    """
     if isinstance(rule, SustainedRule):
         return greatest(F.when(F.col(rule.name), F.col("clock")))
     return nearest(rule.name)

@@ -11,7 +11,7 @@ from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.alerts import evaluation, rules
 from fleetlens.plans.alerts.rules import CLUSTER_RULES, PING_KEY, Rule, SilenceRule
 from fleetlens.plans.catalog.hosts import host_groups
-from fleetlens.session import checkpoint, output_folder
+from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
 
@@ -44,7 +44,7 @@ def _silence_problems(spark: SparkSession, source: str, rule: SilenceRule) -> Da
 
 
 def _unexplained_problems(spark: SparkSession, source: str) -> DataFrame:
-    problems = checkpoint(raise_problems(spark, source, CLUSTER_RULES))
+    problems = materialize(raise_problems(spark, source, CLUSTER_RULES))
     return evaluation.suppress_dependents(problems, CLUSTER_RULES)
 
 

@@ -11,7 +11,7 @@ from fleetlens.operators.ordered import greatest, join_as_of, look_ahead, look_b
 from fleetlens.operators.series import silent_periods
 from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.clusters.leadership import leader_periods, scoped
-from fleetlens.session import checkpoint
+from fleetlens.session import materialize
 from fleetlens.sources.landed import read_table
 
 FULL, DIFFERENTIAL = "full", "diff"
@@ -98,7 +98,7 @@ def apply_retention(events: DataFrame, keep_full: int, keep_differential: int) -
 def find_runs_off_leader(events: DataFrame) -> DataFrame:
     """The backup runs of hosts that did not lead then, with how many did and the first of them."""
     runs = backup_runs(events).select("scope", "host", "clock", "backup_type").distinct()
-    periods = checkpoint(leader_periods(events))
+    periods = materialize(leader_periods(events))
     terms = periods.select(
         "scope", "host", F.col("start_clock").alias("clock"), open_end().alias("leads_until")
     )

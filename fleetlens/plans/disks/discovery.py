@@ -12,7 +12,7 @@ from fleetlens.operators.ranking import first_row, number_rows
 from fleetlens.operators.timeframes import bounds, resolve_as_of
 from fleetlens.plans.catalog.hosts import host_names
 from fleetlens.plans.catalog.templates import discovery_rules, item_prototypes
-from fleetlens.session import checkpoint, output_folder
+from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.history import store_metric
 from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
@@ -161,7 +161,7 @@ def sync_discovered_items(spark: SparkSession, source: str, output: str | None =
     hosts = host_names(read_table(spark, source, "monitored_hosts"))
     devices = lookup(current_devices(read_table(spark, source, "disk_lines")), hosts, ["host"])
     prototypes = disk_prototypes(read_table(spark, source, "template_exports"))
-    compared = checkpoint(compare_with_catalog(expand_prototypes(devices, prototypes), items))
+    compared = materialize(compare_with_catalog(expand_prototypes(devices, prototypes), items))
     catalog.upsert(changed_items(compared, bounds(items, "itemid")[1]))
     existing_itemid = F.col("existing.itemid").alias("existing_itemid")
     return compared.select("hostid", "item_key", "device", "name", "change", existing_itemid)

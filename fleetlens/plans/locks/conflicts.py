@@ -56,8 +56,10 @@ def contended_locks(locks: DataFrame) -> DataFrame:
 
 
 def lock_claims(locks: DataFrame) -> DataFrame:
-    """One row per contended object and process: whether it ``holds`` the object, and by how many
-    other holders it is kept waiting (``blockers``)."""
+    """One row per contended object and process.
+
+    ``holds`` tells whether it holds the object, and ``blockers`` how many others keep it waiting.
+    """
     claims = fence(
         contended_locks(locks)
         .groupBy(*LOCKED_OBJECT, "pid")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE
 from fleetlens.functions.columns import literal_map
-from fleetlens.functions.documents import json_elements, json_field, parse_json, to_json
+from fleetlens.functions.documents import read_json, to_json, typed
 from fleetlens.operators.fences import fence
 from fleetlens.operators.heartbeat import discard_unchanged
 from fleetlens.operators.partitioning import spread
@@ -34,6 +34,18 @@ STATE_LABELS = {0.0: "Down", 1.0: "Up"}
 
 MAX_ERROR_LENGTH = 255
 
+STATUS_SCHEMA = """struct<
+    state: variant, role: variant, cluster_unlocked: variant,
+    patroni: struct<scope: variant, version: variant>
+>"""
+# Here the members are only counted, so none of their fields is read.
+MEMBER_LIST_SCHEMA = "struct<members: array<struct<>>>"
+
+
+def read_status() -> Column:
+    """A poll's status answer; null unless it is a JSON object."""
+    return read_json("status_json", STATUS_SCHEMA)
+
 
 def assess_polls(polls: DataFrame, *extra: Column) -> DataFrame:
     """The status of every poll, repeats included, and any ``extra`` columns of the raw poll.
@@ -41,18 +53,18 @@ def assess_polls(polls: DataFrame, *extra: Column) -> DataFrame:
     A poll is good (``monitoring_state`` 1) if it has no error, a state and a list of members. Any
     other poll is a failure record that only says what went wrong.
     """
-    members = F.array_size(json_elements(parse_json("cluster_json"), "members"))
-    parsed = polls.withColumns({"status": parse_json("status_json"), "members": members})
-    parsed = parsed.withColumn("state", json_field("status", "state", "string"))
+    members = F.array_size(read_json("cluster_json", MEMBER_LIST_SCHEMA)["members"])
+    parsed = polls.withColumns({"status": read_status(), "members": members})
+    parsed = parsed.withColumn("state", typed("status.state", "string"))
     is_good = F.col("error").isNull() & F.col("state").isNotNull() & F.col("members").isNotNull()
     reachable = F.zeroifnull(F.array_size(F.filter("probes", lambda probe: probe["port_open"])))
     error = F.substring(F.translate("error", "'\n", ""), 1, MAX_ERROR_LENGTH)
     findings = {
         "state": (F.col("state") == "running").cast("int"),
-        "role": json_field("status", "role", "string"),
-        "scope": json_field("status", "patroni.scope", "string"),
-        "version": json_field("status", "patroni.version", "string"),
-        "cluster_unlocked": json_field("status", "cluster_unlocked", "boolean").cast("int"),
+        "role": typed("status.role", "string"),
+        "scope": typed("status.patroni.scope", "string"),
+        "version": typed("status.patroni.version", "string"),
+        "cluster_unlocked": typed("status.cluster_unlocked", "boolean").cast("int"),
         "visible_members": F.col("members"),
         "failed_members": F.col("members") - reachable,
     }

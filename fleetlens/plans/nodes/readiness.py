@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, bucket_of
-from fleetlens.functions.documents import json_elements, json_field, parse_json
+from fleetlens.functions.documents import read_json, typed
 from fleetlens.functions.numbers import percent
 from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import look_ahead, nearest
 from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import newest_row
 from fleetlens.operators.timeframes import resolve_as_of
-from fleetlens.plans.nodes.health import assess_polls
+from fleetlens.plans.nodes.health import assess_polls, read_status
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
 
 MAX_LAG_BYTES = 1_048_576
 
+CLUSTER_SCHEMA = """struct<members: array<struct<
+    name: variant, role: string, state: string, lag: variant, tags: struct<nofailover: variant>
+>>>"""
+CONFIG_SCHEMA = "struct<synchronous_mode: variant>"
+
 
 def config_digest() -> Column:
     """A digest that stands in for the configuration text in shuffles; null without one."""
@@ -27,22 +32,23 @@ def rank_candidates(polls: DataFrame, max_lag: int) -> DataFrame:
     """The members that could take over in each poll's view, least lag first."""
 
     def candidate(member: Column, place: Column) -> Column:
-        role, lag = json_field(member, "role", "string"), json_field(member, "lag", "double")
+        role, lag = member["role"], typed(member["lag"], "double")
         is_sync = role == "sync_standby"
         qualifies = (
-            (lag <= max_lag)
-            & (is_sync | (~F.col("sync_only") & (role == "replica")))
-            & (json_field(member, "state", "string") == "running")
-            & ~json_field(member, "tags.nofailover", "boolean").eqNullSafe(True)
+            (is_sync | (~F.col("sync_only") & (role == "replica")))
+            & (member["state"] == "running")
+            & (lag <= max_lag)
+            & ~typed(member["tags"]["nofailover"], "boolean").eqNullSafe(True)
         )
-        name = json_field(member, "name", "string").alias("candidate")
+        name = typed(member["name"], "string").alias("candidate")
         return F.when(qualifies, F.struct(lag.alias("lag"), place, name, is_sync.alias("is_sync")))
 
-    mode = json_field(parse_json("config_json"), "synchronous_mode", "boolean")
-    members = json_elements(parse_json("cluster_json"), "members")
+    configured = with_computed_once(polls, config=read_json("config_json", CONFIG_SCHEMA))
+    mode = typed("config.synchronous_mode", "boolean")
+    members = read_json("cluster_json", CLUSTER_SCHEMA)["members"]
     ranked = F.sort_array(F.array_compact(F.transform(members, candidate)))
     return (
-        with_computed_once(polls, sync_only=mode.eqNullSafe(True))
+        with_computed_once(configured, sync_only=mode.eqNullSafe(True))
         .select(*SNAPSHOT, F.posexplode(ranked).alias("place", "member"))
         .select(
             *SNAPSHOT,
@@ -59,13 +65,13 @@ def find_drift(polls: DataFrame, bucket: int) -> DataFrame:
     """The buckets in which a cluster's nodes last reported different configurations or versions."""
     configured = polls.where(F.col("config_json").isNotNull())
     reports = (
-        with_computed_once(configured, status=parse_json("status_json"))
+        with_computed_once(configured, status=read_status())
         .select(
-            json_field("status", "patroni.scope", "string").alias("scope"),
+            typed("status.patroni.scope", "string").alias("scope"),
             bucket_of("clock", bucket).alias("bucket"),
             *SNAPSHOT,
             config_digest(),
-            F.try_variant_get("status", "$.patroni.version", "string").alias("version"),
+            F.col("status.patroni.version").cast("string").alias("version"),
         )
         .where(F.col("scope").isNotNull())
     )

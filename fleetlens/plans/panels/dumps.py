@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, age_seconds, day_of, parse_instant
-from fleetlens.functions.documents import json_elements, json_field, parse_json
+from fleetlens.functions.documents import read_json, typed
 from fleetlens.functions.statements import is_panel_statement
 from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ranking import first_row, newest_row, number_rows, top_k
@@ -55,29 +55,39 @@ WHOLE_NUMBER_LAYOUT: Layout = {
 }
 
 
+def _read_objects(text: Column | str, *layouts: Layout) -> Column:
+    """A dump's objects with the fields of the layouts; null unless it is a JSON array."""
+    fields = dict.fromkeys(field for layout in layouts for field, _ in layout.values())
+    return read_json(text, f"array<struct<{', '.join(f'{name}: variant' for name in fields)}>>")
+
+
 def newest_dumps(
     history: DataFrame, catalog: Catalog, item_name: str, as_of: int | None, look_back: int
 ) -> DataFrame:
-    """Each host's newest recent dump, lower-cased and parsed into ``objects``, with ``as_of``.
+    """Each host's newest dump within ``look_back`` seconds of ``as_of``.
 
     The dump is picked before it is parsed, so only one per host is. If that one is not a JSON
-    array, ``objects`` is null and the panel stays empty instead of showing stale data.
+    array, the host's panel stays empty instead of showing stale data.
     """
     as_of = resolve_as_of(history, as_of)
     dumps = catalog.where(F.col("name") == item_name).describe(recent(history, as_of, look_back))
-    objects = json_elements(parse_json(F.lower("value_text")))
-    parsed = with_computed_once(newest_row(dumps, ["host"]), objects=objects)
-    return parsed.select("host", "clock", F.lit(as_of).alias("as_of"), "objects")
+    newest = newest_row(dumps, ["host"])
+    return newest.select("host", "clock", F.lit(as_of).alias("as_of"), "value_text")
+
+
+def _in_lower_case(dumps: DataFrame, layout: Layout) -> DataFrame:
+    return with_computed_once(dumps, objects=_read_objects(F.lower("value_text"), layout))
 
 
 def _one_row_each(dumps: DataFrame, elements: Column | str = "objects") -> DataFrame:
-    return dumps.select("*", F.posexplode(elements).alias("place", "object")).drop("objects")
+    return dumps.select("*", F.posexplode(elements).alias("place", "object"))
 
 
 def unpack_objects(dumps: DataFrame, layout: Layout) -> DataFrame:
-    """One row per shown statement, with its ``place`` in the dump and its own fields."""
-    fields = {name: json_field("object", *source) for name, source in layout.items()}
-    return _one_row_each(dumps).withColumns(fields).drop("object").where(is_panel_statement())
+    """One row per shown statement, with its ``place`` in the lower-cased dump and its fields."""
+    fields = [typed(f"object.{field}", kind).alias(name) for name, (field, kind) in layout.items()]
+    objects = _one_row_each(_in_lower_case(dumps, layout))
+    return objects.select("host", "clock", "as_of", "place", *fields).where(is_panel_statement())
 
 
 def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
@@ -88,14 +98,14 @@ def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
     """
 
     def values(name: str, field: str, data_type: str) -> Column:
-        found = F.transform("objects", lambda entry: json_field(entry, field, data_type))
+        found = F.transform("objects", lambda entry: typed(entry[field], data_type))
         if name == "query":
             return F.filter(found, lambda query: is_panel_statement(query))
         return F.array_compact(F.array_remove(found, "") if name == "datname" else found)
 
     lists = [values(name, *source).alias(name) for name, source in layout.items()]
-    lined_up = _one_row_each(dumps, F.arrays_zip(*lists)).select("*", "object.*")
-    return lined_up.drop("object").where(F.col("query").isNotNull())
+    lined_up = _one_row_each(_in_lower_case(dumps, layout), F.arrays_zip(*lists))
+    return lined_up.select("host", "clock", "as_of", "place", "object.*").dropna(subset="query")
 
 
 def rank_activity(
@@ -130,7 +140,8 @@ def parse_statement_dumps(history: DataFrame, catalog: Catalog) -> DataFrame:
     """All stored statement dumps with their ``objects``, which is null for an unreadable one."""
     dumps = catalog.where(F.col("name") == STATEMENT_DUMP).describe(history)
     current = first_row(dumps, ["itemid", "clock"], [F.desc("seq")])
-    return with_computed_once(current, objects=json_elements(parse_json("value_text")))
+    objects = _read_objects("value_text", FRACTIONAL_LAYOUT, WHOLE_NUMBER_LAYOUT)
+    return with_computed_once(current, objects=objects)
 
 
 def statement_rows(dumps: DataFrame) -> DataFrame:
@@ -138,7 +149,7 @@ def statement_rows(dumps: DataFrame) -> DataFrame:
 
     def field(name: str, fractional: str, data_type: str) -> Column:
         spellings = dict.fromkeys([fractional, WHOLE_NUMBER_LAYOUT[name][0]])
-        return F.coalesce(*[json_field("object", each, data_type) for each in spellings])
+        return F.coalesce(*[typed(f"object.{each}", data_type) for each in spellings])
 
     fields = [field(name, *source).alias(name) for name, source in FRACTIONAL_LAYOUT.items()]
     position = (F.col("place") + 1).alias("pos")
@@ -256,6 +267,6 @@ def unpack_statement_dumps(
         stored, _ = run_together(
             spark,
             partial(append_new, rows, f"{output}/dumped_statements", key, ["day"]),
-            partial(append_new, unreadable, f"{output}/dump_quarantine", ["seq"]),
+            partial(append_new, unreadable, f"{output}/dump_quarantine", ["seq", "itemid"]),
         )
     return stored.drop("day")

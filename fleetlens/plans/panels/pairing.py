@@ -104,11 +104,15 @@ def panel_by_application(
     look_back: int = LOOK_BACK,
     limit: int = PANEL_SIZE,
     host: str | None = None,
+    literal: bool = False,
 ) -> DataFrame:
-    """Panel for 5.2 catalogs: each host's longest statements, from items found by application."""
+    """Panel for 5.2 catalogs: each host's longest statements, from items found by application.
+
+    ``literal`` shows every text beside every duration, to compare with old dashboards.
+    """
     items = in_application(APPLICATION)
     latest = _read_latest(spark, source, items, ["itemid"], as_of, look_back, host)
-    return pair_by_statement(*latest, limit)
+    return (pair_with_every_duration if literal else pair_by_statement)(*latest, limit)
 
 
 def panel_by_tag(

@@ -43,16 +43,13 @@ Metric = Callable[[DataFrame], DataFrame] | str
 
 def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> DataFrame:
     """The four session reports as samples, each one JSON array per snapshot."""
-
-    def packed(report: DataFrame, *order: str) -> DataFrame:
-        return pack_json(report, report.drop(*SNAPSHOT, "pos").columns, order).hint("merge")
-
     waits = json_array(
         [reports.runtime(), *reports.WAIT_DETAILS], reports.LONGEST_FIRST, reports.is_busy()
     )
     active = json_array(sessions.drop(*SNAPSHOT).columns, ["pid"], reports.is_busy())
-    connections = packed(reports.count_connections(sessions), "pos")
-    locked = packed(blocking_pairs(locks, sessions), "blocked_pid", "blocking_pid")
+    connections = pack_json(reports.count_connections(sessions)).hint("merge")
+    pairs = blocking_pairs(locks, sessions)
+    locked = pack_json(pairs, ["blocked_pid", "blocking_pid"]).hint("merge")
     # All three sides are already partitioned by snapshot, so the joins shuffle nothing.
     side_by_side = (
         sessions.groupBy(*SNAPSHOT)
@@ -161,8 +158,7 @@ def collect_activity_dump(spark: SparkSession, source: str, output: str | None =
 def activity_full_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all sessions of each snapshot as one JSON array of numbered plain records."""
     records = reports.plain_records(read_table(spark, source, "session_snapshots"))
-    fields = records.drop(*SNAPSHOT).columns
-    return store_report(records, fields, FULL_DUMP_KEY, output, position="id")
+    return store_report(records, FULL_DUMP_KEY, output, order=["id"]).drop("pos")
 
 
 def collect_session_count(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 """How sessions behave over many snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import HOUR, age_seconds, bucket_of, day_of
+from fleetlens.functions.numbers import percent
 from fleetlens.operators.joins import lookup
-from fleetlens.operators.ranking import share_of_total
 from fleetlens.plans.sessions.reports import (
     count_sessions,
     distinct_sessions,
@@ -33,10 +33,11 @@ def profile_waits(sessions: DataFrame) -> DataFrame:
         .groupBy(*hour, *event)
         .agg(F.count("*").alias("observations"))
     )
+    in_hour = F.sum("observations").over(Window.partitionBy(*hour))
     return waits.join(snapshots, list(hour)).select(
         *waits.columns,
         (F.col("observations") / F.col("snapshots")).alias("avg_sessions"),
-        share_of_total("observations", hour).alias("percent"),
+        percent("observations", in_hour).alias("percent"),
     )
 
 

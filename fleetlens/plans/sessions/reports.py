@@ -61,9 +61,7 @@ def non_idle(sessions: DataFrame) -> DataFrame:
 def count_connections(sessions: DataFrame) -> DataFrame:
     """Sessions per database, user and state in every snapshot, largest group first."""
     group = ("datname", "usename", "state")
-    # With whole snapshots in a partition, counting and ranking share one shuffle.
-    by_snapshot = distinct_sessions(sessions, *group).repartition(*SNAPSHOT)
-    counts = by_snapshot.groupBy(*SNAPSHOT, *group).count()
+    counts = sessions.groupBy(*SNAPSHOT, *group).agg(F.count_distinct("pid").alias("count"))
     ranked = number_rows(counts, SNAPSHOT, [F.desc("count"), *map(F.asc_nulls_last, group)])
     return ranked.select(*SNAPSHOT, "pos", *group, "count")
 

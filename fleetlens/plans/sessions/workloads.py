@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans.sessions.reports import distinct_sessions, is_active, is_idle_in_transaction
-from fleetlens.session import cached, checkpoint, output_folder
+from fleetlens.session import cached, materialize, output_folder
 from fleetlens.sinks.versioned import publish
 from fleetlens.sources.landed import read_table
 
@@ -17,8 +17,7 @@ _SEEDS = range(10)
 
 
 def workload_shares(sessions: DataFrame) -> DataFrame:
-    """Per host, the fractions of sessions that are active, idle, idle in a transaction or waiting
-    for a lock."""
+    """Per host, the fractions of sessions that are active, idle, in a transaction or blocked."""
     conditions = (
         is_active(),
         F.col("state") == "idle",
@@ -82,6 +81,6 @@ def host_workload_clusters(
 
     The centres are saved as ``workload_centres``, for :func:`assign_clusters` to place new hosts.
     """
-    shares = checkpoint(workload_shares(read_table(spark, source, "session_snapshots")))
+    shares = materialize(workload_shares(read_table(spark, source, "session_snapshots")))
     path = f"{output_folder(spark, output)}/workload_centres"
     return assign_clusters(shares, publish(fit_centres(shares, clusters), path))

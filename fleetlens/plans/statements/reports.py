@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import MINUTE
 from fleetlens.functions.numbers import to_hundredths, to_whole_number, whole_quotient
 from fleetlens.functions.statements import is_not_bare_control, is_panel_statement
-from fleetlens.operators.packing import pack_json, unpack_json
-from fleetlens.operators.ranking import newest_row, share_of_total, top_k
+from fleetlens.operators.packing import entry_schema, pack_json, unpack_json
+from fleetlens.operators.ranking import newest_row, top_k, top_k_with_share
 from fleetlens.operators.timeframes import recent, resolve_as_of
 from fleetlens.sinks.history import store_metric, store_report
 from fleetlens.sources.landed import read_table
@@ -18,13 +18,12 @@ DUMP_KEY = "pgsql.pg_stat_statements.dump[]"
 WHOLE_NUMBER_DUMP_KEY = "pgsql.pg_stat_statements.integer_dump[]"
 SLOWEST_KEY = "pgsql.pg_stat_statements.slowest[]"
 
-DUMP_FIELDS = ("query", "calls", "_min", "_avg", "_max", "_rows", "_time", "_cpu")
 DUMP_SIZE = 50
 
 
 def _costliest(stats: DataFrame, limit: int) -> DataFrame:
-    shared = stats.distinct().withColumn("share", share_of_total("total_exec_time", SNAPSHOT))
-    return top_k(shared, SNAPSHOT, [F.desc("total_exec_time"), "queryid", "dbid", "userid"], limit)
+    order = [F.desc("total_exec_time"), "queryid", "dbid", "userid"]
+    return top_k_with_share(stats.distinct(), SNAPSHOT, order, limit, "total_exec_time")
 
 
 def _longest_call(literal: bool) -> Column:
@@ -70,14 +69,10 @@ def rank_in_whole_numbers(
 
 def rank_by_mean_time(stats: DataFrame, limit: int = DUMP_SIZE) -> DataFrame:
     """Each snapshot's slowest statements. Entries with equal text and numbers count once."""
-    counted = (
-        stats.where(is_not_bare_control())
-        .select(*SNAPSHOT, "query", "total_exec_time", "calls", "mean_exec_time")
-        .distinct()
-        .withColumn("share", share_of_total("total_exec_time", SNAPSHOT))
-    )
+    entry = (*SNAPSHOT, "query", "total_exec_time", "calls", "mean_exec_time")
+    counted = stats.where(is_not_bare_control()).select(*entry).distinct()
     order = [F.desc("mean_exec_time"), "query", "total_exec_time", "calls"]
-    return top_k(counted, SNAPSHOT, order, limit).select(
+    return top_k_with_share(counted, SNAPSHOT, order, limit, "total_exec_time").select(
         *SNAPSHOT,
         "pos",
         to_hundredths("share").alias("percent"),
@@ -88,11 +83,6 @@ def rank_by_mean_time(stats: DataFrame, limit: int = DUMP_SIZE) -> DataFrame:
     )
 
 
-def pack_statement_dump(stats: DataFrame) -> DataFrame:
-    """The costliest statements of every snapshot as one JSON array."""
-    return pack_json(rank_by_total_time(stats), DUMP_FIELDS)
-
-
 def collect_statement_dump(
     spark: SparkSession, source: str, output: str | None = None, literal: bool = False
 ) -> DataFrame:
@@ -101,7 +91,7 @@ def collect_statement_dump(
     ``literal`` fills ``_max`` from the minimum, to match dumps made by older collectors.
     """
     ranked = rank_by_total_time(read_table(spark, source, "statement_stats"), literal=literal)
-    return store_report(ranked, DUMP_FIELDS, DUMP_KEY, output)
+    return store_report(ranked, DUMP_KEY, output)
 
 
 def top_statements_integer(
@@ -112,16 +102,13 @@ def top_statements_integer(
     ``literal`` fills ``max_calls`` from the minimum, to match dumps made by older collectors.
     """
     ranked = rank_in_whole_numbers(read_table(spark, source, "statement_stats"), literal=literal)
-    fields = ranked.drop(*SNAPSHOT, "pos").columns
-    return store_report(ranked, fields, WHOLE_NUMBER_DUMP_KEY, output)
+    return store_report(ranked, WHOLE_NUMBER_DUMP_KEY, output)
 
 
 def slowest_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each snapshot's 50 statements with the greatest mean time, control statements aside."""
     stats = read_table(spark, source, "statement_stats")
-    ranked = rank_by_mean_time(stats)
-    fields = ranked.drop(*SNAPSHOT, "pos").columns
-    return store_report(ranked, fields, SLOWEST_KEY, output, snapshots=stats)
+    return store_report(rank_by_mean_time(stats), SLOWEST_KEY, output, snapshots=stats)
 
 
 def costliest_statements_now(
@@ -138,9 +125,9 @@ def costliest_statements_now(
     """
     stats = read_table(spark, source, "statement_stats")
     ranked = rank_by_total_time(stats)
-    dumps = store_metric(pack_json(ranked, DUMP_FIELDS), DUMP_KEY, output)
+    dumps = store_metric(pack_json(ranked), DUMP_KEY, output)
     newest = newest_row(recent(dumps, resolve_as_of(stats, as_of), look_back), ["host"])
-    dumped = unpack_json(newest, ranked.select(*DUMP_FIELDS).schema, "place")
+    dumped = unpack_json(newest, entry_schema(ranked)).withColumnRenamed("pos", "place")
     shown = dumped.where(is_panel_statement(any_case=True))
     return top_k(shown, ["host"], ["place"], limit).select(
         "host",

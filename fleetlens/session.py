@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space and small execution helpers."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,9 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(
@@ -36,6 +38,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the user has left unset, for the length of a short block."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -45,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
     return context.getCheckpointDir()
@@ -67,13 +88,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder and cut their lineage; survives executor loss."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back, which cuts their lineage.
+
+    The table outlives any executor. Unlike a checkpoint it is compressed and has a true size, where
+    an inherited estimate would be squared by every pass of a loop.
+    """
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    path = f"{output_folder(spark, None)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -82,7 +106,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel.useDisk or rows.storageLevel.useMemory:
         yield rows
         return
-    rows.persist()
+    with unless_chosen(rows.sparkSession, {_SIZE_CACHED_PARTITIONS: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

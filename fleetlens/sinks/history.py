@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import day_of
 from fleetlens.operators.joins import union_all
-from fleetlens.operators.packing import pack_json, unpack_json
+from fleetlens.operators.packing import entry_schema, pack_json, unpack_json
 from fleetlens.operators.partitioning import spread
 from fleetlens.session import cached, output_folder
 from fleetlens.sinks.appending import append_new, read_appended
@@ -81,13 +81,11 @@ def store_metric(rows: DataFrame, item_key: str, output: str | None) -> DataFram
 
 def store_report(
     report: DataFrame,
-    fields: Sequence[str],
     item_key: str,
     output: str | None,
-    position: str = "pos",
+    order: Sequence[str] = ("pos",),
     snapshots: DataFrame | None = None,
 ) -> DataFrame:
-    """Store a numbered report as one JSON array per snapshot, and return it as stored."""
-    stored = store_metric(pack_json(report, fields, [position], snapshots), item_key, output)
-    schema = report.select(*fields).drop(position).schema
-    return unpack_json(spread(stored), schema, position).drop("entries")
+    """Store a report as one JSON array per snapshot, and return its rows as they are stored."""
+    stored = store_metric(pack_json(report, order, snapshots), item_key, output)
+    return unpack_json(spread(stored), entry_schema(report)).drop("entries")

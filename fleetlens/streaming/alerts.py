@@ -46,8 +46,11 @@ def _in_clock_order(job: StreamJob, disorder: int, *streams: DataFrame) -> DataF
 
 
 def _worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: Column) -> DataFrame:
-    """Per host, the last observation that each rule evaluated, the last it found healthy, and the
-    last for which each of ``more`` holds."""
+    """The few observations of each host that the next batch needs.
+
+    They are the last that each rule evaluated, the last it found healthy, and the last for which
+    each of ``more`` holds.
+    """
     conditions = [F.col(rule.name).isNotNull() for rule in rules]
     conditions += [F.col(rule.name) for rule in rules if isinstance(rule, SustainedRule)]
     roles = [F.when(holds, role) for role, holds in enumerate([*conditions, *more])]

@@ -48,7 +48,7 @@ def settle(job: StreamJob, *columns: str) -> DataFrame:
     return (
         on_time.where(~is_late)
         .unionByName(late.where(is_late), allowMissingColumns=True)
-        .groupBy(*SERIES, "event_time")
+        .groupBy("event_time", *SERIES)
         .agg(F.min("sample").alias("sample"), F.count_if(F.col("sample").isNull()).alias("late"))
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import lookup, union_all
+from fleetlens.operators.packing import pack_json
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
+from fleetlens.plans.sessions.reports import plain_records
 from fleetlens.plans.statements import reports as statements
 from fleetlens.session import run_together
 from fleetlens.sinks.history import merge_metrics, read_samples, write_samples
@@ -16,17 +18,26 @@ from fleetlens.streaming.carry import Carry
 from fleetlens.streaming.runner import Pacing, StreamJob
 
 REPORT_KEYS = (*collectors.REPORT_KEYS, collectors.DUMP_KEY, statements.DUMP_KEY)
+EXTENDED_KEYS = (collectors.FULL_DUMP_KEY, statements.WHOLE_NUMBER_DUMP_KEY, statements.SLOWEST_KEY)
 
 # For how many batches locks are kept when their file is listed before that of their sessions.
 LOCK_PATIENCE = 100
 
 
-def pack_all_reports(sessions: DataFrame, locks: DataFrame, stats: DataFrame) -> DataFrame:
+def pack_all_reports(
+    sessions: DataFrame, locks: DataFrame, stats: DataFrame, extended: bool = False
+) -> DataFrame:
     """The samples of the session, activity and statement collectors."""
     dumps = {
         collectors.DUMP_KEY: collectors.pack_activity_dump(sessions),
-        statements.DUMP_KEY: statements.pack_statement_dump(stats),
+        statements.DUMP_KEY: pack_json(statements.rank_by_total_time(stats)),
     }
+    if extended:
+        dumps |= {
+            collectors.FULL_DUMP_KEY: pack_json(plain_records(sessions), ["id"]),
+            statements.WHOLE_NUMBER_DUMP_KEY: pack_json(statements.rank_in_whole_numbers(stats)),
+            statements.SLOWEST_KEY: pack_json(statements.rank_by_mean_time(stats), snapshots=stats),
+        }
     return collectors.pack_session_reports(sessions, locks).unionByName(merge_metrics(dumps))
 
 
@@ -36,11 +47,13 @@ def stream_reports(
     output: str | None = None,
     progress: str | None = None,
     pacing: Pacing = Pacing(),
+    extended: bool = False,
 ) -> DataFrame:
     """Pack the reports of each snapshot as it lands and append them to the history.
 
     A snapshot must land in one file per table, its locks no later than its sessions. Snapshots may
-    land in any order, and one that lands again adds nothing.
+    land in any order, and one that lands again adds nothing. ``extended`` also stores the full
+    session dump and the whole-number and slowest-statement rankings.
     """
     job = StreamJob(spark, source, output, progress, pacing)
     streams = {table: job.read(table) for table in SNAPSHOT_TABLES}
@@ -57,11 +70,12 @@ def stream_reports(
         unmatched = lookup(locks, sessions.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
         run_together(
             spark,
-            partial(write_samples, pack_all_reports(sessions, locks, stats), job.output),
+            partial(write_samples, pack_all_reports(sessions, locks, stats, extended), job.output),
             partial(early_locks.save, unmatched, batch_id),
         )
 
     tagged = [stream.withColumn("table", F.lit(table)) for table, stream in streams.items()]
     job.for_each_batch(union_all(tagged), collect)
     history = read_samples(spark, job.output)
-    return collectors.describe_payloads(history.where(F.col("item_key").isin(*REPORT_KEYS)))
+    keys = REPORT_KEYS + EXTENDED_KEYS if extended else REPORT_KEYS
+    return collectors.describe_payloads(history.where(F.col("item_key").isin(*keys)))

@@ -1,8 +1,7 @@
 """Starting, resuming and finishing a streaming job."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal, get_args
 
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import storage
 from fleetlens.operators.fences import fence
-from fleetlens.session import cached, no_rows, output_folder
+from fleetlens.session import cached, is_local, no_rows, output_folder, unless_chosen
 from fleetlens.sources.landed import stream_table
 
 logger = logging.getLogger(__name__)
@@ -132,7 +131,12 @@ class StreamJob:
         self._await(writer)
 
     def _await(self, writer: DataStreamWriter) -> None:
-        with _state_on_disk(self.spark):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never merged, and one machine has no use for more than its cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with unless_chosen(self.spark, settings):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -141,16 +145,3 @@ class StreamJob:
         operators = [state for batch in query.recentProgress for state in batch.stateOperators]
         if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
             logger.warning("%d rows landed too far out of order and were left out", dropped)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not chosen, for queries started in the block."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

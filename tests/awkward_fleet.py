@@ -262,6 +262,11 @@ def _history(rng: random.Random) -> list[dict]:
             if item["itemid"] % 2 and not is_dump:
                 values["value_num"] = rng.choice([8.0, 30.0])
             rows.append({"itemid": item["itemid"], "clock": _clock(rng, 9), **values})
+        # Gauge levels from before the feed begins: too few, just enough, or all equal.
+        levels = rng.choice([[9.0], [8.0, 10.0], [0.0, 90.0]])
+        for hour in range(0 if is_dump else rng.choice([19, 20, 25])):
+            clock = MIDNIGHT - 25 * DAY + 3_600 * hour
+            rows.append({"itemid": item["itemid"], "clock": clock, "value_num": rng.choice(levels)})
     rng.shuffle(rows)
     return [{"seq": 3 * place - 50, **row} for place, row in enumerate(rows)]
 

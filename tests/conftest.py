@@ -16,10 +16,13 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
         },
     )

@@ -31,8 +31,10 @@ class Landing:
         number = next(self._numbers)
         file = Path(self.source) / f"{table}.parquet" / f"{number:04d}.parquet"
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
-        os.utime(file, (1e9 + number, 1e9 + number))
+        hidden = file.with_name("_landing")
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+        os.utime(hidden, (1e9 + number, 1e9 + number))
+        hidden.rename(file)
 
 
 def landed_rows(source: str, table: str) -> list[dict]:

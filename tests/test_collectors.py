@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from fleetlens import streaming
 from fleetlens.plans import disks, locks, nodes, sessions, statements
 from fleetlens.plans.sessions import collectors
-from fleetlens.plans.statements.reports import DUMP_KEY as STATEMENT_DUMP_KEY
+from fleetlens.plans.statements import reports as rankings
 from fleetlens.sinks.history import read_samples
-from tests.support import assert_same_rows, data_files, landed_rows, sql_rows
+from fleetlens.sql import plain_sql
+from tests.support import assert_same_rows, connect, data_files, landed_rows
 
-# The SQL that states the objects of each payload, and the columns of it that they leave out.
+# The SQL that states the objects of each payload.
 PAYLOADS = {
-    collectors.WAIT_QUERIES_KEY: ("wait_queries", 3),
-    collectors.ACTIVE_KEY: ("active_sessions", 2),
-    collectors.CONNECTIONS_KEY: ("connection_counts", 3),
-    collectors.LOCKED_KEY: ("blocked_sessions", 2),
-    collectors.DUMP_KEY: ("collect_activity_dump", 3),
-    STATEMENT_DUMP_KEY: ("collect_statement_dump", 3),
+    collectors.WAIT_QUERIES_KEY: "wait_queries",
+    collectors.ACTIVE_KEY: "active_sessions",
+    collectors.CONNECTIONS_KEY: "connection_counts",
+    collectors.LOCKED_KEY: "blocked_sessions",
+    collectors.DUMP_KEY: "collect_activity_dump",
+    collectors.FULL_DUMP_KEY: "activity_full_dump",
+    rankings.DUMP_KEY: "collect_statement_dump",
+    rankings.WHOLE_NUMBER_DUMP_KEY: "top_statements_integer",
+    rankings.SLOWEST_KEY: "slowest_statements",
 }
-RANKED = (collectors.WAIT_QUERIES_KEY, collectors.CONNECTIONS_KEY, STATEMENT_DUMP_KEY)
 
 SESSION = {"host": "h", "clock": 100, "pid": 1, "state": "idle", "query": "BEGIN"}
 STATEMENT = {
@@ -33,8 +36,8 @@ STATEMENT = {
 }
 
 
-def decoded(name, value):
-    is_time = value and name.endswith(("_start", "state_change"))
+def decoded(value, data_type):
+    is_time = value and str(data_type).startswith("TIMESTAMP")
     return datetime.datetime.fromisoformat(value) if is_time else value
 
 
@@ -44,23 +47,21 @@ def assert_payloads_match_sql(samples, source, keys):
         by_key[sample.item_key].append(sample)
     assert set(by_key) == set(keys)
     for key, stored in by_key.items():
-        table = "statement_stats" if key == STATEMENT_DUMP_KEY else "session_snapshots"
+        table = "statement_stats" if "statements" in key else "session_snapshots"
         snapshots = {(row["host"], row["clock"]) for row in landed_rows(source, table)}
         assert Counter((sample.host, sample.clock) for sample in stored) == Counter(snapshots)
-        objects = []
+        expected = connect(source).sql(plain_sql(PAYLOADS[key]))
+        if "entries" in expected.columns:
+            expected = expected.filter("entries > 0").project("* EXCLUDE (entries)")
+        objects, types = [], dict(zip(expected.columns, expected.types))
         for sample in stored:
             payload = json.loads(sample.payload)
             assert sample.entries == len(payload)
             for pos, entry in enumerate(payload, 1):
-                place = (sample.host, sample.clock, pos if key in RANKED else None)
-                objects.append((*place, *[decoded(*field) for field in entry.items()]))
-        name, skipped = PAYLOADS[key]
-        expected = [
-            (*row[:2], row[2] if key in RANKED else None, *row[skipped:])
-            for row in sql_rows(name, source)
-            if key != collectors.DUMP_KEY or row[2] > 0
-        ]
-        assert_same_rows(objects, expected)
+                place = {"host": sample.host, "clock": sample.clock, "pos": pos}
+                assert entry.keys() == types.keys() - place.keys()
+                objects.append([decoded((place | entry)[name], types[name]) for name in types])
+        assert_same_rows(objects, expected.fetchall())
 
 
 @pytest.mark.parametrize("tables", ["awkward_fleet", "fleet"])
@@ -73,8 +74,8 @@ def test_session_reports_hold_the_rows_of_the_four_reports(spark, request, table
         assert pids == sorted(pids)
 
 
-def test_streamed_reports_hold_the_rows_of_all_six_reports(spark, awkward_fleet):
-    samples = streaming.stream_reports(spark, awkward_fleet)
+def test_streamed_reports_hold_the_rows_of_all_reports(spark, awkward_fleet):
+    samples = streaming.stream_reports(spark, awkward_fleet, extended=True)
     assert_payloads_match_sql(samples, awkward_fleet, PAYLOADS)
 
 

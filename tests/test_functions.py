@@ -93,12 +93,28 @@ def test_only_whole_valid_documents_are_parsed(spark):
 )
 def test_fields_must_have_their_declared_type(spark, data_type, expected):
     def field(text):
-        return documents.json_field(documents.parse_json(text), "a.b", data_type)
+        parsed = documents.read_json(text, "struct<a: struct<b: variant>>")
+        return documents.typed(parsed["a"]["b"], data_type)
 
     texts = [f'{{"a": {{"b": {value}}}}}' for value in ("1", "1.5", '"1"', "true", "null", "[1]")]
     assert apply(spark, field, "string", texts) == expected
 
 
+def test_only_arrays_have_a_length(spark):
+    def length(text):
+        return F.array_size(documents.read_json(text, "struct<a: array<struct<>>>")["a"])
+
+    cases = {'{"a": [{}, 1, null, "x", []]}': 5, '{"a": []}': 0, '{"a": "[1]"}': None, "{}": None}
+    check(spark, length, "string", {**cases, '{"a": {}}': None, '[{"a": []}]': None})
+
+
+def test_paths_from_the_catalog_reach_only_scalars(spark):
+    parsed = documents.parse_json(F.lit('{"a": [1.5, {"b c": true}], "d": {}}'))
+    cases = {"$.a[0]": "1.5", "$.a[1].b c": "true", "$.a": None, "$.d": None, "$": None}
+    malformed = {"a": None, "$..[": None, None: None}
+    check(spark, partial(documents.scalar_at, parsed), "string", {**cases, **malformed})
+
+
 def test_key_parameters(spark):
     check(spark, keys.first_parameter, "string", {"a[x,y]": "x", "a[x": "x", "a[]": "", "a": ""})
     check(spark, keys.parameter_text, "string", {"a[x,[y]]": "x,[y]", "a[]": "", "a[x": None})

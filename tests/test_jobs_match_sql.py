@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetlens.jobs import JOBS
@@ -9,13 +11,31 @@ from tests.support import assert_same_rows, connect
 STATED_IN_SQL = [name for name in JOBS if plain_sql(name)]
 
 
-@pytest.mark.parametrize("tables", ["awkward_fleet", "fleet"])
+@pytest.fixture(scope="module", params=["awkward_fleet", "fleet"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, source, request):
+    """The columns and rows of the selected jobs, run several at a time to fill the cores."""
+
+    def run(name):
+        result = JOBS[name](spark, source)
+        return result.columns, result.collect()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    result = JOBS[name](spark, source)
+def test_job_matches_its_sql(source, results, name):
+    columns, rows = results[name].result()
     cursor = connect(source).execute(plain_sql(name))
     expected = cursor.fetchall()
     assert expected, "the tables do not exercise this job"
-    assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(result, expected)
+    assert columns == [column[0] for column in cursor.description]
+    assert_same_rows(rows, expected)

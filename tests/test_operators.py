@@ -11,7 +11,7 @@ from fleetlens.functions.clocks import DAY
 from fleetlens.operators import graphs, intervals, ordered, series
 from fleetlens.operators.heartbeat import discard_unchanged
 from fleetlens.operators.joins import lookup
-from fleetlens.operators.packing import pack_json, unpack_json
+from fleetlens.operators.packing import entry_schema, pack_json, unpack_json
 from fleetlens.operators.timeframes import recent
 from tests.support import assert_same_rows, frame
 
@@ -154,10 +154,10 @@ def test_unpacking_undoes_packing_and_empty_snapshots_get_an_empty_array(spark):
     rows = [("h", 1, 2, None, 0.1), ("h", 1, 1, 'é "\\\n\x00🚚', 1e300)]
     report = frame(spark, "host string, clock bigint, pos int, text string, share double", rows)
     snapshots = frame(spark, "host string, clock bigint", [("h", 1), ("h", 1), ("h", 2)])
-    packed = pack_json(report, ["text", "share"], snapshots=snapshots)
+    packed = pack_json(report, snapshots=snapshots)
     payloads = {row.clock: row.value_text for row in packed.collect()}
     assert payloads[1].endswith('{"text":null,"share":0.1}]') and payloads[2] == "[]"
-    unpacked = unpack_json(packed, report.select("text", "share").schema)
+    unpacked = unpack_json(packed, entry_schema(report))
     assert_same_rows(unpacked.drop("entries"), rows)
 
 

@@ -27,13 +27,14 @@ def executed_plan(rows) -> str:
 
 @contextmanager
 def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -84,6 +85,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
     facts = spark.range(0, 200_000, 1, 8).select(key, F.xxhash64("id").alias("value"))
     sizes = spark.range(2_000).groupBy((F.col("id") % 1_000).alias("key")).count()
     eager_splitting = {
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -3,8 +3,10 @@
 import pytest
 
 from fleetlens.plans import alerts, catalog, history, logs, panels
+from fleetlens.plans.history.housekeeping import within_retention
 from fleetlens.sinks.progress import Bookmark
 from fleetlens.sinks.versioned import VersionedTable
+from fleetlens.sources.landed import read_table
 from tests.awkward_fleet import MIDNIGHT, awkward_tables
 from tests.support import Landing, assert_same_rows, data_files, sql_rows
 
@@ -85,7 +87,10 @@ def test_expiry_writes_exactly_the_kept_rows(spark, landing, output):
     landing.add("metric_items", [{"itemid": 1, "history_seconds": 100}, {"itemid": 2}])
     summary = history.expire_history(spark, landing.source, output, as_of=1000)
     assert_same_rows(summary, [(1, 1, 1, 900), (2, 1, 0, 0), (3, 0, 1, None)])
-    assert_same_rows(VersionedTable(spark, f"{output}/retained_history").read(), rows[1:3])
+    retained = VersionedTable(spark, f"{output}/retained_history").read()
+    assert_same_rows(retained, rows[1:3])
+    items = read_table(spark, landing.source, "metric_items")
+    assert_same_rows(within_retention(retained, items, as_of=1000), rows[1:3])
 
 
 def test_registering_again_replaces_only_that_hosts_groups(spark, landing, tmp_path, output):

@@ -1,6 +1,8 @@
 """Streams give the same result however they are cut, stopped and restarted."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -144,6 +146,22 @@ def test_locks_wait_for_their_sessions_and_a_snapshot_may_land_again(landing, ru
     assert_same_rows(run("stream_reports"), first)
 
 
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, landing, run):
+    landing.add("agent_samples", [sample(1, "a", 100)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run, "stream_latest", Pacing("stopped"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            landing.add("agent_samples", [sample(2, "a", 200), sample(3, "a", 50)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result().select("clock", "seq"), [(200, 2)])
+
+
 def test_a_stream_without_rows_gives_an_empty_table(spark, landing):
     landing.add("agent_samples")
     assert streaming.stream_latest(spark, landing.source).count() == 0
