@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE
@@ -39,8 +39,13 @@ def numeric_samples(samples: DataFrame) -> DataFrame:
     return first_sent(samples, ["value_num"]).where(F.col("value_num").isNotNull())
 
 
-def check_limits(samples: DataFrame, limits: Limits) -> DataFrame:
-    """The numeric samples that have a limit, with that limit and whether it is ``breached``."""
+def has_limit(limits: Limits) -> Column:
+    """Whether a sample's metric has a limit."""
+    return F.col("item_key").isin(*limits)
+
+
+def check_limits(numbers: DataFrame, limits: Limits) -> DataFrame:
+    """Add each number's limit and whether it is ``breached``."""
     for key, (direction, _) in limits.items():
         if direction not in ("above", "below"):
             raise ValueError(f"The limit of {key} must be 'above' or 'below', not {direction!r}")
@@ -48,11 +53,8 @@ def check_limits(samples: DataFrame, limits: Limits) -> DataFrame:
     directions = literal_map({name: limit[0] for name, limit in limits.items()})
     thresholds = literal_map({name: float(limit[1]) for name, limit in limits.items()})
     breached = F.when(F.col("direction") == "above", value > threshold).otherwise(value < threshold)
-    return (
-        numeric_samples(samples.where(key.isin(*limits)))
-        .withColumns({"direction": directions[key], "threshold": thresholds[key]})
-        .withColumn("breached", breached)
-    )
+    limited = numbers.withColumns({"direction": directions[key], "threshold": thresholds[key]})
+    return limited.withColumn("breached", breached)
 
 
 def align_series(samples: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -67,15 +69,20 @@ def align_series(samples: DataFrame, left_key: str, right_key: str) -> DataFrame
     return aligned.select(*SNAPSHOT, "left_value", "right_clock", "right_value")
 
 
+def _read_checked(spark: SparkSession, source: str, limits: Limits) -> DataFrame:
+    samples = read_table(spark, source, "agent_samples").where(has_limit(limits))
+    return check_limits(numeric_samples(samples), limits)
+
+
 def threshold_breaches(spark: SparkSession, source: str, limits: Limits | None = None) -> DataFrame:
     """Find every sample that lies beyond the limit of its metric."""
-    checked = check_limits(read_table(spark, source, "agent_samples"), limits or DEFAULT_LIMITS)
+    checked = _read_checked(spark, source, limits or DEFAULT_LIMITS)
     return checked.where("breached").drop("breached")
 
 
 def threshold_problems(spark: SparkSession, source: str, limits: Limits | None = None) -> DataFrame:
     """Join consecutive breaches of a limit into one problem, which a good sample closes."""
-    checked = check_limits(read_table(spark, source, "agent_samples"), limits or DEFAULT_LIMITS)
+    checked = _read_checked(spark, source, limits or DEFAULT_LIMITS)
     return true_periods(checked, SERIES, "breached")
 
 

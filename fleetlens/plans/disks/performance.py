@@ -70,11 +70,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", readable.eqNullSafe(len(FIELDS)))
 
 
-def disk_counters(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The given fields of every valid line, once each, with those of the ``previous`` one."""
+def valid_counters(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The given fields of every valid line, repeats included."""
     numbers = [F.get("numbers", FIELDS.index(name)).alias(name) for name in fields]
-    counters = parse_lines(lines).where("valid").select(*DEVICE, "clock", *numbers).distinct()
-    return with_previous(counters, DEVICE, fields)
+    return parse_lines(lines).where("valid").select(*DEVICE, "clock", *numbers)
+
+
+def _with_previous_line(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_previous(valid_counters(lines, fields).distinct(), DEVICE, fields)
 
 
 def _reading(field: str) -> Column:
@@ -84,17 +87,24 @@ def _reading(field: str) -> Column:
     return per_second(field) * SECTOR_BYTES if field.endswith("sectors") else per_second(field)
 
 
-def disk_samples(lines: DataFrame) -> DataFrame:
-    """The eleven series of every device as samples."""
+def disk_samples(counters: DataFrame) -> DataFrame:
+    """The eleven series of every device as samples, from its distinct counter readings."""
     readings = [
         F.struct(F.lit(field.replace("_", ".")).alias("field"), _reading(field).alias("value_num"))
         for field in FIELDS
     ]
-    rows = disk_counters(lines).select(*DEVICE, "clock", F.inline(F.array(*readings)))
+    compared = with_previous(counters, DEVICE, FIELDS)
+    rows = compared.select(*DEVICE, "clock", F.inline(F.array(*readings)))
     item_key = F.concat(F.lit(KEY_PREFIX), "field", F.lit("["), "device", F.lit("]"))
     return as_samples(rows.where(F.col("value_num").isNotNull()), item_key)
 
 
+def stored_disk_series(history: DataFrame) -> DataFrame:
+    """The disk samples in the collectors' history."""
+    stored = history.where(F.col("item_key").startswith(KEY_PREFIX))
+    return stored.select("host", "item_key", "clock", F.col("value_num").alias("value"))
+
+
 def graph_points(lines: DataFrame, bucket: int) -> DataFrame:
     """The mean of every graph's series per bucket; the overview also has the extremes.
 
@@ -118,7 +128,7 @@ def graph_points(lines: DataFrame, bucket: int) -> DataFrame:
     is_overview = F.col("graph") == "overview"
     extremes = {name: F.when(is_overview, F.col(name)) for name in ("min_value", "max_value")}
     return (
-        disk_counters(lines, list(GRAPH_SERIES.values()))
+        _with_previous_line(lines, list(GRAPH_SERIES.values()))
         .groupBy(*DEVICE, bucket_of("clock", bucket).alias("bucket"))
         .agg(*[summary(field).alias(name) for name, field in GRAPH_SERIES.items()])
         .select(*DEVICE, "bucket", F.inline(F.array(*curves)))
@@ -131,7 +141,7 @@ def graph_points(lines: DataFrame, bucket: int) -> DataFrame:
 def busiest_disks(lines: DataFrame) -> DataFrame:
     """For every poll, the device that spent the greatest percentage of its time on IO."""
     busy = F.try_divide(increase("io_ms"), 10 * elapsed()).alias("busy_percent")
-    loads = disk_counters(lines, ["io_ms"]).select(*SNAPSHOT, "device", busy).dropna()
+    loads = _with_previous_line(lines, ["io_ms"]).select(*SNAPSHOT, "device", busy).dropna()
     return first_row(loads, SNAPSHOT, [F.desc("busy_percent"), "device"])
 
 
@@ -154,11 +164,10 @@ def disk_performance(spark: SparkSession, source: str, output: str | None = None
     invalid = parse_lines(lines).where(~F.col("valid")).select(*lines.columns).distinct()
     history, _ = run_together(
         spark,
-        partial(write_samples, disk_samples(lines), output),
+        partial(write_samples, disk_samples(valid_counters(lines).distinct()), output),
         partial(append_new, invalid, f"{output}/disk_line_quarantine", [*DEVICE, "clock"]),
     )
-    stored = history.where(F.col("item_key").startswith(KEY_PREFIX))
-    return stored.select("host", "item_key", "clock", F.col("value_num").alias("value"))
+    return stored_disk_series(history)
 
 
 def disk_graphs(spark: SparkSession, source: str, bucket: int = 10 * MINUTE) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from fleetlens import storage
 from fleetlens.functions.clocks import MINUTE, bucket_of
@@ -12,6 +12,8 @@ from fleetlens.operators.joins import lookup
 from fleetlens.session import cached, no_rows
 
 _FILE_SECONDS = 10 * MINUTE
+# Only this many leading key columns are used to skip stored files; later ones may be long texts.
+_RANGED_KEYS = 3
 
 
 def read_appended(
@@ -45,8 +47,8 @@ def append_new(
     if storage.exists(spark, path):
         with cached(rows):
             stored = read_appended(spark, path, rows.schema, file_format)
-            nearby = _in_range_of(stored, rows, [*partition_by, *key]).select(*key)
-            write(lookup(rows, nearby, key, "left_anti"))
+            nearby = _in_range_of(stored, rows, [*partition_by, *key[:_RANGED_KEYS]]).select(*key)
+            write(rows if nearby.isEmpty() else lookup(rows, nearby, key, "left_anti"))
     else:
         write(rows)
     return read_appended(spark, path, rows.schema, file_format)
@@ -65,15 +67,8 @@ def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
 
 
 def _in_range_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Narrow a table to the days, clocks and ids that ``rows`` span, so scans skip the rest."""
-    ranged = [
-        field.name
-        for field in rows.schema
-        if field.name in columns and isinstance(field.dataType, (DateType, LongType))
-    ]
-    if not ranged:
-        return stored
-    limits = rows.agg(*[F.array(F.min(name), F.max(name)) for name in ranged]).first()
-    for name, (low, high) in zip(ranged, limits):
-        stored = stored.where(F.col(name).isNull() | F.col(name).between(low, high))
+    """Narrow a table to the ranges that ``rows`` span, so that scans skip the other files."""
+    limits = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
+    for name, (low, high) in zip(columns, limits):
+        stored = stored.where(F.col(name).isNull() | F.col(name).between(F.lit(low), F.lit(high)))
     return stored

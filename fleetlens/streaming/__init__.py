@@ -1,6 +1,7 @@
 """Structured Streaming jobs. Each ends with the same rows as its batch counterpart."""
 
 from fleetlens.streaming.alerts import stream_alerts, stream_cluster_alerts
+from fleetlens.streaming.disks import stream_disk_performance
 from fleetlens.streaming.feed import (
     stream_discard_unchanged,
     stream_downsample,
@@ -8,6 +9,7 @@ from fleetlens.streaming.feed import (
     stream_latest,
     stream_rates,
     stream_silence,
+    stream_threshold_problems,
 )
 from fleetlens.streaming.reports import stream_reports
 
@@ -15,10 +17,12 @@ __all__ = [
     "stream_alerts",
     "stream_cluster_alerts",
     "stream_discard_unchanged",
+    "stream_disk_performance",
     "stream_downsample",
     "stream_ingest",
     "stream_latest",
     "stream_rates",
     "stream_reports",
     "stream_silence",
+    "stream_threshold_problems",
 ]

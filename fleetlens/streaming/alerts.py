@@ -39,12 +39,6 @@ def _observations(job: StreamJob, rules: Sequence[PollRule]) -> DataFrame:
     return evaluation.observe(spread(job.read("node_polls"), sized_like=landed), rules)
 
 
-def _in_clock_order(job: StreamJob, disorder: int, *streams: DataFrame) -> DataFrame:
-    """The distinct rows of the streams, each held back until no earlier one can still come."""
-    rows = union_all(job.watermarked(each, F.col("clock") + disorder, disorder) for each in streams)
-    return rows.groupBy(*rows.columns).count().drop("event_time", "count")
-
-
 def _worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: Column) -> DataFrame:
     """The few observations of each host that the next batch needs.
 
@@ -92,7 +86,7 @@ def stream_alerts(
             partial(carry.save, _worth_carrying(observations, SUSTAINED_RULES), batch_id),
         )
 
-    job.for_each_batch(_in_clock_order(job, disorder, _observations(job, SUSTAINED_RULES)), advance)
+    job.for_each_batch(job.in_clock_order(disorder, _observations(job, SUSTAINED_RULES)), advance)
     return read_appended(spark, path, _EVENT_SCHEMA).drop("day")
 
 
@@ -186,5 +180,5 @@ def stream_cluster_alerts(
         F.lit("ping").alias("signal"),
     )
     keeper = _ProblemKeeper(job)
-    job.for_each_batch(_in_clock_order(job, disorder, polls, pings), keeper.advance)
+    job.for_each_batch(job.in_clock_order(disorder, polls, pings), keeper.advance)
     return keeper.shown.read_or_empty(_PROBLEM_SCHEMA)

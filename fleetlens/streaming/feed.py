@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, day_of
 from fleetlens.operators.heartbeat import discard_unchanged
+from fleetlens.operators.intervals import true_periods
 from fleetlens.operators.ranking import newest_row
 from fleetlens.operators.series import has_value, silent_periods, value_summary
+from fleetlens.operators.timeframes import bounds
+from fleetlens.plans.alerts.thresholds import DEFAULT_LIMITS, Limits, check_limits, has_limit
 from fleetlens.plans.history.derived import changes_and_rates
 from fleetlens.session import cached, run_together
 from fleetlens.sinks.appending import append_new, read_appended
@@ -26,6 +29,7 @@ logger = logging.getLogger(__name__)
 MAX_DELAY = 10 * MINUTE
 
 _SERIES_SCHEMA = "host string, item_key string"
+_PERIOD_SCHEMA = f"{_SERIES_SCHEMA}, start_clock bigint, end_clock bigint"
 _VALUES_SCHEMA = "value_num double, value_text string"
 
 
@@ -215,4 +219,31 @@ def stream_silence(
         table.remove_superseded()
 
     job.for_each_batch(_accepted(settle(job)).drop("seq"), advance)
-    return table.read_or_empty(f"{_SERIES_SCHEMA}, start_clock bigint, end_clock bigint")
+    return table.read_or_empty(_PERIOD_SCHEMA)
+
+
+def stream_threshold_problems(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pacing: Pacing = Pacing(),
+    limits: Limits | None = None,
+) -> DataFrame:
+    """Keep ``threshold_problems``: a row opens when a limit is breached, and closes on recovery."""
+    job = StreamJob(spark, source, output, progress, pacing)
+    table = VersionedTable(spark, f"{job.output}/threshold_problems", [*SERIES, "start_clock"])
+    carry = Carry(spark, f"{job.progress}/first_breaches")
+    limits = limits or DEFAULT_LIMITS
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        problems = true_periods(carry.prepend_to(batch, batch_id), SERIES, "breached")
+        with cached(problems):
+            table.upsert(problems.where(F.coalesce("end_clock", "start_clock") >= bounds(batch)[0]))
+            opening = [F.col("start_clock").alias("clock"), F.lit(True).alias("breached")]
+            carry.save(problems.where("end_clock IS NULL").select(*SERIES, *opening), batch_id)
+        table.remove_superseded()
+
+    numbers = _accepted(settle(job, "value_num")).where(has_limit(limits)).dropna()
+    job.for_each_batch(check_limits(numbers, limits).select(*SAMPLE_KEY, "breached"), advance)
+    return table.read_or_empty(_PERIOD_SCHEMA)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import storage
 from fleetlens.operators.fences import fence
-from fleetlens.session import cached, is_local, no_rows, output_folder, unless_chosen
+from fleetlens.operators.joins import union_all
+from fleetlens.session import is_local, output_folder, shared_folder, unless_chosen
 from fleetlens.sources.landed import stream_table
 
 logger = logging.getLogger(__name__)
@@ -94,6 +95,12 @@ class StreamJob:
         )
         return fence(timed, but=["event_time"]).where(F.col("event_time") < end_of_time)
 
+    def in_clock_order(self, disorder: int, *streams: DataFrame) -> DataFrame:
+        """The distinct rows of the streams, each held back until no earlier one can still come."""
+        deadline = F.col("clock") + disorder
+        rows = union_all(self.watermarked(stream, deadline, disorder) for stream in streams)
+        return rows.groupBy(*rows.columns).count().drop("event_time", "count")
+
     def append_to(self, rows: DataFrame, table: str) -> DataFrame:
         """Run the stream into a table by ``day``, each row exactly once, and return that table."""
         path = f"{self.output}/{table}"
@@ -105,16 +112,22 @@ class StreamJob:
     ) -> None:
         """Run the stream and call ``handle`` with every batch that has rows, and its number.
 
-        After a failure the last batch is handed over again, so ``handle`` must be idempotent.
+        After a failure the last batch is handed over again, so ``handle`` must be idempotent. The
+        batch is first written to scratch space: however often ``handle`` reads it, and whichever
+        executor is lost, the stream's state is updated once.
         """
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            # The union moves the batch to the job's own session, which has adaptive execution on.
-            with cached(no_rows(self.spark, batch.schema).union(batch)) as kept:
-                if kept.count() > 0:
-                    handle(kept, batch_id)
-
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
+        def stage_and_handle(batch: DataFrame, batch_id: int) -> None:
+            folder = storage.OwnFolder(self.spark, f"{shared_folder(self.spark)}/fleetlens-batch")
+            try:
+                batch.write.parquet(folder.path)
+                staged = self.spark.read.schema(batch.schema).parquet(folder.path)
+                if not staged.isEmpty():
+                    handle(staged, batch_id)
+            finally:
+                folder.remove()
+
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(stage_and_handle))
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.progress}/checkpoint")

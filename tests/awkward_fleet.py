@@ -30,9 +30,46 @@ STATEMENTS = [
 BROKEN_JSON = [None, "", "<html>", '{"state": "running"', "{'state': 'x'}", "[]", "{}", "[{}] x"]
 KEYS = ["agent.ping", "pgsql.replication.lag", "pgsql.connections.percent", "vfs.percent_free"]
 
+OLD_EXPORT = """<export><version>5.2</version>
+<templates><template><discovery_rules><discovery_rule><key>custom.vfs.discover_disks</key>
+  <item_prototypes><item_prototype><key>old[{#DEVICENAME}]</key></item_prototype></item_prototypes>
+</discovery_rule></discovery_rules></template></templates>
+<triggers><trigger><name>y</name>
+  <dependencies><dependency><name>outdated</name></dependency></dependencies></trigger></triggers>
+<value_maps>
+  <value_map><name>levels</name><mappings>
+    <mapping><value>high</value><newvalue>not a number</newvalue></mapping>
+    <mapping><value>9.0</value><newvalue>first</newvalue></mapping>
+    <mapping><value>9</value><newvalue>second</newvalue></mapping></mappings></value_map>
+  <value_map><name>emptied</name><mappings>
+    <mapping><value>9</value><newvalue>outdated</newvalue></mapping></mappings></value_map>
+</value_maps></export>"""
+
+NEW_EXPORT = """<?xml version="1.0"?><!-- note --><export><version>5.4</version>
+<templates><template><template> A &amp; B </template><items>
+  <item/><item/>
+  <item><name/><key>k[<![CDATA[<x>]]>]</key><delay>1.5m</delay><history>2w</history>
+    <trends>0d</trends><preprocessing><step><type>TRIM</type></step></preprocessing>
+    <triggers><trigger><name>x</name>
+      <tags><tag><tag>Team</tag><value>no</value></tag><tag><tag>team</tag><value/></tag></tags>
+      <dependencies><dependency><name>y</name></dependency><dependency><name>y</name></dependency>
+      </dependencies></trigger></triggers></item></items>
+  <discovery_rules><discovery_rule><key>custom.vfs.discover_disks</key><item_prototypes>
+    <item_prototype><key>io[{#DEVICENAME}]</key><name>$1 {#DEVICENAME}</name></item_prototype>
+    <item_prototype><key>io[{#DEVICENAME}]</key><name>same key again</name></item_prototype>
+  </item_prototypes></discovery_rule><discovery_rule><key>other</key></discovery_rule>
+  </discovery_rules>
+  <valuemaps><valuemap><name>emptied</name></valuemap></valuemaps>
+</template><template/></templates>
+<triggers><trigger><name>y</name><dependencies><dependency><name>x</name></dependency>
+  <dependency><name>nowhere</name></dependency></dependencies></trigger><trigger/></triggers>
+</export>
+<!-- end -->
+"""
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of every landed table but the template exports."""
+    """The rows of every landed table."""
     makers = {
         "session_snapshots": _sessions,
         "lock_snapshots": _locks,
@@ -43,6 +80,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "item_history": _history,
         "monitored_hosts": _hosts,
         "metric_items": _items,
+        "template_exports": _exports,
         "log_lines": _log_lines,
         "cluster_events": _events,
     }
@@ -146,6 +184,8 @@ def _disk_lines(rng: random.Random) -> list[dict]:
         for host, clock in _moments(rng, 150)
         for device in rng.sample(["sda", "SR0", "zram0", f"day{clock // DAY}"], rng.randint(1, 3))
     ]
+    last_poll = {"host": "hot", "clock": MIDNIGHT + 3_000}
+    rows += [{**last_poll, "device": device} for device in ("sda", "SR0", "sdz", "loop1")]
     return _with_copies(rng, rows)
 
 
@@ -217,6 +257,7 @@ def _items(rng: random.Random) -> list[dict]:
     tag = {"tag": "Application", "value": "Postgres Stat Activity"}
     kinds = [(key, "$1 on {HOST.NAME}") for key in [*KEYS, KEYS[0], "timedatectl.output"]]
     kinds += [(view, f"PostgreSQL: pg_stat_{view} dump") for view in ("activity", "statements")]
+    kinds += [("io[sda]", "$1 sda"), ("io[SR0]", "an outdated name")]
     kinds += [
         (f"{word}{brackets}", rng.choice("mnopqr"))
         for word in ("query", "duration", "other")
@@ -230,6 +271,7 @@ def _items(rng: random.Random) -> list[dict]:
             "item_key": key,
             "value_type": rng.choice(["FLOAT", "UNSIGNED", "TEXT", "LOG"]),
             "history_seconds": rng.choice([None, 600, DAY]),
+            "value_map": rng.choice([None, "levels", "levels", "emptied", "undefined"]),
             "keep_trends": rng.random() < 0.7,
             "tags": rng.choice([None, [tag, tag], [None, tag, {**tag, "value": "Database"}]]),
             "applications": rng.choice([None, [None, tag["value"]], [tag["value"]]]),
@@ -271,6 +313,12 @@ def _history(rng: random.Random) -> list[dict]:
     return [{"seq": 3 * place - 50, **row} for place, row in enumerate(rows)]
 
 
+def _exports(_: random.Random) -> list[dict]:
+    broken = [None, "", NEW_EXPORT[:400], f"{OLD_EXPORT}junk", OLD_EXPORT * 2]
+    texts = [OLD_EXPORT, NEW_EXPORT, "<a b='c'/>", *broken]
+    return [{"export_id": n, "file_name": "f", "xml_text": text} for n, text in enumerate(texts)]
+
+
 def _log_lines(rng: random.Random) -> list[dict]:
     def line() -> str | None:
         time = rng.choice([f"{_time(_clock(rng)):%Y-%m-%d %H:%M:%S}"] * 9 + ["2025-02-30 00:00:00"])

@@ -52,14 +52,16 @@ def test_percentiles_of_small_groups_are_at_most_one_place_off(spark, fleet):
             assert off <= 1 + 0.001 * len(values)
 
 
-def test_distinct_counts_at_every_level_are_within_five_percent(spark, fleet):
-    exact = connect(fleet).execute("""
+@pytest.mark.parametrize("tables", ["awkward_fleet", "fleet"])
+def test_distinct_counts_at_every_level_are_within_five_percent(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    exact = connect(source).execute("""
         SELECT host, make_timestamp(clock * 1000000)::DATE AS day, count(*), count(DISTINCT query)
         FROM (SELECT DISTINCT * FROM session_snapshots WHERE query <> '')
         GROUP BY ROLLUP (day, host)
     """)
     expected = {row[:3]: row[3] for row in exact.fetchall()}
-    estimates = sessions.distinct_statement_counts(spark, fleet).collect()
+    estimates = sessions.distinct_statement_counts(spark, source).collect()
     assert {row[:3]: row[3] for row in estimates} == pytest.approx(expected, rel=0.05)
 
 

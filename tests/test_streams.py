@@ -51,7 +51,9 @@ def dying_before_commit():
             yield
 
 
-@pytest.mark.parametrize("kind", ["ingest", "latest", "rates", "discard_unchanged", "silence"])
+@pytest.mark.parametrize(
+    "kind", ["ingest", "latest", "rates", "discard_unchanged", "silence", "threshold_problems"]
+)
 def test_feed_streams_survive_a_stop_and_a_crash(landing, run, kind):
     name = f"stream_{kind}"
     first, second, third = in_parts("agent_samples", lambda row: (row["received"], row["seq"]), 3)
@@ -99,16 +101,19 @@ def test_a_silence_is_reported_while_it_lasts(landing, run):
     assert_same_rows(run("stream_silence", TO_THE_END), [("quiet", "agent.ping", 700, 2_200)])
 
 
-def test_alert_events_survive_disorder_and_a_crash(landing, run):
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_alerts", "node_polls"), ("stream_disk_performance", "disk_lines")]
+)
+def test_poll_streams_survive_disorder_and_a_crash(landing, run, name, table):
     delays = itertools.cycle([0, 600, 250])
-    first, second, third = in_parts("node_polls", lambda row: row["clock"] + next(delays), 3)
-    landing.add("node_polls", first)
-    run("stream_alerts")
-    landing.add("node_polls", second)
+    first, second, third = in_parts(table, lambda row: row["clock"] + next(delays), 3)
+    landing.add(table, first)
+    run(name)
+    landing.add(table, second)
     with dying_before_commit():
-        run("stream_alerts")
-    landing.add("node_polls", third)
-    assert_same_rows(run("stream_alerts", TO_THE_END), sql_rows("stream_alerts", landing.source))
+        run(name)
+    landing.add(table, third)
+    assert_same_rows(run(name, TO_THE_END), sql_rows(name, landing.source))
 
 
 def test_the_live_problem_table_survives_a_crash_and_a_host_that_appears_late(landing, run):

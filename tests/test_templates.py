@@ -8,38 +8,12 @@ import pytest
 from fleetlens.plans import catalog, disks, history
 from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.templates import parse_exports, read_export_files
-from tests.support import Landing, assert_same_rows, data_files, landed_rows
-
-# These exports, the corrupted ones too, are made up for the tests.
-ODD_EXPORT = """<?xml version="1.0"?><!-- note --><export><version>5.4</version>
-<templates><template><template> A &amp; B </template><items>
-  <item/><item/>
-  <item><name/><key>k[<![CDATA[<x>]]>]</key><delay>1.5m</delay><history>2w</history>
-    <trends>0d</trends><preprocessing><step><type>TRIM</type></step></preprocessing>
-    <triggers><trigger><name>x</name>
-      <tags><tag><tag>Team</tag><value>no</value></tag><tag><tag>team</tag><value/></tag></tags>
-      <dependencies><dependency><name>y</name></dependency><dependency><name>y</name></dependency>
-      </dependencies></trigger></triggers></item>
-</items></template><template/></templates>
-<triggers><trigger><name>y</name><dependencies><dependency><name>x</name></dependency>
-  <dependency><name>nowhere</name></dependency></dependencies></trigger><trigger/></triggers>
-</export>
-<!-- end -->
-"""
-BROKEN_EXPORTS = [None, "", ODD_EXPORT[:400], f"{ODD_EXPORT}junk", f"{ODD_EXPORT}<export></export>"]
-
-
-@pytest.fixture(scope="module")
-def odd_exports(spark, tmp_path_factory):
-    landing = Landing(tmp_path_factory.mktemp("exports"))
-    texts = [ODD_EXPORT.replace("nowhere", "outdated"), ODD_EXPORT, "<a b='c'/>", *BROKEN_EXPORTS]
-    rows = [{"export_id": n, "file_name": "f", "xml_text": text} for n, text in enumerate(texts)]
-    landing.add("template_exports", rows)
-    return landing.source
-
-
-@pytest.fixture(params=["odd_exports", "fleet"])
-def exports(request):
+from tests.awkward_fleet import NEW_EXPORT
+from tests.support import assert_same_rows, data_files, landed_rows
+
+
+@pytest.fixture(params=["awkward_fleet", "fleet"])
+def source(request):
     return request.getfixturevalue(request.param)
 
 
@@ -84,30 +58,30 @@ def trigger_rows(source):
                     yield export_id, *texts, owner.findtext("key"), team, parent
 
 
-def test_items_are_imported_once(spark, exports, output):
+def test_items_are_imported_once(spark, source, output):
     places = {"item": "items/item", "prototype": "discovery_rules/*/item_prototypes/item_prototype"}
     expected = [
         (export_id, root.findtext("version"), owner.findtext("template"), kind, *item_fields(item))
-        for export_id, root in roots(exports)
+        for export_id, root in roots(source)
         for owner in root.findall("templates/template")
         for kind, path in places.items()
         for item in owner.findall(path)
     ]
     for _ in range(2):
-        assert_same_rows(catalog.import_template_items(spark, exports, output), expected)
+        assert_same_rows(catalog.import_template_items(spark, source, output), expected)
     quarantined = spark.read.parquet(f"{output}/export_quarantine").collect()
-    all_ids = {row["export_id"] for row in landed_rows(exports, "template_exports")}
-    assert {row.export_id for row in quarantined} == all_ids - dict(roots(exports)).keys()
+    all_ids = {row["export_id"] for row in landed_rows(source, "template_exports")}
+    assert {row.export_id for row in quarantined} == all_ids - dict(roots(source)).keys()
 
 
-def test_triggers_are_imported_once(spark, exports, output):
+def test_triggers_are_imported_once(spark, source, output):
     for _ in range(2):
-        imported = catalog.import_template_triggers(spark, exports, output)
-        assert_same_rows(imported, trigger_rows(exports))
+        imported = catalog.import_template_triggers(spark, source, output)
+        assert_same_rows(imported, trigger_rows(source))
 
 
-def test_ancestors_follow_the_newest_definitions(spark, exports):
-    rows = list(trigger_rows(exports))
+def test_ancestors_follow_the_newest_definitions(spark, source):
+    rows = list(trigger_rows(source))
     newest = {name: export_id for export_id, name, *_ in rows}
     links = {(name, row[-1]) for export_id, name, *row in rows if newest[name] == export_id}
     expected = []
@@ -116,12 +90,12 @@ def test_ancestors_follow_the_newest_definitions(spark, exports):
         while level := {parent for child, parent in links if child in level} - seen:
             seen, depth = seen | level, depth + 1
             expected += [(name, ancestor, depth) for ancestor in level]
-    assert_same_rows(catalog.trigger_ancestors(spark, exports), expected)
+    assert_same_rows(catalog.trigger_ancestors(spark, source), expected)
 
 
-def test_latest_values_get_the_label_of_the_newest_map(spark, fleet):
+def test_latest_values_get_the_label_of_the_newest_map(spark, source):
     maps = {}
-    for _, root in roots(fleet):
+    for _, root in roots(source):
         for found in root.findall("value_maps/value_map") + root.findall(".//valuemaps/valuemap"):
             mappings = reversed(found.findall("mappings/mapping"))
             maps[found.findtext("name")] = {
@@ -129,17 +103,17 @@ def test_latest_values_get_the_label_of_the_newest_map(spark, fleet):
                 for mapping in mappings
                 if re.fullmatch(r"-?[\d.]+", mapping.findtext("value"))
             }
-    stored = sorted(landed_rows(fleet, "item_history"), key=lambda row: (row["clock"], row["seq"]))
+    stored = sorted(landed_rows(source, "item_history"), key=lambda row: (row["clock"], row["seq"]))
     newest = {row["itemid"]: row for row in stored if row["value_num"] is not None}
-    hosts = {row["hostid"]: row["name"] for row in landed_rows(fleet, "monitored_hosts")}
+    hosts = {row["hostid"]: row["name"] for row in landed_rows(source, "monitored_hosts")}
     expected = []
-    for item in landed_rows(fleet, "metric_items"):
+    for item in landed_rows(source, "metric_items"):
         if item["hostid"] in hosts and (row := newest.get(item["itemid"])):
             label = maps.get(item["value_map"], {}).get(row["value_num"])
             series = (item["itemid"], hosts[item["hostid"]], item["item_key"])
             expected.append((*series, row["clock"], row["value_num"], label))
     assert any(row[-1] for row in expected)
-    assert_same_rows(history.latest_mapped_values(spark, fleet), expected)
+    assert_same_rows(history.latest_mapped_values(spark, source), expected)
 
 
 def discovered_items(source):
@@ -149,11 +123,11 @@ def discovered_items(source):
     prototypes = {each.findtext("key"): each.findtext("name") for each in found}
     lines = sorted(landed_rows(source, "disk_lines"), key=lambda row: row["clock"])
     last_poll = {row["host"]: row["clock"] for row in lines}
-    hostids = {row["name"]: row["hostid"] for row in landed_rows(source, "monitored_hosts")}
     devices = {
-        (hostids[row["host"]], row["device"])
+        (host["hostid"], row["device"])
+        for host in landed_rows(source, "monitored_hosts")
         for row in lines
-        if row["host"] in hostids and row["clock"] == last_poll[row["host"]]
+        if row["host"] == host["name"] and row["clock"] == last_poll[row["host"]]
     }
     for hostid, device in devices:
         for texts in prototypes.items():
@@ -162,32 +136,35 @@ def discovered_items(source):
                 yield hostid, key, device, name
 
 
-def test_discovered_items_are_merged_into_the_catalog(spark, fleet, output):
-    before = {(row["hostid"], row["item_key"]): row for row in landed_rows(fleet, "metric_items")}
+def test_discovered_items_are_merged_into_the_catalog(spark, source, output):
+    items = landed_rows(source, "metric_items")
+    before = {(row["hostid"], row["item_key"]): row for row in items}
     expected, names = [], {}
-    for hostid, key, device, name in discovered_items(fleet):
+    for hostid, key, device, name in discovered_items(source):
         known = before.get((hostid, key))
         change = "insert" if not known else "keep" if known["name"] == name else "update"
         expected.append((hostid, key, device, name, change, known and known["itemid"]))
         names[hostid, key] = name
     assert {row[4] for row in expected} == {"insert", "update", "keep"}
-    assert_same_rows(disks.sync_discovered_items(spark, fleet, output), expected)
+    assert_same_rows(disks.sync_discovered_items(spark, source, output), expected)
 
     merged = VersionedTable(spark, f"{output}/item_catalog", ["itemid"]).read().collect()
-    after = {(row.hostid, row.item_key): row.asDict(recursive=True) for row in merged}
-    assert len({row.itemid for row in merged}) == len(merged) == len(before.keys() | names.keys())
-    assert all(after[key]["name"] == name for key, name in names.items())
-    for key, row in before.items():
-        assert after[key] == {**row, "name": names.get(key, row["name"])}
+    after = {row.itemid: row.asDict(recursive=True) for row in merged}
+    assert len(after) == len(merged)
+    for row in items:
+        name = names.get((row["hostid"], row["item_key"]), row["name"])
+        assert after.pop(row["itemid"]) == {**row, "name": name}
+    inserted = [(row["hostid"], row["item_key"], row["name"]) for row in after.values()]
+    assert_same_rows(inserted, [(*key, name) for key, name in names.items() if key not in before])
 
     files = data_files(output)
-    again = disks.sync_discovered_items(spark, fleet, output)
+    again = disks.sync_discovered_items(spark, source, output)
     assert {row.change for row in again.collect()} == {"keep"}
     assert data_files(output) == files
 
 
 def test_exports_can_be_read_from_files(spark, tmp_path):
-    (tmp_path / "a.xml").write_text(ODD_EXPORT)
+    (tmp_path / "a.xml").write_text(NEW_EXPORT)
     (tmp_path / "notes.txt").write_text("not an export")
     parsed = parse_exports(read_export_files(spark, str(tmp_path)))
     assert_same_rows(parsed.select("file_name", "export.version"), [("a.xml", "5.4")])
