@@ -1,5 +1,6 @@
 """Append-only tables: ordinary partitioned folders that any Spark job can read."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,11 @@ def append_new(
     def write(new_rows: DataFrame) -> None:
         if partition_by:
             new_rows = _grouped_into_files(new_rows, partition_by)
-        new_rows.write.save(path, file_format, mode="append", partitionBy=list(partition_by))
+        # Spark commits all task output it finds under its attempt number, which is always 0 by
+        # default. A number of its own keeps a write from adopting the leftovers of a killed one.
+        attempt = 1 + secrets.randbelow(2**30)
+        writer = new_rows.write.option("mapreduce.job.application.attempt.id", attempt)
+        writer.save(path, file_format, mode="append", partitionBy=list(partition_by))
 
     if storage.exists(spark, path):
         with cached(rows):

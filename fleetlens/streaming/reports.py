@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.packing import pack_json
+from fleetlens.plans.locks.conflicts import contended_locks
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.plans.sessions.reports import plain_records
@@ -20,8 +21,8 @@ from fleetlens.streaming.runner import Pacing, StreamJob
 REPORT_KEYS = (*collectors.REPORT_KEYS, collectors.DUMP_KEY, statements.DUMP_KEY)
 EXTENDED_KEYS = (collectors.FULL_DUMP_KEY, statements.WHOLE_NUMBER_DUMP_KEY, statements.SLOWEST_KEY)
 
-# For how many batches locks are kept when their file is listed before that of their sessions.
-LOCK_PATIENCE = 100
+# For how many batches contended locks are kept while the sessions of their snapshot are missing.
+LOCK_PATIENCE = 100_000
 
 
 def pack_all_reports(
@@ -56,7 +57,8 @@ def stream_reports(
     session dump and the whole-number and slowest-statement rankings.
     """
     job = StreamJob(spark, source, output, progress, pacing)
-    streams = {table: job.read(table) for table in SNAPSHOT_TABLES}
+    # Locks are never held back, so they cannot fall behind the sessions they landed with.
+    streams = {table: job.read(table, paced=table != "lock_snapshots") for table in SNAPSHOT_TABLES}
     early_locks = Carry(spark, f"{job.progress}/early_locks")
 
     def collect(batch: DataFrame, batch_id: int) -> None:
@@ -64,6 +66,7 @@ def stream_reports(
             batch.where(F.col("table") == table).select(stream.columns)
             for table, stream in streams.items()
         ]
+        locks = contended_locks(locks).select("*", "target.*").drop("target")
         locks = locks.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if (carried := early_locks.before(batch_id)) is not None:
             locks = locks.unionByName(carried.where(F.col("batch_id") >= batch_id - LOCK_PATIENCE))

@@ -66,6 +66,8 @@ class StreamJob:
         progress: str | None,
         pacing: Pacing,
     ) -> None:
+        if progress and not output:
+            raise ValueError("A stream that keeps its progress needs an output folder too")
         self.spark = spark
         self.source = source
         self.output = output_folder(spark, output)
@@ -75,9 +77,10 @@ class StreamJob:
         self._end_folder = f"{self.progress}/end_of_input"
         storage.make_folder(spark, self._end_folder)
 
-    def read(self, table: str) -> DataFrame:
-        """A landed table as a stream."""
-        return stream_table(self.spark, self.source, table, self._files_per_batch)
+    def read(self, table: str, paced: bool = True) -> DataFrame:
+        """A landed table as a stream. Unless ``paced``, every batch takes all its new files."""
+        limit = self._files_per_batch if paced else None
+        return stream_table(self.spark, self.source, table, limit)
 
     def watermarked(self, rows: DataFrame, clock: Column, disorder: int) -> DataFrame:
         """Add ``event_time``, with a watermark that lets rows be up to ``disorder`` seconds late.

@@ -21,6 +21,12 @@ def test_appending_adds_only_what_is_missing(spark, output):
     assert data_files(output) == files
 
 
+def test_the_tasks_of_a_killed_write_are_not_committed_by_the_next(spark, output):
+    rows = frame(spark, SCHEMA, ROWS)
+    rows.write.parquet(f"{output}/_temporary/0/task_202503090000_0001_m_000000", partitionBy="part")
+    assert_same_rows(append_new(rows, output, ["id"], ["part"]), ROWS)
+
+
 def test_upserts_overwrite_and_delete_by_key(spark, output):
     table = VersionedTable(spark, output, ["id"])
     assert table.read() is None

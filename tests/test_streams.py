@@ -151,6 +151,20 @@ def test_locks_wait_for_their_sessions_and_a_snapshot_may_land_again(landing, ru
     assert_same_rows(run("stream_reports"), first)
 
 
+def test_pacing_does_not_part_sessions_from_their_locks(landing, run):
+    waits = [
+        {"host": "h", "clock": clock, "pid": pid, "granted": pid == 1, "locktype": "r", "mode": "x"}
+        for clock in (100, 200)
+        for pid in (1, 2)
+    ]
+    landing.add("statement_stats")
+    for locks, sessions in ((waits[:2], waits[2:]), (waits[2:], waits[:2])):
+        landing.add("lock_snapshots", locks)
+        landing.add("session_snapshots", sessions)
+    locked = run("stream_reports", Pacing(files_per_batch=1)).where("item_key LIKE '%locked[]'")
+    assert_same_rows(locked.select("clock", "entries"), [(100, 1), (200, 1)])
+
+
 def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, landing, run):
     landing.add("agent_samples", [sample(1, "a", 100)])
     with ThreadPoolExecutor(1) as pool:
