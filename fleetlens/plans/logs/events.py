@@ -30,7 +30,7 @@ HEADERS = (
 _SESSION_PARTS = ("app", "usename", "datname", "client")
 _PARTS = ("source", "time", "millis", "level", "pid", "hexpid", *_SESSION_PARTS)
 
-_LINES_PER_SLICE = 100_000
+_LINES_PER_SLICE = 5_000
 
 
 def _split_header() -> Column:
@@ -109,11 +109,11 @@ def log_events(spark: SparkSession, source: str, output: str | None = None) -> D
         cached(continuation_lines(parsed)) as continuations,
     ):
         events = assemble_events(parsed, continuations)
-        dated = events.withColumn("day", day_of(F.unix_seconds("logged_at")))
+        dated = events.withColumn("clock", F.unix_seconds("logged_at")).withColumn("day", day_of())
         orphans = continuations.where(F.col("event_line").isNull()).drop("event_line")
         stored, _ = run_together(
             spark,
             partial(append_new, dated, f"{output}/log_events", LOG_LINE, ["day"]),
             partial(append_new, orphans, f"{output}/log_line_quarantine", LOG_LINE),
         )
-    return stored.drop("day")
+    return stored.drop("clock", "day")

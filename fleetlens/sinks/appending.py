@@ -12,7 +12,7 @@ from fleetlens.functions.clocks import MINUTE, bucket_of
 from fleetlens.operators.joins import lookup
 from fleetlens.session import cached, no_rows
 
-_FILE_SECONDS = 10 * MINUTE
+_FILE_SECONDS = 2 * MINUTE
 # Only this many leading key columns are used to skip stored files; later ones may be long texts.
 _RANGED_KEYS = 3
 
