@@ -71,15 +71,13 @@ def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES)
         F.coalesce(F.ln("weight"), F.lit(0.0)).alias("log_weight"),
         F.coalesce(_HORIZON * F.col("weight") / F.col("total"), F.lit(0.0)).alias("reach"),
     )
-    draws = F.array(*[_least_draw(sample) for sample in range(samples)])
-    sampled = prepared.groupBy(*keys).agg(draws.alias("draws"))
+    draws = [_least_draw(sample).alias(f"draw_{sample}") for sample in range(samples)]
     digits = F.transform(
-        "draws", lambda draw: F.right(F.lpad(F.hex(F.xxhash64(draw)), 16, "0"), F.lit(_DIGITS))
+        F.array(*[f"draw_{sample}" for sample in range(samples)]),
+        lambda draw: F.right(F.lpad(F.hex(F.xxhash64(draw)), 16, "0"), F.lit(_DIGITS)),
     )
-    fingerprinted = with_computed_once(sampled, draws_once=F.col("draws")).select(
-        *keys, F.col("draws_once").alias("draws")
-    )
-    return fingerprinted.select(*keys, F.lower(F.array_join(digits, "")).alias("fingerprint"))
+    sampled = prepared.groupBy(*keys).agg(*draws)
+    return sampled.select(*keys, F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
