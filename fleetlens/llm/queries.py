@@ -1,14 +1,18 @@
 """Each corpus operator as a job over the tables in a folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.compression import judge_compression
 from fleetlens.llm.corpus import read_corpus, text_of, words_of
 from fleetlens.llm.fingerprints import probe_fingerprints
+from fleetlens.llm.licenses import scan_licenses
 from fleetlens.llm.mixing import Recipe, cyclic_weights, mix_sources
+from fleetlens.llm.near_duplicates import near_duplicate_classes
+from fleetlens.llm.pieces import encode_documents
 from fleetlens.llm.sharding import assign_shards, maintain_slot_map
 from fleetlens.llm.substrings import remove_repeated_passages
+from fleetlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetlens.llm.urls import UNWANTED_PATTERNS, judge_urls, pattern_rule, site_rule
 from fleetlens.session import output_folder
 
@@ -28,6 +32,22 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus(spark, source).select("doc_id", "text")
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """The model of a corpus, fitted without the quarter of the labels that is held out."""
+    labels = read_corpus(spark, source, "labels").where(~_is_held_out())
+    return fit_toxicity(_texts(spark, source), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity after deobfuscation, and whether its label was held out."""
+    scored = score_toxicity(_texts(spark, source), toxicity_model(spark, source))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in 35-word passages that repeat, and a hash of the rest."""
     kept_words = F.array_join(words_of(text_of()), " ")
@@ -61,6 +81,16 @@ def slot_shards(
     )
 
 
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document announces, and where."""
+    return scan_licenses(_texts(spark, source)).drop("text")
+
+
+def sentence_pieces(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(_texts(spark, source), model_file).drop("text")
+
+
 def compression_quality(spark: SparkSession, source: str) -> DataFrame:
     """Word statistics and compression ratios of each document, and whether it is kept."""
     judged = judge_compression(_texts(spark, source)).drop("text")
@@ -80,3 +110,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     pages = read_corpus(spark, source, "pages").select("page_id", "url")
     judged = judge_urls(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(_texts(spark, source))
