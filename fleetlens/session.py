@@ -2,9 +2,11 @@
 
 import tempfile
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_SETTINGS_LOCK = threading.RLock()
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_HOLDERS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
 
 
 def build_session(
@@ -40,16 +44,21 @@ def build_session(
 
 @contextmanager
 def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the user has left unset, for the length of a short block."""
+    """Apply those ``settings`` that the user has left unset, while any block asks for them."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        holders = _SETTING_HOLDERS.setdefault(spark, Counter())
+        ours = [name for name in settings if holders[name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+        holders.update(ours)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            holders.subtract(ours)
+            for name in ours:
+                if not holders[name]:
+                    spark.conf.unset(name)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -92,11 +101,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back, which cuts their lineage.
 
     The table outlives any executor. Unlike a checkpoint it is compressed and has a true size, where
-    an inherited estimate would be squared by every pass of a loop.
+    an inherited estimate would be squared by every pass of a loop. The shuffle files that made it
+    are freed at once.
     """
     spark = rows.sparkSession
     path = f"{output_folder(spark, None)}/rows"
-    rows.write.parquet(path)
+    with unless_chosen(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
