@@ -1,7 +1,8 @@
-"""Toxicity scores of restored text, from a noisy-or model over its words and word stems.
+"""Toxicity scores of restored text.
 
-Each cue that a text contains makes it toxic with the cue's own probability. One slur therefore
-counts as much in a long text as in a short one, and harmless words cannot dilute it.
+Words and word stems that occur mostly in toxic examples are cues, each with a weight of evidence. A
+logistic curve over a text's summed evidence, and over its density, gives the score. The curve is
+fitted on evidence that leaves each example's own label out, so it learns how far cues carry over.
 """
 
 from dataclasses import dataclass
@@ -22,17 +23,20 @@ from fleetlens.session import materialize
 
 _STEM_LETTERS = 5
 _MIN_TOXIC_EXAMPLES = 2
-_PRIOR_CLEAN_EXAMPLES = 1.0
-_EM_STEPS = 200
+# Before any counts: the odds that a term is a cue, and the share of toxic texts among a cue's.
+_CUE_ODDS = 1e-3
+_CUE_PRECISION = 0.9
+_RIDGE = 0.1
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the cues with their probabilities, and the chance without any cue."""
+    """A character model, the cues with their evidence, and the coefficients of the curve."""
 
     characters: np.ndarray
     cues: dict[str, float]
-    leak: float
+    curve: np.ndarray
 
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -53,43 +57,70 @@ def _list_terms(characters: np.ndarray, texts: pa.Array) -> list[pa.Array]:
     return [arrays.nest(terms.take(codes), bounds)]
 
 
+def _features(evidence: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+    density = evidence / (1 + n_terms / 100)
+    return np.column_stack([np.ones(len(evidence)), np.sqrt(evidence), np.sqrt(density)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _score(model: ToxicityModel, texts: pa.Array) -> list:
     restored = restore(texts, model.characters)
     bounds, codes, terms = _terms(restored)
     cue = pc.index_in(terms, pa.array(list(model.cues), terms.type)).fill_null(len(model.cues))
-    log_harmless = np.log1p(-np.array([*model.cues.values(), 0.0]))[cue.to_numpy()]
-    summed = np.bincount(arrays.owners_of(bounds), log_harmless[codes], len(texts))
-    return [restored, np.round(1 - (1 - model.leak) * np.exp(summed), 12)]
+    weights = np.array([*model.cues.values(), 0.0])[cue.to_numpy()]
+    evidence = np.bincount(arrays.owners_of(bounds), weights[codes], len(texts))
+    return [restored, np.round(_logistic(_features(evidence, np.diff(bounds)) @ model.curve), 12)]
 
 
-def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> dict[str, int]:
-    """The terms that most favour toxic examples by likelihood ratio, and how many have each."""
-    toxic, seen = F.col("toxic"), F.col("seen")
+def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
+    """The terms that most favour toxic examples by likelihood ratio, with their counts."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     counts = (
         examples.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.count("*").alias("seen"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean"))
     )
-    evidence = sum(
-        F.when(count > 0, count * F.ln(count / (seen * expected))).otherwise(0.0)
-        for count, expected in ((toxic, base_rate), (seen - toxic, 1 - base_rate))
+    ratio = sum(
+        F.when(count > 0, count * F.ln(count / ((toxic + clean) * expected))).otherwise(0.0)
+        for count, expected in ((toxic, base_rate), (clean, 1 - base_rate))
     )
-    telling = counts.where((toxic >= _MIN_TOXIC_EXAMPLES) & (2 * toxic > seen * (1 + base_rate)))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_cues)
-    return dict(best.select("term", "seen").collect())
+    favours_toxic = toxic * (1 - base_rate) > clean * (1 + base_rate)
+    telling = counts.where((toxic >= _MIN_TOXIC_EXAMPLES) & favours_toxic)
+    return telling.orderBy(ratio.desc(), "term").limit(max_cues).toArrow()
 
 
-def _fit_noisy_or(toxic_cues: pa.Array, seen: np.ndarray, total: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation: each toxic example credits its cues by their present strength."""
-    cues, examples = toxic_cues.flatten().to_numpy(), pc.list_parent_indices(toxic_cues).to_numpy()
-    strength, leak = np.full(len(seen), 0.1), 0.01
-    for _ in range(_EM_STEPS):
-        harmless = np.exp(np.bincount(examples, np.log1p(-strength[cues]), len(toxic_cues)))
-        chance = 1 - (1 - leak) * harmless
-        credit = np.bincount(cues, strength[cues] / chance[examples], len(seen))
-        strength = credit / (seen + _PRIOR_CLEAN_EXAMPLES)
-        leak = float(((leak / chance).sum() + 0.01) / (total + _PRIOR_CLEAN_EXAMPLES))
-    return strength, leak
+def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """A term's log odds of toxicity, times the chance that its counts are no accident."""
+    is_cue = (
+        np.log(_CUE_ODDS)
+        + toxic * np.log(_CUE_PRECISION / base_rate)
+        + clean * np.log((1 - _CUE_PRECISION) / (1 - base_rate))
+    )
+    return _logistic(is_cue) * np.maximum(np.log((toxic + 1) / (clean + 1)), 0)
+
+
+def _fit_curve(examples: DataFrame, cues: pa.Table, base_rate: float) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, drawn towards a flat curve at the base rate."""
+    found = F.filter("terms", lambda term: term.isin(cues["term"].to_pylist())).alias("cues")
+    table = examples.select("doc_id", "toxic", F.size("terms").alias("n_terms"), found).toArrow()
+    table = table.sort_by("doc_id")
+    labels, lists = table["toxic"].to_numpy(), table["cues"].combine_chunks()
+    owners = pc.list_parent_indices(lists).to_numpy()
+    counts = cues.take(pc.index_in(lists.flatten(), cues["term"]))
+    toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+    left_out = _evidence(toxic - labels[owners], clean - (1 - labels[owners]), base_rate)
+    features = _features(np.bincount(owners, left_out, len(table)), table["n_terms"].to_numpy())
+    curve = flat = np.array([np.log(base_rate / (1 - base_rate)), 0, 0])
+    for _ in range(_NEWTON_STEPS):
+        chance = _logistic(features @ curve)
+        slope = features.T @ (labels - chance) - _RIDGE * (curve - flat)
+        bend = features.T * (chance * (1 - chance)) @ features + _RIDGE * np.eye(len(flat))
+        step = np.linalg.solve(bend, slope)
+        curve = curve + step / max(1, np.abs(step).max())
+    return curve
 
 
 def fit_toxicity(
@@ -114,21 +145,18 @@ def fit_toxicity(
     listed = annotate(labelled, partial(_list_terms, characters), "terms array<string>", text_of())
     examples = materialize(listed.groupBy("doc_id", "toxic").agg(F.max("terms").alias("terms")))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    seen = _candidate_cues(examples, (toxic + 1) / (total + 2), max_cues)
-    names = pa.array(list(seen), pa.string())
-    found = F.filter("terms", lambda term: term.isin(list(seen)))
-    lists = examples.where(F.col("toxic") == 1).select(found).toArrow()[0].combine_chunks()
-    toxic_cues = arrays.nest(pc.index_in(lists.values, names), lists.offsets.to_numpy())
-    strength, leak = _fit_noisy_or(toxic_cues, np.array(list(seen.values())), total)
-    cues = {term: float(value) for term, value in zip(seen, strength) if value >= 1e-3}
-    return ToxicityModel(characters, cues, leak)
+    base_rate = (toxic + 1) / (total + 10)
+    cues = _candidate_cues(examples, base_rate, max_cues)
+    weights = _evidence(cues["toxic"].to_numpy(), cues["clean"].to_numpy(), base_rate)
+    named = dict(zip(cues["term"].to_pylist(), weights.tolist()))
+    return ToxicityModel(characters, named, _fit_curve(examples, cues, base_rate))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add the ``restored`` text, its ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold``.
 
-    Whole texts are scored, each on its own and without a shuffle, so repeated rows score alike. A
-    text without cues, as a null or empty one, scores the model's leak.
+    Whole texts are scored, each on its own and without a shuffle, so repeated rows score alike. All
+    texts without cues, null and empty ones among them, get one low score.
     """
     scored = annotate(docs, partial(_score, model), "restored string, score double", text_of())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,6 +1,7 @@
 """Deobfuscation and toxicity scores. The disguised insults here are made up for the tests."""
 
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,14 @@ from tests.llm.texts import frame, odd_rows, prose, store_corpus, stored_rows
 
 
 @pytest.fixture(scope="module")
-def model(spark, corpus):
-    return queries.toxicity_model(spark, corpus)
+def labelled_corpus(corpus):
+    """Ten thousand documents, enough to have toxic examples in every language."""
+    return str(Path(corpus).with_name("sf0.1"))
+
+
+@pytest.fixture(scope="module")
+def model(spark, labelled_corpus):
+    return queries.toxicity_model(spark, labelled_corpus)
 
 
 @pytest.mark.parametrize(
@@ -66,15 +73,16 @@ def test_a_disguised_insult_counts_at_the_end_of_a_long_text(spark, model):
     found = score_toxicity(frame(spark, rows), model).collect()
     assert len(found) == len(rows)
     assert [row.doc_id for row in found if row.predicted] == [2]
-    assert all(row.score == pytest.approx(model.leak) for row in found if not row.text)
+    [floor] = {row.score for row in found if not row.text}
+    assert 0 < floor < 0.1
 
 
-def test_held_out_accuracy(spark, corpus):
-    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(corpus, "labels")}
-    scores = queries.toxicity_scores(spark, corpus).collect()
+def test_held_out_accuracy(spark, labelled_corpus):
+    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(labelled_corpus, "labels")}
+    scores = queries.toxicity_scores(spark, labelled_corpus).collect()
     judged = [(row.predicted, toxic[row.doc_id]) for row in scores if row.held_out and row.doc_id in toxic]
     hits = judged.count((1, 1))
-    assert 2 * hits / (2 * hits + judged.count((1, 0)) + judged.count((0, 1))) >= 0.85
+    assert 2 * hits / (2 * hits + judged.count((1, 0)) + judged.count((0, 1))) >= 0.9
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
 
 
