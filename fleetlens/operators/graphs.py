@@ -1,167 +1,52 @@
-"""Reachability in many directed graphs at once.
+"""Reachability in many directed graphs at once, by joins alone.
 
-A table of edges has the columns ``src`` and ``dst`` (texts), and ``keys`` that say which graph an
-edge belongs to. Nearly all graphs are tiny and are searched inside a task after one shuffle. Those
-above ``task_limit`` edges are searched with repeated joins, which gives the same answer without
-ever holding a graph in one place.
+A table of edges has the columns ``src`` and ``dst``, and ``keys`` that say which graph an edge
+belongs to. No graph is ever held in one task, and depth has no limit: every loop runs until a step
+finds nothing new. Chains are crossed by pointer jumping, in steps that double.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import lookup
 from fleetlens.session import materialize
 
-TASK_LIMIT = 200_000
 
-Edges = Iterable[tuple[str, str]]
-
-
-def shortest_paths(
-    edges: DataFrame, keys: Sequence[str] = (), last_edges: DataFrame | None = None
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every ``src`` and ``dst`` joined by a path, with the ``hops`` of the shortest one.
 
-    A breadth-first search by joins that ends when a step finds nothing new, so cycles are harmless
-    and depth has no limit. With ``last_edges``, only the paths that end in one of those are grown,
-    an edge at a time. Without, paths are joined to paths, which doubles the reach at every step.
+    Paths are joined to paths, which doubles the reach at every step.
     """
     pair = [*keys, "src", "dst"]
-
-    def single_hops(links: DataFrame) -> DataFrame:
-        return materialize(links.select(*pair).distinct().withColumn("hops", F.lit(1)))
-
-    links = single_hops(edges)
-    paths, reach = (links if last_edges is None else single_hops(last_edges)), 1
+    paths, reach = materialize(edges.select(*pair).distinct().withColumn("hops", F.lit(1))), 1
     while not (frontier := paths.where(F.col("hops") == reach)).isEmpty():
-        steps, stride = (paths, reach) if last_edges is None else (links, 1)
-        longer = steps.withColumnRenamed("dst", "_via").join(
-            frontier.select(*keys, F.col("src").alias("_via"), "dst"), [*keys, "_via"]
-        )
-        paths = materialize(
-            paths.union(longer.select(*pair, F.col("hops") + reach))
-            .groupBy(*pair)
-            .agg(F.min("hops").alias("hops"))
-        )
-        reach += stride
+        paths = materialize(_fewest_hops(paths.union(_joined(paths, frontier, keys)), keys))
+        reach *= 2
     return paths
 
 
-def paths_to_sinks(
-    edges: DataFrame, keys: Sequence[str], task_limit: int = TASK_LIMIT
-) -> DataFrame:
-    """The fewest ``hops`` from each ``src`` to each ``dst`` it reaches that leads nowhere."""
-
-    def in_task(graph: Edges) -> Iterator[dict]:
-        sources, predecessors = set(), defaultdict(set)
-        for src, dst in graph:
-            sources.add(src)
-            predecessors[dst].add(src)
-        for sink in predecessors.keys() - sources:
-            seen, frontier, hops = set(), {sink}, 0
-            while frontier:
-                frontier = {src for node in frontier for src in predecessors[node]} - seen
-                seen |= frontier
-                hops += 1
-                yield from ({"src": src, "dst": sink, "hops": hops} for src in frontier)
-
-    def by_joins(large: DataFrame) -> DataFrame:
-        sources = large.select(*keys, F.col("src").alias("dst")).distinct()
-        return shortest_paths(large, keys, lookup(large, sources, [*keys, "dst"], "left_anti"))
-
-    return _search(edges, keys, "src string, dst string, hops int", in_task, by_joins, task_limit)
-
-
-def cycles(edges: DataFrame, keys: Sequence[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Each ``node`` on a cycle with others, and the smallest node of its strong ``component``."""
-
-    def in_task(graph: Edges) -> Iterator[dict]:
-        """Kosaraju's algorithm: search forwards, then backwards in reverse order of finishing."""
-
-        def finish_order(root: str, links: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-            stack = [] if root in seen else [root]
-            seen.add(root)
-            while stack:
-                if not links[stack[-1]]:
-                    yield stack.pop()
-                elif (node := links[stack[-1]].pop()) not in seen:
-                    seen.add(node)
-                    stack.append(node)
-
-        forward, backward = defaultdict(list), defaultdict(list)
-        for src, dst in graph:
-            forward[src].append(dst)
-            backward[dst].append(src)
-        visited, assigned = set(), set()
-        order = [node for root in list(forward) for node in finish_order(root, forward, visited)]
-        for root in reversed(order):
-            members = sorted(finish_order(root, backward, assigned))
-            if len(members) > 1:
-                yield from ({"node": node, "component": members[0]} for node in members)
-
-    def by_joins(large: DataFrame) -> DataFrame:
-        return _cycles_by_joins(large, keys)
-
-    return _search(edges, keys, "node string, component string", in_task, by_joins, task_limit)
-
-
-def _search(
-    edges: DataFrame,
-    keys: Sequence[str],
-    fields: str,
-    in_task: Callable[[Edges], Iterator[dict]],
-    by_joins: Callable[[DataFrame], DataFrame],
-    task_limit: int,
-) -> DataFrame:
-    """Send each graph to the search that suits its size.
-
-    ``in_task`` is a closure, so it travels with the task and executors need not have this package.
-    """
+def paths_to_sinks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewest ``hops`` from each ``src`` to each ``dst`` it reaches that leads nowhere.
 
-    @F.pandas_udf(f"array<struct<{fields}>>")
-    def search_each(sources: pd.Series, targets: pd.Series) -> pd.Series:
-        return pd.Series([list(in_task(zip(*graph))) for graph in zip(sources, targets)])
-
-    def search_small(small: DataFrame) -> DataFrame:
-        graphs = small.groupBy(*keys).agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
-        return graphs.select(*keys, F.inline(search_each("edges.src", "edges.dst")))
-
-    edges = materialize(edges.select(*keys, "src", "dst"))
-    too_large = edges.groupBy(*keys).count().where(F.col("count") > task_limit)
-    if too_large.isEmpty():
-        return search_small(edges)
-    small = lookup(edges, too_large, keys, "left_anti")
-    large = materialize(lookup(edges, too_large, keys, "left_semi"))
-    return search_small(small).unionByName(by_joins(large))
-
-
-def _smallest_reachable(edges: DataFrame, keys: Sequence[str], src: str, dst: str) -> DataFrame:
-    """Each ``node`` with, as ``label``, the smallest node it reaches, itself included."""
-    node = [*keys, "node"]
-    links = edges.select(*keys, F.col(src).alias("node"), F.col(dst).alias("_via"))
-    nodes = edges.select(*keys, F.explode(F.array(src, dst)).alias("node")).distinct()
-    labels = nodes.withColumn("label", F.col("node"))
-    while True:
-        # A node also reaches whatever its label reaches, which shortens long chains quickly.
-        shortcuts = labels.select(*node, F.col("label").alias("_via"))
-        known = labels.select(*keys, F.col("node").alias("_via"), "label")
-        offers = lookup(links.unionByName(shortcuts), known, [*keys, "_via"]).drop("_via")
-        labels = materialize(
-            labels.select(*node, "label", F.col("label").alias("_before"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*node)
-            .agg(F.min("label").alias("label"), F.min("_before").alias("_before"))
-        )
-        if labels.where(F.col("label") != F.col("_before")).isEmpty():
-            return labels.drop("_before")
+    The search runs backwards from the sinks, one fork per step, and writes only its new frontier.
+    """
+    pair = [*keys, "src", "dst"]
+    links = _past_chains(edges, keys)
+    found = frontier = links.where(F.col("exits") == 0).select(*pair, "hops")
+    into_forks = links.where(F.col("exits") > 1).select(*pair, "hops")
+    while not frontier.isEmpty():
+        longer = _fewest_hops(_joined(into_forks, frontier, keys), keys)
+        known = _fewest_hops(found, keys).withColumnRenamed("hops", "known")
+        is_better = F.col("known").isNull() | (F.col("hops") < F.col("known"))
+        frontier = materialize(lookup(longer, known, pair, "left").where(is_better).drop("known"))
+        found = found.unionByName(frontier)
+    return _fewest_hops(found, keys)
 
 
-def _cycles_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Strongly connected components by repeated labelling.
+def cycles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``node`` on a cycle with others, and the smallest node of its strong ``component``.
 
     All nodes of a component agree on the smallest node ahead of them and the smallest behind them.
     Where these two are the same node, its component is complete. Edges between nodes that disagree
@@ -169,11 +54,9 @@ def _cycles_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     found = edges.select(*keys, F.col("src").alias("node"), F.col("dst").alias("component"))
     found = found.limit(0)
-    edges = edges.where(F.col("src") != F.col("dst"))
-    while not edges.isEmpty():
-        ahead = _smallest_reachable(edges, keys, "src", "dst").withColumnRenamed("label", "ahead")
-        behind = _smallest_reachable(edges, keys, "dst", "src").withColumnRenamed("label", "behind")
-        labels = ahead.join(behind, [*keys, "node"])
+    edges = materialize(edges.select(*keys, "src", "dst").where(F.col("src") != F.col("dst")))
+    while not (edges := _trimmed(edges, keys)).isEmpty():
+        labels = _smallest_on_both_sides(edges, keys)
         for end in ("src", "dst"):
             both = F.struct("ahead", "behind").alias(f"{end}_labels")
             at_end = labels.select(*keys, F.col("node").alias(end), both)
@@ -183,3 +66,89 @@ def _cycles_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         found = found.union(agreeing.where(is_complete).select(*keys, "src", "src_labels.ahead"))
         edges = agreeing.where(~is_complete).select(*keys, "src", "dst")
     return found.distinct()
+
+
+def _fewest_hops(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return paths.groupBy(*keys, "src", "dst").agg(F.min("hops").alias("hops"))
+
+
+def _joined(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The paths that follow one of ``first`` and then one of ``second``."""
+    onward = second.withColumnsRenamed({"src": "via", "hops": "more"})
+    joined = first.withColumnRenamed("dst", "via").join(onward, [*keys, "via"])
+    return joined.select(*keys, "src", "dst", (F.col("hops") + F.col("more")).alias("hops"))
+
+
+def _past_chains(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stretch each edge to the first node whose number of ``exits`` is not one, counting ``hops``.
+
+    An edge that still ends at such a node afterwards only leads into a closed loop.
+    """
+    edges = materialize(edges.select(*keys, "src", "dst").distinct())
+    exits = edges.groupBy(*keys, F.col("src").alias("dst")).agg(F.count("*").alias("exits"))
+    counted = lookup(edges, exits, [*keys, "dst"], "left")
+    links = materialize(counted.withColumns({"exits": F.zeroifnull("exits"), "hops": F.lit(1)}))
+    in_chain = F.col("exits") == 1
+    before, left = None, links.where(in_chain).count()
+    while left and left != before:
+        onward = links.withColumnsRenamed({"src": "via", "hops": "more"})
+        moving = links.where(in_chain).withColumnRenamed("dst", "via").drop("exits")
+        moved = moving.join(onward, [*keys, "via"]).withColumn(
+            "hops", F.col("hops") + F.col("more")
+        )
+        links = materialize(links.where(~in_chain).union(moved.select(*links.columns)))
+        before, left = left, links.where(in_chain).count()
+    return links
+
+
+def _trimmed(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the nodes that lack an edge in or out, for as long as that halves the graphs."""
+    size = edges.count()
+    while size:
+        for end, other in (("src", "dst"), ("dst", "src")):
+            nodes = edges.select(*keys, F.col(other).alias(end)).distinct()
+            edges = lookup(edges, nodes, [*keys, end], "left_semi")
+        edges = materialize(edges)
+        before, size = size, edges.count()
+        if 2 * size > before:
+            break
+    return edges
+
+
+def _smallest_on_both_sides(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``node`` with the smallest node ``ahead`` of it and ``behind`` it, itself included.
+
+    Besides its neighbours, a node asks one ``far`` node that it reaches, twice as far each time.
+    """
+    side, node = [*keys, "forward"], [*keys, "forward", "node"]
+    directed = [
+        F.struct(F.lit(forward).alias("forward"), F.col(a).alias("node"), F.col(b).alias("via"))
+        for forward, a, b in ((True, "src", "dst"), (False, "dst", "src"))
+    ]
+    links = edges.select(*keys, F.inline(F.array(*directed)))
+    ends = links.select(*side, F.col("via").alias("node"))
+    labels = materialize(
+        links.unionByName(ends, allowMissingColumns=True)
+        .groupBy(*node)
+        .agg(
+            F.least("node", F.min("via")).alias("label"),
+            F.coalesce(F.min("via"), "node").alias("far"),
+        )
+    )
+    while True:
+        jumps = labels.select(*node, F.col("far").alias("via"), F.col("label").alias("before"))
+        asked = links.unionByName(jumps, allowMissingColumns=True)
+        answers = labels.select(*side, F.col("node").alias("via"), "label", "far")
+        labels = materialize(
+            lookup(asked, answers, [*side, "via"])
+            .groupBy(*node)
+            .agg(
+                F.least(F.min("label"), F.min("before")).alias("label"),
+                F.min(F.when(F.col("before").isNotNull(), F.col("far"))).alias("far"),
+                F.min("before").alias("before"),
+            )
+        )
+        if labels.where(F.col("label") != F.col("before")).isEmpty():
+            break
+    ahead, behind = (F.min(F.when(F.col("forward") == it, F.col("label"))) for it in (True, False))
+    return labels.groupBy(*keys, "node").agg(ahead.alias("ahead"), behind.alias("behind"))

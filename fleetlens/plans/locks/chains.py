@@ -1,9 +1,11 @@
 """Chains and cycles of lock waits."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import graphs
+from fleetlens.operators.fences import fence
+from fleetlens.operators.joins import lookup
 from fleetlens.plans.locks.conflicts import lock_claims
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
@@ -21,9 +23,9 @@ def wait_graph(locks: DataFrame) -> DataFrame:
     return lock_claims(locks).select(*SNAPSHOT, F.inline(F.array_compact(F.array(waits, is_held))))
 
 
-def find_root_blockers(locks: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def find_root_blockers(locks: DataFrame) -> DataFrame:
     """Each waiting process with the processes at the head of its chains and their distance."""
-    paths = graphs.paths_to_sinks(wait_graph(locks), SNAPSHOT, task_limit)
+    paths = graphs.paths_to_sinks(wait_graph(locks), SNAPSHOT)
     return paths.select(
         *SNAPSHOT,
         F.col("src").try_cast("long").alias("pid"),
@@ -32,21 +34,15 @@ def find_root_blockers(locks: DataFrame, task_limit: int = graphs.TASK_LIMIT) ->
     ).where(F.col("pid").isNotNull())
 
 
-def find_deadlocks(locks: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def find_deadlocks(locks: DataFrame) -> DataFrame:
     """Each process that is part of a cycle of waits, with its group's lowest pid and size."""
-    group = Window.partitionBy(*SNAPSHOT, "component")
-    return (
-        graphs.cycles(wait_graph(locks), SNAPSHOT, task_limit)
-        .withColumn("pid", F.col("node").try_cast("long"))
-        .where(F.col("pid").isNotNull())
-        .select(
-            *SNAPSHOT,
-            "pid",
-            F.min("pid").over(group).alias("group_pid"),
-            F.count("*").over(group).cast("int").alias("group_size"),
-        )
-        .where(F.col("group_size") > 1)
+    group = [*SNAPSHOT, "component"]
+    nodes = graphs.cycles(wait_graph(locks), SNAPSHOT)
+    members = fence(nodes.select(*group, F.col("node").try_cast("long").alias("pid")).dropna())
+    groups = members.groupBy(*group).agg(
+        F.min("pid").alias("group_pid"), F.count("*").cast("int").alias("group_size")
     )
+    return lookup(members, groups.where(F.col("group_size") > 1), group).drop("component")
 
 
 def root_blockers(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -105,6 +106,15 @@ def test_heartbeat_does_not_depend_on_the_slices(spark, span, heartbeat):
     assert_same_rows(kept, expected)
 
 
+@pytest.mark.parametrize("heartbeat", [1, 300, DAY])
+def test_a_day_of_constant_seconds_thins_quickly(spark, heartbeat):
+    samples = spark.range(7, DAY + 20).selectExpr("'a' AS key", "id AS clock", "1 AS value")
+    started = time.monotonic()
+    kept = discard_unchanged(samples, ["key"], ["value"], heartbeat).toArrow()["clock"].to_pylist()
+    assert sorted(kept) == list(range(7, DAY + 20, heartbeat))
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("span", [1, 9, 40, DAY])
 def test_true_periods_do_not_depend_on_the_slices(spark, span):
     rows = random_series(5, [True, True, False])
@@ -181,15 +191,25 @@ def test_shortest_paths_between_all_nodes(spark):
     assert_same_rows(graphs.shortest_paths(frame(spark, GRAPHS, EDGES), ["graph"]), expected)
 
 
-@pytest.mark.parametrize("task_limit", [100, 5])
-def test_paths_to_sinks_are_the_same_in_a_task_and_by_joins(spark, task_limit):
+def test_paths_to_sinks_pass_through_cycles(spark):
     expected = [(*pair, hops) for pair, hops in distances().items() if pair[2] in "ghz"]
-    found = graphs.paths_to_sinks(frame(spark, GRAPHS, EDGES), ["graph"], task_limit)
+    found = graphs.paths_to_sinks(frame(spark, GRAPHS, EDGES), ["graph"])
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("task_limit", [100, 5])
-def test_cycles_are_the_same_in_a_task_and_by_joins(spark, task_limit):
+def test_cycles_joined_by_a_bridge_stay_apart(spark):
     groups = [("big", "bcd"), ("big", "ef"), ("small", "xy")]
     expected = [(graph, node, nodes[0]) for graph, nodes in groups for node in nodes]
-    assert_same_rows(graphs.cycles(frame(spark, GRAPHS, EDGES), ["graph"], task_limit), expected)
+    assert_same_rows(graphs.cycles(frame(spark, GRAPHS, EDGES), ["graph"]), expected)
+
+
+def test_a_wide_fan_a_long_chain_and_a_long_cycle(spark):
+    edges = [("fan", n, 0) for n in range(1, 301)] + [("fan", 0, -n) for n in range(1, 301)]
+    edges += [("chain", n, n + 1) for n in range(500)]
+    edges += [("cycle", n, (n + 1) % 500) for n in range(500)] + [("cycle", -1, 0)]
+    graph = frame(spark, "graph string, src bigint, dst bigint", edges)
+    paths = graphs.paths_to_sinks(graph, ["graph"]).groupBy("graph").agg(
+        F.count("*"), F.sum("hops")
+    )
+    assert_same_rows(paths, [("fan", 301 * 300, 601 * 300), ("chain", 500, 500 * 501 // 2)])
+    assert_same_rows(graphs.cycles(graph, ["graph"]), [("cycle", n, 0) for n in range(500)])
