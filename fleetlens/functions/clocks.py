@@ -11,6 +11,9 @@ DAY = 86_400
 WEEK = 604_800
 MICROS = 1_000_000
 
+# A clock after all real ones: the first second of the year 9000.
+END_OF_TIME = 221_845_392_000
+
 # Seconds per unit of a duration such as "90", "2m" or "7d".
 DURATION_UNITS = {"": 1, "s": 1, "m": MINUTE, "h": HOUR, "d": DAY, "w": WEEK}
 

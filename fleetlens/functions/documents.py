@@ -5,10 +5,11 @@ value. Telemetry is often cut off or mistyped, so documents are parsed as varian
 declares the fields whose JSON type matters as ``variant``, and :func:`typed` checks that type.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnOrName, column, let
+from fleetlens.session import set_default
 
 # How documents are written: null fields are kept and times are UTC, to the microsecond.
 WRITE_OPTIONS = {
@@ -28,7 +29,11 @@ def parse_json(text: ColumnOrName) -> Column:
 
     The text is parsed as the first of two array elements. Trailing content either breaks that
     array or displaces its second element. The array is kept, as unwrapping would copy everything.
+
+    Valid JSON may repeat a key, and the last counts. Spark allows that only by a setting of the
+    session, which is therefore made here.
     """
+    set_default(SparkSession.active(), "spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return let(pair, lambda it: F.when(F.try_variant_get(it, "$[1]", "string") == _END_MARK, it))
 
@@ -65,6 +70,6 @@ def scalar_at(parsed: Column, path: Column) -> Column:
     return let(F.when(path.rlike(_PATH), found), as_text)
 
 
-def to_json(value: Column) -> Column:
-    """A struct or array as JSON text that keeps its null fields."""
-    return F.to_json(value, WRITE_OPTIONS)
+def to_json(value: Column, ascii_only: bool = False) -> Column:
+    """A struct or array as JSON text that keeps its null fields, and may escape all non-ASCII."""
+    return F.to_json(value, {**WRITE_OPTIONS, "writeNonAsciiCharacterAsCodePoint": ascii_only})

@@ -16,14 +16,17 @@ from fleetlens.sources.schemas import SNAPSHOT
 
 
 def json_array(
-    fields: Sequence[ColumnOrName], order: Sequence[ColumnOrName], where: Column
+    fields: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    where: Column,
+    ascii_only: bool = False,
 ) -> Column:
     """An aggregate: a JSON array with an object per distinct row that meets ``where``, or ``[]``.
 
     ``order`` must tell distinct rows apart. Copies of a row are merged before the shuffle.
     """
     entry = F.struct(*order, F.struct(*fields).alias("entry"))
-    return to_json(F.sort_array(F.collect_set(F.when(where, entry)))["entry"])
+    return to_json(F.sort_array(F.collect_set(F.when(where, entry)))["entry"], ascii_only)
 
 
 def entry_schema(rows: DataFrame) -> StructType:

@@ -1,5 +1,7 @@
 """Selecting rows by time. The bounds are literals, so they reach the file scan."""
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ def resolve_as_of(rows: DataFrame, as_of: int | None) -> int:
     return bounds(rows)[1] if as_of is None else as_of
 
 
-def time_range(rows: DataFrame, start: int, end: int) -> DataFrame:
+def time_range(rows: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """Rows from ``start`` to ``end``, both included. Prunes ``day`` partitions if there are any."""
-    if "day" in rows.columns:
-        rows = rows.where(F.col("day").between(day_of(F.lit(start)), day_of(F.lit(end))))
-    return rows.where(F.col("clock").between(start, end))
+    for limit, is_within in ((start, operator.ge), (end, operator.le)):
+        if limit is not None:
+            rows = rows.where(is_within(F.col("clock"), limit))
+            if "day" in rows.columns:
+                rows = rows.where(is_within(F.col("day"), day_of(F.lit(limit))))
+    return rows
 
 
 def recent(rows: DataFrame, as_of: int, seconds: int) -> DataFrame:

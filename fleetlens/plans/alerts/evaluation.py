@@ -100,15 +100,15 @@ def silence_problems(
     )
 
 
-def suppress_dependents(problems: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Drop the problems that start while an ancestor rule has one open on the same host.
+def mark_explained(problems: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``explained``: whether a problem starts while an ancestor rule has one open on its host.
 
     A problem is open at a clock exactly if the greatest end among those started by then lies after
     it, so one ordered scan per host replaces a join of problems with problems.
     """
     parents = dict.fromkeys(ancestor for rule in rules for ancestor in rule.ancestors())
     if not parents:
-        return problems
+        return problems.withColumn("explained", F.lit(False))
     rule_name = F.col("rule")
     ends = {
         f"{parent.name}_end": greatest(F.when(rule_name == parent.name, open_end()))
@@ -123,7 +123,12 @@ def suppress_dependents(problems: DataFrame, rules: Sequence[Rule]) -> DataFrame
     scanned = look_back(
         problems.withColumn("depth", depth), ["host"], ("start_clock", "depth"), **ends
     )
-    return scanned.where(~is_explained.eqNullSafe(True)).select(*problems.columns)
+    return scanned.select(*problems.columns, is_explained.eqNullSafe(True).alias("explained"))
+
+
+def suppress_dependents(problems: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The problems that no problem of an ancestor rule explains."""
+    return mark_explained(problems, rules).where(~F.col("explained")).drop("explained")
 
 
 def with_routing(problems: DataFrame, rules: Sequence[Rule]) -> DataFrame:

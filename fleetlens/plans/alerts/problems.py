@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import lookup, union_all
-from fleetlens.operators.partitioning import spread
 from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.alerts import evaluation, rules
+from fleetlens.plans.alerts.ledger import ProblemLedger, as_signals
 from fleetlens.plans.alerts.rules import CLUSTER_RULES, PING_KEY, Rule, SilenceRule
 from fleetlens.plans.catalog.hosts import host_groups
 from fleetlens.session import materialize, output_folder
-from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
 
 
-def problem_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The table of problems under ``output``."""
-    return VersionedTable(spark, f"{output}/problems", evaluation.PROBLEM_KEY)
-
-
 def raise_problems(spark: SparkSession, source: str, chosen: Sequence[Rule]) -> DataFrame:
     """The problems of the chosen rules over the landed polls and pings, none suppressed."""
     found = []
     if poll_rules := [rule for rule in chosen if not isinstance(rule, SilenceRule)]:
-        polls = spread(read_table(spark, source, "node_polls"))
+        polls = read_table(spark, source, "node_polls")
         found.append(evaluation.poll_problems(polls, poll_rules))
     for rule in chosen:
         if isinstance(rule, SilenceRule):
@@ -75,26 +69,25 @@ def summarize_by_group(problems: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def cluster_alerts(
-    spark: SparkSession, source: str, output: str | None = None, suppress: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    suppress: bool = True,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Evaluate all seven cluster rules and keep the ``problems`` table up to date.
 
-    A later run closes problems that have ended, and withdraws those that late data disproves. Its
-    input must reach back to the start of the open problems; older problems stay as they are.
-    Without ``suppress`` every rule fires on its own, as in templates of version 5.2.
+    A later run needs only the new polls and pings, which ``start`` and ``end`` can pick by clock.
+    It closes problems that have ended, and withdraws those that late data disproves. Without
+    ``suppress`` every rule fires on its own, as in templates of version 5.2.
     """
-    if suppress:
-        problems = _unexplained_problems(spark, source)
-    else:
-        problems = raise_problems(spark, source, CLUSTER_RULES)
-
-    def evaluated_again(stored: DataFrame) -> DataFrame:
-        since, _ = bounds(read_table(spark, source, "node_polls"))
-        return stored.where(F.col("start_clock") >= since)
-
-    table = problem_table(spark, output_folder(spark, output))
-    table.merge(evaluation.with_routing(problems, CLUSTER_RULES), replacing=evaluated_again)
-    return table.read()
+    hosts = read_table(spark, source, "monitored_hosts")
+    polls = read_table(spark, source, "node_polls", start=start, end=end)
+    samples = read_table(spark, source, "agent_samples", start=start, end=end)
+    ledger = ProblemLedger(hosts, output_folder(spark, output))
+    ledger.update(as_signals(polls, samples))
+    return ledger.problems(suppress)
 
 
 def problems_by_host_group(spark: SparkSession, source: str) -> DataFrame:

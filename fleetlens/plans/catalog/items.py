@@ -14,6 +14,9 @@ from fleetlens.sources.schemas import SERIES
 
 NUMERIC_TYPES = ("FLOAT", "UNSIGNED")
 
+# The tag that takes the place of applications in catalogs of version 5.4.
+APPLICATION_TAG = "Application"
+
 
 def is_numeric() -> Column:
     """Whether an item stores numbers."""
@@ -61,8 +64,7 @@ class Catalog(NamedTuple):
 
     def describe(self, history: DataFrame, *columns: str) -> DataFrame:
         """The history rows of these items, with ``host`` and the given item columns."""
-        known = lookup(history, self.items.select("itemid", "hostid", *columns), ["itemid"])
-        return lookup(known, host_names(self.hosts), ["hostid"]).drop("hostid")
+        return lookup(history, self.with_hosts().select("itemid", *columns, "host"), ["itemid"])
 
 
 def fill_labels(catalog: Catalog) -> DataFrame:

@@ -6,6 +6,7 @@ from fleetlens.plans.clusters.backups import (
     backup_retention,
     backups_off_leader,
 )
+from fleetlens.plans.clusters.failovers import failover_audit
 from fleetlens.plans.clusters.leadership import leader_timeline, leaderless_periods
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "backup_gaps",
     "backup_retention",
     "backups_off_leader",
+    "failover_audit",
     "leader_timeline",
     "leaderless_periods",
 ]

@@ -17,6 +17,12 @@ def scoped(events: DataFrame) -> DataFrame:
     return events.where(F.col("scope") != "")
 
 
+def promotions(events: DataFrame) -> DataFrame:
+    """Each ``scope``, ``host`` and ``clock`` at which a node was made master."""
+    is_promotion = (F.col("action") == "on_role_change") & (F.col("role") == "master")
+    return scoped(events).where(is_promotion).select("scope", "host", "clock").distinct()
+
+
 def leadership_changes(events: DataFrame) -> DataFrame:
     """The callbacks that settle whether their host ``leads`` from then on."""
     action, role = F.col("action"), F.col("role")

@@ -1,5 +1,7 @@
 """Finding the block devices of each host and making items for them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def disk_prototypes(exports: DataFrame) -> DataFrame:
     return first_row(item_prototypes(newest).dropna(subset="item_key"), ["item_key"], ["place"])
 
 
-def expand_prototypes(devices: DataFrame, prototypes: DataFrame) -> DataFrame:
+def expand_prototypes(devices: DataFrame, prototypes: DataFrame, *extra: Column) -> DataFrame:
     """One item per ``hostid``, ``device`` and prototype, with the device's name filled in.
 
     The prototypes come from one rule in one file, so they travel to the tasks as a single array.
@@ -95,7 +97,7 @@ def expand_prototypes(devices: DataFrame, prototypes: DataFrame) -> DataFrame:
     filled = {name: fill_macro(name, DEVICE_MACRO, "device") for name in texts}
     items = (
         devices.withColumn("prototypes", listed.scalar())
-        .select("hostid", "device", F.inline("prototypes"))
+        .select("hostid", "device", *extra, F.inline("prototypes"))
         .withColumns(filled)
     )
     return first_row(items, ["hostid", "item_key"], ["place", "device"]).drop("place")
@@ -113,22 +115,38 @@ def compare_with_catalog(discovered: DataFrame, items: DataFrame) -> DataFrame:
     return discovered.join(known.hint("merge"), key, "left").withColumn("change", change)
 
 
-def changed_items(compared: DataFrame, greatest_id: int) -> DataFrame:
-    """The catalog rows to write: renamed items, and new ones with ids above ``greatest_id``.
+def as_new_items(rows: DataFrame, columns: Sequence[str], greatest_id: int) -> DataFrame:
+    """Those of the catalog's ``columns`` that the rows have, and ids above ``greatest_id``.
 
-    New items are numbered in many interleaved stripes, so no task has to see them all.
+    They are numbered in many interleaved stripes, so no task has to see them all.
     """
+    striped = rows.withColumn(
+        "stripe", F.pmod(F.xxhash64("hostid", "item_key"), F.lit(_ID_STRIPES))
+    )
+    itemid = greatest_id + F.col("pos").cast("long") * _ID_STRIPES - F.col("stripe")
+    numbered = number_rows(striped, ["stripe"], ["hostid", "item_key"]).withColumn("itemid", itemid)
+    return numbered.select([name for name in columns if name in numbered.columns])
+
+
+def changed_items(compared: DataFrame, greatest_id: int) -> DataFrame:
+    """The catalog rows to write: renamed items, and new ones with ids above ``greatest_id``."""
     renamed = compared.where(F.col("change") == "update").select(
         F.inline(F.array(F.col("existing").withField("name", F.col("name"))))
     )
-    stripe = F.pmod(F.xxhash64("hostid", "item_key"), F.lit(_ID_STRIPES))
-    new = compared.where(F.col("change") == "insert").withColumn("stripe", stripe)
-    itemid = greatest_id + F.col("pos").cast("long") * _ID_STRIPES - F.col("stripe")
-    numbered = number_rows(new, ["stripe"], ["hostid", "item_key"]).withColumn("itemid", itemid)
-    inserted = numbered.select([name for name in renamed.columns if name in numbered.columns])
+    inserted = as_new_items(
+        compared.where(F.col("change") == "insert"), renamed.columns, greatest_id
+    )
     return renamed.unionByName(inserted, allowMissingColumns=True)
 
 
+def item_catalog(landed: DataFrame, output: str) -> VersionedTable:
+    """The ``item_catalog`` under ``output``, which starts as a copy of the ``landed`` items."""
+    catalog = VersionedTable(landed.sparkSession, f"{output}/item_catalog", ["itemid"])
+    if not catalog.versions():
+        catalog.replace(landed.withColumn("retire_after", F.lit(None).cast("long")))
+    return catalog
+
+
 def discover_disks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store, for every poll, a discovery document that lists the host's real block devices."""
     documents = discovery_documents(read_table(spark, source, "disk_lines"))
@@ -154,9 +172,7 @@ def sync_discovered_items(spark: SparkSession, source: str, output: str | None =
 
     That table starts as a copy of the landed catalog. Returns what was done for each item.
     """
-    catalog = VersionedTable(spark, f"{output_folder(spark, output)}/item_catalog", ["itemid"])
-    if not catalog.versions():
-        catalog.replace(read_table(spark, source, "metric_items"))
+    catalog = item_catalog(read_table(spark, source, "metric_items"), output_folder(spark, output))
     items = catalog.read()
     hosts = host_names(read_table(spark, source, "monitored_hosts"))
     devices = lookup(current_devices(read_table(spark, source, "disk_lines")), hosts, ["host"])

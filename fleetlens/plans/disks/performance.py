@@ -15,7 +15,8 @@ from fleetlens.plans.disks.discovery import is_real_device
 from fleetlens.plans.sessions.reports import count_sessions
 from fleetlens.session import output_folder, run_together
 from fleetlens.sinks.appending import append_new
-from fleetlens.sinks.history import as_samples, write_samples
+from fleetlens.sinks.daily import DailyTable
+from fleetlens.sinks.history import as_samples, derived_history
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
 
@@ -70,10 +71,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", readable.eqNullSafe(len(FIELDS)))
 
 
+def counter_columns(fields: Sequence[str] = FIELDS) -> list[Column | str]:
+    """Device, clock and the given fields of a parsed line."""
+    return [
+        *DEVICE,
+        "clock",
+        *[F.get("numbers", FIELDS.index(name)).alias(name) for name in fields],
+    ]
+
+
 def valid_counters(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The given fields of every valid line, repeats included."""
-    numbers = [F.get("numbers", FIELDS.index(name)).alias(name) for name in fields]
-    return parse_lines(lines).where("valid").select(*DEVICE, "clock", *numbers)
+    return parse_lines(lines).where("valid").select(*counter_columns(fields))
+
+
+def quarantine_invalid(parsed: DataFrame, output: str) -> None:
+    """Append the parsed lines that are not valid to ``disk_line_quarantine``."""
+    invalid = parsed.where(~F.col("valid")).select(*SNAPSHOT, "device", "line").distinct()
+    append_new(invalid, f"{output}/disk_line_quarantine", [*DEVICE, "clock"])
 
 
 def _with_previous_line(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -87,22 +102,28 @@ def _reading(field: str) -> Column:
     return per_second(field) * SECTOR_BYTES if field.endswith("sectors") else per_second(field)
 
 
-def disk_samples(counters: DataFrame) -> DataFrame:
-    """The eleven series of every device as samples, from its distinct counter readings."""
+def disk_samples(counters: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The eleven series of every device, from its distinct readings or at the ``wanted`` ones."""
     readings = [
         F.struct(F.lit(field.replace("_", ".")).alias("field"), _reading(field).alias("value_num"))
         for field in FIELDS
     ]
     compared = with_previous(counters, DEVICE, FIELDS)
+    if wanted is not None:
+        compared = compared.where(wanted)
     rows = compared.select(*DEVICE, "clock", F.inline(F.array(*readings)))
     item_key = F.concat(F.lit(KEY_PREFIX), "field", F.lit("["), "device", F.lit("]"))
     return as_samples(rows.where(F.col("value_num").isNotNull()), item_key)
 
 
-def stored_disk_series(history: DataFrame) -> DataFrame:
-    """The disk samples in the collectors' history."""
-    stored = history.where(F.col("item_key").startswith(KEY_PREFIX))
-    return stored.select("host", "item_key", "clock", F.col("value_num").alias("value"))
+def disk_history(spark: SparkSession, output: str) -> DailyTable:
+    """The table of disk series under ``output``."""
+    return derived_history(spark, f"{output}/disk_history", host="string", item_key="string")
+
+
+def stored_disk_series(history: DailyTable) -> DataFrame:
+    """The samples in the table of disk series."""
+    return history.read().select("host", "item_key", "clock", F.col("value_num").alias("value"))
 
 
 def graph_points(lines: DataFrame, bucket: int) -> DataFrame:
@@ -155,17 +176,17 @@ def relate_io_waits(sessions: DataFrame, lines: DataFrame, max_age: int) -> Data
 
 
 def disk_performance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store eleven series per disk from its raw counter lines.
+    """Keep eleven series per disk in ``disk_history``, from its raw counter lines.
 
-    Lines that cannot be read go to ``disk_line_quarantine``.
+    A late line corrects the rates after it. Unreadable lines go to ``disk_line_quarantine``.
     """
     output = output_folder(spark, output)
     lines = read_table(spark, source, "disk_lines")
-    invalid = parse_lines(lines).where(~F.col("valid")).select(*lines.columns).distinct()
-    history, _ = run_together(
+    history = disk_history(spark, output)
+    run_together(
         spark,
-        partial(write_samples, disk_samples(valid_counters(lines).distinct()), output),
-        partial(append_new, invalid, f"{output}/disk_line_quarantine", [*DEVICE, "clock"]),
+        partial(history.revise, disk_samples(valid_counters(lines).distinct()), lines, "host"),
+        partial(quarantine_invalid, parse_lines(lines), output),
     )
     return stored_disk_series(history)
 

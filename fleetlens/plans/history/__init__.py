@@ -1,5 +1,6 @@
 """The life of a sample: intake, preprocessing, trends, models and expiry."""
 
+from fleetlens.plans.history.cycle import maintain_history
 from fleetlens.plans.history.derived import (
     feed_downsampled,
     feed_rates,
@@ -24,6 +25,7 @@ __all__ = [
     "import_history",
     "ingest_samples",
     "latest_mapped_values",
+    "maintain_history",
     "merge_history",
     "metric_anomalies",
     "preprocess_samples",

@@ -136,10 +136,18 @@ def find_wait_episodes(locks: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def blocked_sessions(spark: SparkSession, source: str, granted_only: bool = False) -> DataFrame:
+def blocked_sessions(
+    spark: SparkSession,
+    source: str,
+    granted_only: bool = False,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Show who blocks whom in every snapshot; ``granted_only`` keeps only real lock holders."""
-    locks = read_table(spark, source, "lock_snapshots")
-    return blocking_pairs(locks, read_table(spark, source, "session_snapshots"), granted_only)
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    return blocking_pairs(locks, sessions, granted_only)
 
 
 def lock_hotspots(spark: SparkSession, source: str) -> DataFrame:

@@ -1,18 +1,61 @@
 """What the logs say about slow statements and failovers."""
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import HOUR, MINUTE, bucket_of, parse_utc
 from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
-from fleetlens.plans.clusters.leadership import scoped
-from fleetlens.plans.logs.events import LOG_LINE, TIME, with_headers
+from fleetlens.plans.clusters.leadership import promotions, scoped
+from fleetlens.plans.logs.events import (
+    LOG_LINE,
+    TIME,
+    assemble_events,
+    continuation_lines,
+    parse_lines,
+    with_headers,
+)
 from fleetlens.sources.landed import read_table
 
 ERROR_LEVELS = ("ERROR", "FATAL", "PANIC")
 
 _DURATION = r"^(?:00000: )?duration: (\d+(?:\.\d+)?) ms"
+_STATEMENT = "^(?:00000: )?statement: "
+# What takes the values out of a statement, in order: texts, numbers and parameters, spacing, lists.
+_SHAPING = (
+    (r"(?:'[^']*+')++", "?"),
+    (r"(?<![\w$.])[\d$][\w$.]*+", "?"),
+    (r"[ \t\r\n]++", " "),
+    (r"\?(?:, ?\?)++", "?"),
+)
+
+
+def statement_shape(statement: Column) -> Column:
+    """A statement with ``?`` for each value or list of values, in plain spacing and lower case."""
+    for pattern, replacement in _SHAPING:
+        statement = F.regexp_replace(statement, pattern, replacement)
+    return F.translate(F.trim(statement), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def count_shapes(events: DataFrame) -> DataFrame:
+    """Per database and shape, how often, where, by whom and when it was logged."""
+    is_statement = (F.col("source") == "postgres") & (F.col("level") == "LOG")
+    shape = statement_shape(F.regexp_replace("message", _STATEMENT, "")).alias("shape")
+    return (
+        events.where(is_statement & F.col("message").rlike(_STATEMENT))
+        .groupBy("datname", shape, "host", "usename")
+        .agg(F.count("*").alias("n"), F.min("logged_at").alias("a"), F.max("logged_at").alias("z"))
+        .groupBy("datname", "shape")
+        .agg(
+            F.sum("n").alias("executions"),
+            F.count_distinct("host").alias("hosts"),
+            F.count_distinct("usename").alias("users"),
+            F.min("a").alias("first_seen"),
+            F.max("z").alias("last_seen"),
+        )
+    )
 
 
 def summarize_slow_statements(lines: DataFrame, min_ms: float) -> DataFrame:
@@ -55,12 +98,11 @@ def errors_around_promotions(events: DataFrame, lines: DataFrame, margin: int) -
     are repeated only for those of its clusters that have a promotion nearby.
     """
     events = scoped(events)
-    is_promotion = (F.col("action") == "on_role_change") & (F.col("role") == "master")
-    promotions = events.where(is_promotion).select("scope", "host", "clock").distinct()
+    promoted = promotions(events)
     width = 2 * margin + 1
     reach = [bucket_of(F.col("clock") + offset, width) for offset in (-margin, margin)]
     times = (
-        promotions.select("scope", "clock")
+        promoted.select("scope", "clock")
         .distinct()
         .withColumn("bucket", F.explode(F.array_distinct(F.array(*reach))))
     )
@@ -78,7 +120,7 @@ def errors_around_promotions(events: DataFrame, lines: DataFrame, margin: int) -
             F.min("logged").alias("first_error"),
         )
     )
-    counted = lookup(promotions, nearby, ["scope", "clock"], "left")
+    counted = lookup(promoted, nearby, ["scope", "clock"], "left")
     return counted.fillna(0, ["errors", "hosts_with_errors"])
 
 
@@ -91,3 +133,9 @@ def failover_log_errors(spark: SparkSession, source: str, margin: int = 5 * MINU
     """Count the errors logged around each promotion, to tell clean failovers from rough ones."""
     events = read_table(spark, source, "cluster_events")
     return errors_around_promotions(events, read_table(spark, source, "log_lines"), margin)
+
+
+def logged_statement_shapes(spark: SparkSession, source: str) -> DataFrame:
+    """Profile the workload from the statement log, counting statements with values left out."""
+    parsed = fence(parse_lines(read_table(spark, source, "log_lines")))
+    return count_shapes(assemble_events(parsed, continuation_lines(parsed)))

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clocks import day_of, parse_utc
+from fleetlens.functions.clocks import parse_utc
 from fleetlens.functions.columns import null_if_empty
 from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import join_as_of
 from fleetlens.session import cached, output_folder, run_together
 from fleetlens.sinks.appending import append_new
+from fleetlens.sinks.daily import DailyTable
 from fleetlens.sources.landed import read_table
 
 LOG_FILE = ("host", "file")
@@ -101,6 +102,7 @@ def assemble_events(parsed: DataFrame, continuations: DataFrame) -> DataFrame:
 def log_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Parse database and failover-agent logs into the ``log_events`` table.
 
+    An event is written again when more of its lines have landed.
     Lines that come before the first header of their file go to ``log_line_quarantine``.
     """
     output = output_folder(spark, output)
@@ -109,11 +111,12 @@ def log_events(spark: SparkSession, source: str, output: str | None = None) -> D
         cached(continuation_lines(parsed)) as continuations,
     ):
         events = assemble_events(parsed, continuations)
-        dated = events.withColumn("clock", F.unix_seconds("logged_at")).withColumn("day", day_of())
+        logged = F.unix_seconds("logged_at")
+        table = DailyTable(spark, f"{output}/log_events", events.schema, LOG_LINE, logged)
         orphans = continuations.where(F.col("event_line").isNull()).drop("event_line")
-        stored, _ = run_together(
+        run_together(
             spark,
-            partial(append_new, dated, f"{output}/log_events", LOG_LINE, ["day"]),
+            partial(table.merge, events),
             partial(append_new, orphans, f"{output}/log_line_quarantine", LOG_LINE),
         )
-    return stored.drop("clock", "day")
+    return table.read()

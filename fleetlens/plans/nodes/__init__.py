@@ -6,7 +6,12 @@ from fleetlens.plans.nodes.health import (
     collect_replica_status,
     node_health_series,
 )
-from fleetlens.plans.nodes.readiness import config_drift, failover_candidates, node_availability
+from fleetlens.plans.nodes.readiness import (
+    config_drift,
+    failover_candidates,
+    node_availability,
+    sync_standby_gaps,
+)
 
 __all__ = [
     "clock_sync_status",
@@ -16,4 +21,5 @@ __all__ = [
     "failover_candidates",
     "node_availability",
     "node_health_series",
+    "sync_standby_gaps",
 ]

@@ -8,9 +8,9 @@ from fleetlens.functions.columns import literal_map
 from fleetlens.functions.documents import read_json, to_json, typed
 from fleetlens.operators.fences import fence
 from fleetlens.operators.heartbeat import discard_unchanged
-from fleetlens.operators.partitioning import spread
 from fleetlens.operators.series import first_sent, has_value
-from fleetlens.sinks.history import store_metric, write_samples
+from fleetlens.session import output_folder
+from fleetlens.sinks.history import derived_history, store_metric
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SERIES, SNAPSHOT, VALUES
 
@@ -111,7 +111,7 @@ def synchronization_lines(samples: DataFrame) -> DataFrame:
 
 def collect_node_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one JSON status document per health poll, or a failure record for a bad poll."""
-    health = assess_polls(spread(read_table(spark, source, "node_polls"))).distinct()
+    health = assess_polls(read_table(spark, source, "node_polls")).distinct()
     schema = health.drop(*SNAPSHOT).schema
     documents = health.select(*SNAPSHOT, to_json(F.struct(*schema.names)).alias("value_text"))
     stored = store_metric(documents, STATUS_KEY, output)
@@ -121,15 +121,13 @@ def collect_node_health(spark: SparkSession, source: str, output: str | None = N
 def node_health_series(
     spark: SparkSession, source: str, output: str | None = None, heartbeat: int = 5 * MINUTE
 ) -> DataFrame:
-    """Store the nine health series of every node and return them with Up and Down labels."""
-    samples = health_samples(spread(read_table(spark, source, "node_polls")), heartbeat)
-    key = F.col("item_key")
-    label = F.when(key.isin(*LABELLED_KEYS), literal_map(STATE_LABELS)[F.col("value_num")])
-    return (
-        write_samples(samples, output)
-        .where(key.isin(*NUMERIC_SERIES, *TEXT_SERIES, *THROTTLED_SERIES))
-        .select(*samples.columns, label.alias("label"))
-    )
+    """Keep the nine health series of every node in ``node_history``, labelled Up and Down."""
+    polls = read_table(spark, source, "node_polls")
+    path = f"{output_folder(spark, output)}/node_history"
+    history = derived_history(spark, path, host="string", item_key="string")
+    history.revise(health_samples(polls, heartbeat), polls, "host")
+    label = literal_map(STATE_LABELS)[F.col("value_num")]
+    return history.read().withColumn("label", F.when(F.col("item_key").isin(*LABELLED_KEYS), label))
 
 
 def collect_replica_status(

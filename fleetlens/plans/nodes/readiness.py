@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE, bucket_of
+from fleetlens.functions.columns import let
 from fleetlens.functions.documents import read_json, typed
 from fleetlens.functions.numbers import percent
 from fleetlens.operators.fences import with_computed_once
 from fleetlens.operators.ordered import look_ahead, nearest
-from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import newest_row
 from fleetlens.operators.timeframes import resolve_as_of
 from fleetlens.plans.nodes.health import assess_polls, read_status
@@ -28,27 +28,36 @@ def config_digest() -> Column:
     return F.unhex(F.sha2("config_json", 256)).alias("config")
 
 
+def is_synchronous() -> Column:
+    """Whether a poll's configuration asks for synchronous replication."""
+    mode = read_json("config_json", CONFIG_SCHEMA)["synchronous_mode"]
+    return let(mode, lambda it: typed(it, "boolean")).eqNullSafe(True)
+
+
+def can_take_over(member: Column, max_lag: int) -> Column:
+    """Whether a member could be promoted, given :func:`is_synchronous` as ``sync_only``."""
+    role = member["role"]
+    return (
+        ((role == "sync_standby") | (~F.col("sync_only") & (role == "replica")))
+        & (member["state"] == "running")
+        & (typed(member["lag"], "double") <= max_lag)
+        & ~typed(member["tags"]["nofailover"], "boolean").eqNullSafe(True)
+    )
+
+
 def rank_candidates(polls: DataFrame, max_lag: int) -> DataFrame:
     """The members that could take over in each poll's view, least lag first."""
 
     def candidate(member: Column, place: Column) -> Column:
-        role, lag = member["role"], typed(member["lag"], "double")
-        is_sync = role == "sync_standby"
-        qualifies = (
-            (is_sync | (~F.col("sync_only") & (role == "replica")))
-            & (member["state"] == "running")
-            & (lag <= max_lag)
-            & ~typed(member["tags"]["nofailover"], "boolean").eqNullSafe(True)
-        )
+        lag = typed(member["lag"], "double").alias("lag")
         name = typed(member["name"], "string").alias("candidate")
-        return F.when(qualifies, F.struct(lag.alias("lag"), place, name, is_sync.alias("is_sync")))
+        is_sync = (member["role"] == "sync_standby").alias("is_sync")
+        return F.when(can_take_over(member, max_lag), F.struct(lag, place, name, is_sync))
 
-    configured = with_computed_once(polls, config=read_json("config_json", CONFIG_SCHEMA))
-    mode = typed("config.synchronous_mode", "boolean")
     members = read_json("cluster_json", CLUSTER_SCHEMA)["members"]
     ranked = F.sort_array(F.array_compact(F.transform(members, candidate)))
     return (
-        with_computed_once(configured, sync_only=mode.eqNullSafe(True))
+        with_computed_once(polls, sync_only=is_synchronous())
         .select(*SNAPSHOT, F.posexplode(ranked).alias("place", "member"))
         .select(
             *SNAPSHOT,
@@ -87,6 +96,40 @@ def find_drift(polls: DataFrame, bucket: int) -> DataFrame:
     )
 
 
+def find_exposures(polls: DataFrame) -> DataFrame:
+    """The runs of masters' polls that show synchronous mode but no running synchronous standby.
+
+    All polls of a run have the same next safe clock, which both ends and names the run.
+    """
+    parsed = with_computed_once(
+        polls.where(F.col("error").isNull()),
+        status=read_status(),
+        members=read_json("cluster_json", CLUSTER_SCHEMA)["members"],
+        config=read_json("config_json", CONFIG_SCHEMA),
+    )
+    state, role, scope = (
+        typed(f"status.{it}", "string") for it in ("state", "role", "patroni.scope")
+    )
+    standbys = F.filter(
+        "members", lambda it: (it["role"] == "sync_standby") & (it["state"] == "running")
+    )
+    is_exposed = typed("config.synchronous_mode", "boolean") & (F.size(standbys) == 0)
+    clocks = (
+        parsed.where((state == "running") & (role == "master") & (scope != ""))
+        .where(F.col("members").isNotNull() & F.col("config").isNotNull())
+        .groupBy(scope.alias("scope"), "clock")
+        .agg(F.count_distinct(F.when(is_exposed, F.col("host"))).alias("polls"))
+    )
+    safe_clock = F.when(F.col("polls") == 0, F.col("clock"))
+    return (
+        look_ahead(clocks, ["scope"], end_clock=nearest(safe_clock))
+        .where(F.col("polls") > 0)
+        .groupBy("scope", "end_clock")
+        .agg(F.min("clock").alias("start_clock"), F.sum("polls").alias("polls"))
+        .select("scope", "start_clock", "end_clock", "polls")
+    )
+
+
 def measure_availability(polls: DataFrame, as_of: int, trusted_for: int) -> DataFrame:
     """Seconds up, down and unknown per host. A good poll speaks for at most ``trusted_for``."""
     states = assess_polls(polls.where(F.col("clock") <= as_of)).select(*SNAPSHOT, "state")
@@ -111,12 +154,12 @@ def failover_candidates(
     spark: SparkSession, source: str, max_lag: int = MAX_LAG_BYTES
 ) -> DataFrame:
     """Rank the replicas that could be promoted, as each node saw its cluster at each poll."""
-    return rank_candidates(spread(read_table(spark, source, "node_polls")), max_lag)
+    return rank_candidates(read_table(spark, source, "node_polls"), max_lag)
 
 
 def config_drift(spark: SparkSession, source: str, bucket: int = 5 * MINUTE) -> DataFrame:
     """Find when the nodes of a cluster disagreed on configuration or agent version."""
-    return find_drift(spread(read_table(spark, source, "node_polls")), bucket)
+    return find_drift(read_table(spark, source, "node_polls"), bucket)
 
 
 def node_availability(
@@ -124,4 +167,9 @@ def node_availability(
 ) -> DataFrame:
     """Measure how long each node was up, down or not observed."""
     polls = read_table(spark, source, "node_polls")
-    return measure_availability(spread(polls), resolve_as_of(polls, as_of), trusted_for)
+    return measure_availability(polls, resolve_as_of(polls, as_of), trusted_for)
+
+
+def sync_standby_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Find when a synchronous cluster had no standby, so that a failover could lose commits."""
+    return find_exposures(read_table(spark, source, "node_polls"))

@@ -1,20 +1,22 @@
 """Panels that read the JSON dumps in the stored history."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clocks import MINUTE, age_seconds, day_of, parse_instant
+from fleetlens.functions.clocks import MINUTE, age_seconds, parse_instant
 from fleetlens.functions.documents import read_json, typed
 from fleetlens.functions.statements import is_panel_statement
 from fleetlens.operators.fences import with_computed_once
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.ranking import first_row, newest_row, number_rows, top_k
 from fleetlens.operators.timeframes import recent, resolve_as_of
 from fleetlens.plans.catalog.items import Catalog
 from fleetlens.session import cached, output_folder, run_together
 from fleetlens.sinks.appending import append_new
+from fleetlens.sinks.daily import DailyTable
 from fleetlens.sources.landed import read_table
 
 # The names of the items that hold dumps.
@@ -72,7 +74,11 @@ def newest_dumps(
     as_of = resolve_as_of(history, as_of)
     dumps = catalog.where(F.col("name") == item_name).describe(recent(history, as_of, look_back))
     newest = newest_row(dumps, ["host"])
-    return newest.select("host", "clock", F.lit(as_of).alias("as_of"), "value_text")
+    return newest.select("host", "clock", "seq", F.lit(as_of).alias("as_of"), "value_text")
+
+
+def _about(dumps: DataFrame) -> list[str]:
+    return dumps.drop("value_text").columns
 
 
 def _in_lower_case(dumps: DataFrame, layout: Layout) -> DataFrame:
@@ -87,7 +93,7 @@ def unpack_objects(dumps: DataFrame, layout: Layout) -> DataFrame:
     """One row per shown statement, with its ``place`` in the lower-cased dump and its fields."""
     fields = [typed(f"object.{field}", kind).alias(name) for name, (field, kind) in layout.items()]
     objects = _one_row_each(_in_lower_case(dumps, layout))
-    return objects.select("host", "clock", "as_of", "place", *fields).where(is_panel_statement())
+    return objects.select(*_about(dumps), "place", *fields).where(is_panel_statement())
 
 
 def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
@@ -105,11 +111,14 @@ def unpack_by_position(dumps: DataFrame, layout: Layout) -> DataFrame:
 
     lists = [values(name, *source).alias(name) for name, source in layout.items()]
     lined_up = _one_row_each(_in_lower_case(dumps, layout), F.arrays_zip(*lists))
-    return lined_up.select("host", "clock", "as_of", "place", "object.*").dropna(subset="query")
+    return lined_up.select(*_about(dumps), "place", "object.*").dropna(subset="query")
 
 
 def rank_activity(
-    dumps: DataFrame, database: str | None = None, literal: bool = False
+    dumps: DataFrame,
+    database: str | None = None,
+    literal: bool = False,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The statements of activity dumps with their age at ``as_of``: unknown first, then longest.
 
@@ -124,7 +133,7 @@ def rank_activity(
         duration = F.coalesce(duration, F.col("duration") + (F.col("as_of") - F.col("clock")))
     aged = statements.withColumn("duration", duration)
     ranked = number_rows(aged, ["host"], [F.desc_nulls_first("duration"), "place"])
-    return ranked.select("host", "pos", F.col("clock").alias("tm"), "query", "duration")
+    return ranked.select("host", "pos", F.col("clock").alias("tm"), "query", "duration", *extra)
 
 
 def rank_statements(
@@ -256,17 +265,19 @@ def unpack_statement_dumps(
 ) -> DataFrame:
     """Unpack every stored statement dump into the ``dumped_statements`` table for analysis.
 
-    Dumps that are not JSON arrays go to ``dump_quarantine``.
+    A dump that is stored again replaces all rows of the earlier one. Dumps that are not JSON arrays
+    go to ``dump_quarantine``.
     """
     output = output_folder(spark, output)
     history = read_table(spark, source, "item_history")
     with cached(parse_statement_dumps(history, Catalog.read(spark, source))) as dumps:
-        rows = statement_rows(dumps).withColumn("day", day_of())
+        rows, dump = statement_rows(dumps), ["itemid", "clock"]
+        table = DailyTable(spark, f"{output}/dumped_statements", rows.schema, [*dump, "pos"])
+        unpacked_before = lookup(table.on_days_of(dumps), dumps.select(*dump), dump, "left_semi")
         unreadable = dumps.where(F.col("objects").isNull()).drop("objects")
-        key = ["itemid", "clock", "pos"]
-        stored, _ = run_together(
+        run_together(
             spark,
-            partial(append_new, rows, f"{output}/dumped_statements", key, ["day"]),
+            partial(table.merge, rows, unpacked_before),
             partial(append_new, unreadable, f"{output}/dump_quarantine", ["seq", "itemid"]),
         )
-    return stored.drop("day")
+    return table.read()

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.keys import parameter_text
 from fleetlens.operators.ranking import newest_row, top_k
 from fleetlens.operators.timeframes import recent, resolve_as_of
-from fleetlens.plans.catalog.items import Catalog, has_tag, in_application
+from fleetlens.plans.catalog.items import APPLICATION_TAG, Catalog, has_tag, in_application
 from fleetlens.plans.panels.dumps import LOOK_BACK
 from fleetlens.sources.landed import read_table
 
 # The application, or the value of the "Application" tag, that marks per-statement items.
 APPLICATION = "Postgres Stat Activity"
-APPLICATION_TAG = "Application"
 
 PANEL_SIZE = 50
 

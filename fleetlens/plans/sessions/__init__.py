@@ -23,6 +23,7 @@ from fleetlens.plans.sessions.reports import (
     query_groups,
     wait_queries,
 )
+from fleetlens.plans.sessions.reviews import host_activity_report, longest_statements_now
 from fleetlens.plans.sessions.workloads import host_workload_clusters
 
 __all__ = [
@@ -37,9 +38,11 @@ __all__ = [
     "custom_metric",
     "distinct_statement_counts",
     "frequent_statements",
+    "host_activity_report",
     "host_workload_clusters",
     "load_snapshots",
     "long_transactions",
+    "longest_statements_now",
     "query_groups",
     "runtime_percentiles",
     "wait_event_profile",

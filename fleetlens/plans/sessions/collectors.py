@@ -9,10 +9,14 @@ from pyspark.sql.types import StructType
 from fleetlens.functions.statements import is_work_statement
 from fleetlens.operators.fences import fence
 from fleetlens.operators.packing import json_array, pack_json, unpack_json
-from fleetlens.operators.partitioning import spread
 from fleetlens.operators.ranking import first_row
+from fleetlens.operators.timeframes import bounds, time_range
+from fleetlens.plans.catalog.filing import add_missing_items, file_by_item
+from fleetlens.plans.catalog.items import Catalog
 from fleetlens.plans.locks.conflicts import blocking_pairs
+from fleetlens.plans.panels.pairing import APPLICATION
 from fleetlens.plans.sessions import reports
+from fleetlens.session import output_folder
 from fleetlens.sinks.history import (
     as_samples,
     merge_metrics,
@@ -66,7 +70,7 @@ def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> DataFrame:
 def pack_activity_dump(sessions: DataFrame) -> DataFrame:
     """Per snapshot, a JSON array of the sessions whose current or last statement is work."""
     fields = ["datname", reports.runtime().alias("duration"), "query"]
-    dump = json_array(fields, ["pid"], is_work_statement())
+    dump = json_array(fields, ["pid"], is_work_statement(), ascii_only=True)
     return sessions.groupBy(*SNAPSHOT).agg(dump.alias("value_text"))
 
 
@@ -131,28 +135,45 @@ DEFAULT_METRICS = {
 
 
 def collect_session_reports(
-    spark: SparkSession, source: str, output: str | None = None, log: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    log: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Store four JSON reports per snapshot: waits, active sessions, connections and locks.
 
     With ``log``, the samples are also recorded in that folder as JSON lines.
     """
-    packed = pack_session_reports(
-        read_table(spark, source, "session_snapshots"), read_table(spark, source, "lock_snapshots")
-    )
-    history = write_samples(packed, output, log)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    history = write_samples(pack_session_reports(sessions, locks), output, log)
     return describe_payloads(history.where(F.col("item_key").isin(*REPORT_KEYS)))
 
 
-def collect_activity_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_activity_dump(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    by_item: bool = False,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Store each snapshot's work statements as the JSON sample that the activity panels read.
 
+    With ``by_item`` the dumps are also filed under their catalog items, where the panels look.
     Returns the stored objects; an empty array gives one row with ``entries`` 0.
     """
-    sessions = read_table(spark, source, "session_snapshots")
+    output = output_folder(spark, output)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
     stored = store_metric(pack_activity_dump(sessions), DUMP_KEY, output)
-    schema = StructType.fromDDL(DUMP_SCHEMA)
-    return unpack_json(spread(stored), schema, keep_empty=True).drop("pos")
+    if by_item:
+        dumps = as_samples(time_range(stored, *bounds(sessions)), DUMP_KEY)
+        file_by_item(dumps, Catalog.read(spark, source), output)
+    return unpack_json(stored, StructType.fromDDL(DUMP_SCHEMA), keep_empty=True).drop("pos")
 
 
 def activity_full_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -170,12 +191,27 @@ def collect_session_count(spark: SparkSession, source: str, output: str | None =
 
 
 def collect_statement_series(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
-    """Store a text and a duration series per statement, the form that the tag panels read."""
-    samples = statement_series(read_table(spark, source, "session_snapshots"))
-    is_own = F.col("item_key").startswith(STATEMENT_SERIES_PREFIX)
-    return write_samples(samples, output).where(is_own).select(*samples.columns)
+    """Store a text and a duration series per statement, and file them for the tag panels.
+
+    Series that the catalog lacks get items, which both the tag and the application panel find.
+    """
+    output = output_folder(spark, output)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    samples = statement_series(sessions)
+    stored = write_samples(samples, output).where(
+        F.col("item_key").startswith(STATEMENT_SERIES_PREFIX)
+    )
+    collected = time_range(stored, *bounds(sessions)).select(*samples.columns)
+    catalog = add_missing_items(collected, Catalog.read(spark, source), APPLICATION, output)
+    file_by_item(collected, catalog, output)
+    return stored.select(*samples.columns)
 
 
 def custom_metric(

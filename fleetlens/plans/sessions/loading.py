@@ -36,6 +36,16 @@ def _quarantine(landed: dict[str, DataFrame], registered: DataFrame, path: str)
     return append_new(records.hint("rebalance"), path, records.columns)
 
 
+def load_tables(landed: dict[str, DataFrame], hosts: DataFrame, output: str) -> list[DataFrame]:
+    """Append the new rows of some snapshot tables; returns the quarantine and then each table."""
+    registered = host_names(hosts)
+    return run_together(
+        hosts.sparkSession,
+        partial(_quarantine, landed, registered, f"{output}/snapshot_quarantine"),
+        *[partial(_store, rows, registered, f"{output}/{table}") for table, rows in landed.items()],
+    )
+
+
 def _tally(rows: DataFrame, counter: str) -> DataFrame:
     return rows.select("source", day_of().alias("day"), F.lit(counter).alias("counter"))
 
@@ -47,13 +57,8 @@ def load_snapshots(spark: SparkSession, source: str, output: str | None = None)
     reconciliation per table and landed day: rows read, surplus copies, and what the tables hold.
     """
     output = output_folder(spark, output)
-    registered = host_names(read_table(spark, source, "monitored_hosts"))
     landed = {table: read_table(spark, source, table) for table in SNAPSHOT_TABLES}
-    quarantined, *stored = run_together(
-        spark,
-        partial(_quarantine, landed, registered, f"{output}/snapshot_quarantine"),
-        *[partial(_store, rows, registered, f"{output}/{table}") for table, rows in landed.items()],
-    )
+    quarantined, *stored = load_tables(landed, read_table(spark, source, "monitored_hosts"), output)
     tallies = [_tally(quarantined, "quarantined")]
     for (table, rows), written in zip(landed.items(), stored):
         tallies.append(_tally(rows.withColumn("source", F.lit(table)), "read"))

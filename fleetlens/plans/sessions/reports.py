@@ -86,21 +86,45 @@ def plain_records(sessions: DataFrame) -> DataFrame:
     return numbered.withColumns(as_text).select(*SNAPSHOT, "id", *details)
 
 
-def wait_queries(spark: SparkSession, source: str) -> DataFrame:
+def wait_queries(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """List each snapshot's non-idle statements with running time and wait event, longest first."""
-    return running_statements(read_table(spark, source, "session_snapshots"))
+    return running_statements(read_table(spark, source, "session_snapshots", host, start, end))
 
 
-def active_sessions(spark: SparkSession, source: str) -> DataFrame:
+def active_sessions(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """List everything known about each snapshot's non-idle sessions."""
-    return non_idle(read_table(spark, source, "session_snapshots"))
+    return non_idle(read_table(spark, source, "session_snapshots", host, start, end))
 
 
-def connection_counts(spark: SparkSession, source: str) -> DataFrame:
+def connection_counts(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Count each snapshot's connections by database, user and state, to see who fills the pool."""
-    return count_connections(read_table(spark, source, "session_snapshots"))
+    return count_connections(read_table(spark, source, "session_snapshots", host, start, end))
 
 
-def query_groups(spark: SparkSession, source: str) -> DataFrame:
+def query_groups(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Group each snapshot's sessions by statement, to see which statements pile up."""
-    return group_by_statement(read_table(spark, source, "session_snapshots"))
+    return group_by_statement(read_table(spark, source, "session_snapshots", host, start, end))

@@ -56,6 +56,8 @@ def fit_centres(shares: DataFrame, clusters: int) -> DataFrame:
             # An unlucky start leaves a cluster empty; the next seed is tried then.
             if all(model.summary.clusterSizes):
                 break
+        else:
+            raise ValueError(f"No start of k-means fills all {clusters} clusters; ask for fewer")
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return shares.sparkSession.range(1).select(
         F.posexplode(F.lit(centres)).alias("cluster_id", "centre")

@@ -5,7 +5,8 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -23,13 +24,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = threading.Lock()
 _SETTING_HOLDERS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(
@@ -39,7 +40,17 @@ def build_session(
     builder = SparkSession.builder.appName("fleetlens").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark):
+        # A stream's state partitions are never merged, and one machine can use only its cores.
+        set_default(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def set_default(spark: SparkSession, name: str, value: object) -> None:
+    """Give a setting a value for the rest of the session, unless the user has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 @contextmanager
@@ -86,10 +97,21 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     if output:
         return output
     folder = OwnFolder(spark, f"{shared_folder(spark)}/fleetlens")
-    folder.remove_at_exit()
+    if (scope := _SCRATCH_SCOPE.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -42,7 +42,7 @@ def append_new(
 
     def write(new_rows: DataFrame) -> None:
         if partition_by:
-            new_rows = _grouped_into_files(new_rows, partition_by)
+            new_rows = grouped_into_files(new_rows, partition_by)
         # Spark commits all task output it finds under its attempt number, which is always 0 by
         # default. A number of its own keeps a write from adopting the leftovers of a killed one.
         attempt = 1 + secrets.randbelow(2**30)
@@ -53,13 +53,16 @@ def append_new(
         with cached(rows):
             stored = read_appended(spark, path, rows.schema, file_format)
             nearby = _in_range_of(stored, rows, [*partition_by, *key[:_RANGED_KEYS]]).select(*key)
-            write(rows if nearby.isEmpty() else lookup(rows, nearby, key, "left_anti"))
+            missing = rows if nearby.isEmpty() else lookup(rows, nearby, key, "left_anti")
+            # Without partitions, Spark would write a file even for no rows.
+            if partition_by or not missing.isEmpty():
+                write(missing)
     else:
         write(rows)
     return read_appended(spark, path, rows.schema, file_format)
 
 
-def _grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def grouped_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring together the rows of a partition that are close in time.
 
     A partition gets few files, and readers can skip files by clock. Adaptive execution merges small

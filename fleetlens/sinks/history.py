@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import day_of
 from fleetlens.operators.joins import union_all
 from fleetlens.operators.packing import entry_schema, pack_json, unpack_json
-from fleetlens.operators.partitioning import spread
 from fleetlens.session import cached, output_folder
 from fleetlens.sinks.appending import append_new, read_appended
+from fleetlens.sinks.daily import DailyTable
 
 SAMPLE_KEY = ("host", "item_key", "clock")
 HISTORY_SCHEMA = """
@@ -23,6 +23,21 @@ HISTORY_SCHEMA = """
 """
 
 
+def _kind() -> Column:
+    return F.when(F.col("value_num").isNotNull(), "numeric").otherwise("text")
+
+
+def derived_history(spark: SparkSession, path: str, **series: str) -> DailyTable:
+    """Numeric and text histories of values that depend on their neighbours, such as rates.
+
+    A late sample changes those, so they cannot be merely appended. ``series`` gives the columns
+    that name a series, with their types.
+    """
+    names = ", ".join(f"{name} {data_type}" for name, data_type in series.items())
+    schema = f"{names}, clock bigint, value_num double, value_text string"
+    return DailyTable(spark, path, schema, [*series, "clock"], subfolders={"kind": _kind()})
+
+
 def append_by_kind(
     samples: DataFrame, path: str, key: Sequence[str], kind: Column | None = None
 ) -> DataFrame:
@@ -30,9 +45,7 @@ def append_by_kind(
 
     By default a sample is ``numeric`` if it has a number and ``text`` otherwise.
     """
-    if kind is None:
-        kind = F.when(F.col("value_num").isNotNull(), "numeric").otherwise("text")
-    filed = samples.withColumns({"kind": kind, "day": day_of()})
+    filed = samples.withColumns({"kind": _kind() if kind is None else kind, "day": day_of()})
     return append_new(filed, path, key, ["kind", "day"])
 
 
@@ -88,4 +101,4 @@ def store_report(
 ) -> DataFrame:
     """Store a report as one JSON array per snapshot, and return its rows as they are stored."""
     stored = store_metric(pack_json(report, order, snapshots), item_key, output)
-    return unpack_json(spread(stored), entry_schema(report)).drop("entries")
+    return unpack_json(stored, entry_schema(report)).drop("entries")

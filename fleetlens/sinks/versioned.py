@@ -5,12 +5,12 @@ every write goes to a new numbered folder, which counts once Spark has put its `
 there. A folder holds either the ``full`` table or ``changes`` to it, so an upsert costs as much as
 its changes and not as much as the table. A table takes one writer at a time.
 
-With a table format that has ``MERGE``, this is the one module to replace.
+With a table format that has ``MERGE``, this module and ``daily`` are the ones to replace.
 """
 
 import re
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,23 @@ class Version(NamedTuple):
     path: str
 
 
+def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
+    """The completely written folders of a table, newest first."""
+    for name in reversed(storage.child_names(spark, path)):
+        match = _FOLDER.fullmatch(name)
+        if match and storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+            yield Version(int(match[1]), match[2] == "full", f"{path}/{name}")
+
+
+def apply_changes(full: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a full folder after the ``changes`` that were read from later ones."""
+    # Folder names sort by number, so the greatest path is the newest change.
+    changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+    newest = first_row(changes, key, [F.desc("_file")])
+    untouched = lookup(full, changes.select(*key), key, "left_anti")
+    return untouched.unionByName(newest.where(~F.col("_deleted")).select(*full.columns))
+
+
 class VersionedTable:
     """A table at ``path`` that can be replaced and, if it has a ``key``, upserted into."""
 
@@ -48,13 +65,10 @@ class VersionedTable:
         Older folders are never read again, and storage housekeeping may remove them.
         """
         needed = []
-        for name in reversed(storage.child_names(self.spark, self.path)):
-            match = _FOLDER.fullmatch(name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                needed.insert(0, Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
-                if needed[0].is_full:
+        for version in complete_versions(self.spark, self.path):
+            if before is None or version.number < before:
+                needed.insert(0, version)
+                if version.is_full:
                     break
         return needed
 
@@ -66,12 +80,8 @@ class VersionedTable:
         full = self.spark.read.parquet(versions[0].path)
         if len(versions) == 1:
             return full
-        # Folder names sort by number, so the greatest path is the newest change.
         changes = self.spark.read.parquet(*[version.path for version in versions[1:]])
-        changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-        newest = first_row(changes, self.key, [F.desc("_file")])
-        untouched = lookup(full, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.where(~F.col("_deleted")).select(*full.columns))
+        return apply_changes(full, changes, self.key)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows; none, with the given schema, if nothing is written."""

@@ -1,38 +1,68 @@
 """Reading the landing folder.
 
 Table ``NAME`` lies at ``SOURCE/NAME.parquet``, ``SOURCE/NAME.orc`` or ``SOURCE/NAME.json`` (JSON
-lines), as a single file or a folder of files.
+lines), as a single file or a folder of files, or it is the Parquet folder ``SOURCE/NAME`` that a
+job has written. A source may name several folders, separated by commas, whose tables are read as
+one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens import storage
+from fleetlens.operators.joins import union_all
+from fleetlens.operators.timeframes import time_range
 from fleetlens.sources.schemas import TABLES
 
-FORMATS = ("parquet", "orc", "json")
+FORMATS = {".parquet": "parquet", ".orc": "orc", ".json": "json", "": "parquet"}
 
 
-def _locate(spark: SparkSession, source: str, table: str) -> tuple[str, str]:
-    for file_format in FORMATS:
-        path = f"{source}/{table}.{file_format}"
-        if storage.exists(spark, path):
-            return path, file_format
-    raise FileNotFoundError(f"{source} has no table {table} in any of the formats {FORMATS}")
+def _locate(spark: SparkSession, source: str, table: str) -> list[tuple[str, str]]:
+    found = []
+    for folder in source.split(","):
+        for suffix, file_format in FORMATS.items():
+            if storage.exists(spark, path := f"{folder}/{table}{suffix}"):
+                found.append((path, file_format))
+                break
+    if not found:
+        raise FileNotFoundError(f"{source} has no table {table} as Parquet, ORC or JSON")
+    return found
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A landed table as it is, repeated rows included."""
-    path, file_format = _locate(spark, source, table)
-    return spark.read.load(path, format=file_format, schema=TABLES[table])
+def read_table(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
+    """The declared columns of a table, repeated rows included.
+
+    A ``host`` and the clocks from ``start`` to ``end`` are picked in the scan, which opens only
+    their days of a table by day.
+    """
+    schema = StructType.fromDDL(TABLES[table])
+    rows = union_all(
+        time_range(spark.read.load(path, file_format, schema), start, end).select(*schema.names)
+        for path, file_format in _locate(spark, source, table)
+    )
+    return rows if host is None else rows.where(F.col("host") == host)
 
 
 def stream_table(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of its files, oldest first."""
-    path, file_format = _locate(spark, source, table)
-    if storage.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{source}/{{{table}}}.{file_format}"
+    schema = StructType.fromDDL(TABLES[table])
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, format=file_format, schema=TABLES[table], **options)
+
+    def files(path: str, file_format: str) -> DataFrame:
+        if storage.is_file(spark, path):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        return spark.readStream.load(path, file_format, schema, **options).select(*schema.names)
+
+    return union_all(files(*place) for place in _locate(spark, source, table))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import HOUR
 from fleetlens.operators.joins import union_all
 
-_NANOS = 1_000_000_000
+_MILLISECOND_BITS = 42
 
 
 def clock_predicates(start: int, end: int, seconds: int) -> list[str]:
@@ -39,16 +39,21 @@ def read_server_history(
     return spark.read.jdbc(url, table, predicates=slices, properties=options).coalesce(connections)
 
 
-def as_item_history(numeric: Sequence[DataFrame], text: Sequence[DataFrame]) -> DataFrame:
+def as_item_history(
+    numeric: Sequence[DataFrame], text: Sequence[DataFrame], extract: int
+) -> DataFrame:
     """Tables of ``itemid``, ``clock``, ``ns`` and ``value`` as one ``item_history``.
 
-    ``seq`` is the time of the sample in nanoseconds, which orders the samples of an item.
+    The server does not record when a row arrived, so each reading of it is numbered by a growing
+    ``extract``. ``seq`` orders by that and then by the sample's time in milliseconds. A late row
+    thus lies above every bookmark that earlier extracts have left.
     """
     clock, value, nothing = F.col("clock").cast("long"), F.col("value"), F.lit(None)
+    millisecond = clock * 1000 + F.floor(F.col("ns") / 1_000_000)
 
     def shaped(rows: DataFrame, number: Column, words: Column) -> DataFrame:
         return rows.select(
-            (clock * _NANOS + F.col("ns")).alias("seq"),
+            (millisecond + (extract << _MILLISECOND_BITS)).alias("seq"),
             "itemid",
             clock.alias("clock"),
             number.cast("double").alias("value_num"),

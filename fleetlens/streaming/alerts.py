@@ -1,65 +1,36 @@
 """The alert rules evaluated live."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.clocks import MINUTE, day_of
-from fleetlens.operators.intervals import open_end
-from fleetlens.operators.joins import lookup, union_all
-from fleetlens.operators.partitioning import spread
-from fleetlens.operators.ranking import newest_row
-from fleetlens.operators.timeframes import bounds
+from fleetlens.operators.joins import lookup
 from fleetlens.plans.alerts import evaluation
-from fleetlens.plans.alerts.evaluation import PROBLEM_KEY, PollRule
-from fleetlens.plans.alerts.problems import problem_table
-from fleetlens.plans.alerts.rules import CLUSTER_RULES, PING_KEY, SilenceRule, SustainedRule
+from fleetlens.plans.alerts.ledger import ProblemLedger, as_signals, worth_carrying
+from fleetlens.plans.alerts.rules import CLUSTER_RULES, SustainedRule
 from fleetlens.session import run_together
 from fleetlens.sinks.appending import append_new, read_appended
-from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
+from fleetlens.sources.schemas import SNAPSHOT
 from fleetlens.streaming.carry import Carry
+from fleetlens.streaming.ordering import in_order_per_host
 from fleetlens.streaming.runner import Pacing, StreamJob
 
 SUSTAINED_RULES = [rule for rule in CLUSTER_RULES if isinstance(rule, SustainedRule)]
-SILENCE_RULES = [rule for rule in CLUSTER_RULES if isinstance(rule, SilenceRule)]
-POLL_RULES = [rule for rule in CLUSTER_RULES if rule not in SILENCE_RULES]
 
 _EVENT_KEY = ("host", "rule", "clock")
 _EVENT_SCHEMA = "host string, rule string, clock bigint, event string, day date"
-_PROBLEM_SCHEMA = """
-    host string, rule string, start_clock bigint, end_clock bigint, severity string, team string
-"""
-
-
-def _observations(job: StreamJob, rules: Sequence[PollRule]) -> DataFrame:
-    landed = read_table(job.spark, job.source, "node_polls")
-    return evaluation.observe(spread(job.read("node_polls"), sized_like=landed), rules)
-
-
-def _worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: Column) -> DataFrame:
-    """The few observations of each host that the next batch needs.
-
-    They are the last that each rule evaluated, the last it found healthy, and the last for which
-    each of ``more`` holds.
-    """
-    conditions = [F.col(rule.name).isNotNull() for rule in rules]
-    conditions += [F.col(rule.name) for rule in rules if isinstance(rule, SustainedRule)]
-    roles = [F.when(holds, role) for role, holds in enumerate([*conditions, *more])]
-    in_roles = observations.withColumn("role", F.explode(F.array_compact(F.array(*roles))))
-    return newest_row(in_roles, ["host", "role"]).drop("role").distinct()
 
 
 def _new_events(observations: DataFrame) -> DataFrame:
     """The starts and ends of problems that fall among the new observations."""
     problems = evaluation.problems_from(evaluation.evaluate(observations, SUSTAINED_RULES))
-    first_new = bounds(observations.where("is_new"))[0]
     events = problems.toDF("host", "rule", "open", "close").unpivot(
         ["host", "rule"], ["open", "close"], "event", "clock"
     )
-    return events.where(F.col("clock") >= first_new).withColumn("day", day_of())
+    new = observations.where("is_new").select(*SNAPSHOT)
+    return lookup(events, new, SNAPSHOT, "left_semi").withColumn("day", day_of())
 
 
 def stream_alerts(
@@ -72,113 +43,40 @@ def stream_alerts(
 ) -> DataFrame:
     """Append to ``alert_events`` whenever a five- or sixteen-minute rule opens or closes.
 
-    Polls may land up to ``disorder`` seconds out of order.
+    Each host's polls may land up to ``disorder`` seconds out of order, and hosts may lie any time
+    apart. What the rules saw of a later poll goes to ``late_polls``.
     """
     job = StreamJob(spark, source, output, progress, pacing)
     path = f"{job.output}/alert_events"
     carry = Carry(spark, f"{job.progress}/observations")
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        observations = carry.prepend_to(batch, batch_id)
+    def advance(due: DataFrame, batch_id: int) -> None:
+        observations = carry.prepend_to(due, batch_id)
         run_together(
             spark,
             partial(append_new, _new_events(observations), path, _EVENT_KEY, ["day"]),
-            partial(carry.save, _worth_carrying(observations, SUSTAINED_RULES), batch_id),
+            partial(carry.save, worth_carrying(observations, SUSTAINED_RULES), batch_id),
         )
 
-    job.for_each_batch(job.in_clock_order(disorder, _observations(job, SUSTAINED_RULES)), advance)
+    observed = job.with_end_mark(evaluation.observe(job.read("node_polls"), SUSTAINED_RULES))
+    job.for_each_batch(observed, in_order_per_host(job, disorder, "late_polls", advance))
     return read_appended(spark, path, _EVENT_SCHEMA).drop("day")
 
 
-class _ProblemKeeper:
-    """Brings the problem table up to date with each batch of polls and pings.
-
-    Suppressed problems are kept too, in ``raised_problems``. The problem of a host that was never
-    heard from is withdrawn when it first reports, and what it had explained must then come back.
-    """
-
-    def __init__(self, job: StreamJob) -> None:
-        self.spark = job.spark
-        self.hosts = read_table(job.spark, job.source, "monitored_hosts")
-        self.signals = Carry(job.spark, f"{job.progress}/signals")
-        self.last_problems = Carry(job.spark, f"{job.progress}/last_problems")
-        self.raised = VersionedTable(job.spark, f"{job.output}/raised_problems", PROBLEM_KEY)
-        self.shown = problem_table(job.spark, job.output)
-
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        signals = self.signals.prepend_to(batch, batch_id)
-        were_open = self.last_problems.before(batch_id)
-        if were_open is not None:
-            were_open = were_open.where(F.col("end_clock").isNull())
-        problems, _ = run_together(
-            self.spark,
-            lambda: self.last_problems.save(self._problems(signals, were_open), batch_id),
-            lambda: self.signals.save(self._next_signals(signals), batch_id),
-        )
-        self._publish(problems, were_open)
-        self.raised.remove_superseded()
-        self.shown.remove_superseded()
-
-    def _problems(self, signals: DataFrame, were_open: DataFrame | None) -> DataFrame:
-        """The problems that were open before this batch or start in it, as they stand after it."""
-        first_new = bounds(signals.where("is_new"))[0]
-        polls = signals.where(F.col("signal") == "poll").drop("signal", "is_new")
-        evaluations = evaluation.evaluate(polls, POLL_RULES).where(F.col("clock") >= first_new)
-        if were_open is not None:
-            ongoing = were_open.where(F.col("rule").isin([rule.name for rule in POLL_RULES]))
-            started = F.col("start_clock").alias("clock")
-            openings = ongoing.select("host", started, "rule", F.lit(True).alias("firing"))
-            evaluations = evaluations.unionByName(openings)
-        found = [evaluation.problems_from(evaluations)]
-        ranges = signals.groupBy("signal").agg(F.min("clock"), F.max("clock")).collect()
-        spans = {signal: (since, as_of) for signal, since, as_of in ranges}
-        for rule in SILENCE_RULES:
-            if observed := spans.get(rule.signal):
-                heard = signals.where(F.col("signal") == rule.signal).dropna(subset="host")
-                found.append(evaluation.silence_problems(heard, self.hosts, rule, observed))
-        # Carried rows are only a few of a host's past ones, so gaps between them mean nothing.
-        return union_all(found).where(open_end() >= first_new)
-
-    def _next_signals(self, signals: DataFrame) -> DataFrame:
-        """What the rules need of the past, and rows without a host for when each feed ran."""
-        last_heard = [F.col("signal") == rule.signal for rule in SILENCE_RULES]
-        span = F.explode(F.array(F.min("clock"), F.max("clock"))).alias("clock")
-        needed = _worth_carrying(signals.dropna(subset="host"), POLL_RULES, *last_heard)
-        return needed.unionByName(signals.groupBy("signal").agg(span), allowMissingColumns=True)
-
-    def _publish(self, problems: DataFrame, were_open: DataFrame | None) -> None:
-        """Record what changed, and decide again what is suppressed on the hosts concerned."""
-        were_open = problems.limit(0) if were_open is None else were_open
-        changed = lookup(problems, were_open, problems.columns, "left_anti")
-        withdrawn = lookup(were_open, problems, PROBLEM_KEY, "left_anti")
-        self.raised.upsert(changed, withdrawn)
-        concerned = changed.select("host").union(withdrawn.select("host")).distinct()
-        on_those_hosts = partial(lookup, other=concerned, on=["host"], how="left_semi")
-        shown = evaluation.suppress_dependents(on_those_hosts(self.raised.read()), CLUSTER_RULES)
-        self.shown.merge(evaluation.with_routing(shown, CLUSTER_RULES), replacing=on_those_hosts)
-
-
 def stream_cluster_alerts(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     progress: str | None = None,
     pacing: Pacing = Pacing(),
-    disorder: int = 10 * MINUTE,
 ) -> DataFrame:
     """Keep the ``problems`` table of all seven rules, with dependencies, as polls and pings land.
 
-    Each of the two feeds may land up to ``disorder`` seconds out of clock order. A silent host's
-    problem opens as soon as other hosts' rows show that its time has run out.
+    After every batch the table is what ``cluster_alerts`` gives for all rows so far. They may land
+    in any order and none is held back: a late one withdraws the problems that it disproves.
     """
     job = StreamJob(spark, source, output, progress, pacing)
-    polls = _observations(job, POLL_RULES).withColumn("signal", F.lit("poll"))
-    # Samples other than pings only tell how far the feed has come, so they need no host.
-    pings = job.read("agent_samples").select(
-        F.when(F.col("item_key") == PING_KEY, F.col("host")).alias("host"),
-        "clock",
-        F.lit("ping").alias("signal"),
-    )
-    keeper = _ProblemKeeper(job)
-    job.for_each_batch(job.in_clock_order(disorder, polls, pings), keeper.advance)
-    return keeper.shown.read_or_empty(_PROBLEM_SCHEMA)
+    ledger = ProblemLedger(read_table(spark, source, "monitored_hosts"), job.output)
+    signals = as_signals(job.read("node_polls"), job.read("agent_samples"))
+    job.for_each_batch(signals, lambda batch, _: ledger.update(batch))
+    return ledger.problems()

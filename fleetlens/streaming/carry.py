@@ -1,6 +1,6 @@
 """Rows that one micro-batch hands to the next.
 
-The streams hold rows back in Spark's state store until the watermark passes them, so every batch
+The streams hold rows back until no earlier one of their series can still come, so every batch
 continues each series exactly where the batch before left off. With the last few rows of each series
 put in front of it, a batch can be given to the same ordered operators that the batch jobs use. That
 keeps one definition of every rule, runs no Python per series and never gives a task a whole key.

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clocks import MINUTE
 from fleetlens.operators.ranking import newest_row
-from fleetlens.operators.timeframes import bounds
 from fleetlens.plans.disks import performance
 from fleetlens.session import run_together
-from fleetlens.sinks.history import read_samples, write_samples
 from fleetlens.streaming.carry import Carry
+from fleetlens.streaming.ordering import in_order_per_host
 from fleetlens.streaming.runner import Pacing, StreamJob
 
 
@@ -23,22 +22,34 @@ def stream_disk_performance(
     pacing: Pacing = Pacing(),
     disorder: int = 10 * MINUTE,
 ) -> DataFrame:
-    """Append the eleven series of each disk to the history as its counter lines land.
+    """Add the eleven series of each disk to ``disk_history`` as its counter lines land.
 
-    Lines may land up to ``disorder`` seconds out of order. Unreadable ones are skipped.
+    Each host's lines may land up to ``disorder`` seconds out of order, and hosts may lie any time
+    apart. Later ones go to ``late_disk_counters``, and unreadable ones to ``disk_line_quarantine``.
+    A run of ``disk_performance`` into the same output works the late ones in.
     """
     job = StreamJob(spark, source, output, progress, pacing)
     carry = Carry(spark, f"{job.progress}/last_counters")
+    history = performance.disk_history(spark, job.output)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        counters = carry.prepend_to(batch, batch_id)
-        samples = performance.disk_samples(counters).where(F.col("clock") >= bounds(batch)[0])
+    def advance(due: DataFrame, batch_id: int) -> None:
+        counters = carry.prepend_to(due, batch_id)
+        history.remove_superseded()
         run_together(
             spark,
-            partial(write_samples, samples, job.output),
+            partial(history.merge, performance.disk_samples(counters, F.col("is_new"))),
             partial(carry.save, newest_row(counters, performance.DEVICE), batch_id),
         )
 
-    readings = performance.valid_counters(job.read("disk_lines"))
-    job.for_each_batch(job.in_clock_order(disorder, readings), advance)
-    return performance.stored_disk_series(read_samples(spark, job.output))
+    in_order = in_order_per_host(job, disorder, "late_disk_counters", advance)
+
+    def sort_out(lines: DataFrame, batch_id: int) -> None:
+        readable = lines.where(F.col("valid") | F.col("is_end"))
+        run_together(
+            spark,
+            partial(performance.quarantine_invalid, lines, job.output),
+            partial(in_order, readable.select(*performance.counter_columns(), "is_end"), batch_id),
+        )
+
+    job.for_each_batch(job.with_end_mark(performance.parse_lines(job.read("disk_lines"))), sort_out)
+    return performance.stored_disk_series(history)

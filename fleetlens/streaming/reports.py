@@ -5,25 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clocks import day_of
 from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.packing import pack_json
+from fleetlens.operators.timeframes import bounds, time_range
 from fleetlens.plans.locks.conflicts import contended_locks
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.plans.sessions.reports import plain_records
 from fleetlens.plans.statements import reports as statements
 from fleetlens.session import run_together
+from fleetlens.sinks.appending import append_new, read_appended
 from fleetlens.sinks.history import merge_metrics, read_samples, write_samples
 from fleetlens.sources.schemas import SNAPSHOT
-from fleetlens.streaming.carry import Carry
 from fleetlens.streaming.runner import Pacing, StreamJob
 
 REPORT_KEYS = (*collectors.REPORT_KEYS, collectors.DUMP_KEY, statements.DUMP_KEY)
 EXTENDED_KEYS = (collectors.FULL_DUMP_KEY, statements.WHOLE_NUMBER_DUMP_KEY, statements.SLOWEST_KEY)
 
-# For how many batches contended locks are kept while the sessions of their snapshot are missing.
-LOCK_PATIENCE = 100_000
-
 
 def pack_all_reports(
     sessions: DataFrame, locks: DataFrame, stats: DataFrame, extended: bool = False
@@ -52,29 +51,30 @@ def stream_reports(
 ) -> DataFrame:
     """Pack the reports of each snapshot as it lands and append them to the history.
 
-    A snapshot must land in one file per table, its locks no later than its sessions. Snapshots may
-    land in any order, and one that lands again adds nothing. ``extended`` also stores the full
-    session dump and the whole-number and slowest-statement rankings.
+    A snapshot must land in one file per table, its locks no later than its sessions. Early locks
+    wait in a table by day for however long it takes. Snapshots may land in any order, and one that
+    lands again adds nothing. ``extended`` also stores the full session dump and the whole-number
+    and slowest-statement rankings.
     """
     job = StreamJob(spark, source, output, progress, pacing)
     # Locks are never held back, so they cannot fall behind the sessions they landed with.
     streams = {table: job.read(table, paced=table != "lock_snapshots") for table in SNAPSHOT_TABLES}
-    early_locks = Carry(spark, f"{job.progress}/early_locks")
+    early_locks = f"{job.progress}/early_locks"
 
-    def collect(batch: DataFrame, batch_id: int) -> None:
+    def collect(batch: DataFrame, _: int) -> None:
         sessions, locks, stats = [
             batch.where(F.col("table") == table).select(stream.columns)
             for table, stream in streams.items()
         ]
         locks = contended_locks(locks).select("*", "target.*").drop("target")
-        locks = locks.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if (carried := early_locks.before(batch_id)) is not None:
-            locks = locks.unionByName(carried.where(F.col("batch_id") >= batch_id - LOCK_PATIENCE))
+        locks = locks.withColumn("day", day_of())
         unmatched = lookup(locks, sessions.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+        waited = time_range(read_appended(spark, early_locks, locks.schema), *bounds(sessions))
+        locks = locks.unionByName(waited)
         run_together(
             spark,
             partial(write_samples, pack_all_reports(sessions, locks, stats, extended), job.output),
-            partial(early_locks.save, unmatched, batch_id),
+            partial(append_new, unmatched.distinct(), early_locks, unmatched.columns, ["day"]),
         )
 
     tagged = [stream.withColumn("table", F.lit(table)) for table, stream in streams.items()]

@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens import storage
+from fleetlens.functions.clocks import END_OF_TIME
 from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import union_all
-from fleetlens.session import is_local, output_folder, shared_folder, unless_chosen
+from fleetlens.session import output_folder, scratch_scope, unless_chosen
 from fleetlens.sources.landed import stream_table
 
 logger = logging.getLogger(__name__)
 
 Until = Literal["stopped", "caught_up", "end"]
 
-# The event time that the end of the input announces: the first second of the year 9000.
-END_OF_TIME = 221_845_392_000
-
 # A backlog passes through the state store in one piece, so state is kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -98,11 +96,10 @@ class StreamJob:
         )
         return fence(timed, but=["event_time"]).where(F.col("event_time") < end_of_time)
 
-    def in_clock_order(self, disorder: int, *streams: DataFrame) -> DataFrame:
-        """The distinct rows of the streams, each held back until no earlier one can still come."""
-        deadline = F.col("clock") + disorder
-        rows = union_all(self.watermarked(stream, deadline, disorder) for stream in streams)
-        return rows.groupBy(*rows.columns).count().drop("event_time", "count")
+    def with_end_mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_end``, which is true in one otherwise null row when the input is complete."""
+        end = self.spark.readStream.text(self._end_folder).select(F.lit(True).alias("is_end"))
+        return union_all([rows.withColumn("is_end", F.lit(False)), end])
 
     def append_to(self, rows: DataFrame, table: str) -> DataFrame:
         """Run the stream into a table by ``day``, each row exactly once, and return that table."""
@@ -121,14 +118,12 @@ class StreamJob:
         """
 
         def stage_and_handle(batch: DataFrame, batch_id: int) -> None:
-            folder = storage.OwnFolder(self.spark, f"{shared_folder(self.spark)}/fleetlens-batch")
-            try:
-                batch.write.parquet(folder.path)
-                staged = self.spark.read.schema(batch.schema).parquet(folder.path)
+            with scratch_scope():
+                path = output_folder(self.spark, None)
+                batch.write.parquet(path)
+                staged = self.spark.read.schema(batch.schema).parquet(path)
                 if not staged.isEmpty():
                     handle(staged, batch_id)
-            finally:
-                folder.remove()
 
         self._run(rows.writeStream.outputMode(mode).foreachBatch(stage_and_handle))
 
@@ -147,12 +142,7 @@ class StreamJob:
         self._await(writer)
 
     def _await(self, writer: DataStreamWriter) -> None:
-        settings = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # State partitions are never merged, and one machine has no use for more than its cores.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with unless_chosen(self.spark, settings):
+        with unless_chosen(self.spark, STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()

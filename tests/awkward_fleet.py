@@ -324,7 +324,8 @@ def _log_lines(rng: random.Random) -> list[dict]:
         time = rng.choice([f"{_time(_clock(rng)):%Y-%m-%d %H:%M:%S}"] * 9 + ["2025-02-30 00:00:00"])
         level = rng.choice(["LOG", "LOG", "ERROR", "PANIC", "log"])
         app, user = rng.choice(["", "a b,c", "x,user=y z"]), rng.choice(["", "émile"])
-        text = rng.choice(["", "00000: duration: 5000 ms $1\\", "duration: 4999.9 ms", " FATAL: b"])
+        statement = "statement: SELECT 'a''b', 1.5 AS t1 FATAL: b"
+        text = rng.choice(["", "00000: duration: 5000 ms $1\\", "duration: 4999.9 ms", statement])
         session = f"app={app},user={user},db={user},client=[local]"
         return rng.choice(
             [

@@ -2,9 +2,11 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import JOBS
@@ -14,6 +16,7 @@ from fleetlens.plans import nodes
 from fleetlens.sinks.history import read_samples
 
 REPORTS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
+WRITERS = [name for name in JOBS if name not in REPORTS]
 
 
 def plan_of(rows) -> str:
@@ -25,6 +28,11 @@ def executed_plan(rows) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def assert_scales(plan: str) -> None:
+    assert not re.search("CartesianProduct|Broadcast|EvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}
@@ -44,8 +52,23 @@ def test_no_report_needs_a_product_a_broadcast_a_global_window_or_row_python(
     reads_exports = name in ("latest_mapped_values", "trigger_ancestors")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(JOBS[name](spark, fleet if reads_exports else awkward_fleet))
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_scales(plan)
+
+
+def test_no_table_is_written_by_such_a_plan_either(spark, fleet, monkeypatch):
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), ThreadPoolExecutor(5) as pool:
+        results = list(pool.map(lambda name: plan_of(JOBS[name](spark, fleet)), WRITERS))
+    assert len(plans) > len(WRITERS)
+    for plan in plans + results:
+        assert_scales(plan)
 
 
 @pytest.mark.parametrize(

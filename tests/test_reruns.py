@@ -1,11 +1,16 @@
 """Jobs that keep a table give the same result in several runs as in one."""
 
+import json
+import random
+
 import pytest
 
+from fleetlens.functions.clocks import DAY
+from fleetlens.jobs import JOBS
 from fleetlens.plans import alerts, catalog, history, logs, panels
-from fleetlens.plans.history.housekeeping import within_retention
+from fleetlens.plans.history.housekeeping import retained_history, within_retention
+from fleetlens.plans.panels.dumps import STATEMENT_DUMP
 from fleetlens.sinks.progress import Bookmark
-from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.landed import read_table
 from tests.awkward_fleet import MIDNIGHT, awkward_tables
 from tests.support import Landing, assert_same_rows, data_files, sql_rows
@@ -87,7 +92,7 @@ def test_expiry_writes_exactly_the_kept_rows(spark, landing, output):
     landing.add("metric_items", [{"itemid": 1, "history_seconds": 100}, {"itemid": 2}])
     summary = history.expire_history(spark, landing.source, output, as_of=1000)
     assert_same_rows(summary, [(1, 1, 1, 900), (2, 1, 0, 0), (3, 0, 1, None)])
-    retained = VersionedTable(spark, f"{output}/retained_history").read()
+    retained = retained_history(spark, output).read()
     assert_same_rows(retained, rows[1:3])
     items = read_table(spark, landing.source, "metric_items")
     assert_same_rows(within_retention(retained, items, as_of=1000), rows[1:3])
@@ -144,3 +149,125 @@ def test_unreadable_dumps_are_quarantined(spark, landing, output):
     assert_same_rows(rows.select("clock", "query", "average"), [(0, "x", 2.0)])
     quarantined = spark.read.parquet(f"{output}/dump_quarantine")
     assert_same_rows(quarantined.select("seq"), [(2,), (3,), (4,)])
+
+
+def stored(seq, clock, **value):
+    return {"seq": seq, "itemid": 1, "clock": clock, **value}
+
+
+def dump(seq, clock, *queries):
+    return stored(seq, clock, value_text=json.dumps([{"query": query} for query in queries]))
+
+
+def counter(seq, clock, value):
+    return {"seq": seq, "host": "h", "item_key": "k", "clock": clock, "value_num": float(value)}
+
+
+def disk_line(clock, value):
+    return {"host": "h", "clock": clock, "device": "sda", "line": f"{value} " * 11}
+
+
+def node_poll(clock, state="running", host="h"):
+    status = json.dumps({"state": state, "patroni": {"scope": "c"}})
+    return {"host": host, "clock": clock, "status_json": status, "cluster_json": '{"members": []}'}
+
+
+def log_line(line_no, line):
+    return {"host": "h", "file": "f", "line_no": line_no, "line": line}
+
+
+def land_one_item(landing):
+    landing.add("monitored_hosts", [{"hostid": 1, "name": "h"}])
+    item = {"itemid": 1, "hostid": 1, "item_key": "k", "name": STATEMENT_DUMP, "keep_trends": True}
+    steps = [{"type": "CHANGE_PER_SECOND"}]
+    landing.add("metric_items", [{**item, "value_type": "FLOAT", "steps": steps}])
+    landing.add("agent_samples")
+
+
+# For each writer: a table, its first rows, and later ones that change what those gave. The log
+# lines are made up.
+LATE_ROWS = {
+    "log_events": (
+        "log_lines",
+        [log_line(1, "[patroni] 2025-03-09 00:00:00,000 ERROR: boom"), log_line(2, "a")],
+        [log_line(3, "b")],
+    ),
+    "unpack_statement_dumps": (
+        "item_history",
+        [dump(1, 10, "old"), dump(2, DAY, "old", "older"), dump(3, 2 * DAY, "old")],
+        [dump(4, 10, "new", "newer"), dump(5, DAY, "new"), dump(6, 2 * DAY)],
+    ),
+    "merge_history": ("item_history", [stored(1, 5, value_num=1.0)], [stored(2, 5, value_num=2.0)]),
+    "disk_performance": (
+        "disk_lines",
+        [disk_line(0, 0), disk_line(240, 240), disk_line(DAY, 300)],
+        [disk_line(120, 240), disk_line(360, 900)],
+    ),
+    "preprocess_samples": (
+        "agent_samples",
+        [counter(1, 0, 0), counter(2, 240, 240), counter(3, DAY, 300)],
+        [counter(4, 120, 240), counter(5, 360, 900)],
+    ),
+    "node_health_series": ("node_polls", [node_poll(0), node_poll(400)], [node_poll(300)]),
+}
+
+
+@pytest.mark.parametrize("name", LATE_ROWS)
+def test_two_runs_equal_one_and_a_third_writes_nothing(spark, landing, output, name):
+    table, first, late = LATE_ROWS[name]
+    land_one_item(landing)
+    landing.add(table, first)
+    before = set(JOBS[name](spark, landing.source, output).collect())
+    landing.add(table, late)
+    at_once = JOBS[name](spark, landing.source).collect()
+    assert before - set(at_once), "the late rows overturn an earlier result"
+    assert_same_rows(JOBS[name](spark, landing.source, output), at_once)
+    files = data_files(output)
+    JOBS[name](spark, landing.source, output)
+    assert data_files(output) == files
+
+
+@pytest.mark.parametrize("name", ["hourly_trends", "merge_history", "expire_history"])
+def test_one_late_row_writes_only_its_own_day(spark, landing, output, name):
+    land_one_item(landing)
+    landing.add("item_history", [stored(day, day * DAY, value_num=1.0) for day in range(3)])
+    JOBS[name](spark, landing.source, output)
+    files = data_files(output)
+    landing.add("item_history", [stored(9, DAY + 1, value_num=5.0)])
+    assert_same_rows(JOBS[name](spark, landing.source, output), sql_rows(name, landing.source))
+    assert {file.parent.name for file in data_files(output) - files} == {"day=1970-01-02"}
+
+
+def test_alerts_need_only_the_new_rows_however_late(spark, landing, tmp_path, output):
+    rng = random.Random(5)
+    hosts = [{"hostid": n, "name": name} for n, name in enumerate(["down", "flaky", "unheard"])]
+    clocks = range(0, 6 * DAY, 280)
+    polls = [
+        node_poll(clock, "stopped" if clock < 5 * DAY else "running", "down") for clock in clocks
+    ]
+    pings = [("down", clock) for clock in clocks] + [("unheard", 5 * DAY + 7)]
+    for host in ("flaky", "unheard"):
+        for clock in rng.sample(clocks, len(clocks) * 4 // 5):
+            polls.append(
+                node_poll(clock, rng.choice(["running", "stopped", "stopped", None]), host)
+            )
+    pings += [("flaky", clock) for clock in rng.sample(clocks, len(clocks) * 9 // 10)]
+    samples = [{"host": host, "item_key": "agent.ping", "clock": clock} for host, clock in pings]
+
+    def run_of(row):
+        is_days_late = row["host"] == "flaky" and row["clock"] // 3000 == 40
+        return 4 if is_days_late else sum(row["clock"] >= day * DAY for day in (3, 3.5, 4.5))
+
+    landing.add("monitored_hosts", hosts)
+    for run in range(5):
+        increment = Landing(tmp_path / f"run {run}")
+        increment.add("monitored_hosts", hosts)
+        for folder in (landing, increment):
+            folder.add("node_polls", [row for row in polls if run_of(row) == run])
+            folder.add("agent_samples", [row for row in samples if run_of(row) == run])
+        problems = alerts.cluster_alerts(spark, increment.source, output).collect()
+        assert_same_rows(problems, sql_rows("cluster_alerts", landing.source))
+    assert [row[1:4] for row in problems if row.host == "down"] == [("node_down", 0, 432_040)]
+    files = data_files(output)
+    alerts.cluster_alerts(spark, increment.source, output)
+    assert data_files(output) == files

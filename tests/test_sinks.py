@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
+from fleetlens.functions.clocks import DAY
 from fleetlens.sinks.appending import append_new, read_appended
+from fleetlens.sinks.daily import DailyTable
 from fleetlens.sinks.progress import Bookmark
 from fleetlens.sinks.versioned import VersionedTable
 from tests.support import assert_same_rows, data_files, frame
@@ -79,3 +81,19 @@ def test_a_bookmark_never_goes_back(spark, output):
     for position in (-5, 100, 20):
         bookmark.advance(position)
     assert bookmark.read() == 100
+
+
+def test_a_daily_table_folds_and_empties_one_day_at_a_time(spark, output):
+    schema = "clock bigint, value bigint"
+    table = DailyTable(spark, output, schema, ["clock"], max_changes=1)
+    table.merge(frame(spark, schema, [(-1, 0), (DAY, 0)]))
+    untouched = table.folders()[-1]
+    for value in (1, 2, 3):
+        table.merge(frame(spark, schema, [(-1, 0), (DAY, value)]))
+        assert_same_rows(table.read(), [(-1, 0), (DAY, value)])
+    table.merge(frame(spark, schema, []), replacing=table.read(start=0))
+    table.remove_superseded()
+    assert_same_rows(table.read(), [(-1, 0)])
+    assert table.folders()[-1] == untouched and len(table.folders()[1]) == 1
+    assert len(list(Path(output).iterdir())) == 2
+    assert all("day=1969-12-31" in file for file in table.read(end=5).inputFiles())

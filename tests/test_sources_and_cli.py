@@ -36,9 +36,9 @@ def test_server_queries_cover_the_range_exactly_once():
 def test_server_history_tables_become_one(spark):
     numeric = frame(spark, "itemid bigint, clock int, ns int, value bigint", [(1, 2, 3, 4)])
     text = frame(spark, "itemid bigint, clock int, ns int, value string", [(5, 6, 7, "x")])
-    expected = [(2_000_000_003, 1, 2, 4.0, None), (6_000_000_007, 5, 6, None, "x")]
-    assert_same_rows(server.as_item_history([numeric], [text]), expected)
-    assert_same_rows(server.as_item_history([numeric], []), expected[:1])
+    expected = [(2_000, 1, 2, 4.0, None), (6_000, 5, 6, None, "x")]
+    assert_same_rows(server.as_item_history([numeric], [text], extract=0), expected)
+    assert server.as_item_history([numeric], [], extract=1).first().seq > 6_000
 
 
 def test_server_link_tables_become_lists(spark):

@@ -136,6 +136,43 @@ def test_the_live_problem_table_survives_a_crash_and_a_host_that_appears_late(la
     assert_same_rows(problems, sql_rows("cluster_alerts", landing.source))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_alerts", "node_polls"),
+        ("stream_cluster_alerts", "node_polls"),
+        ("stream_disk_performance", "disk_lines"),
+    ],
+)
+def test_a_host_two_hours_ahead_makes_no_other_late(landing, run, name, table):
+    landing.add("monitored_hosts", TABLES["monitored_hosts"])
+    for part in in_parts("agent_samples", lambda row: (row["received"], row["seq"]), 3):
+        landing.add("agent_samples", part)
+    first, *rest = in_parts(table, lambda row: row["clock"], 3)
+    ahead = rest[-1][-1]["clock"] + 7_200
+    one_poll = first[-1]["host"], first[-1]["clock"]
+    fast = [row for row in first if (row["host"], row["clock"]) == one_poll]
+    landing.add(table, first + [{**row, "host": "fast", "clock": ahead} for row in fast])
+    for part in rest:
+        landing.add(table, part)
+    assert_same_rows(run(name, Pacing("end", files_per_batch=1)), sql_rows(name, landing.source))
+
+
+def test_refused_and_unreadable_lines_lie_in_tables(spark, landing, output, run):
+    def line(clock, text="5 " * 11):
+        return {"host": "h", "clock": clock, "device": "sda", "line": text}
+
+    landing.add("disk_lines", [line(100), line(1_000)])
+    run("stream_disk_performance")
+    landing.add("disk_lines", [line(99), line(101), line(1_001, "no numbers")])
+    stored = run("stream_disk_performance", TO_THE_END)
+    assert_same_rows(stored.select("clock").distinct(), [(100,), (101,), (1_000,)])
+    for table, clock in (("late_disk_counters", 99), ("disk_line_quarantine", 1_001)):
+        assert_same_rows(spark.read.parquet(f"{output}/{table}").select("clock"), [(clock,)])
+    backfilled = JOBS["disk_performance"](spark, landing.source, output)
+    assert_same_rows(backfilled, sql_rows("disk_performance", landing.source))
+
+
 def test_locks_wait_for_their_sessions_and_a_snapshot_may_land_again(landing, run):
     snapshot = {"host": "h", "clock": 100}
     sessions = [{**snapshot, "pid": pid} for pid in (1, 2)]

@@ -153,7 +153,7 @@ def test_discovered_items_are_merged_into_the_catalog(spark, source, output):
     assert len(after) == len(merged)
     for row in items:
         name = names.get((row["hostid"], row["item_key"]), row["name"])
-        assert after.pop(row["itemid"]) == {**row, "name": name}
+        assert after.pop(row["itemid"]) == {**row, "name": name, "retire_after": None}
     inserted = [(row["hostid"], row["item_key"], row["name"]) for row in after.values()]
     assert_same_rows(inserted, [(*key, name) for key, name in names.items() if key not in before])
 
