@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Every stage takes all rows that the one before kept, and all but the last return the columns that
-they were given. Null and empty texts count as clean, as copies of each other, and as nothing to mix.
-An empty table stays empty.
+they were given. Null and empty texts count as clean, as copies of each other, and as nothing to
+mix. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -24,9 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = None
     for step in count():
         ends = F.array("a", "b")
-        choice = F.least(*[F.struct(F.xxhash64(end, F.lit(step)), F.col(end) + 0) for end in "ab"])
-        offers = links.select(F.explode(ends).alias("node"), choice.alias("choice"))
-        chosen = F.min_by("choice.col2", "choice.col1").alias("component")
+        ranked = [
+            F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("choice"))
+            for end in "ab"
+        ]
+        offers = links.select(F.explode(ends).alias("node"), F.least(*ranked).alias("best"))
+        chosen = F.min_by("best.choice", "best.rank").alias("component")
         merged = materialize(offers.groupBy("node").agg(chosen))
         labels = merged if labels is None else relabel(labels, "component", merged)
         apart = relabel(relabel(links, "a", merged), "b", merged).where(F.col("a") != F.col("b"))

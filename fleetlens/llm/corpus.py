@@ -14,6 +14,11 @@ def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> D
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def text_of(column: str = "text") -> Column:
     """A text that is never null, with malformed bytes replaced."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
@@ -47,4 +52,5 @@ def packed(docs: DataFrame, *working: Column | str) -> DataFrame:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``packed`` put aside, followed by ``results``."""
     kept = other_columns(rows.select("row.*"), results, inside="row")
-    return rows.select(*kept, *[value.alias(name) for name, value in results.items()])
+    computed = F.struct(*[value.alias(name) for name, value in results.items()])
+    return rows.select("row", computed.alias("results")).select(*kept, "results.*")

@@ -44,8 +44,9 @@ _MIN_SPACED = 3
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:
-    is_letter = np.strings.isalpha(np.ascontiguousarray(points, np.uint32).view("U1"))
-    return (is_letter * np.where(points < 128, points % 32, 27 + points % 5)).astype(np.uint8)
+    every = np.arange(points.max(initial=0) + 1, dtype=np.uint32)
+    classes = np.where(every < 128, every % 32, 27 + every % 5)
+    return (classes * np.strings.isalpha(every.view("U1"))).astype(np.uint8)[points]
 
 
 def _count_grams(texts: pa.Array) -> list[np.ndarray]:
@@ -187,7 +188,9 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     firsts, lengths = firsts[lengths >= _MIN_SPACED], lengths[lengths >= _MIN_SPACED]
     spaced = arrays.ranges(firsts, lengths)
     space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
-    runs = pc.binary_join(arrays.nest(distinct.take(codes[spaced]), arrays.bounds_of(lengths)), space)
+    runs = pc.binary_join(
+        arrays.nest(distinct.take(codes[spaced]), arrays.bounds_of(lengths)), space
+    )
     codes[spaced] = len(distinct) + len(runs)
     codes[firsts] = len(distinct) + np.arange(len(runs))
     restored = _restore_words(pa.concat_arrays([distinct, runs, pa.array([nothing])]), model)

@@ -57,7 +57,7 @@ class Match:
 
 
 def bands_needed(similarity: float, miss_rate: float) -> int:
-    """How many bands make sets of that Jaccard similarity collide in all but ``miss_rate`` cases."""
+    """The fewest bands in which sets of that similarity collide but for ``miss_rate``."""
     return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**_BAND_ROWS)))
 
 
@@ -101,7 +101,9 @@ def index_licenses(
 ) -> list[WindowIndex]:
     """One index per template size. A notice may be a quarter longer than its template."""
     if sum(len(notice) for entry in licenses for notice in entry.notices) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"The templates are broadcast, so they may take {MAX_TEMPLATE_BYTES} bytes")
+        raise ValueError(
+            f"The templates are broadcast, so they may take {MAX_TEMPLATE_BYTES} bytes"
+        )
     by_stride = defaultdict(list)
     for entry in licenses:
         for notice in entry.notices:
@@ -175,7 +177,9 @@ def _report(matches: list[Match], words: Words, text: int) -> tuple:
 def _scan(indexes: Sequence[WindowIndex], texts: pa.Array) -> list:
     words, shingles = _shingled(texts)
     positions = words.windows(_SHINGLE_WORDS)
-    of_templates = pa.array([shingle for index in indexes for shingle in index.shingles], pa.uint64())
+    of_templates = pa.array(
+        [shingle for index in indexes for shingle in index.shingles], pa.uint64()
+    )
     known = positions[pc.is_in(shingles[positions], of_templates).to_numpy(zero_copy_only=False)]
     matches = [[] for _ in range(len(texts))]
     for index in indexes:

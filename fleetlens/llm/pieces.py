@@ -103,7 +103,9 @@ def decode(vocabulary: Vocabulary, id_lists: pa.Array) -> pa.Array:
     data, piece_bounds = arrays.to_bytes(vocabulary.spellings.take(known))
     bounds = piece_bounds[arrays.bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
     spelled = arrays.from_bytes(data, bounds).cast(pa.large_binary())
-    return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+    return pc.if_else(
+        pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled
+    )
 
 
 @cache
@@ -145,5 +147,7 @@ def decode_documents(rows: DataFrame, model_file: str | None = None) -> DataFram
     no valid UTF-8 become replacement characters.
     """
     vocabulary = load_vocabulary(model_file)
-    spelled = annotate(rows, lambda ids: [decode(vocabulary, ids)], "text binary", F.col("token_ids"))
+    spelled = annotate(
+        rows, lambda ids: [decode(vocabulary, ids)], "text binary", F.col("token_ids")
+    )
     return spelled.withColumn("text", text_of())

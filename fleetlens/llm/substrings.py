@@ -1,7 +1,8 @@
 """Removing repeated passages by relative Lempel-Ziv parsing against the whole corpus.
 
-Parsing every document against every block of the corpus would be quadratic. The blocks are therefore
-made by content, so that each stretch of a document can have long factors in only one of them:
+Parsing every document against every block of the corpus would be quadratic. The blocks are
+therefore made by content, so that each stretch of a document can have long factors in only one of
+them:
 
 1. A window's *anchor* is the least hash of its short word runs, so equal windows have equal
    anchors. Consecutive windows around one anchor form a *phrase*.
@@ -100,7 +101,7 @@ def _cut_spans(width: int, texts: pa.Array, mark_lists: pa.Array) -> list:
 
 
 def _shared_phrases(docs: DataFrame, width: int) -> DataFrame:
-    """Place, ``anchor`` and ``wording`` hash of every phrase whose anchor another phrase has too."""
+    """Place, ``anchor`` and ``wording`` hash of every phrase whose anchor another has too."""
     schema = f"{_PLACE_SCHEMA}, anchor long, wording long"
     phrases = materialize(expand(docs, partial(_cut_phrases, width), schema, text_of(), *row_key()))
     shared = phrases.groupBy("anchor").count().where(F.col("count") > 1)

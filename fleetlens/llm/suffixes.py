@@ -27,14 +27,17 @@ class SuffixArray:
         self._places[self.order] = np.arange(len(symbols))
 
     def find(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each padded row of ``patterns``, the range of ``order`` whose suffixes start with it."""
+        """For each padded row of ``patterns``, the range of ``order`` that starts with it."""
         low = np.zeros(len(patterns), np.int64)
         high = np.full(len(patterns), len(self.order))
         for depth in range(patterns.shape[1]):
             live = np.flatnonzero((lengths > depth) & (low < high))
-            wanted = patterns[live, depth]
-            low[live] = self._bisect(low[live], high[live], depth, wanted)
-            high[live] = self._bisect(low[live], high[live], depth, wanted + 1)
+            # Neighbouring patterns that start alike share one search.
+            alike = run_bounds(low[live], patterns[live, depth])
+            heads, sizes = live[alike[:-1]], np.diff(alike)
+            wanted = patterns[heads, depth]
+            low[live] = np.repeat(self._bisect(low[heads], high[heads], depth, wanted), sizes)
+            high[live] = np.repeat(self._bisect(low[heads], high[heads], depth, wanted + 1), sizes)
         return low, high
 
     def longest_match(self, positions: np.ndarray) -> np.ndarray:

@@ -26,6 +26,8 @@ _MIN_TOXIC_EXAMPLES = 2
 # Before any counts: the odds that a term is a cue, and the share of toxic texts among a cue's.
 _CUE_ODDS = 1e-3
 _CUE_PRECISION = 0.9
+# More harmless words than this dilute no further, so padding cannot hide an insult.
+_MAX_DILUTING_TERMS = 1000
 _RIDGE = 0.1
 _NEWTON_STEPS = 30
 
@@ -46,7 +48,9 @@ def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     stems = pc.utf8_replace_slice(distinct, _STEM_LETTERS, 2**31 - 1, "*")
     stems = pc.if_else(pc.less(pc.utf8_length(distinct), _STEM_LETTERS), distinct, stems)
     terms = pa.concat_arrays([distinct, stems]).dictionary_encode()
-    pairs = np.sort((words.owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, codes]).ravel())
+    pairs = np.sort(
+        (words.owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, codes]).ravel()
+    )
     pairs = pairs[arrays.run_bounds(pairs)[:-1]]
     bounds = np.searchsorted(pairs >> 32, np.arange(len(restored) + 1))
     return bounds, pairs & 0xFFFFFFFF, terms.dictionary
@@ -58,7 +62,7 @@ def _list_terms(characters: np.ndarray, texts: pa.Array) -> list[pa.Array]:
 
 
 def _features(evidence: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
-    density = evidence / (1 + n_terms / 100)
+    density = evidence / (1 + np.minimum(n_terms, _MAX_DILUTING_TERMS) / 100)
     return np.column_stack([np.ones(len(evidence)), np.sqrt(evidence), np.sqrt(density)])
 
 
@@ -153,7 +157,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add the ``restored`` text, its ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold``.
+    """Add the ``restored`` text, its ``score`` from 0 to 1, and the label ``predicted``.
 
     Whole texts are scored, each on its own and without a shuffle, so repeated rows score alike. All
     texts without cues, null and empty ones among them, get one low score.

@@ -24,13 +24,15 @@ _EVERY_URL = ""
 _PARTS = "(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _WILDCARDS = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
 
-# Pages that hold no prose worth training on: adult and gambling sites, logins and shop plumbing,
-# session and search links, advertising and downloads.
+# Pages that hold no prose worth training on: adult, gambling and spam sites, logins and shop
+# plumbing, session and search links, advertising and downloads. Words that are harmless in a path
+# must be followed by the rest of a host.
 UNWANTED_PATTERNS = (
-    "^porn^", "^xxx^", "^casino^", "^sportsbook^",
+    "^porn^", "^xxx^", "^adult^*.*/", "^casino^", "^sportsbook^", "^bets^*.*/",
+    "^viagra^", "^pills^*.*/", "^spam^*.*/",
     "/wp-admin/", "/wp-login.php^", "/login^", "/signup^", "/cart/", "/checkout^", "^add-to-cart=",
     "^phpsessid=", "^jsessionid=", "^replytocom=", "/search?*q=",
-    "^adserver^", "/ads/*/click^",
+    "^adserver^", "^ads^*.*/", "/ads/*/click^",
     "/*.exe^", "/*.apk^", "/*.torrent^",
 )
 

@@ -45,7 +45,9 @@ class Vocabulary:
             raise ValueError("The model needs byte fallback, and no piece that spans two words")
         spellings = {number: piece.encode() for piece, number in ids.items()}
         spellings |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        self.spellings = pa.array([spellings.get(n, b"") for n in range(self.size)], pa.large_binary())
+        self.spellings = pa.array(
+            [spellings.get(n, b"") for n in range(self.size)], pa.large_binary()
+        )
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         self._tabulate_pieces(ids, scores)
         self._tabulate_merges(ids, scores)
@@ -57,7 +59,7 @@ class Vocabulary:
         self._firsts[self.unknown] = self._lasts[self.unknown] = self.unknown
         self.lengths = np.ones(self.size, np.int32)
         usable = []
-        for piece, number in ids.items():
+        for piece, number in sorted(ids.items()):
             if all(char in ids for char in piece) and (history := _merge_history(piece, scores)):
                 firsts, lasts, self._next_scores[number, : len(piece)] = zip(*history)
                 self._firsts[number, : len(piece)] = [ids[part] for part in firsts]

@@ -10,7 +10,15 @@ from fleetlens.llm import queries
 from fleetlens.llm.compression import judge_compression
 from tests.llm.texts import frame, odd_rows, prose, stored_rows, words
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+]
 
 
 def plain_measures(doc_id, text):
@@ -18,7 +26,9 @@ def plain_measures(doc_id, text):
     parts, lines = words(text), [line for line in text.split("\n") if words(line)]
     windows = list(zip(parts, parts[1:], parts[2:]))
     counts = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    )
     return (
         doc_id,
         len(parts),
@@ -32,7 +42,12 @@ def plain_measures(doc_id, text):
 
 
 def test_measures_of_odd_rows(spark):
-    rows = [*odd_rows(), (1, "a b c\n \na b c\n \na b c\r\n<#> a a a a"), (2, "a b"), (3, "c a b c")]
+    rows = [
+        *odd_rows(),
+        (1, "a b c\n \na b c\n \na b c\r\n<#> a a a a"),
+        (2, "a b"),
+        (3, "c a b c"),
+    ]
     found = judge_compression(frame(spark, rows, parts=1)).select(*BASE, "ratio").collect()
     assert Counter(map(tuple, found)) == Counter(plain_measures(*row) for row in rows)
 
@@ -40,7 +55,9 @@ def test_measures_of_odd_rows(spark):
 def test_reasons(spark):
     # The noise and the table are made up to look like encoded data and generated pages.
     def noise(count):
-        return " ".join(base64.b85encode(random.Random(n).randbytes(16)).decode() for n in range(count))
+        return " ".join(
+            base64.b85encode(random.Random(n).randbytes(16)).decode() for n in range(count)
+        )
 
     def table(count):
         return " ".join(f"product-code-{n}-is-in-stock" for n in range(count))

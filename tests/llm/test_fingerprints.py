@@ -14,10 +14,15 @@ def agreement(left, right):
     return mean(left[at : at + 8] == right[at : at + 8] for at in range(0, len(left), 8))
 
 
-@pytest.mark.parametrize("weights", [[(9, 2), (1, 6), (3, 3), (0, 2)], [(1, 1), (1, 0)], [(40, 10)]])
+@pytest.mark.parametrize(
+    "weights", [[(9, 2), (1, 6), (3, 3), (0, 2)], [(1, 1), (1, 0)], [(40, 10)]]
+)
 def test_samples_agree_as_often_as_the_generalised_jaccard_similarity(spark, weights):
     rows = [
-        (2 * pair + side, "".join(f"t{pair}x{n} " * both[side] for n, both in enumerate(weights * 9)))
+        (
+            2 * pair + side,
+            "".join(f"t{pair}x{n} " * both[side] for n, both in enumerate(weights * 9)),
+        )
         for pair in range(100)
         for side in (0, 1)
     ]
@@ -35,7 +40,10 @@ def test_probe_takes_each_next_document_across_ranges(spark):
         text, row = texts[doc_id], found[doc_id]
         quarter = len(text) // 4
         edits[doc_id] = text[: len(text) - quarter] + texts[following][:quarter]
-        assert (row.n_chars, row.edited_sha256) == (len(text), sha256(edits[doc_id].encode()).hexdigest())
+        assert (row.n_chars, row.edited_sha256) == (
+            len(text),
+            sha256(edits[doc_id].encode()).hexdigest(),
+        )
         assert row.near_edited == agreement(row.fingerprint, row.edited_fingerprint)
         assert row.near_next == agreement(row.fingerprint, found[following].fingerprint)
     of_edits = dict(fingerprint_documents(frame(spark, edits.items())).collect())

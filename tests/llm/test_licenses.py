@@ -10,7 +10,11 @@ from tests.llm.texts import edited, frame, odd_rows, prose, stored_rows
 
 def test_every_notice_is_found_at_every_offset(spark):
     planted = [
-        (entry.name, notice, f"é {prose(shift, shift)} {notice.upper()}. {prose(notice, shift % 3 * 40)}")
+        (
+            entry.name,
+            notice,
+            f"é {prose(shift, shift)} {notice.upper()}. {prose(notice, shift % 3 * 40)}",
+        )
         for entry in LICENSES
         for notice in entry.notices
         for shift in range(0, 70, 3)
@@ -24,7 +28,9 @@ def test_every_notice_is_found_at_every_offset(spark):
 
 def test_containment_decides_for_edited_long_templates(spark):
     terms = " ".join(f"clause{n}" for n in range(201))
-    rows = [(n, f"{prose(n, 300 + n)} {edited(terms, n % 30, n)} {prose(-n, 300)}") for n in range(90)]
+    rows = [
+        (n, f"{prose(n, 300 + n)} {edited(terms, n % 30, n)} {prose(-n, 300)}") for n in range(90)
+    ]
     found = scan_licenses(frame(spark, rows), [License("Made-Up", "copyleft", (terms,))]).collect()
     for row in found:
         share = sum(f" clause{n} clause{n + 1} " in row.text for n in range(200)) / 200
@@ -63,5 +69,7 @@ def test_job_agrees_with_a_plain_search(spark, corpus):
         row["doc_id"]: [name for name, phrase in phrases.items() if phrase in row["text"]]
         for row in stored_rows(corpus)
     }
-    assert {row.doc_id: row.licenses for row in queries.license_notices(spark, corpus).collect()} == expected
+    assert {
+        row.doc_id: row.licenses for row in queries.license_notices(spark, corpus).collect()
+    } == expected
     assert any(expected.values())

@@ -31,7 +31,9 @@ def assert_meets_targets(found, rows):
     for _, text, source in rows:
         sizes[source] += len(words(text))
     targets = reshared_targets(sizes)
-    assert Counter(row[:3] for row in found) == Counter((n, len(words(t)), sizes[s]) for n, t, s in rows)
+    assert Counter(row[:3] for row in found) == Counter(
+        (n, len(words(t)), sizes[s]) for n, t, s in rows
+    )
     for row in found:
         assert row.target == pytest.approx(targets[row.source]) and 0 <= row.taken <= 2 * row.size
         assert row.taken >= row.size or row.target < row.source_size
@@ -44,7 +46,9 @@ def numbered_words(doc_id, source, size):
 
 
 def test_permutations_fit_any_size(spark):
-    indexes = spark.sql("SELECT size, explode(sequence(0L, size - 1)) n FROM VALUES 1L, 2L, 97L t(size)")
+    indexes = spark.sql(
+        "SELECT size, explode(sequence(0L, size - 1)) n FROM VALUES 1L, 2L, 97L t(size)"
+    )
     moved = [permute(F.col("n"), F.col("size"), F.lit(key)).alias(key) for key in "ab"]
     found = indexes.select("size", "n", *moved).collect()
     assert sorted((row.size, row.a) for row in found) == sorted(row[:2] for row in found)
@@ -61,7 +65,9 @@ def test_odd_rows_and_sources_in_any_partitioning(spark):
     rows = [(n, prose(n, 300), names[n % 6]) for n in range(90)]
     rows += [(*row, "odd") for row in odd_rows()] + [(99, "", "blank")]
     first, second = (
-        mix_sources(frame(spark, rows[::step], SCHEMA, parts), queries.TRAINING_MIX).usage().collect()
+        mix_sources(
+            frame(spark, rows[::step], SCHEMA, parts), queries.TRAINING_MIX
+        ).usage().collect()
         for step, parts in ((1, 1), (-1, 4))
     )
     assert_meets_targets(first, rows)
@@ -78,8 +84,12 @@ def test_blocks_and_documents_hold_the_same_words(spark):
     assert all(token[0] == row.source != "c" for row in blocks for token in row.tokens)
     tokens = Counter(token for row in blocks for token in row.tokens)
     assert tokens == Counter(word for row in documents for word in words(row.text))
-    whole = [row[:3] for row in documents if (row.source, row.epoch) == ("a", 0)]
+    whole = [
+        (row.doc_id, row.text, "a") for row in documents if (row.source, row.epoch) == ("a", 0)
+    ]
     assert sorted(whole) == sorted(row for row in rows + rows[:3] if row[2] == "a")
-    of_a = Counter(row.shard for row in blocks if row.source == "a" and row.shard < len(blocks) // 20)
+    of_a = Counter(
+        row.shard for row in blocks if row.source == "a" and row.shard < len(blocks) // 20
+    )
     assert mean(of_a.values()) == pytest.approx(20 * 0.75, rel=0.02)
     assert variance(of_a.values()) == pytest.approx(20 * 0.75 * 0.25, rel=0.5)

@@ -36,7 +36,9 @@ def brute_force_classes(rows):
         for shingle in shingles:
             holders[shingle].append(number)
     labels = np.arange(len(rows))
-    for a, b in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
+    for a, b in {
+        pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)
+    }:
         shared = sum(bags[a][shingle] for shingle in bags[a].keys() & bags[b].keys())
         if 2 * shared > bags[a].total() and similarity(bags[a], bags[b]) >= Fraction(4, 5):
             labels[labels == labels[b]] = labels[a]
@@ -88,7 +90,15 @@ def test_crowds_chains_ties_and_odd_rows(spark):
 
 def test_one_unchanged_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(None, text), (5, edited(text, 1)), (7, text), (3, other), (3, other), (8, None), (9, "")]
+    rows = [
+        (None, text),
+        (5, edited(text, 1)),
+        (7, text),
+        (3, other),
+        (3, other),
+        (8, None),
+        (9, ""),
+    ]
     kept = drop_near_duplicates(frame(spark, rows)).collect()
     assert sorted(map(tuple, kept)) == [(3, other), (5, edited(text, 1)), (8, None)]
 

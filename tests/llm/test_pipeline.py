@@ -22,7 +22,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         104: f"{passage} {prose(104, 80)}",
         105: f"{passage} {prose(105, 80)}",
     }
-    rows = [(n, text, ["web", "books", None][(n or 0) % 3]) for n, text in [*texts.items(), *odd_rows()]]
+    rows = [
+        (n, text, ["web", "books", None][(n or 0) % 3]) for n, text in [*texts.items(), *odd_rows()]
+    ]
     folder = store_corpus(tmp_path, rows, [(n, int(n < 10)) for n in range(100)])
     clashing = {name: F.lit("mine") for name in ("score", "spans", "epoch", "rest")}
     docs = read_corpus(spark, folder).withColumns(clashing)

@@ -29,7 +29,9 @@ def assert_gapless(places):
 def test_job_balances_bytes_and_keeps_equal_texts_together(spark, corpus):
     texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(corpus)}
     found = queries.slot_shards(spark, corpus).collect()
-    assert sorted(row[:3] for row in found) == [(n, len(t) + 1, crc32(t)) for n, t in sorted(texts.items())]
+    assert sorted(row[:3] for row in found) == [
+        (n, len(t) + 1, crc32(t)) for n, t in sorted(texts.items())
+    ]
     assert {row.shard for row in found} == set(range(16))
     assert imbalance(found) < 0.02
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
@@ -42,7 +44,9 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, output):
     assert maintain_slot_map(docs, output, shards=4) == first
     grown, shrunk = maintain_slot_map(docs, output, 5), maintain_slot_map(docs, output, 3)
     assert [load_slot_map(spark, output, n) for n in (1, 2, None)] == [first, grown, shrunk]
-    before, after, last = (sorted(assign_shards(docs, each).collect()) for each in (first, grown, shrunk))
+    before, after, last = (
+        sorted(assign_shards(docs, each).collect()) for each in (first, grown, shrunk)
+    )
     moved = [new for old, new in zip(before, after) if old.shard != new.shard]
     assert sum(row.size for row in moved) < 0.22 * sum(row.size for row in after)
     assert max(imbalance(after), imbalance(last)) <= 0.02

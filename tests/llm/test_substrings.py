@@ -25,7 +25,9 @@ def assert_matches_brute_force(spark, rows, width, **options):
     counts = Counter(window for _, text in rows for window in windows_of(words(text), width))
     expected = Counter()
     for doc_id, text in rows:
-        starts = [at for at, window in enumerate(windows_of(words(text), width)) if counts[window] > 1]
+        starts = [
+            at for at, window in enumerate(windows_of(words(text), width)) if counts[window] > 1
+        ]
         gone = {at + step for at in starts for step in range(width)}
         kept = tuple(word for at, word in enumerate(words(text)) if at not in gone)
         expected[doc_id, kept, len(words(text)), len(gone), frozenset(gone)] += 1

@@ -21,7 +21,9 @@ SITES = {
 def by_site_rules(page_id, url, otherwise):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fits = [site for site in SITES if f".{host}".endswith(f".{site[0]}") and path.startswith(site[1])]
+    fits = [
+        site for site in SITES if f".{host}".endswith(f".{site[0]}") and path.startswith(site[1])
+    ]
     site = max(fits, key=lambda site: len("".join(site)), default=None)
     return page_id, host, path, site and "".join(site), SITES.get(site, otherwise)
 
@@ -56,7 +58,9 @@ def test_site_rules_patterns_and_odd_urls(spark):
 def test_rules_are_filed_under_the_token_that_is_rarest_in_the_urls(spark):
     urls = ["http://shop.test/ads/"] * 5 + ["http://shop.test/popup/"] * 2 + ["http://a.test/"]
     patterns = [pattern_rule("block", text) for text in ("/ads/popup/", "/ads/pop", "ban*er")]
-    index = index_rules(frame(spark, enumerate(urls), SCHEMA), [*patterns, site_rule("allow", "shop.test")])
+    index = index_rules(
+        frame(spark, enumerate(urls), SCHEMA), [*patterns, site_rule("allow", "shop.test")]
+    )
     assert {rule.name: token for token, rules in index.items() for rule in rules} == {
         "/ads/popup/": "popup",
         "/ads/pop": "ads",
@@ -72,7 +76,9 @@ def test_the_index_loses_no_match(spark):
         return "".join(rng.choices(alphabet, k=length))
 
     rules = [pattern_rule(rng.choice(["allow", "block"]), spelled("abC/-^*", 7)) for _ in range(60)]
-    rules += [site_rule("block", spelled("ab.", 3), "/" + spelled("abC/", n % 4)) for n in range(20)]
+    rules += [
+        site_rule("block", spelled("ab.", 3), "/" + spelled("abC/", n % 4)) for n in range(20)
+    ]
     addresses = [f"{spelled('ab.', 4)}/{spelled('abcC/-', 9)}" for _ in range(1500)]
     pages = frame(spark, [(n, f"http://{address}") for n, address in enumerate(addresses)], SCHEMA)
     found = [row.rule or row.pattern for row in sorted(judge_urls(pages, rules).collect())]
@@ -85,5 +91,12 @@ def test_the_index_loses_no_match(spark):
 
 
 def test_job_matches_the_plain_rules(spark, corpus):
-    expected = [by_site_rules(row["page_id"], row["url"], "allow") for row in stored_rows(corpus, "pages")]
-    assert sorted(row[:5] for row in queries.url_verdicts(spark, corpus).collect()) == sorted(expected)
+    patterns = [rule.regex for rule in queries.URL_RULES if not rule.is_site]
+    expected = []
+    for row in stored_rows(corpus, "pages"):
+        is_unwanted = any(re.search(pattern, row["url"]) for pattern in patterns)
+        verdict = "block" if is_unwanted else "allow"
+        expected.append(by_site_rules(row["page_id"], row["url"], verdict))
+    found = queries.url_verdicts(spark, corpus).collect()
+    assert sorted(row[:5] for row in found) == sorted(expected)
+    assert any(row.pattern for row in found)

@@ -61,12 +61,15 @@ def stored_rows(folder: str, table: str = "documents") -> list[dict]:
 
 
 def store_corpus(folder, documents=(), labels=(), pages=()) -> str:
-    """Write the tables that the jobs read, from rows of (id, text, source), (id, toxic), (id, url)."""
+    """Write the jobs' tables, from rows of (id, text, source), (id, toxic), (id, url)."""
     long, text = pa.int64(), pa.string()
     tables = {
         "documents": (
             {"doc_id": long, "text": text, "lang": text, "source": text, "n_chars": long},
-            [(number, body, "en", source, body and len(body) or None) for number, body, source in documents],
+            [
+                (number, body, "en", source, body and len(body) or None)
+                for number, body, source in documents
+            ],
         ),
         "labels": ({"doc_id": long, "toxic": pa.int32()}, labels),
         "pages": ({"page_id": long, "url": text}, pages),
