@@ -28,6 +28,7 @@ from fleetlens.llm.batches import annotate, expand
 from fleetlens.llm.components import connected_components, relabel
 from fleetlens.llm.corpus import packed, row_key, text_of, unpacked
 from fleetlens.llm.probminhash import ROUNDING, ShingleBags, signatures, spanning_links
+from fleetlens.operators.joins import lookup
 from fleetlens.session import materialize
 
 _CENTRES_TRIED = 2
@@ -53,7 +54,9 @@ class Similarity:
 
 
 def _band_keys(settings: Similarity, texts: pa.Array) -> list[pa.Array]:
-    registers = signatures(ShingleBags(texts, settings.shingle_words), settings.bands * settings.rows)
+    registers = signatures(
+        ShingleBags(texts, settings.shingle_words), settings.bands * settings.rows
+    )
     placed = registers + arrays.GOLDEN * np.arange(registers.shape[1], dtype=np.uint64)
     keys = arrays.scramble(placed).reshape(-1, settings.rows).sum(axis=1)
     return [arrays.nest(keys.view(np.int64), settings.bands * np.arange(len(texts) + 1))]
@@ -90,20 +93,23 @@ def _nodes(docs: DataFrame, settings: Similarity) -> DataFrame:
         F.first("cost").alias("cost"),
         F.first("buckets").alias("buckets"),
     )
-    return materialize(folded.select("*", row_key()[0], F.monotonically_increasing_id().alias("node")))
+    return materialize(
+        folded.select("*", row_key()[0], F.monotonically_increasing_id().alias("node"))
+    )
 
 
 def _centres(nodes: DataFrame) -> DataFrame:
     """Each node with the ``centre`` of each bucket that it shares, and in how many ``bands``.
 
-    A bucket's centre is the member that shares the most buckets, as an original does with its edits.
+    A bucket's centre is the member that shares the most buckets, as an original does with its
+    edits.
     """
     entries = nodes.select("node", "cost", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     rank = F.struct(F.count("*").over(Window.partitionBy("node")), "node")
-    members = materialize(entries.join(shared, "bucket", "left_semi").withColumn("rank", rank))
+    members = materialize(lookup(entries, shared, ["bucket"], "left_semi").withColumn("rank", rank))
     centres = members.groupBy("bucket").agg(F.max("rank")["node"].alias("centre"))
-    pairs = members.join(centres, "bucket", "left").groupBy("node", "cost", "centre")
+    pairs = lookup(members, centres, ["bucket"], "left").groupBy("node", "cost", "centre")
     return materialize(pairs.agg(F.count("*").alias("bands")))
 
 
@@ -136,15 +142,17 @@ def _links(members: DataFrame, texts: DataFrame, settings: Similarity) -> DataFr
         F.col("is_probe"), F.concat(across, F.array_remove(down, tile(own_row, own_column)))
     ).otherwise(down)
     placed = (
-        members.join(_grids(members, settings), "group")
+        lookup(members, _grids(members, settings), ["group"])
         .select("*", F.inline(visited))
         .withColumn("is_probe", F.col("is_probe") & (F.col("row") == own_row))
         .join(texts, "node")
     )
     member = F.struct("class", "is_probe", F.octet_length("text").alias("bytes"), "text")
     tiles = placed.groupBy("group", "row", "column").agg(F.collect_list(member).alias("members"))
-    inputs = F.array_join("members.text", ""), F.transform("members", lambda m: m.dropFields("text"))
-    return materialize(expand(tiles, partial(_compare_tiles, settings), "a long, b long", *inputs))
+    joined = F.array_join("members.text", "")
+    details = F.transform("members", lambda each: each.dropFields("text"))
+    kernel = partial(_compare_tiles, settings)
+    return materialize(expand(tiles, kernel, "a long, b long", joined, details))
 
 
 def _around_centres(centres: DataFrame) -> DataFrame:
@@ -163,7 +171,9 @@ def _around_centres(centres: DataFrame) -> DataFrame:
 
 def _unsettled(centres: DataFrame, classes: DataFrame) -> DataFrame:
     """Groups of all buckets whose centres are in one class. Members of other classes are probes."""
-    named = centres.select(F.col("centre").alias("group"), "node", F.col("node").alias("class"), "cost")
+    named = centres.select(
+        F.col("centre").alias("group"), "node", F.col("node").alias("class"), "cost"
+    )
     members = relabel(relabel(named, "class", classes), "group", classes).distinct()
     return materialize(members.withColumn("is_probe", F.col("class") != F.col("group")))
 
@@ -176,19 +186,21 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, settings: Similarity
     large = _grids(members, settings).where(F.col("height") > _MAX_UNFILTERED_TILES)
     if large.isEmpty():
         return members
-    crowd = members.join(large, "group", "left_semi").join(texts, "node")
+    crowd = lookup(members, large, ["group"], "left_semi").join(texts, "node")
     schema = "group long, node long, class long, shingle long, weight double"
     kernel = partial(_list_shingles, settings)
     shingles = materialize(expand(crowd, kernel, schema, "text", "group", "node", "class"))
-    spread = shingles.groupBy("group", "shingle").agg((F.min("class") < F.max("class")).alias("wide"))
-    private = shingles.join(spread.where("wide"), ["group", "shingle"], "left_anti")
+    spread = shingles.groupBy("group", "shingle").agg(
+        (F.min("class") < F.max("class")).alias("wide")
+    )
+    private = lookup(shingles, spread.where("wide"), ["group", "shingle"], "left_anti")
     shares = private.groupBy("group", "node").agg(F.sum("weight").alias("private"))
     hopeless = shares.where(1 - F.col("private") < settings.threshold - 2 * ROUNDING)
     return materialize(members.join(hopeless, ["group", "node"], "left_anti"))
 
 
 def _classified_texts(docs: DataFrame, settings: Similarity) -> DataFrame:
-    """Per distinct text: its first row, its class, and whether it is the one that the class keeps."""
+    """Per distinct text: its first row, its class, and whether the class keeps it."""
     nodes = _nodes(docs, settings)
     centres = _centres(nodes)
     texts = _texts_of(centres, nodes, docs)
@@ -203,7 +215,7 @@ def _classified_texts(docs: DataFrame, settings: Similarity) -> DataFrame:
         F.min(F.struct(F.isnull("doc_id"), *_FIRST_ROW))["md5"].alias("kept_md5"),
     )
     is_kept = (F.col("md5") == F.col("kept_md5")).alias("is_kept")
-    found = classified.join(classes, "class", "left")
+    found = lookup(classified, classes, ["class"], "left")
     return found.select(*_FIRST_ROW, "class_id", "class_size", is_kept)
 
 
@@ -220,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
-    """One unchanged input row per class: that of the least id, null last, then by hash of the text."""
+    """One unchanged row per class: that of the least id, null last, then by the text's hash."""
     kept = _classified_texts(docs, settings).where("is_kept").select(*_FIRST_ROW)
     rows = packed(docs, *_identity()).dropDuplicates(_FIRST_ROW)
     return unpacked(rows.join(kept, _FIRST_ROW))
