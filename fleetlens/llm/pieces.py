@@ -2,7 +2,7 @@
 
 The distinct words of a batch are concatenated and indexed by a suffix array. A binary search per
 piece gives all its occurrences, which are the edges of the lattice. The edges are sorted by their
-position in the word and relaxed in that order, for all words in step. The ids equal those of the
+position and relaxed in that order, for all words at the same time. The ids equal those of the
 ``sentencepiece`` library, which is used only to read the model file and to confirm that it fits.
 """
 
@@ -41,31 +41,34 @@ def _edges(vocabulary: Vocabulary, points: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _relax(
-    vocabulary: Vocabulary, pairs: PairCache, points: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """For each position, the last piece in the encoding of its word up to there.
+    vocabulary: Vocabulary, pairs: PairCache, points: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the last piece in the encoding up to there; and the parts' bounds.
 
-    An edge is taken if it stays apart from the piece that reaches its start. Where no edge arrives,
-    as at a word's start or after a character without a piece, the unknown piece stands.
+    A part ends wherever no edge passes, and all parts are relaxed in step. An edge is taken if it
+    stays apart from the piece that reaches its start. Where no edge arrives, as after a character
+    without a piece, the unknown piece stands.
     """
     starts, pieces = _edges(vocabulary, points)
-    depth = np.arange(len(points)) - bounds[arrays.owners_of(bounds)]
+    ends = starts + vocabulary.lengths[pieces]
+    parts = np.flatnonzero(~arrays.covered(starts + 1, ends, len(points) + 1))
+    depth = np.arange(len(points)) - parts[arrays.owners_of(parts)]
     depth = depth.astype(np.min_scalar_type(depth.max(initial=0)))[starts]
     order = np.argsort(depth, kind="stable")
-    starts, pieces = starts[order], pieces[order]
-    ends = starts + vocabulary.lengths[pieces]
+    starts, ends, pieces = starts[order], ends[order], pieces[order]
     last = np.full(len(points), vocabulary.unknown, np.int32)
-    for first, end in pairwise(arrays.run_bounds(depth[order]).tolist()):
+    for first, end in pairwise(arrays.bounds_of(np.bincount(depth)).tolist()):
         step = slice(first, end)
         taken = pairs.stay_apart(last[starts[step]], pieces[step])
         last[ends[step][taken]] = pieces[step][taken]
-    return last
+    return last, parts
 
 
 def _encode_words(vocabulary: Vocabulary, pairs: PairCache, words: pa.Array) -> pa.Array:
     points, bounds = arrays.to_points(words, _WORD_END)
-    last = _relax(vocabulary, pairs, points, bounds)
-    on_path, cursor, floor = np.zeros(len(points), bool), bounds[1:] - 1, bounds[:-1]
+    last, parts = _relax(vocabulary, pairs, points)
+    in_word = points[parts[:-1]] != _WORD_END
+    on_path, cursor, floor = np.zeros(len(points), bool), parts[1:][in_word], parts[:-1][in_word]
     while len(cursor):
         on_path[cursor] = True
         cursor = cursor - vocabulary.lengths[last[cursor]]
