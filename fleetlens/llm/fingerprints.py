@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import ROW_KEY, row_key, text_of, words_of
+from fleetlens.llm.corpus import ROW_KEY, row_key, shuffle_partitions, text_of, words_of
 from fleetlens.operators.fences import with_computed_once
+from fleetlens.session import materialize
 
 SAMPLES = 64
 
 _DIGITS = 8
 _UNIFORM_STEPS = 2**16
-_HORIZON = 24.0
+_HORIZON = 14.0
 _RANGES_PER_PARTITION = 32
 
 
@@ -45,22 +46,26 @@ def weighted_terms(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFr
 
 
 def _least_draw(sample: int) -> Column:
-    """The least ``ln a`` among a text's terms, which identifies the sampled term and level.
+    """The least draw among a text's terms, which identifies the sampled term and level.
 
-    With r and c from Gamma(2, 1) and a uniform b, all fixed by term and sample, the level is
-    t = floor(ln(weight) / r + b) and ln a = ln c - r (t - b + 1). The least a is exponential with
-    the text's total weight as its rate, so it is below 24 / total but for 4 cases in 10**11. Most
-    terms are shown to lie beyond that by a bound that needs no logarithm.
+    Term and sample fix four uniform numbers. Then r = -ln(u1 u2) and c = -ln(u3 u4) follow
+    Gamma(2, 1), and b = -ln(u2) / r is uniform and independent of r. The level of a weight is
+    t = floor(ln(weight) / r + b), and the draw is c exp(-r (t - b + 1)) = c u1 (u1 u2)**t.
+
+    The least draw is exponential with the text's total weight as its rate, so it is below the
+    ``horizon`` in all but one case in a million. Most terms are shown to lie beyond that by a bound
+    that needs no logarithm.
     """
-    bits = f"xxhash64(term, {sample})"
+    bits = f"xxhash64(term ^ {sample})"
     u1, u2, u3, u4 = (
-        f"((shiftright({bits}, {shift}) & {_UNIFORM_STEPS - 1}) + 0.5D)" for shift in (0, 16, 32, 48)
+        f"(((shiftright({bits}, {shift}) & {_UNIFORM_STEPS - 1}) + 0.5D) * {1 / _UNIFORM_STEPS}D)"
+        for shift in (0, 16, 32, 48)
     )
-    exp_r, exp_c = (f"({u} * {v} * {_UNIFORM_STEPS**-2!r}D)" for u, v in ((u1, u2), (u3, u4)))
-    r, c = f"(-ln({exp_r}))", f"(-ln({exp_c}))"
-    b = f"(hash(term, {sample}) * {2.0**-32!r}D + 0.5D)"
-    log_a = f"ln({c}) - {r} * (if(log_weight = 0, 0, floor(log_weight / {r} + {b})) - {b} + 1)"
-    return F.expr(f"min(if({exp_r} * (1 - {exp_c}) < reach, {log_a}, null))")
+    is_level_zero = f"weight * {u1} < 1"
+    level = f"floor(log({u1} * {u2}, {u2} / weight))"
+    draw = f"-ln({u3} * {u4}) * {u1} * if({is_level_zero}, 1, pow({u1} * {u2}, {level}))"
+    bound = f"(1 - {u3} * {u4}) * {u1} * if({is_level_zero}, weight, {u2})"
+    return F.expr(f"min(if({bound} < weight * horizon, {draw}, null))")
 
 
 def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
@@ -68,8 +73,8 @@ def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES)
     prepared = terms.select(
         *keys,
         F.coalesce("term", F.lit(0)).alias("term"),
-        F.coalesce(F.ln("weight"), F.lit(0.0)).alias("log_weight"),
-        F.coalesce(_HORIZON * F.col("weight") / F.col("total"), F.lit(0.0)).alias("reach"),
+        F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"),
+        F.coalesce(_HORIZON / F.col("total"), F.lit(0.0)).alias("horizon"),
     )
     draws = [_least_draw(sample).alias(f"draw_{sample}") for sample in range(samples)]
     digits = F.transform(
@@ -107,20 +112,17 @@ def _in_id_ranges(rows: DataFrame) -> DataFrame:
     The ranges start at a sample of rows, whose size follows the number of shuffle partitions. A
     visiting row has ``guest`` set, and the first of all rows visits the last range.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _RANGES_PER_PARTITION * partitions
+    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows)
     key = F.struct(*ROW_KEY)
-    keys = rows.select(*ROW_KEY)
-    sampled = keys.orderBy(F.xxhash64(*ROW_KEY)).limit(wanted).union(keys.orderBy(*ROW_KEY).limit(1))
-    found = with_computed_once(rows, firsts=sampled.agg(F.sort_array(F.collect_set(key))).scalar())
-    firsts = F.col("firsts")
-    steps = F.array(*[F.lit(2**bit) for bit in reversed(range(wanted.bit_length()))])
-    home = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(firsts, at + step) <= key, at + step).otherwise(at),
-    )
-    found = with_computed_once(found, home=home)
+    keys = materialize(rows.select(*ROW_KEY))
+    least = keys.orderBy(*ROW_KEY).limit(1)
+    sampled = materialize(keys.orderBy(F.xxhash64(*ROW_KEY)).limit(wanted).union(least))
+    firsts = sampled.agg(F.sort_array(F.collect_set(key))).scalar()
+    found = rows.withColumn("home", F.lit(0))
+    for bit in reversed(range(wanted.bit_length())):
+        further = F.col("home") + 2**bit
+        home = F.when(F.get(firsts, further) <= key, further).otherwise(F.col("home"))
+        found = found.withColumn("home", home)
     own = F.struct(F.col("home").alias("range"), F.lit(False).alias("guest"))
     before = F.pmod(F.col("home") - 1, F.size(firsts))
     visit = F.struct(before.alias("range"), F.lit(True).alias("guest"))
