@@ -19,7 +19,7 @@ from fleetlens.llm.corpus import other_columns
 
 Kernel = Callable[..., Sequence]
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 def slices(values: pa.Array, limit: int, row_cost: int = 256) -> list[slice]:
@@ -40,6 +40,8 @@ def _results(
             for values, kind in zip(results, schema.types, strict=True)
         ]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+    # Workers outlive their task, and would otherwise keep their greatest footprint.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import arrays
-from fleetlens.llm.batches import expand
+from fleetlens.llm.batches import annotate, expand
 from fleetlens.llm.corpus import text_of
 from fleetlens.llm.words import Words
 
@@ -196,3 +196,8 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     restored = _restore_words(pa.concat_arrays([distinct, runs, pa.array([nothing])]), model)
     joined = pc.binary_join(arrays.nest(restored.take(codes), words.bounds), nothing)
     return pc.ascii_rtrim(joined, " ")
+
+
+def restore_documents(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """Add each text's ``restored`` form, which is empty for one that is null or has no letters."""
+    return annotate(docs, lambda texts: [restore(texts, model)], "restored string", text_of())

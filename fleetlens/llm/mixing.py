@@ -17,6 +17,7 @@ from fleetlens.llm.corpus import (
     other_columns,
     packed,
     row_key,
+    shuffle_partitions,
     text_of,
     unpacked,
     words_of,
@@ -132,11 +133,12 @@ def _draw_sources(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     last, first = F.col("first_ticket") + F.col("tickets") - 1, F.col("first")
     firsts = F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW))
+    run = F.sequence(first, F.least(last, first + _TICKETS_PER_ROW - 1))
     tickets = (
         sources.where(F.col("tickets") > 0)
         .withColumn("first", F.explode(firsts))
-        .repartition("first")
-        .withColumn("ticket", F.explode(F.sequence(first, F.least(last, first + _TICKETS_PER_ROW - 1))))
+        .repartition(shuffle_partitions(sources), "first")
+        .withColumn("ticket", F.explode(run))
     )
     place = permute(F.col("ticket"), F.col("all_tickets"), F.lit(recipe.seed))
     return with_computed_once(tickets, place=place).select(
@@ -168,7 +170,9 @@ def _choose_blocks(slots: DataFrame, sources: DataFrame, recipe: Recipe) -> Data
     words_left = F.least(size, F.col("quota") - F.col("epoch") * size) - turn * recipe.block_words
     length = F.least(words_left, F.lit(recipe.block_words))
     chosen = with_computed_once(drawn, block=block, block_length=length)
-    return chosen.select("shard", "slot", "source_number", "source", "epoch", "block", "block_length")
+    return chosen.select(
+        "shard", "slot", "source_number", "source", "epoch", "block", "block_length"
+    )
 
 
 def _join_blocks(chosen: DataFrame, layout: DataFrame, block_words: int) -> DataFrame:
@@ -204,7 +208,7 @@ class Mixture:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: ``size``, words ``taken``, and its source's size and ``target``."""
         place = ["source_number", "offset", "size"]
         taken = self.spans.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         return (

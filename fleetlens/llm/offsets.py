@@ -1,28 +1,38 @@
 """Laying the rows of each group end to end, without ever holding a group in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import ROW_KEY
 
-_CELL_BITS = 14
+_LEVEL_BITS = 8
+
+
+def _total_before(length: Column, within: Sequence[str], *order: Column | str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(length).over(so_far) - length
 
 
 def with_offsets(rows: DataFrame, group: str, length: Column, seed: int = 0) -> DataFrame:
     """Add ``offset``: the summed ``length`` of the earlier rows of the same, non-null ``group``.
 
-    Rows are ordered by a seeded hash of their row key. Its leading bits cut each group into 16,384
-    cells, which are summed on their own and then placed by their totals.
+    Rows are ordered by a seeded hash of their row key. Its leading bits cut each group into 256
+    zones of 256 cells, which are summed on their own and then placed by their totals.
     """
-    rank = F.xxhash64(*ROW_KEY, F.lit(seed))
-    celled = rows.withColumn("cell", F.shiftright(rank, 64 - _CELL_BITS))
-    cells = celled.groupBy(group, "cell").agg(F.sum(length).alias("total"))
-    earlier_cells = F.sum("total").over(Window.partitionBy(group).orderBy("cell")) - F.col("total")
-    starts = cells.select(group, "cell", earlier_cells.alias("cell_start"))
-    in_cell = Window.partitionBy(group, "cell").orderBy(rank, *ROW_KEY)
-    so_far = F.sum(length).over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        celled.join(starts, [group, "cell"])
-        .withColumn("offset", F.col("cell_start") + so_far - length)
-        .drop("cell", "cell_start")
+    rank, total = F.xxhash64(*ROW_KEY, F.lit(seed)), F.col("total")
+    zone, cell = [group, "zone"], [group, "zone", "cell"]
+    celled = rows.withColumns(
+        {
+            "zone": F.shiftright(rank, 64 - _LEVEL_BITS),
+            "cell": F.shiftright(rank, 64 - 2 * _LEVEL_BITS),
+        }
     )
+    cells = celled.groupBy(*cell).agg(F.sum(length).alias("total"))
+    zones = cells.groupBy(*zone).agg(F.sum(total).alias("total"))
+    zone_starts = zones.select(*zone, _total_before(total, [group], "zone").alias("start"))
+    start = F.col("start") + _total_before(total, zone, "cell")
+    starts = cells.join(zone_starts, zone).select(*cell, start.alias("start"))
+    offset = F.col("start") + _total_before(length, cell, rank, *ROW_KEY)
+    return celled.join(starts, cell).select(*rows.columns, offset.alias("offset"))

@@ -133,7 +133,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, **carried: Column) -> Data
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write a new Parquet table with one folder per shard, each sorted by virtual slot in files.
+    """Write a new Parquet table with one folder per shard, its files sorted by virtual slot.
 
     Large shards are split over as many tasks as their size asks for.
     """

@@ -71,12 +71,11 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> list:
-    restored = restore(texts, model.characters)
-    bounds, codes, terms = _terms(restored)
+    bounds, codes, terms = _terms(restore(texts, model.characters))
     cue = pc.index_in(terms, pa.array(list(model.cues), terms.type)).fill_null(len(model.cues))
     weights = np.array([*model.cues.values(), 0.0])[cue.to_numpy()]
     evidence = np.bincount(arrays.owners_of(bounds), weights[codes], len(texts))
-    return [restored, np.round(_logistic(_features(evidence, np.diff(bounds)) @ model.curve), 12)]
+    return [np.round(_logistic(_features(evidence, np.diff(bounds)) @ model.curve), 12)]
 
 
 def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
@@ -157,10 +156,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add the ``restored`` text, its ``score`` from 0 to 1, and the label ``predicted``.
+    """Add a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Whole texts are scored, each on its own and without a shuffle, so repeated rows score alike. All
     texts without cues, null and empty ones among them, get one low score.
     """
-    scored = annotate(docs, partial(_score, model), "restored string, score double", text_of())
+    scored = annotate(docs, partial(_score, model), "score double", text_of())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

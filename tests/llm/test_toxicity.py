@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from fleetlens.llm import queries
-from fleetlens.llm.deobfuscation import restore, viterbi
+from fleetlens.llm.deobfuscation import restore, restore_documents, viterbi
 from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.texts import frame, odd_rows, prose, store_corpus, stored_rows
 
@@ -45,6 +45,14 @@ def test_disguises_are_undone(model, disguised, plain):
     assert restore(pa.array([disguised, "", "x"]), model.characters).to_pylist() == [plain, "", "x"]
 
 
+def test_spaced_letters_do_not_run_on_into_the_next_row(spark, model):
+    docs = frame(spark, [(1, "m o r"), (2, "o n"), (3, None), (4, "1 2 3 !")], parts=1)
+    found = {
+        row.doc_id: row.restored for row in restore_documents(docs, model.characters).collect()
+    }
+    assert found == {1: "mor", 2: "o n", 3: "", 4: ""}
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths():
     rng = np.random.default_rng(5)
     model = rng.uniform(0, 5, (32**3, 32))
