@@ -20,7 +20,8 @@ FORMATS = {".parquet": "parquet", ".orc": "orc", ".json": "json", "": "parquet"}
 
 def _locate(spark: SparkSession, source: str, table: str) -> list[tuple[str, str]]:
     found = []
-    for folder in source.split(","):
+    is_list = "," in source and not storage.exists(spark, source)
+    for folder in source.split(",") if is_list else [source]:
         for suffix, file_format in FORMATS.items():
             if storage.exists(spark, path := f"{folder}/{table}{suffix}"):
                 found.append((path, file_format))

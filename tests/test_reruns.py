@@ -271,3 +271,16 @@ def test_alerts_need_only_the_new_rows_however_late(spark, landing, tmp_path, ou
     files = data_files(output)
     alerts.cluster_alerts(spark, increment.source, output)
     assert data_files(output) == files
+
+
+def test_the_history_cycle_needs_only_new_rows(spark, landing, tmp_path, output):
+    later = Landing(tmp_path / "later")
+    for folder in (landing, later):
+        land_one_item(folder)
+    landing.add("item_history", [stored(1, 60, value_num=5.0)])
+    landing.add("agent_samples", LATE_ROWS["preprocess_samples"][1])
+    assert history.maintain_history(spark, landing.source, output).count() == 2
+    later.add("item_history")
+    later.add("agent_samples", LATE_ROWS["preprocess_samples"][2])
+    hours = history.maintain_history(spark, later.source, output)
+    assert_same_rows(hours, [(1, 0, 4, 4, 0.0, (5 + 2 + 0 + 5.5) / 4, 5.5)])
