@@ -122,10 +122,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     no host, as when it is null or lacks ``://``, it is blocked. Rows are not shuffled, and repeated
     rows get the same verdict.
     """
-    index = pages.sparkSession.sparkContext.broadcast(index_rules(pages, rules))
+    index = index_rules(pages, rules)
 
     def decide(addresses: pa.Array) -> list[list]:
-        found = [deciding_rule(index.value, address) for address in addresses.to_pylist()]
+        found = [deciding_rule(index, address) for address in addresses.to_pylist()]
         return [
             [rule.name if rule and rule.is_site else None for rule in found],
             [rule.name if rule and not rule.is_site else None for rule in found],
