@@ -9,7 +9,7 @@ from fleetlens.plans import catalog, disks, history
 from fleetlens.sinks.versioned import VersionedTable
 from fleetlens.sources.templates import parse_exports, read_export_files
 from tests.awkward_fleet import NEW_EXPORT
-from tests.support import assert_same_rows, data_files, landed_rows
+from tests.support import assert_same_rows, data_files, landed_rows, sql_rows
 
 
 @pytest.fixture(params=["awkward_fleet", "fleet"])
@@ -116,11 +116,15 @@ def test_latest_values_get_the_label_of_the_newest_map(spark, source):
     assert_same_rows(history.latest_mapped_values(spark, source), expected)
 
 
-def discovered_items(source):
+def disk_prototypes(source):
     rule = ".//discovery_rule[key='custom.vfs.discover_disks']"
     newest = [root for _, root in roots(source) if root.findall(rule)][-1]
     found = reversed(newest.findall(f"{rule}/item_prototypes/item_prototype"))
-    prototypes = {each.findtext("key"): each.findtext("name") for each in found}
+    return {each.findtext("key"): each.findtext("name") for each in found}
+
+
+def discovered_items(source):
+    prototypes = disk_prototypes(source)
     lines = sorted(landed_rows(source, "disk_lines"), key=lambda row: row["clock"])
     last_poll = {row["host"]: row["clock"] for row in lines}
     devices = {
@@ -163,6 +167,32 @@ def test_discovered_items_are_merged_into_the_catalog(spark, source, output):
     assert data_files(output) == files
 
 
+def test_every_disk_key_is_kept_marked_or_retired(spark, source):
+    lines, items = landed_rows(source, "disk_lines"), landed_rows(source, "metric_items")
+    as_of, lifetime = max(row["clock"] for row in lines), 14 * 86_400
+    patterns, lifecycle = disk_prototypes(source), sql_rows("device_lifecycle", source)
+    expected = []
+    for host in landed_rows(source, "monitored_hosts"):
+        clocks = [row["clock"] for row in lines if row["host"] == host["name"]]
+        own = [row for row in items if row["hostid"] == host["hostid"] and clocks]
+        keys = {}
+        for pattern in patterns:
+            first, *rest = map(re.escape, pattern.split("{#DEVICENAME}"))
+            for row in own:
+                if match := re.fullmatch(first + "(.+)" + r"\1".join(rest), row["item_key"]):
+                    keys[row["item_key"]] = match[1], min(clocks) + lifetime
+        for name, device, _, last_seen, _, status in lifecycle:
+            deadline = None if status == "present" else last_seen + lifetime
+            if name == host["name"]:
+                keys |= {it.replace("{#DEVICENAME}", device): (device, deadline) for it in patterns}
+        for key, (device, deadline) in keys.items():
+            action = "keep" if deadline is None else "retire" if deadline < as_of else "mark"
+            itemid = min((row["itemid"] for row in own if row["item_key"] == key), default=None)
+            expected.append((host["hostid"], key, device, action, deadline, itemid))
+    assert {row[3] for row in expected} >= {"keep", "mark"}
+    assert_same_rows(disks.retire_lost_disk_items(spark, source), expected)
+
+
 def test_exports_can_be_read_from_files(spark, tmp_path):
     (tmp_path / "a.xml").write_text(NEW_EXPORT)
     (tmp_path / "notes.txt").write_text("not an export")
