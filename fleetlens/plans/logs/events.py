@@ -102,8 +102,8 @@ def assemble_events(parsed: DataFrame, continuations: DataFrame) -> DataFrame:
 def log_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Parse database and failover-agent logs into the ``log_events`` table.
 
-    An event is written again when more of its lines have landed.
-    Lines that come before the first header of their file go to ``log_line_quarantine``.
+    An event is written again when more of its lines have landed. Lines that come before the first
+    header of their file go to ``log_line_quarantine``.
     """
     output = output_folder(spark, output)
     with (

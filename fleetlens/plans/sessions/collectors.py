@@ -176,15 +176,30 @@ def collect_activity_dump(
     return unpack_json(stored, StructType.fromDDL(DUMP_SCHEMA), keep_empty=True).drop("pos")
 
 
-def activity_full_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def activity_full_dump(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Store all sessions of each snapshot as one JSON array of numbered plain records."""
-    records = reports.plain_records(read_table(spark, source, "session_snapshots"))
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    records = reports.plain_records(sessions)
     return store_report(records, FULL_DUMP_KEY, output, order=["id"]).drop("pos")
 
 
-def collect_session_count(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_session_count(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Store the number of sessions per snapshot, leaving out stateless background processes."""
-    sessions = read_table(spark, source, "session_snapshots")
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
     counts = reports.count_sessions(sessions, F.col("state").isNotNull(), "value_num")
     stored = store_metric(counts, SESSION_COUNT_KEY, output)
     return stored.select(*SNAPSHOT, "item_key", F.col("value_num").cast("long").alias("sessions"))
