@@ -1,8 +1,11 @@
 """Toxicity scores of restored text.
 
-Words and word stems that occur mostly in toxic examples are cues, each with a weight of evidence. A
-logistic curve over a text's summed evidence, and over its density, gives the score. The curve is
-fitted on evidence that leaves each example's own label out, so it learns how far cues carry over.
+Words and word stems that occur mostly in toxic examples are cues, each with a weight of evidence.
+A stem counts once for each different word that has it, so a family of insults is learnt from a few
+examples. A logistic curve over a text's summed evidence, and over its density, gives the score. The
+curve is fitted on evidence that leaves each example's own counts out, so it learns how far cues
+carry over. A term that many toxic examples have, and no clean one, is an outright insult: it sets a
+floor under the score, however long the text around it.
 """
 
 from dataclasses import dataclass
@@ -22,7 +25,6 @@ from fleetlens.llm.words import Words
 from fleetlens.session import materialize
 
 _STEM_LETTERS = 5
-_MIN_TOXIC_EXAMPLES = 2
 # Before any counts: the odds that a term is a cue, and the share of toxic texts among a cue's.
 _CUE_ODDS = 1e-3
 _CUE_PRECISION = 0.9
@@ -34,26 +36,26 @@ _NEWTON_STEPS = 30
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the cues with their evidence, and the coefficients of the curve."""
+    """A character model, the cues with their evidence and floors, and the curve's coefficients."""
 
     characters: np.ndarray
     cues: dict[str, float]
+    floors: np.ndarray
     curve: np.ndarray
 
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each text's distinct words and stems: their bounds, their codes and what the codes mean."""
+    """Each text's distinct words, the longer ones with their stems: bounds, codes and meanings."""
     words = Words(restored)
     codes, distinct = words.encode()
     stems = pc.utf8_replace_slice(distinct, _STEM_LETTERS, 2**31 - 1, "*")
-    stems = pc.if_else(pc.less(pc.utf8_length(distinct), _STEM_LETTERS), distinct, stems)
-    terms = pa.concat_arrays([distinct, stems]).dictionary_encode()
-    pairs = np.sort(
-        (words.owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, codes]).ravel()
-    )
+    pairs = np.sort(words.owners << 32 | codes)
     pairs = pairs[arrays.run_bounds(pairs)[:-1]]
+    has_stem = pc.utf8_length(distinct).to_numpy()[pairs & 0xFFFFFFFF] >= _STEM_LETTERS
+    is_listed = np.column_stack([np.ones_like(has_stem), has_stem])
+    pairs = np.column_stack([pairs, pairs + len(distinct)])[is_listed]
     bounds = np.searchsorted(pairs >> 32, np.arange(len(restored) + 1))
-    return bounds, pairs & 0xFFFFFFFF, terms.dictionary
+    return bounds, pairs & 0xFFFFFFFF, pa.concat_arrays([distinct, stems])
 
 
 def _list_terms(characters: np.ndarray, texts: pa.Array) -> list[pa.Array]:
@@ -73,25 +75,34 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _score(model: ToxicityModel, texts: pa.Array) -> list:
     bounds, codes, terms = _terms(restore(texts, model.characters))
     cue = pc.index_in(terms, pa.array(list(model.cues), terms.type)).fill_null(len(model.cues))
-    weights = np.array([*model.cues.values(), 0.0])[cue.to_numpy()]
-    evidence = np.bincount(arrays.owners_of(bounds), weights[codes], len(texts))
-    return [np.round(_logistic(_features(evidence, np.diff(bounds)) @ model.curve), 12)]
+    cue, owners = cue.to_numpy()[codes], arrays.owners_of(bounds)
+    is_cue = cue < len(model.cues)
+    cue, owners = cue[is_cue], owners[is_cue]
+    evidence = np.bincount(owners, np.fromiter(model.cues.values(), float)[cue], len(texts))
+    scores = _logistic(_features(evidence, np.diff(bounds)) @ model.curve)
+    np.maximum.at(scores, owners, model.floors[cue])
+    return [np.round(scores, 12)]
 
 
 def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
-    """The terms that most favour toxic examples by likelihood ratio, with their counts."""
+    """Of the terms in two or more toxic examples, the most telling ones, with their counts."""
     toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_id = F.when(toxic == 1, F.col("doc_id"))
     counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
+        examples.select("doc_id", "toxic", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean"))
+        .agg(
+            (F.min(toxic_id) < F.max(toxic_id)).alias("recurs"),
+            F.sum(toxic).alias("toxic"),
+            F.sum(1 - toxic).alias("clean"),
+        )
     )
     ratio = sum(
         F.when(count > 0, count * F.ln(count / ((toxic + clean) * expected))).otherwise(0.0)
         for count, expected in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     favours_toxic = toxic * (1 - base_rate) > clean * (1 + base_rate)
-    telling = counts.where((toxic >= _MIN_TOXIC_EXAMPLES) & favours_toxic)
+    telling = counts.where(F.col("recurs") & favours_toxic)
     return telling.orderBy(ratio.desc(), "term").limit(max_cues).toArrow()
 
 
@@ -105,17 +116,31 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndar
     return _logistic(is_cue) * np.maximum(np.log((toxic + 1) / (clean + 1)), 0)
 
 
-def _fit_curve(examples: DataFrame, cues: pa.Table, base_rate: float) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, drawn towards a flat curve at the base rate."""
-    found = F.filter("terms", lambda term: term.isin(cues["term"].to_pylist())).alias("cues")
-    table = examples.select("doc_id", "toxic", F.size("terms").alias("n_terms"), found).toArrow()
+def _floor(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The chance that a term is never harmless, and not an ordinary cue that only seems so."""
+    return _logistic(np.log(_CUE_ODDS) - toxic * np.log(_CUE_PRECISION)) * (clean == 0)
+
+
+def _left_out_features(
+    examples: DataFrame, cues: pa.Table, base_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's features, by the counts of all other examples, and its label."""
+    terms = examples.select("doc_id", F.explode("terms").alias("term"))
+    found = terms.where(F.col("term").isin(cues["term"].to_pylist())).groupBy("doc_id", "term")
+    hits = found.count().toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    table = examples.select("doc_id", "toxic", F.size("terms").alias("n_terms")).toArrow()
     table = table.sort_by("doc_id")
-    labels, lists = table["toxic"].to_numpy(), table["cues"].combine_chunks()
-    owners = pc.list_parent_indices(lists).to_numpy()
-    counts = cues.take(pc.index_in(lists.flatten(), cues["term"]))
-    toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
-    left_out = _evidence(toxic - labels[owners], clean - (1 - labels[owners]), base_rate)
-    features = _features(np.bincount(owners, left_out, len(table)), table["n_terms"].to_numpy())
+    labels, own = table["toxic"].to_numpy(), hits["count"].to_numpy()
+    owners = pc.index_in(hits["doc_id"], table["doc_id"]).to_numpy()
+    counts = cues.take(pc.index_in(hits["term"], cues["term"]))
+    toxic = counts["toxic"].to_numpy() - own * labels[owners]
+    clean = counts["clean"].to_numpy() - own * (1 - labels[owners])
+    evidence = np.bincount(owners, own * _evidence(toxic, clean, base_rate), len(table))
+    return _features(evidence, table["n_terms"].to_numpy()), labels
+
+
+def _fit_curve(features: np.ndarray, labels: np.ndarray, base_rate: float) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, drawn towards a flat curve at the base rate."""
     curve = flat = np.array([np.log(base_rate / (1 - base_rate)), 0, 0])
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(features @ curve)
@@ -150,9 +175,10 @@ def fit_toxicity(
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_rate = (toxic + 1) / (total + 10)
     cues = _candidate_cues(examples, base_rate, max_cues)
-    weights = _evidence(cues["toxic"].to_numpy(), cues["clean"].to_numpy(), base_rate)
-    named = dict(zip(cues["term"].to_pylist(), weights.tolist()))
-    return ToxicityModel(characters, named, _fit_curve(examples, cues, base_rate))
+    counts = cues["toxic"].to_numpy(), cues["clean"].to_numpy()
+    named = dict(zip(cues["term"].to_pylist(), _evidence(*counts, base_rate).tolist()))
+    curve = _fit_curve(*_left_out_features(examples, cues, base_rate), base_rate)
+    return ToxicityModel(characters, named, _floor(*counts), curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

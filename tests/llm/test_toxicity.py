@@ -85,17 +85,31 @@ def test_a_disguised_insult_counts_at_the_end_of_a_long_text(spark, model):
     assert 0 < floor < 0.1
 
 
-def test_held_out_accuracy(spark, labelled_corpus):
-    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(labelled_corpus, "labels")}
-    scores = queries.toxicity_scores(spark, labelled_corpus).collect()
+@pytest.mark.parametrize(("scale", "least_f1"), [("sf0.01", 0.85), ("sf0.1", 0.9)])
+def test_held_out_accuracy(spark, corpus, scale, least_f1):
+    folder = str(Path(corpus).with_name(scale))
+    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(folder, "labels")}
+    scores = queries.toxicity_scores(spark, folder).collect()
     judged = [
         (row.predicted, toxic[row.doc_id]) for row in scores if row.held_out and row.doc_id in toxic
     ]
     hits = judged.count((1, 1))
-    assert 2 * hits / (2 * hits + judged.count((1, 0)) + judged.count((0, 1))) >= 0.9
+    assert 2 * hits / (2 * hits + judged.count((1, 0)) + judged.count((0, 1))) >= least_f1
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
 
 
+def test_new_forms_of_an_insult_are_known_from_a_few_examples(spark):
+    def text(n, is_toxic):
+        forms = [f"grobnik{ending}" for ending in prose(("ending", n), 4 * is_toxic).split()]
+        return " ".join([prose(n, 40), *forms])
+
+    docs = frame(spark, [(n, text(n, n < 3)) for n in range(100)])
+    labels = frame(spark, [(n, int(n < 3)) for n in range(100)], "doc_id long, toxic int")
+    unseen = frame(spark, [(n, text(n, n == 100)) for n in range(100, 120)])
+    found = score_toxicity(unseen, fit_toxicity(docs, labels)).collect()
+    assert [row.doc_id for row in found if row.predicted] == [100]
+
+
 def test_held_out_labels_are_not_learnt(spark, tmp_path):
     documents = [(n, f"{prose(n, 20)} {'grobnik' if n < 40 else ''}", "web") for n in range(200)]
     held_out = spark.range(200).where("crc32(cast(id as string)) % 4 = 2").collect()
