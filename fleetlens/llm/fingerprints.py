@@ -5,21 +5,19 @@ sample with a probability equal to the bags' generalised Jaccard similarity: the
 weights over the sum of the greater.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import ROW_KEY, row_key, shuffle_partitions, text_of, words_of
+from fleetlens.llm.corpus import row_key, text_of, words_of
 from fleetlens.operators.fences import with_computed_once
-from fleetlens.session import materialize
 
 SAMPLES = 64
 
 _DIGITS = 8
 _UNIFORM_STEPS = 2**16
 _HORIZON = 14.0
-_RANGES_PER_PARTITION = 32
 
 
 def weighted_terms(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
@@ -96,6 +94,26 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     return sample_terms(weighted_terms(rows, keys, F.col("text")), keys, samples).drop("digest")
 
 
+def fingerprint_versions(
+    rows: DataFrame, keys: Sequence[str], versions: Mapping[str, str], samples: int = SAMPLES
+) -> DataFrame:
+    """Fingerprint several texts of each row side by side, such as a draft and its revision.
+
+    ``keys`` identify a row, and ``versions`` names the text column behind each result column. Null
+    texts count as empty, and further columns are left out. Rows that are already partitioned by
+    some of the keys are not shuffled.
+    """
+    names = [f"key_{number}" for number in range(len(keys))]
+    texts = F.posexplode(F.array(*map(text_of, versions.values())))
+    each = rows.select(*keys, texts).toDF(*names, "version", "text")
+    version_keys = [*names, "version"]
+    sampled = sample_terms(weighted_terms(each, version_keys, F.col("text")), version_keys, samples)
+    side_by_side = [
+        F.max(F.when(F.col("version") == at, F.col("fingerprint"))) for at in range(len(versions))
+    ]
+    return sampled.groupBy(*names).agg(*side_by_side).toDF(*keys, *versions)
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of samples in which two fingerprints agree."""
     starts = F.sequence(F.lit(1), F.length(left), F.lit(_DIGITS))
@@ -104,73 +122,3 @@ def likeness(left: Column, right: Column) -> Column:
         starts, lambda at: F.substring(left, at, _DIGITS) == F.substring(right, at, _DIGITS)
     )
     return F.size(agreed) / F.size(starts)
-
-
-def _in_id_ranges(rows: DataFrame) -> DataFrame:
-    """Deal rows into a ``range`` of ids; each range's first also visits the range before it.
-
-    The ranges start at a sample of rows, whose size follows the number of shuffle partitions. A
-    visiting row has ``guest`` set, and the first of all rows visits the last range.
-    """
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows)
-    key = F.struct(*ROW_KEY)
-    keys = materialize(rows.select(*ROW_KEY))
-    least = keys.orderBy(*ROW_KEY).limit(1)
-    sampled = materialize(keys.orderBy(F.xxhash64(*ROW_KEY)).limit(wanted).union(least))
-    firsts = sampled.agg(F.sort_array(F.collect_set(key))).scalar()
-    found = rows.withColumn("home", F.lit(0))
-    for bit in reversed(range(wanted.bit_length())):
-        further = F.col("home") + 2**bit
-        home = F.when(F.get(firsts, further) <= key, further).otherwise(F.col("home"))
-        found = found.withColumn("home", home)
-    own = F.struct(F.col("home").alias("range"), F.lit(False).alias("guest"))
-    before = F.pmod(F.col("home") - 1, F.size(firsts))
-    visit = F.struct(before.alias("range"), F.lit(True).alias("guest"))
-    places = F.when(firsts[F.col("home")] == key, F.array(own, visit)).otherwise(F.array(own))
-    return found.select(*rows.columns, F.inline(places))
-
-
-def probe_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """Show how well fingerprints tell an edited text from an unrelated one.
-
-    The ``edited`` text has its last quarter replaced by the start of the next document in order of
-    id, where the first follows the last. Each row gives ``doc_id``, ``n_chars``, ``edited_sha256``,
-    both fingerprints, and its likeness to the edit and to the next document. Null ids come first,
-    and equal ids are ordered by a hash of their text. The texts are shuffled once.
-    """
-    rows = _in_id_ranges(docs.select("doc_id", *row_key(), text_of().alias("text")))
-    in_order = Window.partitionBy("range").orderBy("guest", *ROW_KEY)
-    text, n_chars = F.col("text"), F.col("n_chars")
-    neighboured = rows.withColumns(
-        {
-            "place": F.row_number().over(in_order),
-            "following": F.lead(text, 1, "").over(in_order),
-            "n_chars": F.char_length(text),
-        }
-    )
-    quarter = F.shiftright(n_chars, 2)
-    edited = F.concat(F.left(text, n_chars - quarter), F.left(F.col("following"), quarter))
-    keys = ["range", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
-    versions = (
-        with_computed_once(neighboured, edited=edited)
-        .withColumn("edited_sha256", F.sha2("edited", 256))
-        .select(*keys, F.posexplode(F.array(text, "edited")).alias("version", "text"))
-    )
-    version_keys = [*keys, "version"]
-    sampled = sample_terms(weighted_terms(versions, version_keys, text), version_keys, samples)
-    own, of_edit = (F.max(F.when(F.col("version") == at, F.col("fingerprint"))) for at in (0, 1))
-    paired = sampled.groupBy(*keys).agg(own.alias("own"), of_edit.alias("of_edit"))
-    of_next = F.lead("own").over(Window.partitionBy("range").orderBy("place"))
-    return (
-        paired.withColumn("of_next", of_next)
-        .where(~F.col("guest"))
-        .select(
-            "doc_id",
-            n_chars.cast("long"),
-            "edited_sha256",
-            F.col("own").alias("fingerprint"),
-            F.col("of_edit").alias("edited_fingerprint"),
-            likeness(F.col("own"), F.col("of_edit")).alias("near_edited"),
-            likeness(F.col("own"), F.col("of_next")).alias("near_next"),
-        )
-    )

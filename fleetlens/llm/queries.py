@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.compression import judge_compression
 from fleetlens.llm.corpus import read_corpus, text_of, words_of
-from fleetlens.llm.fingerprints import probe_fingerprints
+from fleetlens.llm.fingerprints import fingerprint_documents
 from fleetlens.llm.licenses import scan_licenses
 from fleetlens.llm.mixing import Recipe, cyclic_weights, mix_sources
 from fleetlens.llm.near_duplicates import near_duplicate_classes
@@ -57,8 +57,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weighted_fingerprints(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to an edited copy and to the next document."""
-    return probe_fingerprints(_texts(spark, source))
+    """Each document's fingerprint."""
+    return fingerprint_documents(_texts(spark, source))
 
 
 def slot_shards(

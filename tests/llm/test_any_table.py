@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.compression import judge_compression
-from fleetlens.llm.fingerprints import probe_fingerprints
+from fleetlens.llm.fingerprints import fingerprint_documents
 from fleetlens.llm.licenses import scan_licenses
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near_duplicates import drop_near_duplicates
@@ -20,7 +20,7 @@ SCHEMA = "doc_id long, text string, source string, url string, toxic int"
 OPERATORS = {
     "toxicity": (lambda docs: score_toxicity(docs, fit_toxicity(docs, docs)), "score"),
     "substrings": (remove_repeated_passages, "n_words"),
-    "fingerprints": (probe_fingerprints, "fingerprint"),
+    "fingerprints": (fingerprint_documents, "fingerprint"),
     "sharding": (lambda docs: assign_shards(docs, first_slot_map(docs, 2)), "shard"),
     "licenses": (scan_licenses, "licenses"),
     "pieces": (encode_documents, "n_tokens"),

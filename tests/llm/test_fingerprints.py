@@ -1,13 +1,13 @@
 """Weighted fingerprints."""
 
 from collections import Counter
-from hashlib import sha256
+from itertools import pairwise
 from statistics import mean
 
 import pytest
 
-from fleetlens.llm.fingerprints import fingerprint_documents, probe_fingerprints
-from tests.llm.texts import frame, odd_rows, prose, words
+from fleetlens.llm.fingerprints import fingerprint_documents, fingerprint_versions, likeness
+from tests.llm.texts import edited, frame, odd_rows, prose, words
 
 
 def agreement(left, right):
@@ -31,34 +31,20 @@ def test_samples_agree_as_often_as_the_generalised_jaccard_similarity(spark, wei
     assert rate == pytest.approx(sum(map(min, weights)) / sum(map(max, weights)), abs=0.02)
 
 
-def test_probe_takes_each_next_document_across_ranges(spark):
-    texts = {n * n - 50: prose(n, n % 70) + "é\U0001f600" * (n % 3) for n in range(400)}
-    found = {row.doc_id: row for row in probe_fingerprints(frame(spark, texts.items())).collect()}
-    ids = sorted(texts)
-    edits = {}
-    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
-        text, row = texts[doc_id], found[doc_id]
-        quarter = len(text) // 4
-        edits[doc_id] = text[: len(text) - quarter] + texts[following][:quarter]
-        assert (row.n_chars, row.edited_sha256) == (
-            len(text),
-            sha256(edits[doc_id].encode()).hexdigest(),
-        )
-        assert row.near_edited == agreement(row.fingerprint, row.edited_fingerprint)
-        assert row.near_next == agreement(row.fingerprint, found[following].fingerprint)
-    of_edits = dict(fingerprint_documents(frame(spark, edits.items())).collect())
-    assert of_edits == {doc_id: row.edited_fingerprint for doc_id, row in found.items()}
-    assert mean(row.near_edited - row.near_next for row in found.values()) > 0.4
-
-
 def test_odd_rows(spark):
     rows = odd_rows()
-    found = probe_fingerprints(frame(spark, rows)).collect()
-    assert Counter(row[:2] for row in found) == Counter((n, len(text or "")) for n, text in rows)
+    found = fingerprint_documents(frame(spark, rows)).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in set(rows))
     assert len({row.fingerprint for row in found}) == len({tuple(words(text)) for _, text in rows})
-    assert all(0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1 for row in found)
 
 
-def test_a_single_document_follows_itself(spark):
-    [row] = probe_fingerprints(frame(spark, [(1, "ab cd ef")])).collect()
-    assert (row.edited_sha256, row.near_next) == (sha256(b"ab cd ab").hexdigest(), 1)
+def test_versions_are_fingerprinted_like_documents_whatever_their_keys_are_called(spark):
+    texts = [None, "", prose(1, 80), edited(prose(1, 80), 8), prose(2, 80)]
+    prints = dict(fingerprint_documents(frame(spark, enumerate(texts))).collect())
+    rows = [(n, None, *both) for n, both in enumerate(pairwise(texts))]
+    drafts = frame(spark, rows * 2, "term long, version long, text string, revised string")
+    found = fingerprint_versions(drafts, ["term", "version"], {"old": "text", "new": "revised"})
+    compared = found.withColumn("alike", likeness(found.old, found.new))
+    assert sorted(map(tuple, compared.collect())) == [
+        (n, None, prints[n], prints[n + 1], agreement(prints[n], prints[n + 1])) for n in range(4)
+    ]
