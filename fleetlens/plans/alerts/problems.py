@@ -15,25 +15,38 @@ from fleetlens.session import materialize, output_folder
 from fleetlens.sources.landed import read_table
 
 
-def raise_problems(spark: SparkSession, source: str, chosen: Sequence[Rule]) -> DataFrame:
-    """The problems of the chosen rules over the landed polls and pings, none suppressed."""
+def raise_problems(
+    spark: SparkSession,
+    source: str,
+    chosen: Sequence[Rule],
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
+    """The problems of the chosen rules over the landed polls and pings, none suppressed.
+
+    The clocks from ``start`` to ``end`` are judged as if no others had landed. One ``host`` gets
+    the problems that it has in the whole fleet, whose feeds still tell how long it was silent.
+    """
     found = []
     if poll_rules := [rule for rule in chosen if not isinstance(rule, SilenceRule)]:
-        polls = read_table(spark, source, "node_polls")
+        polls = read_table(spark, source, "node_polls", host, start, end)
         found.append(evaluation.poll_problems(polls, poll_rules))
     for rule in chosen:
         if isinstance(rule, SilenceRule):
-            found.append(_silence_problems(spark, source, rule))
+            table = "agent_samples" if rule.signal == "ping" else "node_polls"
+            feed = read_table(spark, source, table, start=start, end=end)
+            hosts = read_table(spark, source, "monitored_hosts")
+            found.append(_silence_problems(feed, hosts, rule, host))
     return union_all(found)
 
 
-def _silence_problems(spark: SparkSession, source: str, rule: SilenceRule) -> DataFrame:
-    if rule.signal == "ping":
-        feed = read_table(spark, source, "agent_samples")
-        signals = feed.where(F.col("item_key") == PING_KEY)
-    else:
-        signals = feed = read_table(spark, source, "node_polls")
-    hosts = read_table(spark, source, "monitored_hosts")
+def _silence_problems(
+    feed: DataFrame, hosts: DataFrame, rule: SilenceRule, host: str | None
+) -> DataFrame:
+    signals = feed.where(F.col("item_key") == PING_KEY) if rule.signal == "ping" else feed
+    if host is not None:
+        signals, hosts = signals.where(F.col("host") == host), hosts.where(F.col("name") == host)
     return evaluation.silence_problems(signals, hosts, rule, bounds(feed))
 
 
@@ -96,40 +109,83 @@ def problems_by_host_group(spark: SparkSession, source: str) -> DataFrame:
     return summarize_by_group(_unexplained_problems(spark, source), hosts)
 
 
-def _alert(spark: SparkSession, source: str, rule: Rule) -> DataFrame:
-    return evaluation.with_routing(raise_problems(spark, source, [rule]), [rule]).drop("rule")
+def _alert(spark: SparkSession, source: str, rule: Rule, *scope: str | int | None) -> DataFrame:
+    problems = raise_problems(spark, source, [rule], *scope)
+    return evaluation.with_routing(problems, [rule]).drop("rule")
 
 
-def alert_agent_unreachable(spark: SparkSession, source: str) -> DataFrame:
+def alert_agent_unreachable(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of registered hosts whose agent sent no ping for five minutes."""
-    return _alert(spark, source, rules.AGENT_UNREACHABLE)
+    return _alert(spark, source, rules.AGENT_UNREACHABLE, host, start, end)
 
 
-def alert_collector_broken(spark: SparkSession, source: str) -> DataFrame:
+def alert_collector_broken(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of nodes whose health polls have all failed for five minutes."""
-    return _alert(spark, source, rules.COLLECTOR_BROKEN)
+    return _alert(spark, source, rules.COLLECTOR_BROKEN, host, start, end)
 
 
-def alert_no_data(spark: SparkSession, source: str) -> DataFrame:
+def alert_no_data(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of registered nodes that sent no health poll for ten minutes."""
-    return _alert(spark, source, rules.NO_DATA)
+    return _alert(spark, source, rules.NO_DATA, host, start, end)
 
 
-def alert_config_changed(spark: SparkSession, source: str) -> DataFrame:
+def alert_config_changed(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of nodes whose configuration text changed."""
-    return _alert(spark, source, rules.CONFIG_CHANGED)
+    return _alert(spark, source, rules.CONFIG_CHANGED, host, start, end)
 
 
-def alert_node_down(spark: SparkSession, source: str) -> DataFrame:
+def alert_node_down(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of nodes that have not reported themselves running for five minutes."""
-    return _alert(spark, source, rules.NODE_DOWN)
+    return _alert(spark, source, rules.NODE_DOWN, host, start, end)
 
 
-def alert_members_changed(spark: SparkSession, source: str) -> DataFrame:
+def alert_members_changed(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of nodes that see a different number of cluster members than before."""
-    return _alert(spark, source, rules.MEMBERS_CHANGED)
+    return _alert(spark, source, rules.MEMBERS_CHANGED, host, start, end)
 
 
-def alert_member_unreachable(spark: SparkSession, source: str) -> DataFrame:
+def alert_member_unreachable(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Problems of nodes that could not reach some member's database for sixteen minutes."""
-    return _alert(spark, source, rules.MEMBER_UNREACHABLE)
+    return _alert(spark, source, rules.MEMBER_UNREACHABLE, host, start, end)

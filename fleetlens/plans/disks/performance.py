@@ -13,7 +13,7 @@ from fleetlens.operators.ranking import first_row
 from fleetlens.operators.series import elapsed, increase, per_second, with_previous
 from fleetlens.plans.disks.discovery import is_real_device
 from fleetlens.plans.sessions.reports import count_sessions
-from fleetlens.session import output_folder, run_together
+from fleetlens.session import cached, output_folder, run_together
 from fleetlens.sinks.appending import append_new
 from fleetlens.sinks.daily import DailyTable
 from fleetlens.sinks.history import as_samples, derived_history
@@ -183,17 +183,28 @@ def disk_performance(spark: SparkSession, source: str, output: str | None = None
     output = output_folder(spark, output)
     lines = read_table(spark, source, "disk_lines")
     history = disk_history(spark, output)
-    run_together(
-        spark,
-        partial(history.revise, disk_samples(valid_counters(lines).distinct()), lines, "host"),
-        partial(quarantine_invalid, parse_lines(lines), output),
-    )
+    unreadable = F.when(~F.col("valid"), F.col("line")).alias("line")
+    with cached(parse_lines(lines).select(*counter_columns(), "valid", unreadable)) as parsed:
+        counters = parsed.where("valid").drop("valid", "line").distinct()
+        run_together(
+            spark,
+            partial(history.revise, disk_samples(counters), parsed, "host"),
+            partial(quarantine_invalid, parsed, output),
+        )
     return stored_disk_series(history)
 
 
-def disk_graphs(spark: SparkSession, source: str, bucket: int = 10 * MINUTE) -> DataFrame:
+def disk_graphs(
+    spark: SparkSession,
+    source: str,
+    bucket: int = 10 * MINUTE,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """The points of each disk's four graphs: bytes, merges, operations and an overview."""
-    return graph_points(read_table(spark, source, "disk_lines"), bucket)
+    lines = read_table(spark, source, "disk_lines", host, start, end)
+    return graph_points(lines, bucket)
 
 
 def io_waits_with_disk_load(

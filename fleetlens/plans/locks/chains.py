@@ -45,11 +45,25 @@ def find_deadlocks(locks: DataFrame) -> DataFrame:
     return lookup(members, groups.where(F.col("group_size") > 1), group).drop("component")
 
 
-def root_blockers(spark: SparkSession, source: str) -> DataFrame:
+def root_blockers(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Follow lock waits to the processes that must finish before the others can go on."""
-    return find_root_blockers(read_table(spark, source, "lock_snapshots"))
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    return find_root_blockers(locks)
 
 
-def deadlock_groups(spark: SparkSession, source: str) -> DataFrame:
+def deadlock_groups(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Find the groups of processes that wait for each other."""
-    return find_deadlocks(read_table(spark, source, "lock_snapshots"))
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    return find_deadlocks(locks)

@@ -150,12 +150,26 @@ def blocked_sessions(
     return blocking_pairs(locks, sessions, granted_only)
 
 
-def lock_hotspots(spark: SparkSession, source: str) -> DataFrame:
+def lock_hotspots(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Find the relations and kinds of lock where sessions queue up behind a holder."""
-    return find_hotspots(read_table(spark, source, "lock_snapshots"))
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    return find_hotspots(locks)
 
 
-def lock_wait_episodes(spark: SparkSession, source: str) -> DataFrame:
+def lock_wait_episodes(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Show for how many snapshots in a row each process was stuck behind a lock."""
-    locks = read_table(spark, source, "lock_snapshots")
-    return find_wait_episodes(locks, read_table(spark, source, "session_snapshots"))
+    locks = read_table(spark, source, "lock_snapshots", host, start, end)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    return find_wait_episodes(locks, sessions)

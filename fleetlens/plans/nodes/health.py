@@ -109,9 +109,17 @@ def synchronization_lines(samples: DataFrame) -> DataFrame:
     )
 
 
-def collect_node_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def collect_node_health(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Store one JSON status document per health poll, or a failure record for a bad poll."""
-    health = assess_polls(read_table(spark, source, "node_polls")).distinct()
+    polls = read_table(spark, source, "node_polls", host, start, end)
+    health = assess_polls(polls).distinct()
     schema = health.drop(*SNAPSHOT).schema
     documents = health.select(*SNAPSHOT, to_json(F.struct(*schema.names)).alias("value_text"))
     stored = store_metric(documents, STATUS_KEY, output)
@@ -131,15 +139,28 @@ def node_health_series(
 
 
 def collect_replica_status(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Store whether each database is a replica in recovery (1) or a primary (0)."""
-    known = read_table(spark, source, "node_polls").where(F.col("in_recovery").isNotNull())
+    polls = read_table(spark, source, "node_polls", host, start, end)
+    known = polls.where(F.col("in_recovery").isNotNull())
     flags = known.select(*SNAPSHOT, F.col("in_recovery").cast("int").alias("value_num"))
     stored = store_metric(flags.distinct(), REPLICA_KEY, output)
     return stored.select(*SNAPSHOT, "item_key", F.col("value_num").cast("int").alias("status"))
 
 
-def clock_sync_status(spark: SparkSession, source: str) -> DataFrame:
+def clock_sync_status(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Pull out what each host's clock report says about being synchronized."""
-    return synchronization_lines(read_table(spark, source, "agent_samples"))
+    samples = read_table(spark, source, "agent_samples", host, start, end)
+    return synchronization_lines(samples)

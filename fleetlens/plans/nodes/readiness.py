@@ -151,10 +151,16 @@ def measure_availability(polls: DataFrame, as_of: int, trusted_for: int) -> Data
 
 
 def failover_candidates(
-    spark: SparkSession, source: str, max_lag: int = MAX_LAG_BYTES
+    spark: SparkSession,
+    source: str,
+    max_lag: int = MAX_LAG_BYTES,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Rank the replicas that could be promoted, as each node saw its cluster at each poll."""
-    return rank_candidates(read_table(spark, source, "node_polls"), max_lag)
+    polls = read_table(spark, source, "node_polls", host, start, end)
+    return rank_candidates(polls, max_lag)
 
 
 def config_drift(spark: SparkSession, source: str, bucket: int = 5 * MINUTE) -> DataFrame:

@@ -126,22 +126,43 @@ def find_frequent_statements(sessions: DataFrame, min_share: float) -> DataFrame
     )
 
 
-def wait_event_profile(spark: SparkSession, source: str) -> DataFrame:
+def wait_event_profile(
+    spark: SparkSession,
+    source: str,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Show per host and hour what active sessions wait on; null events mean they were working."""
-    return profile_waits(read_table(spark, source, "session_snapshots"))
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    return profile_waits(sessions)
 
 
 def connection_saturation(
-    spark: SparkSession, source: str, max_connections: int = 110, warn_percent: float = 90
+    spark: SparkSession,
+    source: str,
+    max_connections: int = 110,
+    warn_percent: float = 90,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Show per host and day how near client connections came to the server's limit."""
-    sessions = read_table(spark, source, "session_snapshots")
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
     return measure_saturation(sessions, max_connections, warn_percent)
 
 
-def long_transactions(spark: SparkSession, source: str, max_seconds: int = 5 * HOUR) -> DataFrame:
+def long_transactions(
+    spark: SparkSession,
+    source: str,
+    max_seconds: int = 5 * HOUR,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Report transactions that stayed open long enough to hold back vacuuming."""
-    return find_long_transactions(read_table(spark, source, "session_snapshots"), max_seconds)
+    sessions = read_table(spark, source, "session_snapshots", host, start, end)
+    return find_long_transactions(sessions, max_seconds)
 
 
 def runtime_percentiles(spark: SparkSession, source: str) -> DataFrame:

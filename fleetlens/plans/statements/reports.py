@@ -84,30 +84,51 @@ def rank_by_mean_time(stats: DataFrame, limit: int = DUMP_SIZE) -> DataFrame:
 
 
 def collect_statement_dump(
-    spark: SparkSession, source: str, output: str | None = None, literal: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    literal: bool = False,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Store each snapshot's 50 costliest statements as one JSON sample.
 
     ``literal`` fills ``_max`` from the minimum, to match dumps made by older collectors.
     """
-    ranked = rank_by_total_time(read_table(spark, source, "statement_stats"), literal=literal)
+    stats = read_table(spark, source, "statement_stats", host, start, end)
+    ranked = rank_by_total_time(stats, literal=literal)
     return store_report(ranked, DUMP_KEY, output)
 
 
 def top_statements_integer(
-    spark: SparkSession, source: str, output: str | None = None, literal: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    literal: bool = False,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
 ) -> DataFrame:
     """Store each snapshot's 50 costliest statements in the calls panel's whole-number layout.
 
     ``literal`` fills ``max_calls`` from the minimum, to match dumps made by older collectors.
     """
-    ranked = rank_in_whole_numbers(read_table(spark, source, "statement_stats"), literal=literal)
+    stats = read_table(spark, source, "statement_stats", host, start, end)
+    ranked = rank_in_whole_numbers(stats, literal=literal)
     return store_report(ranked, WHOLE_NUMBER_DUMP_KEY, output)
 
 
-def slowest_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def slowest_statements(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    host: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
     """Store each snapshot's 50 statements with the greatest mean time, control statements aside."""
-    stats = read_table(spark, source, "statement_stats")
+    stats = read_table(spark, source, "statement_stats", host, start, end)
     return store_report(rank_by_mean_time(stats), SLOWEST_KEY, output, snapshots=stats)
 
 

@@ -2,9 +2,12 @@
 
 import datetime
 import re
+from collections import Counter
+
+import pytest
 
 from fleetlens.functions.clocks import DAY
-from fleetlens.plans import disks, history, locks, panels, sessions
+from fleetlens.plans import alerts, disks, history, locks, nodes, panels, sessions, statements
 from fleetlens.plans.disks.discovery import DISCOVERY_KEY
 from fleetlens.plans.panels.dumps import ACTIVITY_DUMP
 from fleetlens.plans.sessions.collectors import DUMP_KEY
@@ -78,6 +81,38 @@ def test_host_and_range_reach_the_scan_of_loaded_tables(spark, landing, output):
         assert "EqualTo(host,h)" in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        alerts.alert_agent_unreachable,
+        alerts.alert_node_down,
+        locks.lock_wait_episodes,
+        nodes.collect_replica_status,
+        statements.slowest_statements,
+    ],
+)
+def test_one_host_gets_its_rows_of_the_whole_fleet(spark, fleet, job):
+    rows = job(spark, fleet).collect()
+    [(host, count)] = Counter(row.host for row in rows).most_common(1)
+    assert count < len(rows)
+    assert_same_rows(job(spark, fleet, host=host), [row for row in rows if row.host == host])
+
+
+def test_the_fleet_tells_for_how_long_one_host_has_been_silent(spark, landing):
+    landing.add("monitored_hosts", [{"hostid": 1, "name": "h"}, {"hostid": 2, "name": "steady"}])
+    steady = [{"host": "steady", "clock": clock} for clock in range(0, 3000, 100)]
+    landing.add("node_polls", [{"host": "h", "clock": 0}, *steady])
+
+    def periods(**scope):
+        found = alerts.alert_no_data(spark, landing.source, **scope)
+        return found.select("host", "start_clock", "end_clock")
+
+    assert_same_rows(periods(host="h"), [("h", 600, None)])
+    assert_same_rows(periods(host="h", start=1000), [("h", 1600, None)])
+    assert periods(host="h", end=500).isEmpty()
+    assert periods(host="steady").isEmpty()
+
+
 def test_the_history_cycle_equals_its_steps_and_a_rerun_writes_nothing(spark, fleet, output):
     connection = connect(fleet)
     connection.register("preprocessed", history.preprocess_samples(spark, fleet).toArrow())
