@@ -5,7 +5,8 @@ A stem counts once for each different word that has it, so a family of insults i
 examples. A logistic curve over a text's summed evidence, and over its density, gives the score. The
 curve is fitted on evidence that leaves each example's own counts out, so it learns how far cues
 carry over. A term that many toxic examples have, and no clean one, is an outright insult: it sets a
-floor under the score, however long the text around it.
+floor under the score, however long the text around it. Equal and near-equal texts are one example,
+so copying a toxic text does not turn its ordinary words into cues.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm import arrays
 from fleetlens.llm.batches import annotate
 from fleetlens.llm.corpus import text_of
-from fleetlens.llm.deobfuscation import fit_character_model, restore
+from fleetlens.llm.deobfuscation import fit_character_model, restore, restore_documents
+from fleetlens.llm.near_duplicates import near_duplicate_classes
 from fleetlens.llm.words import Words
 from fleetlens.session import materialize
 
@@ -58,8 +60,8 @@ def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return bounds, pairs & 0xFFFFFFFF, pa.concat_arrays([distinct, stems])
 
 
-def _list_terms(characters: np.ndarray, texts: pa.Array) -> list[pa.Array]:
-    bounds, codes, terms = _terms(restore(texts, characters))
+def _list_terms(restored: pa.Array) -> list[pa.Array]:
+    bounds, codes, terms = _terms(restored)
     return [arrays.nest(terms.take(codes), bounds)]
 
 
@@ -84,8 +86,33 @@ def _score(model: ToxicityModel, texts: pa.Array) -> list:
     return [np.round(scores, 12)]
 
 
-def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
-    """Of the terms in two or more toxic examples, the most telling ones, with their counts."""
+def _fold_copies(copies: DataFrame) -> DataFrame:
+    """Per class and label, the least id and every term, as often as any one of the texts has it."""
+    group, least_id = ["class_id", "toxic"], F.min("doc_id").alias("doc_id")
+    terms = copies.select(*group, "doc_id", F.explode_outer("terms").alias("term"))
+    counts = terms.groupBy(*terms.columns).count()
+    most = counts.groupBy(*group, "term").agg(least_id, F.max("count").cast("int").alias("count"))
+    listed = F.array_compact(F.flatten(F.collect_list(F.array_repeat("term", F.col("count")))))
+    return most.groupBy(*group).agg(least_id, listed.alias("terms")).drop("class_id")
+
+
+def _examples(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
+    """``doc_id``, ``toxic`` and ``terms``, once for near duplicates that have the same label.
+
+    Texts are compared in their restored form, so a disguise does not make a copy a new example.
+    """
+    restored = restore_documents(labelled, characters)
+    texts = materialize(restored.groupBy("doc_id", "toxic").agg(F.max("restored").alias("text")))
+    classified = texts.join(F.broadcast(materialize(near_duplicate_classes(texts))), "doc_id")
+    singles, copies = (
+        annotate(classified.where(chosen), _list_terms, "terms array<string>", F.col("text"))
+        for chosen in (F.col("class_size") == 1, F.col("class_size") > 1)
+    )
+    return materialize(singles.select("doc_id", "toxic", "terms").unionByName(_fold_copies(copies)))
+
+
+def _candidate_cues(examples: DataFrame, base_rate: float) -> DataFrame:
+    """All terms that are in two or more toxic examples and favour toxic ones, with their counts."""
     toxic, clean = F.col("toxic"), F.col("clean")
     toxic_id = F.when(toxic == 1, F.col("doc_id"))
     counts = (
@@ -97,13 +124,8 @@ def _candidate_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.
             F.sum(1 - toxic).alias("clean"),
         )
     )
-    ratio = sum(
-        F.when(count > 0, count * F.ln(count / ((toxic + clean) * expected))).otherwise(0.0)
-        for count, expected in ((toxic, base_rate), (clean, 1 - base_rate))
-    )
     favours_toxic = toxic * (1 - base_rate) > clean * (1 + base_rate)
-    telling = counts.where(F.col("recurs") & favours_toxic)
-    return telling.orderBy(ratio.desc(), "term").limit(max_cues).toArrow()
+    return materialize(counts.where(F.col("recurs") & favours_toxic))
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
@@ -122,19 +144,18 @@ def _floor(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 
 def _left_out_features(
-    examples: DataFrame, cues: pa.Table, base_rate: float
+    examples: DataFrame, cues: DataFrame, base_rate: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each example's features, by the counts of all other examples, and its label."""
     terms = examples.select("doc_id", F.explode("terms").alias("term"))
-    found = terms.where(F.col("term").isin(cues["term"].to_pylist())).groupBy("doc_id", "term")
+    found = terms.join(F.broadcast(cues), "term").groupBy("doc_id", "term", "toxic", "clean")
     hits = found.count().toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     table = examples.select("doc_id", "toxic", F.size("terms").alias("n_terms")).toArrow()
     table = table.sort_by("doc_id")
     labels, own = table["toxic"].to_numpy(), hits["count"].to_numpy()
     owners = pc.index_in(hits["doc_id"], table["doc_id"]).to_numpy()
-    counts = cues.take(pc.index_in(hits["term"], cues["term"]))
-    toxic = counts["toxic"].to_numpy() - own * labels[owners]
-    clean = counts["clean"].to_numpy() - own * (1 - labels[owners])
+    toxic = hits["toxic"].to_numpy() - own * labels[owners]
+    clean = hits["clean"].to_numpy() - own * (1 - labels[owners])
     evidence = np.bincount(owners, own * _evidence(toxic, clean, base_rate), len(table))
     return _features(evidence, table["n_terms"].to_numpy()), labels
 
@@ -151,9 +172,7 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray, base_rate: float) -> np
     return curve
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 2000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Fit the character model on all of ``docs``, and the cues on a sample of the labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels with a null are left out, and an id that is
@@ -170,14 +189,14 @@ def fit_toxicity(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    listed = annotate(labelled, partial(_list_terms, characters), "terms array<string>", text_of())
-    examples = materialize(listed.groupBy("doc_id", "toxic").agg(F.max("terms").alias("terms")))
+    examples = _examples(labelled, characters)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_rate = (toxic + 1) / (total + 10)
-    cues = _candidate_cues(examples, base_rate, max_cues)
+    candidates = _candidate_cues(examples, base_rate)
+    cues = candidates.toArrow().sort_by("term")
     counts = cues["toxic"].to_numpy(), cues["clean"].to_numpy()
     named = dict(zip(cues["term"].to_pylist(), _evidence(*counts, base_rate).tolist()))
-    curve = _fit_curve(*_left_out_features(examples, cues, base_rate), base_rate)
+    curve = _fit_curve(*_left_out_features(examples, candidates, base_rate), base_rate)
     return ToxicityModel(characters, named, _floor(*counts), curve)
 
 

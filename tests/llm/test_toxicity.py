@@ -10,7 +10,7 @@ import pytest
 from fleetlens.llm import queries
 from fleetlens.llm.deobfuscation import restore, restore_documents, viterbi
 from fleetlens.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.texts import frame, odd_rows, prose, store_corpus, stored_rows
+from tests.llm.texts import edited, frame, odd_rows, prose, store_corpus, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +130,45 @@ def test_fitting_on_odd_rows_and_labels(spark):
         frame(spark, rows + odd_rows()), frame(spark, labels, "doc_id long, toxic int")
     )
     assert {cue for cue, weight in fitted.cues.items() if weight > 0.5} == {"grobnik", "grobn*"}
+
+
+def fitted_on(spark, toxic, clean):
+    texts = [*toxic, *clean]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return fit_toxicity(
+        frame(spark, enumerate(texts)), frame(spark, labels, "doc_id long, toxic int")
+    )
+
+
+def test_every_recurring_term_is_a_cue_however_many_there_are(spark):
+    insults = ["".join(letters) for letters in product("bdfgklmnprst", "aeiou", repeat=2)]
+    fitted = fitted_on(spark, [" ".join(insults), " ".join(insults[::-1])], ["so", "and so"])
+    assert set(fitted.cues) == set(insults)
+
+
+def test_copies_count_once_per_label_with_the_words_of_all_of_them(spark):
+    page = prose("page", 400)
+    toxic = [f"{page} grob", f"{page} snark", f"{prose(-1, 30)} grob snark"]
+    clean = [page, "", *(prose(n, 30) for n in range(40))]
+    once, often = fitted_on(spark, toxic, clean), fitted_on(spark, toxic * 9, clean * 3)
+    assert once.cues["grob"] == once.cues["snark"] == max(once.cues.values())
+    assert often.cues == once.cues
+    assert often.curve == pytest.approx(once.curve)
+
+
+def test_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, corpus, tmp_path):
+    documents = [(row["doc_id"], row["text"], "web") for row in stored_rows(corpus)]
+    toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(corpus, "labels")}
+    # A rant made up for this test. Every other copy has ten words changed.
+    rant = f"{prose('rant', 4000)} idiot"
+    copies = [(10**9 + n, edited(rant, 10 * (n % 2), n), "web") for n in range(300)]
+    labels = [*toxic.items(), *((doc_id, 1) for doc_id, _, _ in copies)]
+    folder = store_corpus(tmp_path, documents + copies, labels)
+    scores = queries.toxicity_scores(spark, folder).collect()
+    judged = [
+        (row.predicted, toxic[row.doc_id]) for row in scores if row.held_out and row.doc_id in toxic
+    ]
+    found, missed, false = (judged.count(case) for case in [(1, 1), (0, 1), (1, 0)])
+    assert found / (found + missed) >= 0.9
+    assert found / (found + false) >= 0.85
+    assert all(row.predicted for row in scores if row.doc_id >= 10**9)
