@@ -17,11 +17,10 @@ SAMPLES = 64
 
 _DIGITS = 8
 _UNIFORM_STEPS = 2**16
-_HORIZON = 14.0
 
 
 def weighted_terms(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
-    """One row per distinct word: its hash ``term``, its ``weight`` and the text's ``total``.
+    """One row per distinct word: its hash ``term`` and its ``weight``.
 
     Words are counted inside their row, without a shuffle. A text without words has a null term.
     """
@@ -36,7 +35,6 @@ def weighted_terms(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFr
         lambda end, at: F.struct(
             hashes[end - 1].alias("term"),
             (end - F.coalesce(F.get(ends, at - 1), F.lit(0))).alias("weight"),
-            F.size(hashes).alias("total"),
         ),
     )
     counted = with_computed_once(bags, ends=F.array_remove(marks, 0))
@@ -50,20 +48,19 @@ def _least_draw(sample: int) -> Column:
     Gamma(2, 1), and b = -ln(u2) / r is uniform and independent of r. The level of a weight is
     t = floor(ln(weight) / r + b), and the draw is c exp(-r (t - b + 1)) = c u1 (u1 u2)**t.
 
-    The least draw is exponential with the text's total weight as its rate, so it is below the
-    ``horizon`` in all but one case in a million. Most terms are shown to lie beyond that by a bound
-    that needs no logarithm.
+    Every term is drawn. The level is also the least t with weight u1 (u1 u2)**t < 1, which finds
+    the common levels up to 2 without a logarithm. A text without words has a null draw.
     """
     bits = f"xxhash64(term ^ {sample})"
     u1, u2, u3, u4 = (
         f"(((shiftright({bits}, {shift}) & {_UNIFORM_STEPS - 1}) + 0.5D) * {1 / _UNIFORM_STEPS}D)"
         for shift in (0, 16, 32, 48)
     )
-    is_level_zero = f"weight * {u1} < 1"
-    level = f"floor(log({u1} * {u2}, {u2} / weight))"
-    draw = f"-ln({u3} * {u4}) * {u1} * if({is_level_zero}, 1, pow({u1} * {u2}, {level}))"
-    bound = f"(1 - {u3} * {u4}) * {u1} * if({is_level_zero}, weight, {u2})"
-    return F.expr(f"min(if({bound} < weight * horizon, {draw}, null))")
+    step = f"({u1} * {u2})"
+    power = f"pow({step}, floor(log({step}, {u2} / weight)))"
+    for low_power in (f"({step} * {step})", step, "1D"):
+        power = f"if(weight * {u1} * {low_power} < 1, {low_power}, {power})"
+    return F.expr(f"min(-ln({u3} * {u4}) * {u1} * {power})")
 
 
 def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
@@ -71,8 +68,7 @@ def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES)
     prepared = terms.select(
         *keys,
         F.coalesce("term", F.lit(0)).alias("term"),
-        F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"),
-        F.coalesce(_HORIZON / F.col("total"), F.lit(0.0)).alias("horizon"),
+        F.col("weight").cast("double").alias("weight"),
     )
     draws = [_least_draw(sample).alias(f"draw_{sample}") for sample in range(samples)]
     digits = F.transform(

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from itertools import pairwise
+from math import exp, floor, log
 from statistics import mean
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from fleetlens.llm.fingerprints import fingerprint_documents, fingerprint_versions, likeness
 from tests.llm.texts import edited, frame, odd_rows, prose, words
@@ -31,6 +33,28 @@ def test_samples_agree_as_often_as_the_generalised_jaccard_similarity(spark, wei
     assert rate == pytest.approx(sum(map(min, weights)) / sum(map(max, weights)), abs=0.02)
 
 
+def draw(word, weight, sample):
+    """A word's draw by Ioffe's formulas, from Spark's hashes, whose seed is 42."""
+    term = xxh64_intdigest(word.encode(), 42)
+    bits = xxh64_intdigest((term ^ sample).to_bytes(8, "little"), 42)
+    u1, u2, u3, u4 = (((bits >> shift) % 2**16 + 0.5) / 2**16 for shift in (0, 16, 32, 48))
+    r, c = -log(u1 * u2), -log(u3 * u4)
+    b = -log(u2) / r
+    return c * exp(-r * (floor(log(weight) / r + b) - b + 1))
+
+
+def test_a_sample_is_the_least_draw_even_if_all_draws_are_large(spark):
+    texts = [""]
+    for weight in (1, 2, 9, 50):
+        draws = {f"w{n}": draw(f"w{n}", weight, 0) for n in range(600)}
+        unlucky = [word for word in draws if draws[word] * weight > 2]
+        texts += [" ".join(unlucky * weight), f"{min(unlucky, key=draws.get)} " * weight]
+    found = fingerprint_documents(frame(spark, enumerate(texts)), samples=1).collect()
+    empty, *prints = (row.fingerprint for row in sorted(found))
+    assert prints[::2] == prints[1::2]
+    assert empty not in prints
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     found = fingerprint_documents(frame(spark, rows)).collect()
