@@ -3,6 +3,9 @@
 A table of edges has the columns ``src`` and ``dst``, and ``keys`` that say which graph an edge
 belongs to. No graph is ever held in one task, and depth has no limit: every loop runs until a step
 finds nothing new. Chains are crossed by pointer jumping, in steps that double.
+
+Every join is a merge join. The tables between steps compress so well that Spark would otherwise
+gather and broadcast them, again at every step.
 """
 
 from collections.abc import Sequence
@@ -10,9 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, union_all
 from fleetlens.session import materialize
 
+# Finished graphs are set aside whenever the number of changing labels has fallen this many times.
+_SETTLING_FACTOR = 8
+
 
 def shortest_paths(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every ``src`` and ``dst`` joined by a path, with the ``hops`` of the shortest one.
@@ -38,7 +44,7 @@ def paths_to_sinks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     into_forks = links.where(F.col("exits") > 1).select(*pair, "hops")
     while not frontier.isEmpty():
         longer = _fewest_hops(_joined(into_forks, frontier, keys), keys)
-        known = _fewest_hops(found, keys).withColumnRenamed("hops", "known")
+        known = _fewest_hops(found, keys).withColumnRenamed("hops", "known").hint("merge")
         is_better = F.col("known").isNull() | (F.col("hops") < F.col("known"))
         frontier = materialize(lookup(longer, known, pair, "left").where(is_better).drop("known"))
         found = found.unionByName(frontier)
@@ -60,7 +66,7 @@ def cycles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         for end in ("src", "dst"):
             both = F.struct("ahead", "behind").alias(f"{end}_labels")
             at_end = labels.select(*keys, F.col("node").alias(end), both)
-            edges = lookup(edges, at_end, [*keys, end])
+            edges = lookup(edges, at_end.hint("merge"), [*keys, end])
         agreeing = materialize(edges.where(F.col("src_labels") == F.col("dst_labels")))
         is_complete = F.col("src_labels.ahead") == F.col("src_labels.behind")
         found = found.union(agreeing.where(is_complete).select(*keys, "src", "src_labels.ahead"))
@@ -74,7 +80,7 @@ def _fewest_hops(paths: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _joined(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The paths that follow one of ``first`` and then one of ``second``."""
-    onward = second.withColumnsRenamed({"src": "via", "hops": "more"})
+    onward = second.withColumnsRenamed({"src": "via", "hops": "more"}).hint("merge")
     joined = first.withColumnRenamed("dst", "via").join(onward, [*keys, "via"])
     return joined.select(*keys, "src", "dst", (F.col("hops") + F.col("more")).alias("hops"))
 
@@ -86,12 +92,12 @@ def _past_chains(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     edges = materialize(edges.select(*keys, "src", "dst").distinct())
     exits = edges.groupBy(*keys, F.col("src").alias("dst")).agg(F.count("*").alias("exits"))
-    counted = lookup(edges, exits, [*keys, "dst"], "left")
+    counted = lookup(edges, exits.hint("merge"), [*keys, "dst"], "left")
     links = materialize(counted.withColumns({"exits": F.zeroifnull("exits"), "hops": F.lit(1)}))
     in_chain = F.col("exits") == 1
     before, left = None, links.where(in_chain).count()
     while left and left != before:
-        onward = links.withColumnsRenamed({"src": "via", "hops": "more"})
+        onward = links.withColumnsRenamed({"src": "via", "hops": "more"}).hint("merge")
         moving = links.where(in_chain).withColumnRenamed("dst", "via").drop("exits")
         moved = moving.join(onward, [*keys, "via"]).withColumn(
             "hops", F.col("hops") + F.col("more")
@@ -107,7 +113,7 @@ def _trimmed(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     while size:
         for end, other in (("src", "dst"), ("dst", "src")):
             nodes = edges.select(*keys, F.col(other).alias(end)).distinct()
-            edges = lookup(edges, nodes, [*keys, end], "left_semi")
+            edges = lookup(edges, nodes.hint("merge"), [*keys, end], "left_semi")
         edges = materialize(edges)
         before, size = size, edges.count()
         if 2 * size > before:
@@ -119,6 +125,7 @@ def _smallest_on_both_sides(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` with the smallest node ``ahead`` of it and ``behind`` it, itself included.
 
     Besides its neighbours, a node asks one ``far`` node that it reaches, twice as far each time.
+    A graph in which no label changes is finished, so a few deep graphs do not keep all others busy.
     """
     side, node = [*keys, "forward"], [*keys, "forward", "node"]
     directed = [
@@ -135,12 +142,13 @@ def _smallest_on_both_sides(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.coalesce(F.min("via"), "node").alias("far"),
         )
     )
+    finished, size = [], labels.count()
     while True:
         jumps = labels.select(*node, F.col("far").alias("via"), F.col("label").alias("before"))
         asked = links.unionByName(jumps, allowMissingColumns=True)
         answers = labels.select(*side, F.col("node").alias("via"), "label", "far")
         labels = materialize(
-            lookup(asked, answers, [*side, "via"])
+            lookup(asked, answers.hint("merge"), [*side, "via"])
             .groupBy(*node)
             .agg(
                 F.least(F.min("label"), F.min("before")).alias("label"),
@@ -148,7 +156,14 @@ def _smallest_on_both_sides(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
                 F.min("before").alias("before"),
             )
         )
-        if labels.where(F.col("label") != F.col("before")).isEmpty():
+        changed = labels.where(F.col("label") != F.col("before"))
+        if not (changes := changed.count()):
             break
+        if _SETTLING_FACTOR * changes < size:
+            busy, size = changed.select(*side).distinct().hint("merge"), changes
+            finished.append(lookup(labels, busy, side, "left_anti"))
+            labels = lookup(labels, busy, side, "left_semi")
+            links = materialize(lookup(links, busy, side, "left_semi"))
+    labels = union_all([labels, *finished])
     ahead, behind = (F.min(F.when(F.col("forward") == it, F.col("label"))) for it in (True, False))
     return labels.groupBy(*keys, "node").agg(ahead.alias("ahead"), behind.alias("behind"))

@@ -42,7 +42,8 @@ def find_deadlocks(locks: DataFrame) -> DataFrame:
     groups = members.groupBy(*group).agg(
         F.min("pid").alias("group_pid"), F.count("*").cast("int").alias("group_size")
     )
-    return lookup(members, groups.where(F.col("group_size") > 1), group).drop("component")
+    deadlocks = groups.where(F.col("group_size") > 1).hint("merge")
+    return lookup(members, deadlocks, group).drop("component")
 
 
 def root_blockers(
