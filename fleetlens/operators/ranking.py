@@ -46,7 +46,7 @@ def top_k_with_share(
 
     Rows and sums are both reduced before their shuffle, and then meet without another one.
     """
-    rows = fence(rows)
+    rows = fence(rows, but=keys).select(*rows.columns)
     totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
     top = top_k(rows, keys, order, k).join(totals.hint("merge"), list(keys))
     return top.withColumn("share", percent(value, "_total")).drop("_total")

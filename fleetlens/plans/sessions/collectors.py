@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fleetlens.functions.statements import is_work_statement
 from fleetlens.operators.fences import fence
 from fleetlens.operators.packing import json_array, pack_json, unpack_json
+from fleetlens.operators.partitions import shuffled_once, task_count
 from fleetlens.operators.ranking import first_row
 from fleetlens.operators.timeframes import bounds, time_range
 from fleetlens.plans.catalog.filing import add_missing_items, file_by_item
@@ -47,12 +48,14 @@ Metric = Callable[[DataFrame], DataFrame] | str
 
 def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> DataFrame:
     """The four session reports as samples, each one JSON array per snapshot."""
+    tasks = task_count(sessions)
+    sessions = shuffled_once(sessions, SNAPSHOT, tasks)
     waits = json_array(
         [reports.runtime(), *reports.WAIT_DETAILS], reports.LONGEST_FIRST, reports.is_busy()
     )
     active = json_array(sessions.drop(*SNAPSHOT).columns, ["pid"], reports.is_busy())
     connections = pack_json(reports.count_connections(sessions)).hint("merge")
-    pairs = blocking_pairs(locks, sessions)
+    pairs = blocking_pairs(locks, sessions).repartition(tasks, *SNAPSHOT)
     locked = pack_json(pairs, ["blocked_pid", "blocking_pid"]).hint("merge")
     # All three sides are already partitioned by snapshot, so the joins shuffle nothing.
     side_by_side = (

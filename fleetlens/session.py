@@ -112,6 +112,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def table_options(spark: SparkSession) -> dict[str, str]:
+    """Writer options for lasting tables: Zstandard, unless the user has chosen a Parquet codec."""
+    return {"parquet.compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd")}
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fleetlens import storage
 from fleetlens.functions.clocks import MINUTE, bucket_of
 from fleetlens.operators.joins import lookup
-from fleetlens.session import cached, no_rows
+from fleetlens.session import cached, no_rows, table_options
 
 _FILE_SECONDS = 2 * MINUTE
 # Only this many leading key columns are used to skip stored files; later ones may be long texts.
@@ -32,21 +32,28 @@ def append_new(
     key: Sequence[str],
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    regroup: bool = True,
 ) -> DataFrame:
     """Append the rows whose key the table does not hold yet, and return the whole table.
 
     Running this again adds nothing, and running it after an interrupted write adds just what is
     missing. A key must always fall into the same partition. A table takes one writer at a time.
+
+    Without ``regroup``, rows that already lie in tasks of a fitting size are written from there in
+    order of ``clock``, which saves a shuffle.
     """
     spark = rows.sparkSession
 
     def write(new_rows: DataFrame) -> None:
-        if partition_by:
+        if new_rows is rows and not regroup:
+            new_rows = rows.sortWithinPartitions(*partition_by, "clock")
+        elif partition_by:
             new_rows = grouped_into_files(new_rows, partition_by)
         # Spark commits all task output it finds under its attempt number, which is always 0 by
         # default. A number of its own keeps a write from adopting the leftovers of a killed one.
         attempt = 1 + secrets.randbelow(2**30)
         writer = new_rows.write.option("mapreduce.job.application.attempt.id", attempt)
+        writer = writer.options(**table_options(spark))
         writer.save(path, file_format, mode="append", partitionBy=list(partition_by))
 
     if storage.exists(spark, path):

@@ -39,14 +39,18 @@ def derived_history(spark: SparkSession, path: str, **series: str) -> DailyTable
 
 
 def append_by_kind(
-    samples: DataFrame, path: str, key: Sequence[str], kind: Column | None = None
+    samples: DataFrame,
+    path: str,
+    key: Sequence[str],
+    kind: Column | None = None,
+    regroup: bool = True,
 ) -> DataFrame:
     """Append new samples to tables by ``kind`` and ``day`` in one pass, and return those tables.
 
     By default a sample is ``numeric`` if it has a number and ``text`` otherwise.
     """
     filed = samples.withColumns({"kind": _kind() if kind is None else kind, "day": day_of()})
-    return append_new(filed, path, key, ["kind", "day"])
+    return append_new(filed, path, key, ["kind", "day"], regroup=regroup)
 
 
 def as_samples(rows: DataFrame, item_key: str | Column) -> DataFrame:
@@ -69,17 +73,20 @@ def merge_metrics(metrics: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(as_samples(rows, key) for key, rows in metrics.items())
 
 
-def write_samples(samples: DataFrame, output: str | None, log: str | None = None) -> DataFrame:
+def write_samples(
+    samples: DataFrame, output: str | None, log: str | None = None, regroup: bool = True
+) -> DataFrame:
     """Append the samples that the history does not hold yet, and return the history.
 
-    With ``log``, the samples are also recorded there as JSON lines.
+    With ``log``, the samples are also recorded there as JSON lines. Without ``regroup``, they are
+    written by the tasks that made them.
     """
     path = f"{output_folder(samples.sparkSession, output)}/history"
     if not log:
-        return append_by_kind(samples, path, SAMPLE_KEY)
+        return append_by_kind(samples, path, SAMPLE_KEY, regroup=regroup)
     with cached(samples):
-        append_new(samples.withColumn("day", day_of()), log, SAMPLE_KEY, ["day"], "json")
-        return append_by_kind(samples, path, SAMPLE_KEY)
+        append_new(samples.withColumn("day", day_of()), log, SAMPLE_KEY, ["day"], "json", regroup)
+        return append_by_kind(samples, path, SAMPLE_KEY, regroup=regroup)
 
 
 def read_samples(spark: SparkSession, output: str) -> DataFrame:

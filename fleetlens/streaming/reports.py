@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import day_of
 from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.packing import pack_json
+from fleetlens.operators.partitions import shuffled_once, task_count
 from fleetlens.operators.timeframes import bounds, time_range
 from fleetlens.plans.locks.conflicts import contended_locks
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.plans.sessions.reports import plain_records
 from fleetlens.plans.statements import reports as statements
-from fleetlens.session import run_together
+from fleetlens.session import materialize, run_together
 from fleetlens.sinks.appending import append_new, read_appended
 from fleetlens.sinks.history import merge_metrics, read_samples, write_samples
 from fleetlens.sources.schemas import SNAPSHOT
@@ -28,6 +29,10 @@ def pack_all_reports(
     sessions: DataFrame, locks: DataFrame, stats: DataFrame, extended: bool = False
 ) -> DataFrame:
     """The samples of the session, activity and statement collectors."""
+    reports = collectors.pack_session_reports(sessions, locks)
+    # The session reports make the same shuffle, so Spark runs it once for them and the dumps.
+    sessions = shuffled_once(sessions, SNAPSHOT, task_count(sessions))
+    stats = shuffled_once(stats, SNAPSHOT, task_count(stats))
     dumps = {
         collectors.DUMP_KEY: collectors.pack_activity_dump(sessions),
         statements.DUMP_KEY: pack_json(statements.rank_by_total_time(stats)),
@@ -38,7 +43,7 @@ def pack_all_reports(
             statements.WHOLE_NUMBER_DUMP_KEY: pack_json(statements.rank_in_whole_numbers(stats)),
             statements.SLOWEST_KEY: pack_json(statements.rank_by_mean_time(stats), snapshots=stats),
         }
-    return collectors.pack_session_reports(sessions, locks).unionByName(merge_metrics(dumps))
+    return reports.unionByName(merge_metrics(dumps))
 
 
 def stream_reports(
@@ -67,13 +72,13 @@ def stream_reports(
             for table, stream in streams.items()
         ]
         locks = contended_locks(locks).select("*", "target.*").drop("target")
-        locks = locks.withColumn("day", day_of())
+        locks = materialize(locks.withColumn("day", day_of()))
         unmatched = lookup(locks, sessions.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
         waited = time_range(read_appended(spark, early_locks, locks.schema), *bounds(sessions))
-        locks = locks.unionByName(waited)
+        samples = pack_all_reports(sessions, locks.unionByName(waited), stats, extended)
         run_together(
             spark,
-            partial(write_samples, pack_all_reports(sessions, locks, stats, extended), job.output),
+            partial(write_samples, samples, job.output, regroup=False),
             partial(append_new, unmatched.distinct(), early_locks, unmatched.columns, ["day"]),
         )
 

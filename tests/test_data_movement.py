@@ -1,9 +1,14 @@
 """Jobs shuffle, broadcast and hold in one task no more than they need."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetlens.plans import locks
+from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
+from fleetlens.sources.landed import read_table
+from fleetlens.streaming.reports import pack_all_reports
 from tests.support import assert_same_rows
 from tests.test_query_plans import plan_of
 
@@ -21,6 +26,12 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+def final_plan(rows) -> str:
+    """The plan that ran, which comes before the outermost initial one."""
+    rows.collect()
+    return plan_of(rows).partition("\n+- == Initial Plan ==")[0]
+
+
 def lock(pid: int, relation: int, granted: bool) -> dict:
     claim = {"pid": pid, "relation": relation, "granted": granted}
     return {"host": "h", "clock": 1, "locktype": "relation", "mode": "ShareLock", **claim}
@@ -32,3 +43,8 @@ def test_wait_graphs_are_never_broadcast(spark, landing, written_plans):
     groups = locks.deadlock_groups(spark, landing.source)
     assert_same_rows(groups, [("h", 1, 1, 1, 2), ("h", 1, 2, 1, 2)])
     assert "Broadcast" not in "".join([*written_plans[1:], plan_of(groups)])
+
+
+def test_all_reports_share_one_pass_over_the_sessions(spark, awkward_fleet):
+    tables = [read_table(spark, awkward_fleet, table) for table in SNAPSHOT_TABLES]
+    assert len(re.findall("FileScan .*datname", final_plan(pack_all_reports(*tables)))) == 1
