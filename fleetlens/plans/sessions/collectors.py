@@ -152,7 +152,7 @@ def collect_session_reports(
     """
     sessions = read_table(spark, source, "session_snapshots", host, start, end)
     locks = read_table(spark, source, "lock_snapshots", host, start, end)
-    history = write_samples(pack_session_reports(sessions, locks), output, log)
+    history = write_samples(pack_session_reports(sessions, locks), output, log, regroup=False)
     return describe_payloads(history.where(F.col("item_key").isin(*REPORT_KEYS)))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fleetlens.plans import locks
+from fleetlens.plans import locks, sessions
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.sources.landed import read_table
 from fleetlens.streaming.reports import pack_all_reports
@@ -48,3 +48,9 @@ def test_wait_graphs_are_never_broadcast(spark, landing, written_plans):
 def test_all_reports_share_one_pass_over_the_sessions(spark, awkward_fleet):
     tables = [read_table(spark, awkward_fleet, table) for table in SNAPSHOT_TABLES]
     assert len(re.findall("FileScan .*datname", final_plan(pack_all_reports(*tables)))) == 1
+
+
+def test_packed_reports_are_written_without_another_shuffle(spark, awkward_fleet, written_plans):
+    sessions.collect_session_reports(spark, awkward_fleet)
+    (plan,) = written_plans
+    assert "Exchange" not in plan.partition("ObjectHashAggregate")[0]
