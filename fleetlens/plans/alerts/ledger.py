@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import DAY, END_OF_TIME, day_of
 from fleetlens.operators.intervals import open_end
 from fleetlens.operators.joins import lookup, union_all
-from fleetlens.operators.ranking import newest_row
 from fleetlens.operators.timeframes import bounds, time_range
 from fleetlens.plans.alerts import evaluation
 from fleetlens.plans.alerts.evaluation import PROBLEM_KEY, PollRule
@@ -60,9 +59,10 @@ def worth_carrying(observations: DataFrame, rules: Sequence[PollRule], *more: Co
     """
     conditions = [F.col(rule.name).isNotNull() for rule in rules]
     conditions += [F.col(rule.name) for rule in rules if isinstance(rule, SustainedRule)]
-    roles = [F.when(holds, role) for role, holds in enumerate([*conditions, *more])]
-    in_roles = observations.withColumn("role", F.explode(F.array_compact(F.array(*roles))))
-    return newest_row(in_roles, ["host", "role"]).drop("role").distinct()
+    observation = F.struct("clock", *observations.drop("host", "clock").columns)
+    newest = F.array(*[F.max(F.when(holds, observation)) for holds in [*conditions, *more]])
+    hosts = observations.groupBy("host").agg(F.array_distinct(newest).alias("newest"))
+    return hosts.select("host", F.inline(F.array_compact("newest"))).select(*observations.columns)
 
 
 def _with_feed_ranges(kept: DataFrame, signals: DataFrame) -> DataFrame:

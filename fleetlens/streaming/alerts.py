@@ -29,7 +29,8 @@ def _new_events(observations: DataFrame) -> DataFrame:
     events = problems.toDF("host", "rule", "open", "close").unpivot(
         ["host", "rule"], ["open", "close"], "event", "clock"
     )
-    new = observations.where("is_new").select(*SNAPSHOT)
+    # A staged batch takes a few bytes per poll, so Spark would broadcast even millions of them.
+    new = observations.where("is_new").select(*SNAPSHOT).hint("merge")
     return lookup(events, new, SNAPSHOT, "left_semi").withColumn("day", day_of())
 
 

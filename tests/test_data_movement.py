@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fleetlens import streaming
 from fleetlens.plans import locks, sessions
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.sources.landed import read_table
@@ -54,3 +55,10 @@ def test_packed_reports_are_written_without_another_shuffle(spark, awkward_fleet
     sessions.collect_session_reports(spark, awkward_fleet)
     (plan,) = written_plans
     assert "Exchange" not in plan.partition("ObjectHashAggregate")[0]
+
+
+def test_no_task_holds_all_polls_of_a_batch(spark, landing, written_plans):
+    landing.add("node_polls", [{"host": "h", "clock": n, "error": "refused"} for n in (60, 120)])
+    events = streaming.stream_alerts(spark, landing.source)
+    assert_same_rows(events, [("h", "collector_broken", 60, "open")])
+    assert written_plans and "Broadcast" not in "".join(written_plans)
