@@ -3,11 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.fences import with_computed_once
 
+# A key filter has one 64-bit word for this many expected keys, up to 8 MB.
+_KEYS_PER_WORD = 2
+_MAX_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a side that has few rows per key. Null keys match each other.
@@ -29,6 +33,32 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
     return found.drop("_key", "_mark", "_found")
 
 
+def prefilter(rows: DataFrame, other: DataFrame, on: Sequence[str], size: int) -> DataFrame:
+    """Drop, without shuffling them, most ``rows`` whose key is not in ``other``, and no others.
+
+    This goes before a join that few rows survive. The keys of ``other`` are folded into a bounded
+    Bloom filter with room for a few times ``size`` of them. More keys only let more rows through.
+    The key columns must have the same types on both sides.
+    """
+    words = min(1 + size // _KEYS_PER_WORD, _MAX_WORDS)
+    code = F.xxhash64(*on)
+
+    def bit(offset: int) -> Column:
+        place = F.shiftright(code, offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word = F.pmod(F.shiftright(code, 18), F.lit(words)).cast("int")
+    bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
+    known = (
+        other.select(word.alias("word"), bits.alias("bits"))
+        .union(rows.sparkSession.range(words, numPartitions=1).select("id", F.lit(0)))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    return rows.where(bits.bitwiseAND(F.bitwise_not(F.get(known.scalar(), word))) == 0)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; columns that a table lacks are null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.fences import fence
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import lookup, prefilter
 from fleetlens.operators.ordered import look_ahead, nearest, total
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
@@ -43,18 +43,40 @@ def _is_waiting() -> Column:
     return ~F.col("granted") & F.col("pid").isNotNull()
 
 
+def _claims(locks: DataFrame) -> DataFrame:
+    return locks.where(F.col("pid").isNotNull()).select(
+        *SNAPSHOT, F.struct(*LOCK_IDENTITY).alias("target"), "pid", "mode", "granted"
+    )
+
+
+def _awaited(locks: DataFrame) -> DataFrame:
+    return _claims(locks).where(_is_waiting()).select(*LOCKED_OBJECT)
+
+
+def _possibly_contended(locks: DataFrame, size: int) -> DataFrame:
+    return prefilter(_claims(locks), _awaited(locks), LOCKED_OBJECT, size)
+
+
 def contended_locks(locks: DataFrame) -> DataFrame:
     """The lock rows of processes on objects that some process waits for, the object as ``target``.
 
     Most locks are never waited for, so this shrinks the table before anything else is done.
     """
-    claims = locks.where(F.col("pid").isNotNull()).select(
-        *SNAPSHOT, F.struct(*LOCK_IDENTITY).alias("target"), "pid", "mode", "granted"
-    )
-    awaited = claims.where(_is_waiting()).select(*LOCKED_OBJECT).distinct()
+    claims = _possibly_contended(locks, _awaited(locks).count())
+    awaited = _awaited(locks).distinct().hint("shuffle_hash")
     return lookup(claims, awaited, LOCKED_OBJECT, "left_semi")
 
 
+def session_claims(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each row of ``sessions`` with each distinct contended lock of its process.
+
+    Most sessions have none, and are dropped before they are shuffled.
+    """
+    process, size = [*SNAPSHOT, "pid"], _awaited(locks).count()
+    involved = prefilter(sessions, _possibly_contended(locks, size), process, size)
+    return lookup(involved, contended_locks(locks).distinct().hint("shuffle_hash"), process)
+
+
 def lock_claims(locks: DataFrame) -> DataFrame:
     """One row per contended object and process.
 
@@ -78,8 +100,7 @@ def blocking_pairs(locks: DataFrame, sessions: DataFrame, granted_only: bool = F
     Sessions are attached before pairing, which reads them once.
     """
     details = sessions.select(*SNAPSHOT, *PAIR_COLUMNS)
-    contended = contended_locks(locks).distinct()
-    claims = fence(lookup(details, contended, [*SNAPSHOT, "pid"]).distinct())
+    claims = fence(session_claims(locks, details).distinct())
 
     def side(rows: DataFrame, index: int) -> DataFrame:
         renamed = [F.col(name).alias(names[index]) for name, names in PAIR_COLUMNS.items()]
@@ -87,7 +108,7 @@ def blocking_pairs(locks: DataFrame, sessions: DataFrame, granted_only: bool = F
 
     blocked = side(claims.where(~F.col("granted")), 0)
     blocking = side(claims.where("granted") if granted_only else claims, 1)
-    pairs = blocked.join(blocking, list(LOCKED_OBJECT))
+    pairs = blocked.join(blocking.hint("merge"), list(LOCKED_OBJECT))
     return pairs.where(F.col("blocked_pid") != F.col("blocking_pid")).drop("target")
 
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fleetlens import streaming
+from fleetlens.operators.joins import prefilter
 from fleetlens.plans import locks, sessions
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.sources.landed import read_table
@@ -62,3 +64,19 @@ def test_no_task_holds_all_polls_of_a_batch(spark, landing, written_plans):
     events = streaming.stream_alerts(spark, landing.source)
     assert_same_rows(events, [("h", "collector_broken", 60, "open")])
     assert written_plans and "Broadcast" not in "".join(written_plans)
+
+
+@pytest.mark.parametrize(("size", "most"), [(200, 300), (0, 10_000)])
+def test_a_prefilter_of_any_size_keeps_every_match(spark, size, most):
+    rows = spark.range(10_000).select("id", F.nullif("id", F.lit(0)).alias("key"))
+    passed = prefilter(rows, rows.where("id % 50 = 0"), ["key"], size).collect()
+    assert {row.id for row in passed} >= set(range(0, 10_000, 50))
+    assert len(passed) <= most
+
+
+def test_uninvolved_sessions_are_dropped_at_the_scan(spark, landing):
+    landing.add("lock_snapshots", [lock(1, 1, True), lock(2, 1, False), lock(3, 2, True)])
+    landing.add("session_snapshots", [{"host": "h", "clock": 1, "pid": n} for n in range(50)])
+    pairs = locks.blocked_sessions(spark, landing.source)
+    assert [(row.blocked_pid, row.blocking_pid) for row in pairs.collect()] == [(2, 1)]
+    assert re.search(r"Filter .*xxhash64\(host#\d+, clock#\d+L, pid#", plan_of(pairs))
