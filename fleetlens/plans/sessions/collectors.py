@@ -189,8 +189,9 @@ def activity_full_dump(
 ) -> DataFrame:
     """Store all sessions of each snapshot as one JSON array of numbered plain records."""
     sessions = read_table(spark, source, "session_snapshots", host, start, end)
-    records = reports.plain_records(sessions)
-    return store_report(records, FULL_DUMP_KEY, output, order=["id"]).drop("pos")
+    in_time_order = sessions.repartitionByRange(task_count(sessions), "clock", "host")
+    records = reports.plain_records(in_time_order)
+    return store_report(records, FULL_DUMP_KEY, output, order=["id"], regroup=False).drop("pos")
 
 
 def collect_session_count(

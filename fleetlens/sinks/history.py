@@ -94,9 +94,12 @@ def read_samples(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/history", HISTORY_SCHEMA)
 
 
-def store_metric(rows: DataFrame, item_key: str, output: str | None) -> DataFrame:
+def store_metric(
+    rows: DataFrame, item_key: str, output: str | None, regroup: bool = True
+) -> DataFrame:
     """Append one metric to the history and return all its stored samples."""
-    return write_samples(as_samples(rows, item_key), output).where(F.col("item_key") == item_key)
+    history = write_samples(as_samples(rows, item_key), output, regroup=regroup)
+    return history.where(F.col("item_key") == item_key)
 
 
 def store_report(
@@ -105,7 +108,8 @@ def store_report(
     output: str | None,
     order: Sequence[str] = ("pos",),
     snapshots: DataFrame | None = None,
+    regroup: bool = True,
 ) -> DataFrame:
     """Store a report as one JSON array per snapshot, and return its rows as they are stored."""
-    stored = store_metric(pack_json(report, order, snapshots), item_key, output)
+    stored = store_metric(pack_json(report, order, snapshots), item_key, output, regroup)
     return unpack_json(stored, entry_schema(report)).drop("entries")

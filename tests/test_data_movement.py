@@ -2,17 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens import streaming
+from fleetlens.operators import partitions
 from fleetlens.operators.joins import prefilter
 from fleetlens.plans import locks, sessions
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.sources.landed import read_table
 from fleetlens.streaming.reports import pack_all_reports
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 from tests.test_query_plans import plan_of
 
 
@@ -29,6 +31,22 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def backlog(landing, monkeypatch) -> str:
+    """A hundred snapshots of ten sessions that landed twice, which is enough for ten tasks."""
+    monkeypatch.setattr(partitions, "MAX_TASK_ROWS", 200)
+    rows = [{"host": "h", "clock": n // 10, "pid": n % 10} for n in range(1_000)]
+    landing.add("session_snapshots", 2 * rows)
+    landing.add("monitored_hosts", [{"hostid": 1, "name": "h"}])
+    for table in ("lock_snapshots", "statement_stats", "item_history", "metric_items"):
+        landing.add(table)
+    return landing.source
+
+
+def rows_per_file(folder: str) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in data_files(folder)]
+
+
 def final_plan(rows) -> str:
     """The plan that ran, which comes before the outermost initial one."""
     rows.collect()
@@ -80,3 +98,8 @@ def test_uninvolved_sessions_are_dropped_at_the_scan(spark, landing):
     pairs = locks.blocked_sessions(spark, landing.source)
     assert [(row.blocked_pid, row.blocking_pid) for row in pairs.collect()] == [(2, 1)]
     assert re.search(r"Filter .*xxhash64\(host#\d+, clock#\d+L, pid#", plan_of(pairs))
+
+
+def test_full_dumps_are_made_in_tasks_of_bounded_size(spark, backlog, output):
+    assert sessions.activity_full_dump(spark, backlog, output).count() == 1_000
+    assert max(rows_per_file(output)) <= 20
