@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import day_of
 from fleetlens.functions.documents import to_json
 from fleetlens.operators.joins import lookup, union_all
+from fleetlens.operators.partitions import task_count
 from fleetlens.plans.catalog.hosts import host_names
 from fleetlens.session import output_folder, run_together
 from fleetlens.sinks.appending import append_new
@@ -18,8 +19,11 @@ SNAPSHOT_TABLES = ("session_snapshots", "lock_snapshots", "statement_stats")
 
 
 def _store(rows: DataFrame, registered: DataFrame, path: str) -> DataFrame:
-    accepted = lookup(rows, registered, ["host"], "left_semi").distinct()
-    return append_new(accepted.withColumn("day", day_of()), path, rows.columns, ["day"])
+    """One shuffle by ranges of time both brings copies together and lays out the files."""
+    accepted = lookup(rows, registered, ["host"], "left_semi")
+    entry = "pid" if "pid" in rows.columns else "queryid"
+    once = accepted.repartitionByRange(task_count(rows), "clock", "host", entry).distinct()
+    return append_new(once.withColumn("day", day_of()), path, rows.columns, ["day"], regroup=False)
 
 
 def _quarantine(landed: dict[str, DataFrame], registered: DataFrame, path: str) -> DataFrame:

@@ -103,3 +103,10 @@ def test_uninvolved_sessions_are_dropped_at_the_scan(spark, landing):
 def test_full_dumps_are_made_in_tasks_of_bounded_size(spark, backlog, output):
     assert sessions.activity_full_dump(spark, backlog, output).count() == 1_000
     assert max(rows_per_file(output)) <= 20
+
+
+def test_loading_shuffles_each_table_once(spark, backlog, output, written_plans):
+    sessions.load_snapshots(spark, backlog, output)
+    stores = [plan for plan in written_plans if "LeftSemi" in plan]
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in stores] == [1, 1, 1]
+    assert sum(rows_per_file(f"{output}/session_snapshots")) == 1_000
