@@ -8,7 +8,7 @@ from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
 from fleetlens.plans.catalog.filing import COLLECTED_SEQ, file_by_item
 from fleetlens.plans.catalog.items import Catalog
-from fleetlens.plans.locks.conflicts import LOCKED_OBJECT, contended_locks
+from fleetlens.plans.locks.conflicts import LOCKED_OBJECT, session_claims
 from fleetlens.plans.panels.dumps import ACTIVITY_DUMP, LOOK_BACK, newest_dumps, rank_activity
 from fleetlens.plans.sessions.collectors import DUMP_KEY, pack_activity_dump
 from fleetlens.plans.sessions.loading import load_tables
@@ -24,10 +24,10 @@ def count_blocked(locks: DataFrame, sessions: DataFrame) -> DataFrame:
 
     Sessions per object are counted, so no pairs are built.
     """
-    process = [*SNAPSHOT, "pid"]
-    claims = fence(lookup(contended_locks(locks), sessions.select(*process), process, "left_semi"))
+    claims = fence(session_claims(locks, sessions.select(*SNAPSHOT, "pid")))
     objects = claims.groupBy(*LOCKED_OBJECT).agg((F.min("pid") < F.max("pid")).alias("shared"))
-    waits = lookup(claims.where("NOT granted"), objects.where("shared"), LOCKED_OBJECT, "left_semi")
+    shared = objects.where("shared").hint("merge")
+    waits = lookup(claims.where("NOT granted"), shared, LOCKED_OBJECT, "left_semi")
     return waits.groupBy(*SNAPSHOT).agg(F.count_distinct("pid").alias("blocked"))
 
 

@@ -110,3 +110,10 @@ def test_loading_shuffles_each_table_once(spark, backlog, output, written_plans)
     stores = [plan for plan in written_plans if "LeftSemi" in plan]
     assert [len(re.findall(r"\bExchange ", plan)) for plan in stores] == [1, 1, 1]
     assert sum(rows_per_file(f"{output}/session_snapshots")) == 1_000
+
+
+def test_the_hourly_review_broadcasts_no_sessions(spark, landing, backlog):
+    landing.add("lock_snapshots", [lock(1, 1, True), lock(2, 1, False), lock(99, 1, False)])
+    report = sessions.host_activity_report(spark, backlog)
+    assert not re.search(r"BroadcastHashJoin \[_key", plan_of(report))
+    assert_same_rows(report, [("h", 0, 100, 0, 1, 1, None, None)])
