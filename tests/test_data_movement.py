@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens import streaming
 from fleetlens.operators import partitions
 from fleetlens.operators.joins import prefilter
-from fleetlens.plans import locks, sessions
+from fleetlens.plans import history, locks, sessions
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.sources.landed import read_table
 from fleetlens.streaming.reports import pack_all_reports
@@ -117,3 +117,17 @@ def test_the_hourly_review_broadcasts_no_sessions(spark, landing, backlog):
     report = sessions.host_activity_report(spark, backlog)
     assert not re.search(r"BroadcastHashJoin \[_key", plan_of(report))
     assert_same_rows(report, [("h", 0, 100, 0, 1, 1, None, None)])
+
+
+def test_expiry_does_not_copy_the_values_it_removes(spark, landing, output):
+    item = {"itemid": 1, "hostid": 1, "item_key": "k", "keep_trends": True, "history_seconds": 60}
+    landing.add("monitored_hosts", [{"hostid": 1, "name": "h"}])
+    landing.add("metric_items", [item])
+    landing.add("agent_samples")
+    keys = [(1, 39), (1, 40), (2, 99), (1, 100)]
+    rows = [{"seq": clock, "itemid": n, "clock": clock, "value_num": 1.0} for n, clock in keys]
+    landing.add("item_history", rows)
+    hours = history.maintain_history(spark, landing.source, output)
+    assert_same_rows(hours, [(1, 0, 2, 3, 1.0, 1.0, 1.0)])
+    removals = spark.read.parquet(f"{output}/maintained_history/*-changes-*/day=*")
+    assert_same_rows(removals.select("clock", "value_num"), [(39, None), (99, None)])
