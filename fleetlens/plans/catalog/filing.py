@@ -52,7 +52,9 @@ def add_missing_items(
 
 def file_by_item(samples: DataFrame, catalog: Catalog, output: str) -> None:
     """Append new samples to ``item_history``; those without an item to ``unfiled_samples``."""
-    matched = lookup(samples.withColumn("day", day_of()), catalog.by_series(), SERIES, "left")
+    # A hash join streams the samples, where a merge join would sort all those of a long series.
+    items = catalog.by_series().hint("shuffle_hash")
+    matched = lookup(samples.withColumn("day", day_of()), items, SERIES, "left")
     with cached(matched):
         seq = F.lit(COLLECTED_SEQ).alias("seq")
         filed = matched.dropna(subset="itemid").select(seq, "itemid", "clock", *VALUES, "day")

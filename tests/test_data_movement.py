@@ -131,3 +131,10 @@ def test_expiry_does_not_copy_the_values_it_removes(spark, landing, output):
     assert_same_rows(hours, [(1, 0, 2, 3, 1.0, 1.0, 1.0)])
     removals = spark.read.parquet(f"{output}/maintained_history/*-changes-*/day=*")
     assert_same_rows(removals.select("clock", "value_num"), [(39, None), (99, None)])
+
+
+def test_the_live_panel_loads_and_files_in_bounded_memory(spark, backlog, output, written_plans):
+    sessions.longest_statements_now(spark, backlog, output)
+    assert max(rows_per_file(f"{output}/session_snapshots")) <= 200
+    filings = [plan for plan in written_plans if "collect_set" in plan]
+    assert filings and all(re.search("ShuffledHashJoin .*LeftOuter", plan) for plan in filings)
