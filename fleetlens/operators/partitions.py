@@ -16,12 +16,13 @@ MAX_TASK_ROWS = 250_000
 MIN_TASK_ROWS = 10_000
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, weight: str | None = None) -> int:
     """Enough tasks to hold their share of ``rows`` in memory, and to use the cores if that pays.
 
-    This counts the rows, so call it on a table as read, before any join.
+    This counts the rows, so call it on a table as read, before any join, or on a summary whose
+    column ``weight`` tells how many rows each of its own stands for.
     """
-    size = rows.count()
+    size = rows.agg(F.zeroifnull(F.sum(weight))).first()[0] if weight else rows.count()
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_ROWS)
     return max(math.ceil(size / MAX_TASK_ROWS), cores, 2)
 

@@ -49,32 +49,41 @@ def _claims(locks: DataFrame) -> DataFrame:
     )
 
 
-def _awaited(locks: DataFrame) -> DataFrame:
+def awaited_objects(locks: DataFrame) -> DataFrame:
+    """The object that each waiting lock waits for."""
     return _claims(locks).where(_is_waiting()).select(*LOCKED_OBJECT)
 
 
-def _possibly_contended(locks: DataFrame, size: int) -> DataFrame:
-    return prefilter(_claims(locks), _awaited(locks), LOCKED_OBJECT, size)
+def _possibly_contended(locks: DataFrame, awaited: DataFrame, size: int) -> DataFrame:
+    return prefilter(_claims(locks), awaited, LOCKED_OBJECT, size)
 
 
-def contended_locks(locks: DataFrame) -> DataFrame:
+def contended_locks(locks: DataFrame, awaited: DataFrame | None = None) -> DataFrame:
     """The lock rows of processes on objects that some process waits for, the object as ``target``.
 
     Most locks are never waited for, so this shrinks the table before anything else is done.
+    Passing their stored :func:`awaited_objects` as ``awaited`` saves three scans of ``locks``.
     """
-    claims = _possibly_contended(locks, _awaited(locks).count())
-    awaited = _awaited(locks).distinct().hint("shuffle_hash")
-    return lookup(claims, awaited, LOCKED_OBJECT, "left_semi")
+    if awaited is None:
+        awaited = awaited_objects(locks)
+    claims = _possibly_contended(locks, awaited, awaited.count())
+    return lookup(claims, awaited.distinct().hint("shuffle_hash"), LOCKED_OBJECT, "left_semi")
 
 
-def session_claims(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_claims(locks: DataFrame, sessions: DataFrame, all_contended: bool = False) -> DataFrame:
     """Each row of ``sessions`` with each distinct contended lock of its process.
 
-    Most sessions have none, and are dropped before they are shuffled.
+    Most sessions have none, and are dropped before they are shuffled. ``all_contended`` says that
+    ``locks`` holds only rows that :func:`contended_locks` kept, so they are not sifted again.
     """
-    process, size = [*SNAPSHOT, "pid"], _awaited(locks).count()
-    involved = prefilter(sessions, _possibly_contended(locks, size), process, size)
-    return lookup(involved, contended_locks(locks).distinct().hint("shuffle_hash"), process)
+    awaited = awaited_objects(locks)
+    process, size = [*SNAPSHOT, "pid"], awaited.count()
+    if all_contended:
+        candidates = claims = _claims(locks)
+    else:
+        candidates, claims = _possibly_contended(locks, awaited, size), contended_locks(locks)
+    involved = prefilter(sessions, candidates, process, size)
+    return lookup(involved, claims.distinct().hint("shuffle_hash"), process)
 
 
 def lock_claims(locks: DataFrame) -> DataFrame:
@@ -93,14 +102,16 @@ def lock_claims(locks: DataFrame) -> DataFrame:
     return lookup(claims, holders, LOCKED_OBJECT).select(*LOCKED_OBJECT, "pid", "holds", blockers)
 
 
-def blocking_pairs(locks: DataFrame, sessions: DataFrame, granted_only: bool = False) -> DataFrame:
+def blocking_pairs(
+    locks: DataFrame, sessions: DataFrame, granted_only: bool = False, all_contended: bool = False
+) -> DataFrame:
     """Each waiting lock with each lock of another process on the same object, and both sessions.
 
     The other lock need not be granted, so two waiters list each other unless ``granted_only``.
-    Sessions are attached before pairing, which reads them once.
+    Sessions are attached before pairing, by :func:`session_claims`, which reads them once.
     """
     details = sessions.select(*SNAPSHOT, *PAIR_COLUMNS)
-    claims = fence(session_claims(locks, details).distinct())
+    claims = fence(session_claims(locks, details, all_contended).distinct())
 
     def side(rows: DataFrame, index: int) -> DataFrame:
         renamed = [F.col(name).alias(names[index]) for name, names in PAIR_COLUMNS.items()]

@@ -46,16 +46,23 @@ DUMP_SCHEMA = "datname string, duration double, query string"
 Metric = Callable[[DataFrame], DataFrame] | str
 
 
-def pack_session_reports(sessions: DataFrame, locks: DataFrame) -> DataFrame:
-    """The four session reports as samples, each one JSON array per snapshot."""
-    tasks = task_count(sessions)
+def pack_session_reports(
+    sessions: DataFrame, locks: DataFrame, tasks: int | None = None, all_contended: bool = False
+) -> DataFrame:
+    """The four session reports as samples, each one JSON array per snapshot.
+
+    A caller that has already counted the sessions passes their ``tasks``, and one that has already
+    cut the locks down to the contended ones passes ``all_contended``.
+    """
+    tasks = tasks or task_count(sessions)
     sessions = shuffled_once(sessions, SNAPSHOT, tasks)
     waits = json_array(
         [reports.runtime(), *reports.WAIT_DETAILS], reports.LONGEST_FIRST, reports.is_busy()
     )
     active = json_array(sessions.drop(*SNAPSHOT).columns, ["pid"], reports.is_busy())
     connections = pack_json(reports.count_connections(sessions)).hint("merge")
-    pairs = blocking_pairs(locks, sessions).repartition(tasks, *SNAPSHOT)
+    pairs = blocking_pairs(locks, sessions, all_contended=all_contended)
+    pairs = pairs.repartition(tasks, *SNAPSHOT)
     locked = pack_json(pairs, ["blocked_pid", "blocking_pid"]).hint("merge")
     # All three sides are already partitioned by snapshot, so the joins shuffle nothing.
     side_by_side = (

@@ -10,7 +10,7 @@ from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.packing import pack_json
 from fleetlens.operators.partitions import shuffled_once, task_count
 from fleetlens.operators.timeframes import bounds, time_range
-from fleetlens.plans.locks.conflicts import contended_locks
+from fleetlens.plans.locks.conflicts import awaited_objects, contended_locks
 from fleetlens.plans.sessions import collectors
 from fleetlens.plans.sessions.loading import SNAPSHOT_TABLES
 from fleetlens.plans.sessions.reports import plain_records
@@ -26,12 +26,21 @@ EXTENDED_KEYS = (collectors.FULL_DUMP_KEY, statements.WHOLE_NUMBER_DUMP_KEY, sta
 
 
 def pack_all_reports(
-    sessions: DataFrame, locks: DataFrame, stats: DataFrame, extended: bool = False
+    sessions: DataFrame,
+    locks: DataFrame,
+    stats: DataFrame,
+    extended: bool = False,
+    tasks: int | None = None,
+    all_contended: bool = False,
 ) -> DataFrame:
-    """The samples of the session, activity and statement collectors."""
-    reports = collectors.pack_session_reports(sessions, locks)
+    """The samples of the session, activity and statement collectors.
+
+    ``tasks`` and ``all_contended`` are those of :func:`collectors.pack_session_reports`.
+    """
+    tasks = tasks or task_count(sessions)
+    reports = collectors.pack_session_reports(sessions, locks, tasks, all_contended)
     # The session reports make the same shuffle, so Spark runs it once for them and the dumps.
-    sessions = shuffled_once(sessions, SNAPSHOT, task_count(sessions))
+    sessions = shuffled_once(sessions, SNAPSHOT, tasks)
     stats = shuffled_once(stats, SNAPSHOT, task_count(stats))
     dumps = {
         collectors.DUMP_KEY: collectors.pack_activity_dump(sessions),
@@ -71,11 +80,17 @@ def stream_reports(
             batch.where(F.col("table") == table).select(stream.columns)
             for table, stream in streams.items()
         ]
-        locks = contended_locks(locks).select("*", "target.*").drop("target")
+        # Each of these is needed three times, and is far smaller than the table it comes from.
+        snapshots = materialize(sessions.groupBy(*SNAPSHOT).count())
+        awaited = materialize(awaited_objects(locks))
+        locks = contended_locks(locks, awaited).select("*", "target.*").drop("target")
         locks = materialize(locks.withColumn("day", day_of()))
-        unmatched = lookup(locks, sessions.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
-        waited = time_range(read_appended(spark, early_locks, locks.schema), *bounds(sessions))
-        samples = pack_all_reports(sessions, locks.unionByName(waited), stats, extended)
+        unmatched = lookup(locks, snapshots.hint("merge"), SNAPSHOT, "left_anti")
+        waited = time_range(read_appended(spark, early_locks, locks.schema), *bounds(snapshots))
+        tasks = task_count(snapshots, weight="count")
+        samples = pack_all_reports(
+            sessions, locks.unionByName(waited), stats, extended, tasks, all_contended=True
+        )
         run_together(
             spark,
             partial(write_samples, samples, job.output, regroup=False),
