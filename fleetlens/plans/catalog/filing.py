@@ -50,8 +50,11 @@ def add_missing_items(
     return Catalog(catalog.items.unionByName(added, allowMissingColumns=True), catalog.hosts)
 
 
-def file_by_item(samples: DataFrame, catalog: Catalog, output: str) -> None:
-    """Append new samples to ``item_history``; those without an item to ``unfiled_samples``."""
+def file_by_item(samples: DataFrame, catalog: Catalog, output: str) -> int | None:
+    """Append new samples to ``item_history``; those without an item to ``unfiled_samples``.
+
+    Returns the newest clock of the samples that have an item; ``None`` if there are none.
+    """
     # A hash join streams the samples, where a merge join would sort all those of a long series.
     items = catalog.by_series().hint("shuffle_hash")
     matched = lookup(samples.withColumn("day", day_of()), items, SERIES, "left")
@@ -59,8 +62,11 @@ def file_by_item(samples: DataFrame, catalog: Catalog, output: str) -> None:
         seq = F.lit(COLLECTED_SEQ).alias("seq")
         filed = matched.dropna(subset="itemid").select(seq, "itemid", "clock", *VALUES, "day")
         unfiled = matched.where(F.col("itemid").isNull()).drop("itemid")
+        # This also fills the cache, which the two writers would otherwise each start to compute.
+        newest = filed.agg(F.max("clock")).first()[0]
         run_together(
             samples.sparkSession,
             partial(append_new, filed, f"{output}/item_history", ["itemid", "clock"], ["day"]),
             partial(append_new, unfiled, f"{output}/unfiled_samples", SAMPLE_KEY, ["day"]),
         )
+    return newest

@@ -10,7 +10,7 @@ from fleetlens.functions.documents import to_json
 from fleetlens.operators.joins import lookup, union_all
 from fleetlens.operators.partitions import task_count
 from fleetlens.plans.catalog.hosts import host_names
-from fleetlens.session import output_folder, run_together
+from fleetlens.session import materialize, output_folder, run_together, scratch_scope
 from fleetlens.sinks.appending import append_new
 from fleetlens.sources.landed import read_table
 from fleetlens.sources.schemas import SNAPSHOT
@@ -18,36 +18,49 @@ from fleetlens.sources.schemas import SNAPSHOT
 SNAPSHOT_TABLES = ("session_snapshots", "lock_snapshots", "statement_stats")
 
 
-def _store(rows: DataFrame, registered: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, counts: DataFrame, registered: DataFrame, path: str) -> DataFrame:
     """One shuffle by ranges of time both brings copies together and lays out the files."""
     accepted = lookup(rows, registered, ["host"], "left_semi")
     entry = "pid" if "pid" in rows.columns else "queryid"
-    once = accepted.repartitionByRange(task_count(rows), "clock", "host", entry).distinct()
+    tasks = task_count(counts, weight="count")
+    once = accepted.repartitionByRange(tasks, "clock", "host", entry).distinct()
     return append_new(once.withColumn("day", day_of()), path, rows.columns, ["day"], regroup=False)
 
 
-def _quarantine(landed: dict[str, DataFrame], registered: DataFrame, path: str) -> DataFrame:
-    rejected = [
-        lookup(rows, registered, ["host"], "left_anti").select(
-            *SNAPSHOT,
-            to_json(F.struct(*rows.columns)).alias("record"),
+def _screen(landed: dict[str, DataFrame], registered: DataFrame) -> DataFrame:
+    """Size each ``source`` table and find its rows of unregistered hosts, in one scan.
+
+    Each such row comes once, as a JSON ``record`` with the ``count`` of its copies. All other rows
+    of a table are counted under a null record.
+    """
+    known = registered.select("host").distinct().withColumn("_known", F.lit(True))
+    is_rejected = F.col("_known").isNull()
+    marked = union_all(
+        lookup(rows, known, ["host"], "left").select(
+            *[F.when(is_rejected, F.col(name)).alias(name) for name in SNAPSHOT],
+            F.when(is_rejected, to_json(F.struct(*rows.columns))).alias("record"),
             F.lit(table).alias("source"),
-            day_of().alias("day"),
         )
         for table, rows in landed.items()
-    ]
-    records = union_all(rejected).distinct()
-    return append_new(records.hint("rebalance"), path, records.columns)
+    )
+    return marked.groupBy(*marked.columns).count()
+
+
+def _quarantine(screened: DataFrame, path: str) -> DataFrame:
+    records = screened.where(F.col("record").isNotNull()).drop("count").withColumn("day", day_of())
+    return append_new(records, path, records.columns)
 
 
 def load_tables(landed: dict[str, DataFrame], hosts: DataFrame, output: str) -> list[DataFrame]:
     """Append the new rows of some snapshot tables; returns the quarantine and then each table."""
     registered = host_names(hosts)
-    return run_together(
-        hosts.sparkSession,
-        partial(_quarantine, landed, registered, f"{output}/snapshot_quarantine"),
-        *[partial(_store, rows, registered, f"{output}/{table}") for table, rows in landed.items()],
-    )
+    with scratch_scope():
+        screened = materialize(_screen(landed, registered))
+        writes = [partial(_quarantine, screened, f"{output}/snapshot_quarantine")]
+        for table, rows in landed.items():
+            counts = screened.where(F.col("source") == table)
+            writes.append(partial(_store, rows, counts, registered, f"{output}/{table}"))
+        return run_together(hosts.sparkSession, *writes)
 
 
 def _tally(rows: DataFrame, counter: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clocks import HOUR, bucket_of
 from fleetlens.operators.fences import fence
 from fleetlens.operators.joins import lookup
+from fleetlens.operators.timeframes import resolve_as_of, time_range
 from fleetlens.plans.catalog.filing import COLLECTED_SEQ, file_by_item
 from fleetlens.plans.catalog.items import Catalog
 from fleetlens.plans.locks.conflicts import LOCKED_OBJECT, session_claims
@@ -84,8 +85,10 @@ def longest_statements_now(
     catalog = Catalog.read(spark, source)
     load_tables({table: read_table(spark, source, table)}, catalog.hosts, output)
     dumps = as_samples(pack_activity_dump(read_table(spark, output, table)), DUMP_KEY)
-    file_by_item(dumps, catalog, output)
+    filed_until = file_by_item(dumps, catalog.where(F.col("item_key") == DUMP_KEY), output)
     history = read_table(spark, f"{source},{output}", "item_history")
+    # The history reaches at least as far as the dumps just filed, so older files can be skipped.
+    as_of = resolve_as_of(time_range(history, filed_until), as_of)
     newest = newest_dumps(history, catalog.on_host(host), ACTIVITY_DUMP, as_of, look_back)
     origin = F.when(F.col("seq") == COLLECTED_SEQ, "collected").otherwise("stored")
     return rank_activity(newest, extra=[origin.alias("origin")])

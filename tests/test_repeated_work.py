@@ -7,8 +7,11 @@ import pytest
 
 from fleetlens import streaming
 from fleetlens.operators import partitions
+from fleetlens.plans import sessions
+from fleetlens.plans.panels.dumps import ACTIVITY_DUMP
 from fleetlens.plans.sessions import collectors
 from tests.support import assert_same_rows, frame
+from tests.test_chained_jobs import session
 from tests.test_data_movement import lock
 
 
@@ -80,3 +83,54 @@ def test_the_report_stream_keeps_null_keys_copies_and_early_locks(spark, landing
     assert (pair["blocked_pid"], pair["blocking_pid"]) == (2, 1)
     early = spark.read.parquet(f"{tmp_path}/progress/early_locks")
     assert_same_rows(early.select("host", "pid", "relation"), [("early", 1, 1), ("early", 2, 1)])
+
+
+def land_catalog(landing, *names: str | None) -> None:
+    """Register hosts, of which the first has item 7 for its activity dumps."""
+    landing.add("monitored_hosts", [{"hostid": n, "name": name} for n, name in enumerate(names)])
+    item = {"itemid": 7, "hostid": 0, "name": ACTIVITY_DUMP, "item_key": collectors.DUMP_KEY}
+    landing.add("metric_items", [item, {"itemid": 1, "hostid": 0, "item_key": "other"}])
+
+
+def test_the_live_panel_counts_sessions_while_it_screens_them(spark, landing, rows_read):
+    land_catalog(landing, "h")
+    landing.add("item_history")
+    landing.add("session_snapshots", [*many_sessions(), session(101, 1, 3, "select 1")])
+    found = sessions.longest_statements_now(spark, landing.source)
+    assert_same_rows(found, [("h", 1, 101, "select 1", 3.0, "collected")])
+    # They are screened, sampled for their time ranges, stored, and read back for the dumps.
+    assert 40_000 <= rows_read() < 45_000
+
+
+def test_the_live_panel_finds_the_newest_clock_without_old_history(spark, landing, rows_read):
+    land_catalog(landing, "h")
+    landing.add("item_history", [{"seq": n, "itemid": 1, "clock": n} for n in range(10_000)])
+    landing.add("item_history", [{"seq": 10_000, "itemid": 1, "clock": 20_005}])
+    landing.add("session_snapshots", [session(20_000, 1, 3, "select 1")])
+    found = sessions.longest_statements_now(spark, landing.source)
+    assert_same_rows(found, [("h", 1, 20_000, "select 1", 8.0, "collected")])
+    assert 0 < rows_read() < 1_000
+
+
+def test_dumps_without_an_item_do_not_move_the_newest_clock(spark, landing):
+    land_catalog(landing, "h", "bare")
+    dump = '[{"query": "select 1", "duration": 2}]'
+    landing.add("item_history", [{"seq": 1, "itemid": 7, "clock": -5, "value_text": dump}])
+    landing.add("session_snapshots", [session(9_000, 1, 3, "select 2", "bare")])
+    found = sessions.longest_statements_now(spark, landing.source)
+    assert_same_rows(found, [("h", 1, -5, "select 1", 2.0, "stored")])
+
+
+@pytest.mark.parametrize("names", [("h", "h"), ("h", None, None)])
+def test_loading_keeps_null_keys_and_copies_once(spark, landing, output, names):
+    land_catalog(landing, *names)
+    landing.add("item_history")
+    keys = [(host, clock) for host in ("h", "unknown", None) for clock in (9, None)]
+    landing.add("session_snapshots", 2 * [{"host": host, "clock": clock} for host, clock in keys])
+    for _ in range(2):
+        assert sessions.longest_statements_now(spark, landing.source, output).count() == 0
+    for table, is_known in (("session_snapshots", True), ("snapshot_quarantine", False)):
+        written = spark.read.parquet(f"{output}/{table}").select("host", "clock")
+        assert_same_rows(written, [key for key in keys if (key[0] in names) == is_known])
+    quarantined = spark.read.parquet(f"{output}/snapshot_quarantine")
+    assert quarantined.columns == ["host", "clock", "record", "source", "day"]
