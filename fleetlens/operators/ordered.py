Parse each line once in log_events

Symptom: log_events parsed lines more than once, because every reader of its two caches started to fill them, and it scanned the parsed lines four times, header text included, to place continuation lines.
Evidence: The parsing stage was started five times and took in 784,315 rows for 522,760 distinct lines, so 151 MB of shuffle were read for 134 written.
Fix: Fill each cache before its readers start, and place continuation lines with two scans that read no header text; join_as_of now also takes one table that holds both sides.
Effect: at 1 GB of input CPU 513 -> 615 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 14.09 -> 4.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1818 -> 1477 s, shuffle 9.15 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 73.39 -> 26.96 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 536 -> 457 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 4.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -110,15 +110,25 @@ def _scan(
 
 
 def join_as_of(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], on: str = "clock", span: int = DAY
+    left: DataFrame,
+    right: DataFrame | Column,
+    keys: Sequence[str],
+    on: str = "clock",
+    span: int = DAY,
 ) -> DataFrame:
     """Give each left row the other columns of the last right row at or before it, or nulls.
 
     ``right`` must have at most one row per key and value of ``on``.
+
+    A table that holds both sides need not be split, which would double its scans. Pass it as
+    ``left``, and as ``right`` a struct of the right rows' values that is null in the left rows.
     """
-    values = [name for name in right.columns if name not in (*keys, on)]
-    marks = right.select(*keys, on, F.lit(0).alias("_side"), F.struct(*values).alias("_match"))
-    both = left.withColumn("_side", F.lit(1)).unionByName(marks, allowMissingColumns=True)
+    if isinstance(right, Column):
+        both = left.withColumns({"_side": right.isNull().cast("int"), "_match": right})
+    else:
+        values = [name for name in right.columns if name not in (*keys, on)]
+        marks = right.select(*keys, on, F.lit(0).alias("_side"), F.struct(*values).alias("_match"))
+        both = left.withColumn("_side", F.lit(1)).unionByName(marks, allowMissingColumns=True)
     return (
         look_back(both, keys, (on, "_side"), span, _match=nearest("_match"))
         .where(F.col("_side") == 1)

@@ -66,8 +66,9 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each non-null line once, with its ``header``."""
-    return with_headers(lines.where(F.col("line").isNotNull()).distinct())
+    """Each non-null line once: as a ``header`` if it starts an event, and else as ``line``."""
+    parsed = with_headers(lines.where(F.col("line").isNotNull()).distinct())
+    return parsed.withColumn("line", F.when(F.col("header").isNull(), F.col("line")))
 
 
 def continuation_lines(parsed: DataFrame) -> DataFrame:
@@ -75,10 +76,8 @@ def continuation_lines(parsed: DataFrame) -> DataFrame:
 
     Only the positions of headers take part in the ordered scan, not their text.
     """
-    is_header = F.col("header").isNotNull()
-    starts = parsed.where(is_header).select(*LOG_LINE, F.col("line_no").alias("event_line"))
-    others = parsed.where(~is_header).drop("header")
-    return join_as_of(others, starts, LOG_FILE, "line_no", _LINES_PER_SLICE)
+    start = F.when(F.col("line").isNull(), F.struct(F.col("line_no").alias("event_line")))
+    return join_as_of(parsed.drop("header"), start, LOG_FILE, "line_no", _LINES_PER_SLICE)
 
 
 def assemble_events(parsed: DataFrame, continuations: DataFrame) -> DataFrame:
@@ -110,6 +109,9 @@ def log_events(spark: SparkSession, source: str, output: str | None = None) -> D
         cached(parse_lines(read_table(spark, source, "log_lines"))) as parsed,
         cached(continuation_lines(parsed)) as continuations,
     ):
+        # Readers that find a cache empty would each compute it, so both are filled beforehand.
+        parsed.count()
+        continuations.count()
         events = assemble_events(parsed, continuations)
         logged = F.unix_seconds("logged_at")
         table = DailyTable(spark, f"{output}/log_events", events.schema, LOG_LINE, logged)

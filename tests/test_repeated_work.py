@@ -1,18 +1,25 @@
 """Jobs do not read or compute the same rows over and over, and odd rows do not suffer for it."""
 
 import json
+import re
 from collections.abc import Callable
 
 import pytest
 
 from fleetlens import streaming
 from fleetlens.operators import partitions
-from fleetlens.plans import sessions
+from fleetlens.plans import logs, sessions
+from fleetlens.plans.logs import events
 from fleetlens.plans.panels.dumps import ACTIVITY_DUMP
 from fleetlens.plans.sessions import collectors
+from fleetlens.session import cached, run_together
 from tests.support import assert_same_rows, frame
 from tests.test_chained_jobs import session
 from tests.test_data_movement import lock
+from tests.test_query_plans import plan_of
+
+# This prefix and all log lines below are made up for the tests.
+HEADER = "[patroni] 2025-03-09 00:00:00,000 INFO: "
 
 
 @pytest.fixture
@@ -134,3 +141,64 @@ def test_loading_keeps_null_keys_and_copies_once(spark, landing, output, names):
         assert_same_rows(written, [key for key in keys if (key[0] in names) == is_known])
     quarantined = spark.read.parquet(f"{output}/snapshot_quarantine")
     assert quarantined.columns == ["host", "clock", "record", "source", "day"]
+
+
+def test_continuations_are_found_in_two_scans_that_skip_the_headers(spark):
+    lines = frame(spark, "log_lines", [("h", "f", 1, f"{HEADER}a"), ("h", "f", 2, "b")])
+    with cached(events.parse_lines(lines)) as parsed:
+        continuations = events.continuation_lines(parsed)
+        scans = re.findall("InMemoryTableScan .*", plan_of(continuations))
+        assert_same_rows(continuations, [("h", "f", 2, "b", 1)])
+    assert len(scans) == 2 and "header" not in "".join(scans)
+
+
+def test_log_lines_are_parsed_and_matched_before_the_writers_start(spark, landing, monkeypatch):
+    context, filled = spark.sparkContext._jsc.sc(), []
+
+    def full_caches() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        caches = context.getRDDStorageInfo()
+        return {each.id() for each in caches if each.numCachedPartitions() == each.numPartitions()}
+
+    def recording(*arguments) -> list:
+        filled.extend(full_caches() - earlier)
+        return run_together(*arguments)
+
+    earlier = full_caches()
+    monkeypatch.setattr(events, "run_together", recording)
+    landing.add("log_lines", [{"host": "h", "file": "f", "line_no": 1, "line": HEADER}])
+    assert logs.log_events(spark, landing.source).count() == 1
+    assert len(filled) == 2
+
+
+def test_log_events_keep_null_keys_repeated_numbers_and_distant_lines(spark, landing, output):
+    no_such_day = HEADER.replace("03-09", "02-30")
+    lines = [
+        ("h", None, "unnumbered"),
+        ("h", None, f"{HEADER}unnumbered"),
+        ("h", 1, "early"),
+        ("h", 2, f"{HEADER}a"),
+        ("h", 2, f"{HEADER}b"),
+        ("h", 2, "same number"),
+        ("h", 3, None),
+        ("h", 4, ""),
+        ("h", 90_000, no_such_day),
+        ("h", 90_001, HEADER),
+        (None, 1, f"{HEADER}no host"),
+        (None, 2, "tail"),
+    ]
+    rows = [{"host": host, "file": "f", "line_no": n, "line": line} for host, n, line in lines]
+    landing.add("log_lines", 2 * rows)
+    tail = f"\nsame number\n\n{no_such_day}"
+    assert_same_rows(
+        logs.log_events(spark, landing.source, output).select("host", "line_no", "message"),
+        [
+            ("h", None, "unnumbered"),
+            ("h", 2, f"a{tail}"),
+            ("h", 2, f"b{tail}"),
+            ("h", 90_001, ""),
+            (None, 1, "no host"),
+        ],
+    )
+    quarantined = spark.read.parquet(f"{output}/log_line_quarantine")
+    assert_same_rows(quarantined, [("h", "f", None, "unnumbered"), ("h", "f", 1, "early")])
